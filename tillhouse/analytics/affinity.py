@@ -14,7 +14,7 @@ from tillhouse.functions.numbers import as_double
 from tillhouse.operators.cleaning import filter_present, purchases
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import number_rows
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import spool
 
 _SESSION = ("user_id", "user_session")
 
@@ -25,14 +25,14 @@ def products_bought_together(events: DataFrame, block_size: int = 128) -> DataFr
     A basket is the set of products that a user bought in one session. Baskets with more than
     ``block_size`` products are matched block by block in separate tasks. Copies do no harm.
     """
-    bought = materialize(
+    bought = spool(
         filter_present(purchases(events), *_SESSION, "product_id")
         .select(*_SESSION, "product_id")
         .distinct()
     )
     sizes = bought.groupBy(*_SESSION).agg(F.count("*").alias("size"))
     baskets = number_rows(sizes, ["size", *_SESSION], "basket")
-    contents = materialize(lookup_join(bought, baskets, _SESSION).drop(*_SESSION))
+    contents = spool(lookup_join(bought, baskets, _SESSION).drop(*_SESSION))
     basket_count = contents.agg(F.max("basket")).first()[0]
 
     repeat_sellers = (

@@ -1,7 +1,7 @@
 """Per-customer activity, lifespan and spend, for buyers and visitors alike, over all time.
 
-Recency, frequency and monetary value (RFM) count only purchases, so the functions about them
-also accept a log from which only the repeated purchases were removed (``dedup_purchases``).
+Recency, frequency and monetary value (RFM) and the cohorts count only purchases and users. For
+them, ``condense_log`` is a cheaper way to prepare a raw log than removing all its copies.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,7 @@ from tillhouse.functions.measures import (
 )
 from tillhouse.functions.numbers import integer_quotient, ratio, safe_ratio
 from tillhouse.operators.cleaning import clean_features, dedup_events, filter_present
-from tillhouse.operators.ranking import rank_values, value_at
+from tillhouse.operators.ranking import rank_values, value_up_to
 from tillhouse.schemas import ACTIVITY_FEATURES, MONEY, RFM_FEATURES
 from tillhouse.settings import AS_OF, SEED, SNAPSHOT_DATES
 from tillhouse.sources.scratch import materialize
@@ -199,7 +199,7 @@ def quintile_scores(features: DataFrame) -> DataFrame:
         [], list(merits), "score", "merit"
     )
     tops = [
-        value_at(integer_quotient(F.col("n") * fifth - 1, SCORE_LEVELS))
+        F.max(value_up_to(integer_quotient(F.col("n") * fifth - 1, SCORE_LEVELS)))
         for fifth in range(1, SCORE_LEVELS)
     ]
     ranked = rank_values(stacked, "merit", by=["score"])

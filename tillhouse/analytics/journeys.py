@@ -22,6 +22,7 @@ from tillhouse.functions.measures import (
 from tillhouse.functions.numbers import safe_ratio
 from tillhouse.operators.cleaning import filter_present, purchases
 from tillhouse.operators.joins import lookup_join
+from tillhouse.sources.scratch import spool
 
 # A journey is everything that one user does with one product in one session.
 _JOURNEY = ("user_id", "user_session", "product_id")
@@ -53,37 +54,54 @@ def product_funnel(events: DataFrame) -> DataFrame:
     """Per product, the journeys that go from view to cart to purchase in that order.
 
     A journey reaches the purchase exactly if one of its cart events lies between its first view
-    and its last purchase. Copies of events do no harm.
+    and its last purchase. Its first and last cart event nearly always settle that. Only journeys
+    where these two lie on either side get a second look at their other cart events. Copies of
+    events do no harm.
     """
     steps = filter_present(events, "event_time", *_JOURNEY).where(
         F.col("event_type").isin(VIEW, CART, PURCHASE)
     )
     journeys = steps.groupBy(*_JOURNEY).agg(
         F.min(_time_of(VIEW)).alias("first_view"),
+        F.min(_time_of(CART)).alias("first_cart"),
         F.max(_time_of(CART)).alias("last_cart"),
         F.max(_time_of(PURCHASE)).alias("last_purchase"),
     )
-    viewed = filter_present(journeys, "first_view")
-    carted = F.col("last_cart") >= F.col("first_view")
-    hopeful = viewed.where(carted & (F.col("last_purchase") >= F.col("first_view")))
-    carts = steps.where(has_type(CART)).select(*_JOURNEY, "event_time")
-    completed = (
-        lookup_join(carts, hopeful, _JOURNEY, "inner")
-        .where(F.col("event_time").between(F.col("first_view"), F.col("last_purchase")))
-        .groupBy("product_id")
-        .agg(F.count_distinct("user_id", "user_session").alias("purchased"))
+    start, end = F.col("first_view"), F.col("last_purchase")
+    first_cart, last_cart = F.col("first_cart"), F.col("last_cart")
+    sure = first_cart.between(start, end) | last_cart.between(start, end)
+    unsettled = F.when(
+        (first_cart < start) & (start <= end) & (end < last_cart),
+        F.struct("user_id", "user_session", start, end),
+    )
+    tallies = spool(
+        filter_present(journeys, "first_view")
+        .groupBy("product_id", unsettled.alias("unsettled"))
+        .agg(
+            F.count("*").alias("viewed"),
+            F.count_if(last_cart >= start).alias("carted"),
+            F.count_if(sure).alias("sure"),
+        )
     )
-    funnel = (
-        viewed.groupBy("product_id")
-        .agg(F.count("*").alias("viewed"), F.count_if(carted).alias("carted"))
-        .join(completed, "product_id", "left")
-        .fillna({"purchased": 0})
+    carts = steps.where(has_type(CART)).select(*_JOURNEY, "event_time")
+    doubtful = filter_present(tallies, "unsettled").select("product_id", "unsettled.*")
+    confirmed = (
+        lookup_join(carts, doubtful, _JOURNEY, "inner")
+        .where(F.col("event_time").between(start, end))
+        .select(*_JOURNEY, F.lit(1).alias("sure"))
+        .distinct()
     )
-    return funnel.withColumns(
-        {
-            "cart_rate": safe_ratio("carted", "viewed"),
-            "purchase_rate": safe_ratio("purchased", "carted"),
-        }
+    viewed, carted, purchased = F.sum("viewed"), F.sum("carted"), F.sum("sure")
+    return (
+        tallies.unionByName(confirmed, allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(
+            viewed.alias("viewed"),
+            carted.alias("carted"),
+            purchased.alias("purchased"),
+            safe_ratio(carted, viewed).alias("cart_rate"),
+            safe_ratio(purchased, carted).alias("purchase_rate"),
+        )
     )
 
 

@@ -80,8 +80,7 @@ def segment_stability(
     """
     if refits < 1:
         raise ValueError("stability needs at least one refit")
-    model, segmented = learn_segments(features, k, seed)
-    names = dict(segmented.select("cluster", "segment").distinct().collect())
+    model, names, segmented = learn_segments(features, k, seed)
     samples = range(1, refits + 1)
     draws = [bootstrap_weight(F.lit(seed), F.lit(sample), F.col("user_id")) for sample in samples]
     with cached_points(segmented, model.scaler, [F.lit(1), *draws]) as points:

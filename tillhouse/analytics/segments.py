@@ -5,6 +5,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,23 +84,28 @@ def name_segments(clustered: DataFrame, names: Mapping[int, str] = STANDING_NAME
     return clustered.withColumn("segment", F.coalesce(*given, _default_name()))
 
 
-def learn_segments(
-    features: DataFrame, k: int = SEGMENTS, seed: int = SEED
-) -> tuple[ClusterModel, DataFrame]:
-    """Learn ``k`` clusters and name them by loyalty; returns the model and the named customers."""
+class Segmentation(NamedTuple):
+    """A learned model, the name of each of its clusters, and the customers with both."""
+
+    model: ClusterModel
+    names: Mapping[int, str]
+    customers: DataFrame
+
+
+def learn_segments(features: DataFrame, k: int = SEGMENTS, seed: int = SEED) -> Segmentation:
+    """Learn ``k`` clusters and name them by loyalty."""
     features = materialize(features)
     model = ClusterModel.fit(features, RFM_FEATURES, k, seed)
     clustered = model.assign(features)
     names = dict(rank_segments(clustered).select("cluster", "segment").collect())
-    return model, name_segments(clustered, names)
+    return Segmentation(model, names, name_segments(clustered, names))
 
 
 def segment_customers(
     events: DataFrame, as_of: datetime = AS_OF, k: int = SEGMENTS, seed: int = SEED
 ) -> DataFrame:
     """Every customer's RFM features, learned cluster and segment name."""
-    _, segmented = learn_segments(rfm_features(events, as_of), k, seed)
-    return segmented.drop("distance")
+    return learn_segments(rfm_features(events, as_of), k, seed).customers.drop("distance")
 
 
 def refine_centres(

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, DecimalType, LongType, StringType, Times
 _TIME = r"(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?(?: UTC)?"
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?\d++(?:\.\d++)?"
-_UUID = r"\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}"
+_UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,12 @@ def _to_time(raw: Column) -> Column:
     return F.when(_spelled(raw, _TIME), F.substring_index(raw, " ", 2).try_cast("timestamp_ntz"))
 
 
+def _to_uuid(raw: Column) -> Column:
+    # ``lower`` would make each executor spend seconds building Unicode case tables.
+    lowered = F.translate(raw, "ABCDEF", "abcdef")
+    return F.when(_spelled(raw, _UUID), raw).when(_spelled(raw, f"(?i){_UUID}"), lowered)
+
+
 def decimal(precision: int, scale: int = 2) -> FieldType:
     """A plain decimal number, rounded to ``scale`` places with halves away from zero."""
     return _number(DecimalType(precision, scale), _DECIMAL)
@@ -50,4 +56,4 @@ def text(max_length: int) -> FieldType:
 
 TIME = FieldType(TimestampNTZType(), _to_time)
 INTEGER = _number(LongType(), _INTEGER)
-UUID = FieldType(StringType(), lambda raw: F.when(_spelled(raw, _UUID), F.lower(raw)))
+UUID = FieldType(StringType(), _to_uuid)

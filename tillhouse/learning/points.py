@@ -37,8 +37,13 @@ def weighted_points(
 def cached_points(
     features: DataFrame, scaler: Scaler, weightings: Sequence[Column] = ()
 ) -> Iterator[DataFrame]:
-    """``weighted_points`` held in memory for many passes, backed by a reliable checkpoint."""
-    points = materialize(weighted_points(features, scaler, weightings)).persist()
+    """``weighted_points`` held in memory for many passes, backed by a reliable checkpoint.
+
+    Points are small but costly to process, so they are spread over all cores whatever their size.
+    """
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    spread = weighted_points(features, scaler, weightings).repartition(cores, "tag")
+    points = materialize(spread).persist()
     try:
         yield points
     finally:
@@ -74,12 +79,12 @@ def with_nearest(df: DataFrame, squared_distances: Sequence[Column]) -> DataFram
     Null distances are passed over; if there are no others, both columns are null.
     """
     names = [f"_distance{cluster}" for cluster in range(len(squared_distances))]
-    nothing = F.lit(None).cast("double")
-    least = F.least(nothing, nothing, *names)
-    matches = [F.when(F.col(name) == F.col("squared_distance"), i) for i, name in enumerate(names)]
+    least = f"least({', '.join(['double(NULL)', 'double(NULL)', *names])})"
+    choices = " ".join(f"WHEN {name} THEN {cluster}" for cluster, name in enumerate(names))
+    nearest = f"CASE squared_distance {choices} END" if names else "int(NULL)"
     return (
-        df.select("*", *(d.alias(name) for d, name in zip(squared_distances, names, strict=True)))
-        .withColumn("squared_distance", least)
-        .withColumn("cluster", F.coalesce(*matches, nothing.cast("int")))
+        df.withColumns(dict(zip(names, squared_distances, strict=True)))
+        .withColumn("squared_distance", F.expr(least))
+        .withColumn("cluster", F.expr(nearest))
         .drop(*names)
     )

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tillhouse.learning.points import coordinates, squared_distance, uniform
 
 CANDIDATES = 1024
+# Every task proposes its own best candidates, so their number is limited too.
+_DRAWING_TASKS = 64
 _TRIALS_PER_CENTRE = 8
 _WARM_UP_ITERATIONS = 30
 
@@ -44,6 +46,7 @@ class Candidates:
                 (importance / uniform(F.lit(seed), F.col("tag"))).alias("priority"),
             )
             .where(F.col("importance") > 0)
+            .coalesce(_DRAWING_TASKS)
             .orderBy(F.desc("priority"), "position")
             .take(size + 1)
         )

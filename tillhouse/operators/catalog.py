@@ -24,9 +24,7 @@ def dedup_products(catalog: DataFrame) -> DataFrame:
 
 def key_violations(df: DataFrame, key: str = "product_id") -> DataFrame:
     """The key values that are null or repeated, and whether their rows contradict each other."""
-    disagreements = [
-        ~F.min(name).eqNullSafe(F.max(name)) for name in df.columns if name != key
-    ]
+    disagreements = [~F.min(name).eqNullSafe(F.max(name)) for name in df.columns if name != key]
     groups = (
         df.groupBy(df.columns)
         .agg(F.count("*").alias("_copies"))
@@ -48,11 +46,14 @@ def require_key(df: DataFrame, key: str = "product_id") -> None:
         raise IntegrityError(f"{key} is null or repeated, as in {[row[key] for row in broken]}")
 
 
-def enrich_events(events: DataFrame, products: DataFrame) -> DataFrame:
+def enrich_events(
+    events: DataFrame, products: DataFrame, skew_like: DataFrame | None = None
+) -> DataFrame:
     """Give each row the attributes of its product; the rows themselves stay the same.
 
     A match overwrites earlier attributes, even with null. A row without a match keeps what it
     had, or gets nulls. ``products`` must have one row per id, as ``dedup_products`` ensures.
+    For ``skew_like``, see ``lookup_join``.
     """
     lookup = products.select(
         "product_id",
@@ -65,7 +66,7 @@ def enrich_events(events: DataFrame, products: DataFrame) -> DataFrame:
         columns[name] = (
             F.when(F.col("_matched"), new).otherwise(F.col(name)) if name in columns else new
         )
-    joined = lookup_join(events, lookup, ["product_id"])
+    joined = lookup_join(events, lookup, ["product_id"], skew_like=skew_like)
     return joined.select([value.alias(name) for name, value in columns.items()])
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import time_slot, within
+from tillhouse.functions.dates import day_of, time_slot, within
 from tillhouse.functions.fields import decimal
 from tillhouse.functions.measures import is_purchase
 from tillhouse.schemas import EVENT_COLUMNS, EVENTS, PRICE
@@ -32,13 +32,23 @@ def dedup_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(list(EVENT_COLUMNS))
 
 
-def dedup_purchases(events: DataFrame) -> DataFrame:
-    """Remove repeated purchases but pass all other events through as they are.
+def condense_log(log: DataFrame, daily: bool = False) -> DataFrame:
+    """Reduce a raw log to its distinct purchases and each user's last other event.
 
-    This is enough for measures that count or sum only purchases, such as recency, frequency and
-    spend, and it keeps the bulk of the log out of the de-duplication shuffle.
+    That is all that recency, frequency and spend depend on. The other events lose everything but
+    user and time, so they merge before the shuffle, which then carries a small part of the log.
+    With ``daily`` one is kept for every day, enough to look back to any midnight.
     """
-    return dedup_events(events.where(is_purchase())).unionByName(events.where(~is_purchase()))
+    details = [
+        F.when(is_purchase(), F.col(name)).alias(name)
+        for name in EVENT_COLUMNS
+        if name not in ("event_time", "user_id")
+    ]
+    slot = F.when(is_purchase(), F.col("event_time"))
+    if daily:
+        slot = slot.otherwise(day_of("event_time").cast("timestamp_ntz"))
+    merged = log.groupBy("user_id", slot.alias("slot"), *details)
+    return merged.agg(F.max("event_time").alias("event_time")).select(*EVENT_COLUMNS)
 
 
 def drop_double_clicks(events: DataFrame, seconds: int = 1) -> DataFrame:

@@ -4,7 +4,7 @@ Spark's exact ``percentile`` keeps all distinct values of a group in one task. T
 read the quartiles off a distributed ranking instead, so a group may be of any size.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from itertools import pairwise
@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import as_double, integer_quotient, ratio
-from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.ranking import rank_values, value_at
+from tillhouse.operators.ranking import rank_values, value_up_to
 from tillhouse.sources.scratch import materialize
 
 # Fences lie this many box lengths outside the box; a value this close to a fence is inside it.
@@ -22,12 +21,18 @@ WHISKER_REACH = 1.5
 FENCE_TOLERANCE = 1e-9
 
 
-def _quartile(quarter: int) -> Column:
-    """Interpolate at position ``quarter / 4 * (n - 1)``. Decimals stay exact until the end."""
-    lower_position = integer_quotient((F.col("n") - 1) * quarter, 4)
-    lower, upper = value_at(lower_position), value_at(lower_position + 1)
-    leftover = ((F.max("n") - 1) * quarter % 4).cast("decimal(1,0)") * Decimal("0.25")
-    return as_double(lower + (upper - lower) * leftover).alias(f"q{quarter}")
+def _quartiles(greatest: Callable[[Column], Column] = F.max) -> list[Column]:
+    """Interpolate at 1/4, 2/4 and 3/4 of ``n - 1``. Decimals stay exact until the end.
+
+    ``greatest`` must give the maximum of a column over a whole group of ``rank_values``.
+    """
+    columns = []
+    for quarter in (1, 2, 3):
+        position = integer_quotient((F.col("n") - 1) * quarter, 4)
+        lower, upper = (greatest(value_up_to(position + step)) for step in (0, 1))
+        leftover = ((greatest(F.col("n")) - 1) * quarter % 4).cast("decimal(1,0)") * Decimal("0.25")
+        columns.append(as_double(lower + (upper - lower) * leftover).alias(f"q{quarter}"))
+    return columns
 
 
 def _group_columns(by: Sequence[str]) -> list[Column]:
@@ -42,7 +47,7 @@ def _fence_columns(reach: float) -> tuple[Column, Column]:
 def quartiles(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """The size ``n`` and the exact, linearly interpolated quartiles of each group with values."""
     groups = rank_values(df, column, by).groupBy("group")
-    found = groups.agg(F.max("n").alias("n"), *map(_quartile, (1, 2, 3)))
+    found = groups.agg(F.max("n").alias("n"), *_quartiles())
     return found.select(*_group_columns(by), "n", "q1", "q2", "q3")
 
 
@@ -55,15 +60,20 @@ def box_stats(
     """
     ranked = rank_values(df, column, by)
     value, copies = as_double("value"), F.col("copies")
-    boxes = ranked.groupBy("group").agg(
-        *map(_quartile, (1, 2, 3)), ratio(F.sum(value * copies), F.sum(copies)).alias("mean_value")
+    # Each part of a group gets its own copy of the box, so a large group is no hot join key.
+    all_parts = Window.partitionBy("group")
+    boxes = ranked.groupBy("group", "part").agg(
+        *_quartiles(lambda column: F.max(F.max(column)).over(all_parts)),
+        ratio(F.sum(F.sum(value * copies)).over(all_parts), F.max("n")).alias("mean_value"),
     )
     inside = value.between(*_fence_columns(reach))
     deviation = value - F.col("mean_value")
     stats = (
-        lookup_join(ranked.select("group", "value", "copies"), boxes, ["group"])
-        .groupBy(boxes.columns)
+        ranked.select("group", "part", "value", "copies")
+        .join(boxes, ["group", "part"])
+        .groupBy("group")
         .agg(
+            *(F.max(name).alias(name) for name in ("q1", "q2", "q3", "mean_value")),
             F.sum(copies).alias("n"),
             F.sum(deviation * deviation * copies).alias("squares"),
             F.min(value).alias("min_value"),

@@ -1,4 +1,4 @@
-"""Joins for a large, skewed side against a side with one row per key."""
+"""Joins of large tables that broadcast only behind a size check and hold up under skew."""
 
 from collections.abc import Sequence
 
@@ -18,13 +18,20 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    skew_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` with at most one row per key, however skewed the facts are.
 
     A lookup that passes the size check is broadcast. Otherwise the facts of the busiest keys,
     null included, are salted over all partitions, and only those keys' lookup rows are copied
     to meet them. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+
+    If the facts are costly to compute, ``skew_like`` names cheaper rows in which to look for the
+    busiest keys, such as the raw log they come from. It has no effect on the result.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
@@ -32,7 +39,8 @@ def lookup_join(
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
     busiest = (
-        facts.groupBy(key_hash.alias("_busy"))
+        (facts if skew_like is None else skew_like)
+        .groupBy(key_hash.alias("_busy"))
         .count()
         .orderBy(F.desc("count"), "_busy")
         .limit(_SALTED_KEYS)
@@ -51,19 +59,18 @@ def lookup_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def rows_missing_from(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``rows`` that equal no stored row in ``columns``, with nulls equal to nulls.
+def rows_missing_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that equal no stored row in their columns, with nulls equal to nulls.
 
-    Both sides should be distinct in ``columns``, so that no key is hot. Spark can broadcast only
-    the stored side of such a join. When just the new rows are small, they first pick their
-    matches out of the stored rows, which are then scanned but never shuffled.
+    One aggregation both removes copies and compares, where ``subtract`` would shuffle twice and
+    send all copies of a row to one task. If only ``rows`` is small, its hashes first pick out the
+    stored rows that could match, and the rest of them is never shuffled.
     """
-
-    def join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        other = right.select([F.col(name).alias(f"_{name}") for name in columns])
-        equal = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in columns]
-        return left.join(other, equal, how)
-
-    if not fits_broadcast(stored) and fits_broadcast(rows):
-        stored = join(stored, F.broadcast(rows), "left_semi")
-    return join(rows, stored, "left_anti")
+    columns = rows.columns
+    stored = stored.select(columns)
+    if fits_broadcast(rows) and not fits_broadcast(stored):
+        row_hash = F.xxhash64(*columns)
+        hashes = F.broadcast(rows.select(row_hash.alias("_hash")))
+        stored = stored.join(hashes, row_hash == F.col("_hash"), "left_semi")
+    both = rows.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
+    return both.groupBy(columns).agg(F.bool_and("_new").alias("_new")).where("_new").drop("_new")

@@ -35,7 +35,7 @@ def rank_values(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame
 
     Returns ``group`` (the ``by`` columns as a struct), ``value``, ``copies`` (the rows with that
     value), ``below`` (the rows with a smaller one) and ``n`` (all rows of the group). Equal values
-    are counted before the shuffle, and a large group spans many partitions.
+    are counted before the shuffle. A large group spans many ranges, told apart by ``part``.
     """
     group = F.struct(*by) if by else F.struct(F.lit(0).alias("everything"))
     counts = (
@@ -45,29 +45,32 @@ def rank_values(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame
         .select(group.alias("group"), F.col(column).alias("value"), "copies")
     )
     ranged = materialize(
-        counts.repartitionByRange("group", "value").withColumn("_range", F.spark_partition_id())
+        counts.repartitionByRange("group", "value").withColumn("part", F.spark_partition_id())
     )
-    ranges_of_group = Window.partitionBy("group")
+    parts_of_group = Window.partitionBy("group")
     starts = (
-        ranged.groupBy("group", "_range")
+        ranged.groupBy("group", "part")
         .agg(F.sum("copies").alias("size"))
         .select(
             "group",
-            "_range",
-            (F.sum("size").over(ranges_of_group.orderBy("_range")) - F.col("size")).alias("start"),
-            F.sum("size").over(ranges_of_group).alias("n"),
+            "part",
+            (F.sum("size").over(parts_of_group.orderBy("part")) - F.col("size")).alias("start"),
+            F.sum("size").over(parts_of_group).alias("n"),
         )
     )
-    up_to_here = F.sum("copies").over(Window.partitionBy("group", "_range").orderBy("value"))
+    up_to_here = F.sum("copies").over(Window.partitionBy("group", "part").orderBy("value"))
     below = F.col("start") + up_to_here - F.col("copies")
-    return ranged.join(starts, ["group", "_range"]).select(
-        "group", "value", "copies", below.alias("below"), "n"
+    return ranged.join(starts, ["group", "part"]).select(
+        "group", "part", "value", "copies", below.alias("below"), "n"
     )
 
 
-def value_at(position: Column) -> Column:
-    """Aggregate over ``rank_values``: the value at a 0-based position of the sorted group."""
-    return F.max(F.when(F.col("below") <= position, F.col("value")))
+def value_up_to(position: Column) -> Column:
+    """A ranked value if it starts at or before a 0-based position of its group, else null.
+
+    The greatest of these in a group is the value at that position.
+    """
+    return F.when(F.col("below") <= position, F.col("value"))
 
 
 def first_rows(df: DataFrame, count: int, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -46,7 +46,7 @@ class RawFiles:
 
 def warehouse_rows(loaded: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct events with their product attributes."""
-    return enrich_events(dedup_events(loaded.select(FACT.columns)), products)
+    return enrich_events(dedup_events(loaded.select(FACT.columns)), products, skew_like=loaded)
 
 
 def build_warehouse(warehouse: Warehouse, raw: RawFiles, target: str = "events") -> Table:

@@ -33,9 +33,8 @@ def merge_delivery(
 
     ``origin`` labels the added rows, in a column of that name that the table must have.
     """
-    distinct = dedup_events(delivery.select(*EVENT_COLUMNS))
-    new = rows_missing_from(distinct, events.read(_months_of(delivery)), EVENT_COLUMNS)
-    enriched = enrich_events(new, products)
+    new = rows_missing_from(delivery.select(*EVENT_COLUMNS), events.read(_months_of(delivery)))
+    enriched = enrich_events(new, products, skew_like=delivery)
     events.append(enriched if origin is None else enriched.withColumn("origin", F.lit(origin)))
 
 
@@ -48,10 +47,12 @@ class CountedEvents:
 
     def admit(self, delivery: DataFrame, batch: int) -> DataFrame:
         """Record and return the delivered events that no earlier batch had."""
-        new = dedup_events(delivery.select(*EVENT_COLUMNS))
-        if batch > 0:
+        delivery = delivery.select(*EVENT_COLUMNS)
+        if batch == 0:
+            new = dedup_events(delivery)
+        else:
             counted = self._table.read(before=batch).where(stored_in(_months_of(delivery)))
-            new = rows_missing_from(new, counted, EVENT_COLUMNS)
+            new = rows_missing_from(delivery, counted)
         self._table.write(new.withColumn(STORED_MONTH, month_of("event_time")), batch)
         return self._table.read_batches([batch]).select(*EVENT_COLUMNS)
 
@@ -105,14 +106,14 @@ class CustomerMetricsTable:
         """Upsert the users who have new events in the delivery."""
         batch = self._users.next_batch()
         new = self._counted.admit(filter_present(delivery, "user_id"), batch)
-        gained = new.groupBy("user_id").agg(
-            *activity_measures(),
-            *lifespan_measures(),
-            F.collect_set(day_of("event_time")).alias("active_dates"),
-            F.lit(batch).alias("inserted_in"),
-            F.lit(batch).alias("updated_in"),
+        gained = (
+            new.groupBy("user_id", day_of("event_time").alias("day"))
+            .agg(*activity_measures(), *lifespan_measures())
+            .withColumn("active_dates", F.when(F.isnotnull("day"), F.array("day")))
+            .withColumns({"inserted_in": F.lit(batch), "updated_in": F.lit(batch)})
+            .drop("day")
         )
-        stored = self._users.read(before=batch, matching=gained.select("user_id"))
+        stored = self._users.read(before=batch, matching=new.select("user_id").distinct())
         users = (
             gained.unionByName(stored)
             .groupBy("user_id")

@@ -23,7 +23,7 @@ def publish_segments(
     seed: int = SEED,
 ) -> DataFrame:
     """Learn the segments, store them as ``customer_segments`` and summarise that table."""
-    model, segmented = learn_segments(rfm_features(events, as_of), k, seed)
+    model, _, segmented = learn_segments(rfm_features(events, as_of), k, seed)
     table = warehouse.table("customer_segments")
     table.replace(segmented)
     stored = table.read()

@@ -17,7 +17,7 @@ from tillhouse.sources.records import (
     parse_lines,
     valid_records,
 )
-from tillhouse.sources.scratch import working_folder
+from tillhouse.sources.scratch import spool, working_folder
 from tillhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -32,11 +32,8 @@ _REJECTIONS_LOGGED = 20
 @contextmanager
 def parsed_once(lines: DataFrame, layout: Layout) -> Iterator[DataFrame]:
     """Parse lines into a working table, so that checking and loading see the same records."""
-    spark = lines.sparkSession
-    parsed = drop_valid_text(parse_lines(lines, layout))
-    with working_folder(spark, "parsed") as folder:
-        parsed.write.parquet(folder)
-        yield spark.read.schema(parsed.schema).parquet(folder)
+    with working_folder(lines.sparkSession, "parsed") as folder:
+        yield spool(drop_valid_text(parse_lines(lines, layout)), folder)
 
 
 def file_verdicts(parsed: DataFrame, layout: Layout) -> DataFrame:

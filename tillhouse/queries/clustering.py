@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import activity_clusters, customers, segment_quality, segments
-from tillhouse.operators.cleaning import dedup_purchases
+from tillhouse.operators.cleaning import condense_log
 from tillhouse.plans import segmentation
 from tillhouse.queries.inputs import Shop, new_warehouse
 from tillhouse.settings import NEXT_AS_OF
@@ -31,12 +31,12 @@ def sample_users_for_clustering(spark: SparkSession, data_dir: str) -> DataFrame
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn four recency, frequency and spend segments and name every customer's."""
-    return segments.segment_customers(dedup_purchases(Shop(spark, data_dir).log()))
+    return segments.segment_customers(condense_log(Shop(spark, data_dir).log()))
 
 
 def segment_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store the four segments, and report each one's size, loyalty and medians."""
-    events = dedup_purchases(Shop(spark, data_dir).log())
+    events = condense_log(Shop(spark, data_dir).log())
     return segmentation.publish_segments(new_warehouse(spark), events)
 
 
@@ -49,8 +49,8 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the segment model, then load it to score the customers a month later."""
     shop, warehouse = Shop(spark, data_dir), new_warehouse(spark)
     model_folder, scores = warehouse.path("segment_model"), warehouse.table("customer_scores")
-    segmentation.train_segment_model(dedup_purchases(shop.log()), model_folder)
-    later = dedup_purchases(shop.log_with_delivery())
+    segmentation.train_segment_model(condense_log(shop.log()), model_folder)
+    later = condense_log(shop.log_with_delivery())
     segmentation.score_customers(later, model_folder, NEXT_AS_OF, scores)
     return scores.read()
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import customers
-from tillhouse.operators.cleaning import dedup_purchases
+from tillhouse.operators.cleaning import condense_log
 from tillhouse.plans.features import backfill_rfm_snapshots
 from tillhouse.queries import common_sql as sql
 from tillhouse.queries.inputs import Shop, new_warehouse
@@ -70,7 +70,7 @@ FROM rfm
 
 def monthly_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every customer's recency, frequency and spend as of the start of each month."""
-    events = dedup_purchases(Shop(spark, data_dir).log())
+    events = condense_log(Shop(spark, data_dir).log(), daily=True)
     return backfill_rfm_snapshots(new_warehouse(spark), events).read()
 
 
@@ -87,7 +87,7 @@ WHERE user_id IS NOT NULL GROUP BY taken_at, user_id
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each month's new users through the later months."""
-    return customers.cohort_retention(dedup_purchases(Shop(spark, data_dir).log()))
+    return customers.cohort_retention(condense_log(Shop(spark, data_dir).log(), daily=True))
 
 
 COHORT_RETENTION_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.customers import rfm_features
 from tillhouse.operators.catalog import dedup_products
-from tillhouse.operators.cleaning import dedup_events, dedup_purchases, union_events
+from tillhouse.operators.cleaning import condense_log, dedup_events, union_events
 from tillhouse.plans.build import RawFiles
 from tillhouse.schemas import EVENTS, LINES, PRODUCTS
 from tillhouse.sources.scratch import new_folder
@@ -64,7 +64,7 @@ class Shop:
 
     def rfm(self) -> DataFrame:
         """Every customer's recency, frequency and spend at the end of the season."""
-        return rfm_features(dedup_purchases(self.log()))
+        return rfm_features(condense_log(self.log()))
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import segment_quality, segment_reports, segments
 from tillhouse.analytics.customers import rfm_features
-from tillhouse.operators.cleaning import dedup_events, dedup_purchases
+from tillhouse.operators.cleaning import condense_log, dedup_events, union_events
 from tillhouse.queries import common_sql as sql
 from tillhouse.queries.inputs import Shop
 from tillhouse.settings import AS_OF, NEXT_AS_OF
+from tillhouse.sources.scratch import spool
 
 
 def standardize_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +86,9 @@ FROM (SELECT cluster, count(*) AS customers, format('{{:,}}', count(*)) AS custo
 def segment_brand_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which brands each cluster buys."""
     shop = Shop(spark, data_dir)
-    _, clustered = segments.assign_to_centres(shop.rfm())
-    return segment_reports.segment_brand_revenue(clustered, shop.events(), shop.products())
+    events = spool(condense_log(shop.log()))
+    _, clustered = segments.assign_to_centres(rfm_features(events))
+    return segment_reports.segment_brand_revenue(clustered, events, shop.products())
 
 
 SEGMENT_BRAND_REVENUE_SQL = f"""
@@ -101,9 +103,10 @@ WHERE event_type = 'purchase' GROUP BY cluster, brand
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how customers move between clusters once the next month's delivery has arrived."""
     shop = Shop(spark, data_dir)
-    model, before = segments.assign_to_centres(shop.rfm())
-    after = model.assign(rfm_features(dedup_purchases(shop.log_with_delivery()), NEXT_AS_OF))
-    return segment_reports.segment_migration(before, after)
+    history = spool(condense_log(shop.log()))
+    merged = condense_log(union_events(history, shop.delivery()))
+    model, before = segments.assign_to_centres(rfm_features(history, AS_OF))
+    return segment_reports.segment_migration(before, model.assign(rfm_features(merged, NEXT_AS_OF)))
 
 
 SEGMENT_MIGRATION_SQL = f"""

@@ -16,7 +16,7 @@ from tillhouse.streaming.visits import LiveVisits
 
 def stream_ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest event files into a typed table and a quarantine, and account for each file."""
-    return replay(Shop(spark, data_dir).event_lines(), LineIngest(new_warehouse(spark)))
+    return replay(Shop(spark, data_dir).path("event_csv_lines"), LineIngest(new_warehouse(spark)))
 
 
 STREAM_INGEST_EVENT_LINES_SQL = f"""
@@ -32,7 +32,7 @@ def stream_warehouse_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-duplicate and enrich events into the warehouse as they arrive."""
     shop, warehouse = Shop(spark, data_dir), new_warehouse(spark)
     replace_dimension(warehouse, shop.catalog())
-    return replay(shop.log(), WarehouseFeed(warehouse))
+    return replay(shop.path("shop_events"), WarehouseFeed(warehouse))
 
 
 STREAM_WAREHOUSE_FEED_SQL = f"""
@@ -42,7 +42,7 @@ WITH {sql.CLEAN}, {sql.DIMENSION} SELECT * FROM clean LEFT JOIN dimension USING
 
 def stream_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the product dimension while catalogue rows arrive."""
-    return replay(Shop(spark, data_dir).catalog(), DimensionFeed(new_warehouse(spark)))
+    return replay(Shop(spark, data_dir).path("product_catalog"), DimensionFeed(new_warehouse(spark)))
 
 
 STREAM_PRODUCT_DIMENSION_SQL = f"WITH {sql.DIMENSION} SELECT * FROM dimension"
@@ -50,7 +50,7 @@ STREAM_PRODUCT_DIMENSION_SQL = f"WITH {sql.DIMENSION} SELECT * FROM dimension"
 
 def stream_hourly_event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rows and share of each event type current for every hour."""
-    return replay(Shop(spark, data_dir).log(), HourlyEventMix(new_warehouse(spark)))
+    return replay(Shop(spark, data_dir).path("shop_events"), HourlyEventMix(new_warehouse(spark)))
 
 
 STREAM_HOURLY_EVENT_MIX_SQL = """
@@ -62,7 +62,7 @@ FROM shop_events WHERE event_time IS NOT NULL GROUP BY window_start, event_type
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily purchases, revenue and mean price current."""
-    return replay(Shop(spark, data_dir).log(), LiveDailySales(new_warehouse(spark)))
+    return replay(Shop(spark, data_dir).path("shop_events"), LiveDailySales(new_warehouse(spark)))
 
 
 STREAM_DAILY_SALES_SQL = f"""
@@ -75,7 +75,7 @@ FROM clean WHERE event_type = 'purchase' AND event_time IS NOT NULL GROUP BY sal
 
 def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every user's events, purchases, spend and first and last visit current."""
-    return replay(Shop(spark, data_dir).log(), LiveUserActivity(new_warehouse(spark)))
+    return replay(Shop(spark, data_dir).path("shop_events"), LiveUserActivity(new_warehouse(spark)))
 
 
 STREAM_USER_ACTIVITY_SQL = f"""
@@ -88,7 +88,7 @@ FROM clean WHERE user_id IS NOT NULL GROUP BY user_id
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's arriving events into visits that end after 30 idle minutes."""
-    return replay(Shop(spark, data_dir).log(), LiveVisits(new_warehouse(spark)))
+    return replay(Shop(spark, data_dir).path("shop_events"), LiveVisits(new_warehouse(spark)))
 
 
 STREAM_USER_VISITS_SQL = f"""
@@ -109,7 +109,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag delivered purchases whose price is an outlier by the history's box plot."""
     shop, alerts = Shop(spark, data_dir), PriceAlerts(new_warehouse(spark))
     alerts.prepare(shop.events())
-    return replay(shop.delivery(), alerts)
+    return replay(shop.path("event_delivery"), alerts)
 
 
 STREAM_PRICE_ALERTS_SQL = f"""
@@ -122,7 +122,7 @@ def stream_segment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reassign customers to the standing segments as their new events arrive."""
     shop, scoring = Shop(spark, data_dir), SegmentScoring(new_warehouse(spark))
     scoring.prepare(shop.log())
-    return replay(shop.delivery(), scoring)
+    return replay(shop.path("event_delivery"), scoring)
 
 
 STREAM_SEGMENT_SCORING_SQL = f"""
@@ -136,4 +136,4 @@ def stream_adaptive_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the four learned centres follow the delivery; returns the centres after every step."""
     shop, segments = Shop(spark, data_dir), AdaptiveSegments(new_warehouse(spark), NEXT_AS_OF)
     segments.prepare(shop.log())
-    return replay(shop.delivery(), segments)
+    return replay(shop.path("event_delivery"), segments)

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.errors import TillhouseError
 
 
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -80,10 +84,10 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
         stream.write(content.encode())
     finally:
         stream.close()
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileUtil.rename(system, draft, _locate(spark, path)[1], options)
+    rename_mode = _hadoop_class(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename_mode, 1)
+    options[0] = rename_mode.OVERWRITE
+    _hadoop_class(spark, "FileUtil").rename(system, draft, _locate(spark, path)[1], options)
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:

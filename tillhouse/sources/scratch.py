@@ -45,3 +45,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, for results that several passes read."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def spool(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``df`` once into Parquet, by default in a new part of the shared folder.
+
+    Unlike a checkpoint, this tells Spark the true size of the rows and lets it prune columns.
+    """
+    folder = folder or new_folder(df.sparkSession, "spool")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from tillhouse.errors import IntegrityError, MissingTableError
-from tillhouse.functions.dates import month_of
+from tillhouse.functions.dates import calendar_day, month_of
 from tillhouse.sources import files
 from tillhouse.sources.literals import empty_frame
 
@@ -36,7 +36,7 @@ def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def stored_in(months: Collection[date | None]) -> Column:
     """A partition filter for the given months; ``None`` stands for events without a time."""
-    dated = F.col(STORED_MONTH).isin([month for month in months if month is not None])
+    dated = F.col(STORED_MONTH).isin([calendar_day(month) for month in months if month])
     return dated | F.col(STORED_MONTH).isNull() if None in months else dated
 
 

@@ -11,8 +11,8 @@ from tillhouse.plans.increments import merge_delivery
 from tillhouse.schemas import (
     ENRICHED_EVENTS,
     FILE_COLUMNS,
+    LINES,
     LOCATED_EVENTS,
-    PRODUCT_COLUMNS,
     PRODUCTS,
     QUARANTINED_LINES,
 )
@@ -27,6 +27,7 @@ class LineIngest(StreamJob):
     """Sends each arriving line of an event file either to ``events`` or to ``quarantine``."""
 
     name = "ingested_events"
+    input_schema = LINES
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -84,6 +85,7 @@ class DimensionFeed(StreamJob):
     """Keeps the least catalogue row seen for each product; rows without an id are quarantined."""
 
     name = "live_products"
+    input_schema = PRODUCTS
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -97,7 +99,7 @@ class DimensionFeed(StreamJob):
         self.quarantine.write(catalog.where(F.isnull("product_id")), batch)
         stored = self._products.read(batch, matching=catalog.select("product_id").distinct())
         least = dedup_products(stored.unionByName(catalog))
-        self._products.upsert(rows_missing_from(least, stored, PRODUCT_COLUMNS), batch)
+        self._products.upsert(rows_missing_from(least, stored), batch)
 
     def read(self) -> DataFrame:
         """One row per product."""

@@ -8,23 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.schemas import EVENTS
 from tillhouse.sources.tables import Warehouse
 
-# State that never expires belongs on disk, with only its changes checkpointed.
+# State that never expires belongs on disk, with only its changes checkpointed. Counting its rows
+# for the progress report would cost a read before every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def read_inbox(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    files_per_batch: int = 1000,
+    pattern: str = "*",
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive anywhere below a folder."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return reader.schema(schema).parquet(folder)
+    """A stream of the Parquet files that arrive in a folder and match a glob pattern."""
+    return spark.readStream.load(
+        folder,
+        format="parquet",
+        schema=schema,
+        pathGlobFilter=pattern,
+        maxFilesPerTrigger=files_per_batch,
+        # By default Spark would skip a file that was written a week before the newest one.
+        maxFileAge="36500d",
+    )
 
 
 @contextmanager
@@ -44,6 +58,7 @@ class StreamJob(ABC):
     """A streaming query whose tables and checkpoint live in a warehouse, under the job's name."""
 
     name: str
+    input_schema: StructType = EVENTS
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse

@@ -1,40 +1,40 @@
 """Feeding a stored table to a streaming job, to backfill it or to try it on known data."""
 
 import math
+import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources import files
-from tillhouse.sources.scratch import working_folder
+from tillhouse.sources.tables import scan_table
 from tillhouse.streaming.job import StreamJob, read_inbox
 
 
-def replay(rows: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
-    """Deliver all ``rows`` to the job's inbox in their stored order, and return its result.
+def replay(table: str, job: StreamJob, batches: int = 3) -> DataFrame:
+    """Stream all rows of a Parquet table through the job in several batches; returns its result.
 
-    The query stops after the first delivery and resumes from its checkpoint for the others, as a
-    scheduled job does. It can later be started on the same inbox to take in further files.
+    The query stops after the oldest file and resumes from its checkpoint for the others, as a
+    scheduled job does. A table with enough files is read where it is. One with fewer is first cut
+    into consecutive pieces in the job's inbox.
     """
-    spark, inbox = rows.sparkSession, job.path("inbox")
-    with working_folder(spark, "deliveries") as waiting:
-        _write_deliveries(rows, waiting, deliveries)
-        names = [name for name in files.children(spark, waiting) if name.startswith("delivery=")]
-        arrival = f"{inbox}/{waiting.rpartition('/')[2]}"
-        files.make_folder(spark, arrival)
-        for wave in (names[:1], names[1:]):
-            arrived = sum(files.count_files(spark, f"{waiting}/{name}") for name in wave)
-            for name in wave:
-                files.move(spark, f"{waiting}/{name}", f"{arrival}/{name}")
-            files_per_batch = math.ceil(arrived / len(wave)) if wave else 1
-            job.start(read_inbox(spark, inbox, rows.schema, files_per_batch)).awaitTermination()
+    spark = job.spark
+    rows = scan_table(spark, table, job.input_schema)
+    file_count, oldest = _files_in(spark, table)
+    if file_count < max(batches, 2):
+        table, rows_per_file = job.path("inbox"), math.ceil(rows.count() / batches)
+        if not files.exists(spark, f"{table}/_SUCCESS"):
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(table, mode="overwrite")
+        file_count, oldest = _files_in(spark, table)
+    files_per_batch = max(math.ceil((file_count - 1) / max(batches - 1, 1)), 1)
+    for pattern in (re.escape(oldest), "*"):
+        stream = read_inbox(spark, table, job.input_schema, files_per_batch, pattern)
+        job.start(stream).awaitTermination()
     return job.read()
 
 
-def _write_deliveries(rows: DataFrame, folder: str, count: int) -> None:
-    """Cut the rows into consecutive parts of about equal size, without a shuffle."""
-    placed = rows.withColumn("_position", F.monotonically_increasing_id())
-    cuts = placed.approxQuantile("_position", [part / count for part in range(1, count)], 0.01)
-    delivery = sum(((F.col("_position") > cut).cast("int") for cut in cuts), F.lit(0))
-    parts = placed.withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0"))
-    parts.drop("_position").write.partitionBy("delivery").parquet(folder)
+def _files_in(spark: SparkSession, table: str) -> tuple[int, str]:
+    """The number of data files and the name of the oldest."""
+    listing = spark.read.load(table, format="binaryFile", recursiveFileLookup=True)
+    oldest = F.min(F.struct("modificationTime", "path"))["path"]
+    return tuple(listing.agg(F.count("*"), F.substring_index(oldest, "/", -1)).first())
