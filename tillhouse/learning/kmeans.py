@@ -9,6 +9,7 @@ import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain, islice
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -125,20 +126,22 @@ def cheapest_clusterings(
     starts: int = STARTS,
     max_iterations: int = MAX_ITERATIONS,
 ) -> list[Clustering]:
-    """The cheapest of several k-means starts for each wanted pair of ``k`` and weighting."""
+    """The cheapest of several k-means starts for each wanted pair of ``k`` and weighting.
+
+    Starts with the same centres would end alike, so only one of them is run.
+    """
     if starts < 1 or any(k < 1 for k, _ in wanted):
         raise ValueError("k-means needs at least one start and one cluster")
     candidates = Candidates.draw(points, seed)
-    begun = [
-        Clustering(candidates.start(k, weighting, random), weighting)
-        for k, weighting in wanted
-        for random in np.random.default_rng([seed, k, weighting]).spawn(starts)
-    ]
-    ended = iterate(points, begun, CLOSE_ENOUGH, max_iterations)
-    return [
-        min(ended[first : first + starts], key=lambda run: run.cost)
-        for first in range(0, len(ended), starts)
-    ]
+
+    def different_starts(k: int, weighting: int) -> list[Clustering]:
+        randoms = np.random.default_rng([seed, k, weighting]).spawn(starts)
+        drawn = (np.unique(candidates.start(k, weighting, random), axis=0) for random in randoms)
+        return [Clustering(c, weighting) for c in {c.tobytes(): c for c in drawn}.values()]
+
+    begun = [different_starts(k, weighting) for k, weighting in wanted]
+    ended = iter(iterate(points, list(chain(*begun)), CLOSE_ENOUGH, max_iterations))
+    return [min(islice(ended, len(rivals)), key=lambda run: run.cost) for rivals in begun]
 
 
 def fit_kmeans(

@@ -63,14 +63,9 @@ def rows_missing_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ``rows`` that equal no stored row in their columns, with nulls equal to nulls.
 
     One aggregation both removes copies and compares, where ``subtract`` would shuffle twice and
-    send all copies of a row to one task. If only ``rows`` is small, its hashes first pick out the
-    stored rows that could match, and the rest of them is never shuffled.
+    send all copies of a row to one task.
     """
     columns = rows.columns
     stored = stored.select(columns)
-    if fits_broadcast(rows) and not fits_broadcast(stored):
-        row_hash = F.xxhash64(*columns)
-        hashes = F.broadcast(rows.select(row_hash.alias("_hash")))
-        stored = stored.join(hashes, row_hash == F.col("_hash"), "left_semi")
     both = rows.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
     return both.groupBy(columns).agg(F.bool_and("_new").alias("_new")).where("_new").drop("_new")

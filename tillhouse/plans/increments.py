@@ -1,19 +1,20 @@
 """Applying a new delivery of events to stored tables without recomputing them.
 
 Deliveries bring late events of any age and resend old ones. Each job here first finds the events
-that are really new, looking only at the stored months that the delivery touches. Applying the
-same delivery twice therefore changes nothing, and neither does a restart.
+that are really new. Applying the same delivery twice therefore changes nothing, and neither does a
+restart.
 """
 
-from datetime import date
+import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from tillhouse.analytics.customers import activity_measures, lifespan_measures, summed_measures
 from tillhouse.analytics.sales import DAILY_TOTALS, average_price, daily_totals, summed_totals
-from tillhouse.functions.dates import day_of, month_of
+from tillhouse.functions.dates import day_of, month_label, month_of, time_slot
 from tillhouse.operators.catalog import enrich_events
 from tillhouse.operators.cleaning import dedup_events, filter_present, purchases
 from tillhouse.operators.joins import rows_missing_from
@@ -21,9 +22,47 @@ from tillhouse.schemas import EVENT_COLUMNS, EVENTS
 from tillhouse.sources.batches import BatchTable, KeyedTable
 from tillhouse.sources.tables import STORED_MONTH, Table, Warehouse, stored_in
 
+_MAX_BROADCAST_SLOTS = 2_000_000
+_MONTH_SECONDS = 31 * 24 * 3600
 
-def _months_of(events: DataFrame) -> list[date | None]:
-    return [row[0] for row in events.select(month_of("event_time")).distinct().collect()]
+
+def unseen_events(delivery: DataFrame, read_stored: Callable[[Column], DataFrame]) -> DataFrame:
+    """The distinct delivered events that are not stored. ``read_stored`` takes a month filter.
+
+    Only the delivery's months are read, and of those only the rows in its time slots are shuffled.
+    The slots last a few seconds: just long enough that these months cannot hold more of them than
+    is safe to broadcast, however large the delivery is.
+    """
+    delivery = delivery.select(*EVENT_COLUMNS)
+    months = [row[0] for row in delivery.select(month_of("event_time")).distinct().collect()]
+    seconds = max(math.ceil(len(months) * _MONTH_SECONDS / _MAX_BROADCAST_SLOTS), 1)
+    slot = F.coalesce(time_slot("event_time", seconds), F.lit(-1))
+    slots = F.broadcast(delivery.select(slot.alias("_slot")).distinct())
+    nearby = read_stored(stored_in(months)).join(slots, slot == F.col("_slot"), "left_semi")
+    return rows_missing_from(delivery, nearby)
+
+
+def preview_delivery(events: Table, delivery: DataFrame) -> DataFrame:
+    """What merging would do, per month: rows delivered, copies among them, resent and new."""
+    delivered = (
+        delivery.groupBy(*EVENT_COLUMNS)
+        .agg(F.count("*").alias("rows"))
+        .select(month_of("event_time").alias("month"), "rows")
+    )
+    new = unseen_events(delivery, events.read).select(month_of("event_time").alias("month"))
+    rows, distinct, added = F.sum("rows"), F.count("rows"), F.count_if(F.isnull("rows"))
+    return (
+        delivered.unionByName(new, allowMissingColumns=True)
+        .groupBy("month")
+        .agg(
+            month_label("month").alias("event_month"),
+            rows.alias("delivered_rows"),
+            (rows - distinct).alias("copies"),
+            (distinct - added).alias("resent_events"),
+            added.alias("new_events"),
+        )
+        .drop("month")
+    )
 
 
 def merge_delivery(
@@ -33,8 +72,7 @@ def merge_delivery(
 
     ``origin`` labels the added rows, in a column of that name that the table must have.
     """
-    new = rows_missing_from(delivery.select(*EVENT_COLUMNS), events.read(_months_of(delivery)))
-    enriched = enrich_events(new, products, skew_like=delivery)
+    enriched = enrich_events(unseen_events(delivery, events.read), products, skew_like=delivery)
     events.append(enriched if origin is None else enriched.withColumn("origin", F.lit(origin)))
 
 
@@ -47,12 +85,10 @@ class CountedEvents:
 
     def admit(self, delivery: DataFrame, batch: int) -> DataFrame:
         """Record and return the delivered events that no earlier batch had."""
-        delivery = delivery.select(*EVENT_COLUMNS)
         if batch == 0:
-            new = dedup_events(delivery)
+            new = dedup_events(delivery.select(*EVENT_COLUMNS))
         else:
-            counted = self._table.read(before=batch).where(stored_in(_months_of(delivery)))
-            new = rows_missing_from(delivery, counted)
+            new = unseen_events(delivery, self._table.read(before=batch).where)
         self._table.write(new.withColumn(STORED_MONTH, month_of("event_time")), batch)
         return self._table.read_batches([batch]).select(*EVENT_COLUMNS)
 

@@ -12,7 +12,7 @@ from tillhouse.plans.validation import validated
 from tillhouse.schemas import PRICE
 from tillhouse.sources.drops import read_drops
 from tillhouse.sources.layouts import MONTHLY
-from tillhouse.sources.tables import Table, Warehouse, scan_table
+from tillhouse.sources.tables import Table, Warehouse, append_parquet, scan_table
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ class MonthlyTables:
             for (name,) in fed:
                 self.table(name).create(MONTHLY.schema)
             rows = records.select(_table_name(), *MONTHLY.columns)
-            rows.write.partitionBy("table_name").parquet(self._path, mode="append")
+            append_parquet(rows.write.partitionBy("table_name"), self._path)
         stored = dict(self.read().groupBy("table_name").count().collect())
         counts = {name: stored.get(name, 0) for (name,) in sorted(fed)}
         for name, count in counts.items():

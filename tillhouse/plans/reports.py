@@ -20,7 +20,7 @@ from tillhouse.plans.stages import run_stage
 from tillhouse.schemas import EVENTS, PRODUCTS
 from tillhouse.settings import AS_OF, REPORTING_PERIOD, Period
 from tillhouse.sources import files
-from tillhouse.sources.tables import Table, Warehouse, scan_table
+from tillhouse.sources.tables import Table, Warehouse, scan_table, stored_during
 
 log = logging.getLogger(__name__)
 
@@ -53,14 +53,14 @@ def publish_reports(
 
     stored = output.events(WAREHOUSE_TABLE)
     run_stage(stored, source, lambda: warehouse_rows(raw_events, dedup_products(catalog)))
-    events = stored.read()
-    warn_if_no_purchases(events, period)
+    events, season = stored.read(), stored.read(stored_during(period))
+    warn_if_no_purchases(season, period)
 
     reports: dict[str, tuple[object, Callable[[], DataFrame]]] = {
         "event_type_share": ("all time", lambda: event_type_share(events)),
-        "sales_trend_report": (period, lambda: sales_trend(events, period)),
-        "price_distribution_report": (period, lambda: price_distribution(events, period)),
-        "customer_histograms": (period, lambda: buyer_histograms(events, period)),
+        "sales_trend_report": (period, lambda: sales_trend(season, period)),
+        "price_distribution_report": (period, lambda: price_distribution(season, period)),
+        "customer_histograms": (period, lambda: buyer_histograms(season, period)),
         "customer_metrics": (as_of, lambda: customer_metrics(events, as_of)),
     }
     for name, (setting, report) in reports.items():

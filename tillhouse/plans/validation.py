@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from tillhouse.sources.records import (
     parse_lines,
     valid_records,
 )
-from tillhouse.sources.scratch import spool, working_folder
+from tillhouse.sources.scratch import spooled
 from tillhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -29,11 +29,9 @@ VERDICTS = (
 _REJECTIONS_LOGGED = 20
 
 
-@contextmanager
-def parsed_once(lines: DataFrame, layout: Layout) -> Iterator[DataFrame]:
+def parsed_once(lines: DataFrame, layout: Layout) -> AbstractContextManager[DataFrame]:
     """Parse lines into a working table, so that checking and loading see the same records."""
-    with working_folder(lines.sparkSession, "parsed") as folder:
-        yield spool(drop_valid_text(parse_lines(lines, layout)), folder)
+    return spooled(drop_valid_text(parse_lines(lines, layout)))
 
 
 def file_verdicts(parsed: DataFrame, layout: Layout) -> DataFrame:

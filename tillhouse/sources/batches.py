@@ -7,7 +7,7 @@ doubles rows, and the cost of a write follows the size of the batch instead of t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
@@ -110,12 +110,9 @@ class KeyedTable:
             versions = self._latest(versions)
         return versions.where(~F.col(_REMOVED)).drop(_REMOVED, BATCH)
 
-    def upsert(self, rows: DataFrame, batch: int, removed: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` and drop the ``removed`` keys; a key may be in only one."""
-        changes = rows.withColumn(_REMOVED, F.lit(False))
-        if removed is not None:
-            gone = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
+    def upsert(self, rows: DataFrame, batch: int, removed: Column | bool = False) -> None:
+        """Insert or replace ``rows``, one per key. Where ``removed`` holds, the key is dropped."""
+        changes = rows.withColumn(_REMOVED, F.lit(removed))
         if len(self._live_batches(batch)) < self._snapshot_every:
             self._versions.write(changes, batch)
             return

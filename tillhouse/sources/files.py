@@ -39,31 +39,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
-    """The number of files anywhere below a folder."""
-    system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getFileCount()
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents."""
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a path that is still free."""
-    system, location = _locate(spark, source)
-    if not system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a working folder. Only the call that has just written the folder may do so."""
     system, location = _locate(spark, path)
     system.delete(location, True)
 
 
+def remove_own_folder_at_exit(spark: SparkSession, path: str) -> None:
+    """Like ``remove_own_folder``, but only when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or ``None`` if it is missing."""
     system, location = _locate(spark, path)

@@ -31,27 +31,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new path in the shared folder, removed again when the block ends."""
-    path = new_folder(spark, label)
-    try:
-        yield path
-    finally:
-        files.remove_own_folder(spark, path)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, for results that several passes read."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def spool(df: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``df`` once into Parquet, by default in a new part of the shared folder.
+def spool(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a new Parquet folder that lasts as long as the application.
 
     Unlike a checkpoint, this tells Spark the true size of the rows and lets it prune columns.
     """
-    folder = folder or new_folder(df.sparkSession, "spool")
+    folder = new_folder(df.sparkSession, "spool")
+    stored = _written(df, folder)
+    files.remove_own_folder_at_exit(df.sparkSession, folder)
+    return stored
+
+
+@contextmanager
+def spooled(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``spool``, for rows too large to keep once the block has ended."""
+    folder = new_folder(df.sparkSession, "spool")
+    try:
+        yield _written(df, folder)
+    finally:
+        files.remove_own_folder(df.sparkSession, folder)
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

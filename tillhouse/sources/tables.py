@@ -8,16 +8,18 @@ writer finishes a copy that was cut short. Each table takes one writer at a time
 
 import json
 import re
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from tillhouse.errors import IntegrityError, MissingTableError
-from tillhouse.functions.dates import calendar_day, month_of
+from tillhouse.functions.dates import calendar_day, moment, month_of
+from tillhouse.settings import Period
 from tillhouse.sources import files
 from tillhouse.sources.literals import empty_frame
 
@@ -40,6 +42,26 @@ def stored_in(months: Collection[date | None]) -> Column:
     return dated | F.col(STORED_MONTH).isNull() if None in months else dated
 
 
+def stored_during(period: Period) -> Column:
+    """A partition filter for the months that overlap a period."""
+    overlaps = F.lit(True)
+    if period.start is not None:
+        overlaps &= F.col(STORED_MONTH) >= month_of(moment(period.start))
+    if period.end is not None:
+        overlaps &= F.col(STORED_MONTH) <= month_of(moment(period.end))
+    return overlaps
+
+
+def append_parquet(writer: DataFrameWriter, folder: str) -> None:
+    """Append to a folder without taking over what a killed write left in it.
+
+    Every write stages its files as attempt 0 and commits all it finds there, so the finished tasks
+    of a killed job would be stored along with its repetition. A number of its own prevents that.
+    """
+    attempt = 1 + secrets.randbelow(2**31 - 1)
+    writer.option("mapreduce.job.application.attempt.id", attempt).parquet(folder, mode="append")
+
+
 @dataclass(frozen=True)
 class _Description:
     columns: dict
@@ -74,8 +96,8 @@ class Table:
             return None if description.staged else description.built_from
         return None
 
-    def read(self, months: Collection[date | None] | None = None) -> DataFrame:
-        """The stored rows; for an event table, optionally only those of some months."""
+    def read(self, months: Column | None = None) -> DataFrame:
+        """The stored rows. ``stored_in`` or ``stored_during`` narrows events to some months."""
         description = self._describe()
         return self._scan(self._staging if description.staged else self.path, description, months)
 
@@ -100,7 +122,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name; columns of the table that ``rows`` lacks become null."""
         description = self._settle(changing=True)
-        self._writer(self._conform(rows, description), description).mode("append").save(self.path)
+        append_parquet(self._writer(self._conform(rows, description), description), self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` falls in and leave the others alone."""
@@ -180,7 +202,7 @@ class Table:
         return rows.to(schema)
 
     def _scan(
-        self, folder: str, description: _Description, months: Collection[date | None] | None = None
+        self, folder: str, description: _Description, months: Column | None = None
     ) -> DataFrame:
         schema = description.schema
         if folder == self.path and not files.exists(self.spark, folder):
@@ -192,7 +214,7 @@ class Table:
         if months is not None:
             if STORED_MONTH not in on_disk.names:
                 rows = rows.withColumn(STORED_MONTH, month_of("event_time"))
-            rows = rows.where(stored_in(months))
+            rows = rows.where(months)
         return rows.select(schema.names)
 
     def _overwrite(self, folder: str, rows: DataFrame, description: _Description) -> None:
@@ -200,7 +222,7 @@ class Table:
         writer.mode("overwrite").save(folder, partitionOverwriteMode="static")
 
     @staticmethod
-    def _writer(rows: DataFrame, description: _Description):
+    def _writer(rows: DataFrame, description: _Description) -> DataFrameWriter:
         if STORED_MONTH in description.partition_by:
             rows = rows.withColumn(STORED_MONTH, month_of("event_time"))
         return rows.write.format("parquet").partitionBy(*description.partition_by)

@@ -1,7 +1,9 @@
 """Running aggregates. Spark keeps the state, and each batch upserts the groups that it changed."""
 
 from abc import abstractmethod
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,6 +18,21 @@ from tillhouse.sources.tables import Warehouse
 from tillhouse.streaming.job import StreamJob
 
 
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct event of a stream once, in the batch where it first arrives.
+
+    On a stream, Spark shuffles every row before it drops any, so a flood of copies would land in
+    one task. Each Arrow batch therefore loses its own copies first.
+    """
+
+    def drop_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return dedup_events(stream.mapInArrow(drop_copies, stream.schema))
+
+
 class _RunningTotals(StreamJob):
     schema: str
     keys: tuple[str, ...]
@@ -62,7 +79,7 @@ class LiveDailySales(_RunningTotals):
     keys = ("sale_day",)
 
     def _aggregate(self, stream: DataFrame) -> DataFrame:
-        return daily_totals(dedup_events(filter_present(purchases(stream), "event_time")))
+        return daily_totals(_first_arrivals(filter_present(purchases(stream), "event_time")))
 
     def read(self) -> DataFrame:
         """Each day's purchases, revenue and mean price."""
@@ -80,7 +97,7 @@ class LiveUserActivity(_RunningTotals):
     keys = ("user_id",)
 
     def _aggregate(self, stream: DataFrame) -> DataFrame:
-        events = dedup_events(filter_present(stream, "user_id"))
+        events = _first_arrivals(filter_present(stream, "user_id"))
         return events.groupBy("user_id").agg(*activity_measures(), *lifespan_measures())
 
     def read(self) -> DataFrame:

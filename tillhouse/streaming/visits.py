@@ -82,8 +82,10 @@ class LiveVisits(StreamJob):
     def _store(self, events: DataFrame, batch: int) -> None:
         stored = self._visits.read(batch, matching=events.select("user_id").distinct())
         visits = _changed_visits(stored, _fragments(events, self._idle), self._idle)
-        old_starts = F.explode(F.array_remove("absorb", F.col("visit_start"))).alias("visit_start")
-        self._visits.upsert(visits, batch, removed=visits.select("user_id", old_starts))
+        changes = visits.withColumnRenamed("visit_start", "new_start").withColumn(
+            "visit_start", F.explode(F.array_union(F.array("new_start"), "absorb"))
+        )
+        self._visits.upsert(changes, batch, removed=F.col("visit_start") != F.col("new_start"))
 
     def read(self) -> DataFrame:
         """One row per visit."""
