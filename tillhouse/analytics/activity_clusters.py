@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import activity_features
+from tillhouse.functions.numbers import safe_ratio
 from tillhouse.learning.kmeans import cheapest_clusterings
 from tillhouse.learning.model import ClusterModel
 from tillhouse.learning.pca import principal_components
 from tillhouse.learning.points import cached_points
 from tillhouse.learning.scaling import Scaler
+from tillhouse.operators.distributions import scatter_grid
 from tillhouse.schemas import ACTIVITY_FEATURES
 from tillhouse.settings import ACTIVITY_CLUSTERS, SEED
 from tillhouse.sources.literals import small_frame
@@ -31,6 +34,22 @@ def elbow_curve(events: DataFrame, ks: Sequence[int] = range(2, 11), seed: int =
     return small_frame(events.sparkSession, rows, "k int, users bigint, cost double")
 
 
+def mark_elbow(curve: DataFrame) -> DataFrame:
+    """Add each point's ``bend`` to an elbow curve and mark the sharpest as ``suggested``.
+
+    With both axes scaled from 0 to 1, the bend is how far the point lies below the falling
+    diagonal (Satopää and others, 2011). A tie goes to the smaller ``k``.
+    """
+
+    def scaled(name: str) -> Column:
+        low, high = (extreme(name).over(Window.partitionBy()) for extreme in (F.min, F.max))
+        return safe_ratio(F.col(name) - low, high - low)
+
+    sharpest = F.row_number().over(Window.orderBy(F.desc("bend"), "k")) == 1
+    bent = curve.withColumn("bend", 1 - scaled("k") - scaled("cost"))
+    return bent.withColumn("suggested", sharpest)
+
+
 def cluster_activity(events: DataFrame, k: int = ACTIVITY_CLUSTERS, seed: int = SEED) -> DataFrame:
     """Every user's activity, cluster and place in the plane of the first two components."""
     features = materialize(activity_features(events))
@@ -44,6 +63,17 @@ def cluster_activity(events: DataFrame, k: int = ACTIVITY_CLUSTERS, seed: int =
     )
 
 
+def cluster_scatter(clustered: DataFrame, cells: int = 100) -> DataFrame:
+    """The points of two scatter plots of ``cluster_activity``, each standing for its ``users``."""
+
+    def plot(name: str, x: str, y: str) -> DataFrame:
+        points = scatter_grid(clustered, x, y, ["cluster"], cells)
+        return points.select(F.lit(name).alias("plot"), "*").withColumnRenamed("row_count", "users")
+
+    components = plot("components", "pc1", "pc2")
+    return components.unionByName(plot("spend_by_visits", "visit_count", "total_spent"))
+
+
 def activity_components(events: DataFrame, count: int = 2) -> DataFrame:
     """The principal axes of the standardised activity features; none if nothing varies."""
     features = materialize(activity_features(events).drop("user_id"))

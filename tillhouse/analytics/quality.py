@@ -1,10 +1,11 @@
 """Audits of typed data: what cleaning removes and what enrichment can and cannot fill in."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_label, month_of
+from tillhouse.functions.dates import day_of, month_label, month_of
 from tillhouse.functions.measures import purchase_count, purchase_revenue
+from tillhouse.operators.cleaning import filter_present
 from tillhouse.schemas import EVENT_COLUMNS
 
 
@@ -24,6 +25,38 @@ def duplicate_audit(log: DataFrame) -> DataFrame:
     return groups.withColumn("event_month", month_label("event_month"))
 
 
+def daily_health(log: DataFrame, lookback: int = 7, factor: float = 3.0) -> DataFrame:
+    """A ``status`` for every calendar day from the log's first to its last.
+
+    The sales series simply skip a day that was never loaded; here it shows as ``missing``. A day is
+    ``low`` or ``high`` if its rows are more than ``factor`` times off ``usual_rows``, the median of
+    the ``lookback`` days before it. The windows run over one row per day.
+    """
+    counts = {"log_rows": F.count("*"), "priced": F.count("price"), "purchases": purchase_count()}
+    logged = (
+        filter_present(log, "event_time")
+        .groupBy(day_of("event_time").alias("logged"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .withColumn("until", F.lead("logged").over(Window.orderBy("logged")) - 1)
+        .withColumn("event_day", F.explode(F.sequence("logged", F.coalesce("until", "logged"))))
+    )
+    was_logged = F.col("event_day") == F.col("logged")
+    days = logged.select(
+        "event_day", *(F.when(was_logged, F.col(name)).otherwise(0).alias(name) for name in counts)
+    )
+    days_before = Window.orderBy("event_day").rowsBetween(-lookback, -1)
+    rows, usual = F.col("log_rows"), F.col("usual_rows")
+    status = (
+        F.when(rows == 0, "missing")
+        .when(F.col("priced") == 0, "no_prices")
+        .when(rows * factor < usual, "low")
+        .when((usual > 0) & (rows > usual * factor), "high")
+        .otherwise("ok")
+    )
+    compared = days.withColumn("usual_rows", F.percentile(rows, 0.5).over(days_before))
+    return compared.withColumn("status", status)
+
+
 def enrichment_coverage(events: DataFrame, products: DataFrame) -> DataFrame:
     """Per month, the events that find their product and those that get each attribute from it."""
 
@@ -49,7 +82,7 @@ def enrichment_coverage(events: DataFrame, products: DataFrame) -> DataFrame:
 def unmatched_products(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The products that the catalogue does not list, with the traffic and revenue they had."""
     seen = (
-        events.where(F.isnotnull("product_id"))
+        filter_present(events, "product_id")
         .groupBy("product_id")
         .agg(
             F.count("*").alias("event_count"),

@@ -1,4 +1,4 @@
-"""Exact quartiles, box-plot statistics and histograms.
+"""Exact quartiles, box-plot statistics, histograms and scatter grids.
 
 Spark's exact ``percentile`` keeps all distinct values of a group in one task. These functions
 read the quartiles off a distributed ranking instead, so a group may be of any size.
@@ -145,3 +145,24 @@ def histograms(df: DataFrame, edges: Mapping[str, Sequence[int]]) -> DataFrame:
                 )
             )
     return df.agg(F.array(*bins).alias("bins")).select(F.inline("bins"))
+
+
+def scatter_grid(
+    df: DataFrame, x: str, y: str, by: Sequence[str] = (), cells: int = 100
+) -> DataFrame:
+    """A scatter plot of all rows that stays small enough to draw. Reads ``df`` twice.
+
+    The range of each axis is cut into ``cells`` equal steps. The rows of one group and cell become
+    one point at their mean ``x`` and ``y``, so a lone outlier stays exactly where it is.
+    """
+    points = df.select(*by, as_double(x).alias("x"), as_double(y).alias("y"))
+    points = points.dropna(subset=["x", "y"])
+    ranges = points.agg(*(F.array(F.min(axis), F.max(axis)) for axis in "xy")).first()
+    steps = [
+        F.least(F.width_bucket(axis, F.lit(low), F.lit(high), cells), F.lit(cells))
+        for axis, (low, high) in zip("xy", ranges, strict=True)
+    ]
+    merged = points.groupBy(*by, *steps).agg(
+        F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("row_count")
+    )
+    return merged.select(*by, "x", "y", "row_count")

@@ -14,11 +14,21 @@ def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_clusters.elbow_curve(Shop(spark, data_dir).events())
 
 
+def suggest_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark the number of activity clusters at which the elbow curve bends most."""
+    return activity_clusters.mark_elbow(elbow_curve(spark, data_dir))
+
+
 def cluster_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster all users into six activity groups, with two principal components each."""
     return activity_clusters.cluster_activity(Shop(spark, data_dir).events())
 
 
+def activity_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the scatter plots of all clustered users to few enough points to draw."""
+    return activity_clusters.cluster_scatter(cluster_user_activity(spark, data_dir))
+
+
 def activity_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the two principal axes of the standardised activity features."""
     return activity_clusters.activity_components(Shop(spark, data_dir).events())

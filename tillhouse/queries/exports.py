@@ -7,7 +7,7 @@ from tillhouse.plans.build import warehouse_rows
 from tillhouse.plans.exports import export_by_month, export_purchases
 from tillhouse.queries import common_sql as sql
 from tillhouse.queries.inputs import Shop
-from tillhouse.sources.csv_files import export_csv, read_csv_inferred
+from tillhouse.sources import csv_files
 from tillhouse.sources.scratch import new_folder
 
 
@@ -36,11 +36,31 @@ WITH {sql.CLEAN}, {sql.DIMENSION} SELECT * FROM clean LEFT JOIN dimension USING
 """
 
 
+def export_event_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the raw log as CSV and restore it with the typed reader, copies included."""
+    folder = new_folder(spark, "export")
+    csv_files.export_csv(Shop(spark, data_dir).log(), folder)
+    return csv_files.read_events_csv(spark, folder)
+
+
+EXPORT_EVENT_LOG_CSV_SQL = "SELECT * FROM shop_events"
+
+
+def export_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the raw catalogue as CSV and restore it with the typed reader, repeats included."""
+    folder = new_folder(spark, "export")
+    csv_files.export_csv(Shop(spark, data_dir).catalog(), folder)
+    return csv_files.read_catalog_csv(spark, folder)
+
+
+EXPORT_CATALOG_CSV_SQL = "SELECT * FROM product_catalog"
+
+
 def read_export_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the log, read it back without a schema, and describe the columns found."""
     folder = new_folder(spark, "export")
-    export_csv(Shop(spark, data_dir).log(), folder)
-    return describe_columns(read_csv_inferred(spark, folder))
+    csv_files.export_csv(Shop(spark, data_dir).log(), folder)
+    return describe_columns(csv_files.read_csv_inferred(spark, folder))
 
 
 READ_EXPORT_INFERRED_SQL = " UNION ALL ".join(

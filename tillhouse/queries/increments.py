@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.plans import increments
 from tillhouse.plans.build import warehouse_rows
 from tillhouse.plans.dimension import replace_dimension
-from tillhouse.plans.increments import CustomerMetricsTable, DailySalesTable, merge_delivery
 from tillhouse.queries import common_sql as sql
 from tillhouse.queries.inputs import Shop, new_warehouse
 
@@ -14,12 +14,32 @@ _WITH_ORIGIN = """sourced AS (
     UNION ALL SELECT *, 'delivery' FROM (FROM event_delivery EXCEPT FROM shop_events))"""
 
 
+def preview_event_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per month how much of the delivery is repeated, resent and new, without merging it."""
+    shop, events = Shop(spark, data_dir), new_warehouse(spark).events()
+    events.replace(shop.log())
+    return increments.preview_delivery(events, shop.delivery())
+
+
+PREVIEW_EVENT_DELIVERY_SQL = """
+SELECT strftime(event_time, '%Y-%m') AS event_month,
+       count(*) FILTER (kind = 'row') AS delivered_rows,
+       delivered_rows - count(*) FILTER (kind <> 'row') AS copies,
+       count(*) FILTER (kind = 'resent') AS resent_events,
+       count(*) FILTER (kind = 'new') AS new_events
+FROM (SELECT *, 'row' AS kind FROM event_delivery
+      UNION ALL SELECT *, 'resent' FROM (FROM event_delivery INTERSECT FROM shop_events)
+      UNION ALL SELECT *, 'new' FROM (FROM event_delivery EXCEPT FROM shop_events))
+GROUP BY event_month
+"""
+
+
 def merge_event_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivery's new events to the stored warehouse, marking where each row came from."""
     shop, warehouse = Shop(spark, data_dir), new_warehouse(spark)
     products, events = replace_dimension(warehouse, shop.catalog()).read(), warehouse.events()
     events.replace(warehouse_rows(shop.log(), products).withColumn("origin", F.lit("history")))
-    merge_delivery(events, shop.delivery(), products, origin="delivery")
+    increments.merge_delivery(events, shop.delivery(), products, origin="delivery")
     return events.read()
 
 
@@ -32,7 +52,7 @@ FROM sourced LEFT JOIN dimension USING (product_id)
 
 def refresh_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored daily sales from the delivery, correcting days that get late purchases."""
-    shop, sales = Shop(spark, data_dir), DailySalesTable(new_warehouse(spark))
+    shop, sales = Shop(spark, data_dir), increments.DailySalesTable(new_warehouse(spark))
     sales.apply(shop.log())
     sales.apply(shop.delivery())
     return sales.read()
@@ -48,7 +68,7 @@ FROM sourced WHERE event_type = 'purchase' AND event_time IS NOT NULL GROUP BY s
 
 def refresh_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored per-customer metrics from the delivery."""
-    shop, metrics = Shop(spark, data_dir), CustomerMetricsTable(new_warehouse(spark))
+    shop, metrics = Shop(spark, data_dir), increments.CustomerMetricsTable(new_warehouse(spark))
     metrics.apply(shop.log())
     metrics.apply(shop.delivery())
     return metrics.read()

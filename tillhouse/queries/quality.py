@@ -36,6 +36,29 @@ FROM (SELECT *, count(*) AS copies FROM shop_events GROUP BY ALL) GROUP BY ALL
 """
 
 
+def daily_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which the log is missing, has no prices or has an unusual volume."""
+    return quality.daily_health(Shop(spark, data_dir).log())
+
+
+DAILY_LOG_HEALTH_SQL = f"""
+WITH calendar AS (
+    SELECT unnest(generate_series(min(event_time)::DATE, max(event_time)::DATE,
+                                  INTERVAL 1 DAY))::DATE AS event_day
+    FROM shop_events),
+counted AS (
+    SELECT event_day, count(event_time) AS log_rows, count(price) AS priced,
+           {sql.PURCHASES} AS purchases,
+           median(log_rows) OVER (ORDER BY event_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+               AS usual_rows
+    FROM calendar LEFT JOIN shop_events ON event_time::DATE = event_day GROUP BY event_day)
+SELECT *, CASE WHEN log_rows = 0 THEN 'missing' WHEN priced = 0 THEN 'no_prices'
+               WHEN 3 * log_rows < usual_rows THEN 'low'
+               WHEN log_rows > 3 * nullif(usual_rows, 0) THEN 'high' ELSE 'ok' END AS status
+FROM counted
+"""
+
+
 def remove_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove copies and double clicks: the same action logged again within one second."""
     return drop_double_clicks(Shop(spark, data_dir).log())

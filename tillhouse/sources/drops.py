@@ -40,7 +40,7 @@ def list_drops(spark: SparkSession, drops: Sequence[str]) -> DataFrame:
     tables, folders = _by_kind(spark, drops)
     parts = [spark.read.schema(LINES).parquet(*tables).select(*FILE_COLUMNS)] if tables else []
     if folders:
-        listing = spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
+        listing = files.listing(spark, folders)
         names = _file_columns(spark, folders, F.col("_metadata.file_path"))
         parts.append(listing.where(F.col("length") > 0).select(names))
     return reduce(DataFrame.unionByName, parts).distinct()
@@ -81,7 +81,7 @@ def _number_lines(
     if names:
         base_names = (re.escape(name.rpartition("/")[2]).replace(",", r"\,") for name in names)
         reader = reader.option("pathGlobFilter", "{" + ",".join(base_names) + "}")
-    text = reader.text(list(folders)).select(
+    text = reader.text(files.literal_paths(folders)).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("id"),

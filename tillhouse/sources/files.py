@@ -1,8 +1,9 @@
 """Small file operations through Hadoop, so they work on every file system that Spark reads."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import TillhouseError
@@ -84,10 +85,19 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
             raise TillhouseError(f"will not write over {folder}: it holds {name!r}")
 
 
+def literal_paths(paths: Sequence[str]) -> list[str]:
+    """Escape the characters that Spark's readers would take for a glob pattern."""
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
+
+
+def listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of every data file under ``paths``."""
+    found = spark.read.load(literal_paths(paths), format="binaryFile", recursiveFileLookup=True)
+    return found.select("path", "length", "modificationTime")
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A short text that changes when a file under ``paths`` is added, dropped or modified."""
-    listing = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
-    count, digest = listing.agg(
-        F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    ).first()
+    found = listing(spark, paths)
+    count, digest = found.agg(F.count("*"), F.bit_xor(F.xxhash64(*found.columns))).first()
     return f"{count} files, digest {digest}"

@@ -1,4 +1,4 @@
-"""Streams that feed the warehouse: raw lines, typed events and catalogue rows."""
+"""Streams that feed the warehouse: raw files and lines, typed events and catalogue rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tillhouse.schemas import (
     QUARANTINED_LINES,
 )
 from tillhouse.sources.batches import BatchTable, KeyedTable
+from tillhouse.sources.drops import read_drops
 from tillhouse.sources.layouts import FACT
 from tillhouse.sources.records import drop_valid_text, invalid_records, parse_lines, valid_records
 from tillhouse.sources.tables import Warehouse
@@ -35,10 +36,10 @@ class LineIngest(StreamJob):
         self.quarantine = BatchTable(self.spark, self.path("quarantine"), QUARANTINED_LINES)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return drop_valid_text(parse_lines(stream, FACT)).writeStream.foreachBatch(self._store)
+        return stream.writeStream.foreachBatch(self._store)
 
-    def _store(self, parsed: DataFrame, batch: int) -> None:
-        parsed.persist()
+    def _store(self, lines: DataFrame, batch: int) -> None:
+        parsed = drop_valid_text(parse_lines(lines, FACT)).persist()
         try:
             self.events.write(valid_records(parsed, FACT), batch)
             self.quarantine.write(invalid_records(parsed), batch)
@@ -56,6 +57,26 @@ class LineIngest(StreamJob):
         )
 
 
+class FileIngest(LineIngest):
+    """Does the same for the CSV files themselves, which must be complete when they appear.
+
+    A streamed text file has no line numbers. The stream therefore carries only the names, at most
+    ``files_per_batch`` at a time, and each batch reads its files in splits as a load does.
+    """
+
+    name = "ingested_files"
+    input_format = "binaryFile"
+    input_schema = "path string"
+    input_pattern = "*.csv"
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._store_files)
+
+    def _store_files(self, listing: DataFrame, batch: int) -> None:
+        if paths := [row.path for row in listing.collect()]:
+            self._store(read_drops(self.spark, paths), batch)
+
+
 class WarehouseFeed(StreamJob):
     """Appends arriving events to the warehouse, enriched from its dimension and without copies.
 

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from tillhouse.schemas import EVENTS
 from tillhouse.sources.tables import Warehouse
 
+FILES_PER_BATCH = 1000
+
 # State that never expires belongs on disk, with only its changes checkpointed. Counting its rows
 # for the progress report would cost a read before every write.
 _STATE_SETTINGS = {
@@ -22,25 +24,6 @@ _STATE_SETTINGS = {
 }
 
 
-def read_inbox(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    files_per_batch: int = 1000,
-    pattern: str = "*",
-) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder and match a glob pattern."""
-    return spark.readStream.load(
-        folder,
-        format="parquet",
-        schema=schema,
-        pathGlobFilter=pattern,
-        maxFilesPerTrigger=files_per_batch,
-        # By default Spark would skip a file that was written a week before the newest one.
-        maxFileAge="36500d",
-    )
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open; a query copies them as it starts."""
@@ -58,7 +41,9 @@ class StreamJob(ABC):
     """A streaming query whose tables and checkpoint live in a warehouse, under the job's name."""
 
     name: str
-    input_schema: StructType = EVENTS
+    input_format = "parquet"
+    input_schema: StructType | str = EVENTS
+    input_pattern = "*"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -68,6 +53,21 @@ class StreamJob(ABC):
         """The folder of the job's main table, or of a further one."""
         return self.warehouse.path(f"{self.name}_{suffix}" if suffix else self.name)
 
+    def watch(
+        self, folder: str, files_per_batch: int = FILES_PER_BATCH, pattern: str | None = None
+    ) -> DataFrame:
+        """A stream of the input files that arrive below a folder and match a glob pattern."""
+        return self.spark.readStream.load(
+            folder,
+            format=self.input_format,
+            schema=self.input_schema,
+            recursiveFileLookup=True,
+            pathGlobFilter=pattern or self.input_pattern,
+            maxFilesPerTrigger=files_per_batch,
+            # By default Spark would skip a file that was written a week before the newest one.
+            maxFileAge="36500d",
+        )
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume from the checkpoint.
 

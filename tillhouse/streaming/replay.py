@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources import files
 from tillhouse.sources.tables import scan_table
-from tillhouse.streaming.job import StreamJob, read_inbox
+from tillhouse.streaming.job import StreamJob
 
 
 def replay(table: str, job: StreamJob, batches: int = 3) -> DataFrame:
@@ -28,13 +28,12 @@ def replay(table: str, job: StreamJob, batches: int = 3) -> DataFrame:
         file_count, oldest = _files_in(spark, table)
     files_per_batch = max(math.ceil((file_count - 1) / max(batches - 1, 1)), 1)
     for pattern in (re.escape(oldest), "*"):
-        stream = read_inbox(spark, table, job.input_schema, files_per_batch, pattern)
-        job.start(stream).awaitTermination()
+        job.start(job.watch(table, files_per_batch, pattern)).awaitTermination()
     return job.read()
 
 
 def _files_in(spark: SparkSession, table: str) -> tuple[int, str]:
     """The number of data files and the name of the oldest."""
-    listing = spark.read.load(table, format="binaryFile", recursiveFileLookup=True)
+    listing = files.listing(spark, [table])
     oldest = F.min(F.struct("modificationTime", "path"))["path"]
     return tuple(listing.agg(F.count("*"), F.substring_index(oldest, "/", -1)).first())
