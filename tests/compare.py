@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -23,6 +25,19 @@ def open_dataset(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    """The rows of a SQL statement over a dataset."""
+    with open_dataset(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -12,10 +12,13 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.schemas import EVENTS, LINES, PRODUCTS
 from tillhouse.settings import MONTHLY_FILES
+from tillhouse.sources.literals import as_struct
 
 SCHEMAS = {
     "shop_events": EVENTS,
@@ -98,17 +101,42 @@ def event(
     return moment, kind, product, amount, user, session
 
 
+def csv_record(row: tuple) -> str:
+    """A row as a CSV record; its text must be free of commas and quotes."""
+    return ",".join("" if value is None else str(value) for value in row)
+
+
 def numbered(folder: str, name: str, lines: Sequence[str]) -> list[tuple]:
     """The rows of one dropped file."""
     return [(folder, name, number, line) for number, line in enumerate(lines, start=1)]
 
 
-def write_table(path: Path, rows: Sequence[tuple], name: str = "shop_events") -> None:
-    """Write rows as one Parquet file with the schema of the named table."""
-    schema = to_arrow_schema(SCHEMAS[name])
+def _arrow_table(rows: Sequence[tuple], schema: StructType) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(
+    spark: SparkSession, rows: Sequence[tuple], schema: StructType | str = EVENTS
+) -> DataFrame:
+    """A DataFrame of the rows, by default events."""
+    schema = as_struct(schema)
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
+def write_drop(folder: Path, contents: Mapping[str, Sequence[str]]) -> str:
+    """Write CSV files, given by name and records, each below a header line."""
+    for name, records in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in ["header", *records]), "utf-8")
+    return str(folder)
+
+
+def write_table(path: Path, rows: Sequence[tuple], name: str = "shop_events") -> str:
+    """Write rows as one Parquet file with the schema of the named table."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(_arrow_table(rows, SCHEMAS[name]), path)
+    return str(path)
 
 
 def write_dataset(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
@@ -171,7 +199,7 @@ def _awkward_event_lines() -> list[tuple]:
     for folder in ("sound_a", "sound_b"):
         for name in (*MONTHLY_FILES, *other_names):
             rows += numbered(folder, name, [record(), ",,,,,", *(record() for _ in range(12))])
-    return rows + numbered("sound_a", "data_2023_mar.csv", ["﻿" + EVENT_HEADER])
+    return rows + numbered("sound_a", "data_2023_mar.csv", ["\ufeff" + EVENT_HEADER])
 
 
 def _awkward_catalog_lines() -> list[tuple]:

@@ -16,7 +16,6 @@ from tillhouse.sources import files
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -30,7 +29,7 @@ def export_csv(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     (
         df.write.partitionBy(*partition_by)
         .options(**_DIALECT, timestampNTZFormat=_WRITTEN_TIME, partitionOverwriteMode="static")
-        .csv(folder, mode="overwrite")
+        .csv(folder, mode="overwrite", lineSep="\n")
     )
 
 

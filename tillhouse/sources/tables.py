@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from tillhouse.errors import IntegrityError, MissingTableError
+from tillhouse.errors import IntegrityError, MissingTableError, TillhouseError
 from tillhouse.functions.dates import calendar_day, moment, month_of
 from tillhouse.settings import Period
 from tillhouse.sources import files
@@ -165,14 +165,17 @@ class Table:
     def _replace_through_staging(
         self, rows: DataFrame, description: _Description, check: Check | None
     ) -> None:
-        self._overwrite(self._staging, rows, description)
+        files.require_replaceable(self.spark, self._staging)
+        made_here = not files.exists(self.spark, self._staging)
         try:
+            self._overwrite(self._staging, rows, description)
+            made_here = True
             if check:
                 check(self._scan(self._staging, description))
             self._record(replace(description, staged=True))
             self._settle()
         finally:
-            if not self._describe().staged:
+            if made_here and not self._describe().staged:
                 files.remove_own_folder(self.spark, self._staging)
 
     def _settle(self, changing: bool = False) -> _Description:
@@ -238,7 +241,7 @@ class Warehouse:
     def path(self, name: str) -> str:
         """The folder of the table or other output with this name."""
         if not re.fullmatch(r"[A-Za-z0-9]\w*", name):
-            raise ValueError(f"{name!r} is not a table name")
+            raise TillhouseError(f"{name!r} is not a table name")
         return f"{self.folder.rstrip('/')}/{name}"
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:

@@ -66,11 +66,11 @@ class FileIngest(LineIngest):
 
     name = "ingested_files"
     input_format = "binaryFile"
-    input_schema = "path string"
+    input_schema = "path string, modificationTime timestamp, length bigint, content binary"
     input_pattern = "*.csv"
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._store_files)
+        return stream.select("path").writeStream.foreachBatch(self._store_files)
 
     def _store_files(self, listing: DataFrame, batch: int) -> None:
         if paths := [row.path for row in listing.collect()]:
