@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
@@ -27,6 +28,18 @@ def test_a_large_file_is_numbered_in_order_by_many_tasks(spark, tmp_path, config
     assert lines.select(F.spark_partition_id()).distinct().count() > 10
 
 
+def test_numbering_survives_a_resized_cluster_and_is_never_silently_off(spark, tmp_path, configure):
+    configure("spark.sql.files.openCostInBytes", 1)
+    configure("spark.sql.leafNodeDefaultParallelism", 7)
+    records = [str(number) for number in range(2, 500)]
+    lines = read_drops(spark, [write_drop(tmp_path, {"a.csv": records})])
+    configure("spark.sql.leafNodeDefaultParallelism", 3)
+    assert_rows(lines.select("line_no", "line_text"), enumerate(["header", *records], start=1))
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    with pytest.raises(SparkRuntimeException, match="changed while"):
+        lines.select("line_no").collect()
+
+
 def test_line_ends_and_compression(spark, tmp_path):
     (tmp_path / "windows.csv").write_bytes(b"h\r\na\rb\r\n\r\nlast")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"h\nz\n"))

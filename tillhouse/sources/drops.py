@@ -18,6 +18,7 @@ from tillhouse.sources.scratch import materialize
 
 # A million splits are about 130 TB of text, and a few hundred megabytes to broadcast.
 _MAX_BROADCAST_SPLITS = 1_000_000
+_LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def read_drops(
@@ -69,36 +70,53 @@ def _file_columns(spark: SparkSession, folders: Sequence[str], uri: Column) -> l
     return [decoded(1).alias("folder"), decoded(2).alias("file_name")]
 
 
-def _number_lines(
+def _pin_split_size(spark: SparkSession) -> None:
+    """Keep the size of splits from following the number of cores, which changes with executors."""
+    if spark.conf.get(_LEAST_SPLITS_SETTING, None) is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(_LEAST_SPLITS_SETTING, max(partitions, cores))
+
+
+def _scan_text(
     spark: SparkSession, folders: Sequence[str], names: Sequence[str] | None
 ) -> DataFrame:
-    """Number the lines of text files without giving a whole file to one task.
-
-    A scan hands out consecutive ids within each split of a file. A first scan counts the lines
-    per split, which tells how far the ids of each split are from its line numbers.
-    """
+    """Each line's ``value``, with its file's ``uri``, its ``split`` and a consecutive ``id``."""
+    _pin_split_size(spark)
     reader = spark.read.options(recursiveFileLookup=True, lineSep="\n")
     if names:
         base_names = (re.escape(name.rpartition("/")[2]).replace(",", r"\,") for name in names)
         reader = reader.option("pathGlobFilter", "{" + ",".join(base_names) + "}")
-    text = reader.text(files.literal_paths(folders)).select(
+    return reader.text(files.literal_paths(folders)).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("id"),
         "value",
     )
+
+
+def _number_lines(
+    spark: SparkSession, folders: Sequence[str], names: Sequence[str] | None
+) -> DataFrame:
+    """Number the lines of text files without giving a whole file to one task.
+
+    A scan hands out consecutive ids within each split of a file. A first scan counts the lines
+    per split, which tells how far the ids of each split are from its line numbers. The second
+    scan fails rather than guess if it meets a split or an id that the first did not.
+    """
+    text = _scan_text(spark, folders, names)
     sizes = text.groupBy("uri", "split").agg(F.count("*").alias("n"), F.min("id").alias("first"))
     lines_before = F.sum("n").over(Window.partitionBy("uri").orderBy("split")) - F.col("n")
-    shift = (lines_before + 1 - F.col("first")).alias("shift")
     splits = materialize(
-        sizes.select("uri", "split", shift, *_file_columns(spark, folders, F.col("uri")))
+        sizes.select("*", lines_before.alias("before"), *_file_columns(spark, folders, F.col("uri")))
     )
     if splits.count() <= _MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
-    value = F.col("value")
+    offset, value = F.col("id") - F.col("first"), F.col("value")
+    line_no = F.when(offset.between(0, F.col("n") - 1), F.col("before") + offset + 1).otherwise(
+        F.raise_error(F.concat("uri", F.lit(" or its splits changed while it was being read")))
+    )
     unterminated = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return text.join(splits, ["uri", "split"]).select(
-        *FILE_COLUMNS,
-        (F.col("id") + F.col("shift")).alias("line_no"),
-        unterminated.alias("line_text"),
+    return text.join(splits, ["uri", "split"], "left").select(
+        *FILE_COLUMNS, line_no.alias("line_no"), unterminated.alias("line_text")
     )
