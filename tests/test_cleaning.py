@@ -15,7 +15,8 @@ from tillhouse.schemas import ENRICHED_EVENTS, EVENTS, PRODUCTS
 
 
 def test_only_exact_copies_go_and_further_columns_stay(spark):
-    different = [event(), event("2022-10-01 10:00:00.000001"), event(session=""), event(session=None)]
+    a_moment_later = event("2022-10-01 10:00:00.000001")
+    different = [event(), a_moment_later, event(session=""), event(session=None)]
     rows = [(*row, 1, "a.b", "acme") for row in different]
     assert_rows(cleaning.dedup_events(frame(spark, 3 * rows, ENRICHED_EVENTS)), rows)
 

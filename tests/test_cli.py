@@ -60,6 +60,8 @@ def test_auditing_and_raw_loads(warehouse, drop):
     run("combine-monthly", warehouse)
     run("import-catalog", warehouse, drop)
     run("salvage-events", warehouse, drop)
+    run("sql", warehouse, "FROM data_2022_oct SELECT *", "--sort", "price", "--store", "october")
+    assert warehouse.table("october").row_count() == 6
     expected = {"files": 2, "columns": 8, "events": 6, "raw_catalog": 1, "quarantined_lines": 1}
     assert {name: warehouse.table(name).row_count() for name in expected} == expected
 

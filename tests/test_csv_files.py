@@ -67,3 +67,6 @@ def test_an_export_never_overwrites_other_files(spark, tmp_path):
     with pytest.raises(TillhouseError, match="notes.txt"):
         export_csv(frame(spark, [event()]), str(tmp_path))
     assert (tmp_path / "notes.txt").exists()
+    spark.range(3).write.parquet(str(tmp_path / "table"))
+    with pytest.raises(TillhouseError, match="parquet"):
+        export_csv(frame(spark, [event()]), str(tmp_path / "table"))

@@ -35,7 +35,8 @@ def assert_quartiles_close(found, exact):
     assert sorted(row[0] for row in found) == sorted(exact)
     for label, n, low, *quartiles, high in found:
         values = np.array(exact[label])
-        assert (n, float(low), float(high)) == pytest.approx((len(values), min(values), max(values)))
+        assert n == len(values)
+        assert (float(low), float(high)) == pytest.approx((values.min(), values.max()))
         for share, estimate in zip((0.25, 0.5, 0.75), quartiles, strict=True):
             assert (values < estimate - 1e-9).sum() <= (share + 0.001) * n + 1
             assert (values <= estimate + 1e-9).sum() >= (share - 0.001) * n - 1

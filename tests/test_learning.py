@@ -106,10 +106,9 @@ def test_segments_their_names_and_their_summary(spark, data_dir):
 def test_refined_centres_are_those_of_plain_lloyd(spark, data_dir):
     points = z_scores(matrix(sql_rows(RFM, data_dir)))
     centres, labels = lloyd(points, STANDING_CENTRES)
-    expected = [
-        (number, *centre, int(sum(labels == number)), ((points[labels == number] - centre) ** 2).sum())
-        for number, centre in enumerate(centres)
-    ]
+    sizes = np.bincount(labels, minlength=4).tolist()
+    costs = np.bincount(labels, ((points - centres[labels]) ** 2).sum(axis=1), minlength=4)
+    expected = [(number, *centres[number], sizes[number], costs[number]) for number in range(4)]
     assert_rows(clustering.refine_rfm_centres(spark, data_dir), expected)
 
 

@@ -117,14 +117,14 @@ def test_a_centre_follows_the_customers_who_change(spark, warehouse, tmp_path):
     job.prepare(frame(spark, quiet + buyers), k=2)
     write_table(tmp_path / "inbox/0.parquet", [*again, *buyers, event("2999-01-01", user=None)])
     catch_up(job, tmp_path / "inbox")
-    centres = job.read().select("step", "segment", "customers", "mean_recency_days", "mean_monetary")
+    found = job.read().select("step", "segment", "customers", "mean_recency_days", "mean_monetary")
     expected = [
         (0, "Gold customers", 5, 1.0, 10.0),
         (0, "Silver customers", 10, 150.0, 0.0),
         (1, "Gold customers", 5, 0.0, 40.0),
         (1, "Silver customers", 10, 160.0, 0.0),
     ]
-    assert_rows(centres, expected)
+    assert_rows(found, expected)
 
 
 def test_the_last_adaptive_step_is_one_plain_step_over_all_customers(spark, data_dir):

@@ -27,7 +27,8 @@ def events(spark, warehouse):
 
 
 def folders_of(warehouse):
-    return sorted(path.name for path in Path(warehouse.folder).glob("[!_]*"))
+    root = Path(warehouse.folder)
+    return [path.name for path in (*root.glob("[!_]*"), *root.glob("_tables/*")) if path.is_dir()]
 
 
 def test_a_missing_table_is_a_clear_error(spark, warehouse):
@@ -106,15 +107,23 @@ def test_an_append_does_not_commit_the_files_of_a_killed_one(spark, events):
     assert_rows(events.read(), [*ROWS, event()])
 
 
+def test_a_first_write_that_was_stopped_can_be_repeated(spark, warehouse):
+    with stopping(Table, "_record", lambda *args: True), pytest.raises(Stopped):
+        warehouse.events().replace(frame(spark, ROWS))
+    assert not warehouse.events().exists()
+    warehouse.events().replace(frame(spark, ROWS))
+    assert_rows(warehouse.events().read(), ROWS)
+
+
 def test_a_folder_with_other_files_does_not_become_a_table(spark, warehouse):
-    Path(warehouse.path("events")).mkdir(parents=True)
-    Path(warehouse.path("events"), "notes.txt").write_text("keep me")
-    with pytest.raises(TillhouseError, match="notes.txt"):
+    spark.range(3).write.parquet(warehouse.path("events"))
+    with pytest.raises(TillhouseError, match="will not write over"):
         warehouse.events().replace(frame(spark, ROWS))
+    assert spark.read.parquet(warehouse.path("events")).count() == 3
     with pytest.raises(TillhouseError, match="not a table name"):
         warehouse.table("../elsewhere")
 
 
 def test_tables_can_be_queried_by_name(spark, warehouse, events):
-    assert warehouse.create_views() == ["events"]
+    warehouse.create_views()
     assert_rows(spark.sql("SELECT * FROM events"), ROWS)

@@ -1,11 +1,13 @@
-"""Groups of users with similar numbers of events, purchases and spend."""
+"""Groups of users with similar numbers of events, purchases and spend.
+
+``features`` is the result of ``activity_features``, or of ``sample_users`` for a quick look.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.customers import activity_features
 from tillhouse.functions.numbers import safe_ratio
 from tillhouse.learning.kmeans import cheapest_clusterings
 from tillhouse.learning.model import ClusterModel
@@ -24,14 +26,16 @@ _COMPONENTS = (
 )
 
 
-def elbow_curve(events: DataFrame, ks: Sequence[int] = range(2, 11), seed: int = SEED) -> DataFrame:
-    """The k-means cost of all users for each number of clusters; a bend suggests a good one."""
-    features = materialize(activity_features(events).drop("user_id"))
+def elbow_curve(
+    features: DataFrame, ks: Sequence[int] = range(2, 11), seed: int = SEED
+) -> DataFrame:
+    """The k-means cost of the users for each number of clusters; a bend suggests a good one."""
+    features = materialize(features.select(*ACTIVITY_FEATURES))
     scaler = Scaler.fit(features, ACTIVITY_FEATURES)
     with cached_points(features, scaler) as points:
         best = cheapest_clusterings(points, [(k, 0) for k in ks], seed)
     rows = [(k, scaler.rows, run.cost) for k, run in zip(ks, best, strict=True) if scaler.rows]
-    return small_frame(events.sparkSession, rows, "k int, users bigint, cost double")
+    return small_frame(features.sparkSession, rows, "k int, users bigint, cost double")
 
 
 def mark_elbow(curve: DataFrame) -> DataFrame:
@@ -50,9 +54,11 @@ def mark_elbow(curve: DataFrame) -> DataFrame:
     return bent.withColumn("suggested", sharpest)
 
 
-def cluster_activity(events: DataFrame, k: int = ACTIVITY_CLUSTERS, seed: int = SEED) -> DataFrame:
+def cluster_activity(
+    features: DataFrame, k: int = ACTIVITY_CLUSTERS, seed: int = SEED
+) -> DataFrame:
     """Every user's activity, cluster and place in the plane of the first two components."""
-    features = materialize(activity_features(events))
+    features = materialize(features)
     model = ClusterModel.fit(features, ACTIVITY_FEATURES, k, seed)
     first, second = principal_components(features, model.scaler)
     return model.assign(features).select(
@@ -74,10 +80,10 @@ def cluster_scatter(clustered: DataFrame, cells: int = 100) -> DataFrame:
     return components.unionByName(plot("spend_by_visits", "visit_count", "total_spent"))
 
 
-def activity_components(events: DataFrame, count: int = 2) -> DataFrame:
+def activity_components(features: DataFrame, count: int = 2) -> DataFrame:
     """The principal axes of the standardised activity features; none if nothing varies."""
-    features = materialize(activity_features(events).drop("user_id"))
+    features = materialize(features.select(*ACTIVITY_FEATURES))
     scaler = Scaler.fit(features, ACTIVITY_FEATURES)
     components = principal_components(features, scaler, count) if any(scaler.deviations) else []
     rows = [(i, *axis.loadings, axis.explained_share) for i, axis in enumerate(components, start=1)]
-    return small_frame(events.sparkSession, rows, _COMPONENTS)
+    return small_frame(features.sparkSession, rows, _COMPONENTS)

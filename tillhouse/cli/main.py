@@ -23,7 +23,7 @@ def build_parser() -> ArgumentParser:
         own = commands.add_parser(command.name, help=command.summary, description=command.summary)
         own.add_argument("warehouse", help="the folder that holds the tables")
         for option in command.options:
-            own.add_argument(option.name, **option.settings)
+            own.add_argument(option.name, **option.details)
         own.set_defaults(run=command.run)
     return parser
 

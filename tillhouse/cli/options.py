@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse import settings
 from tillhouse.sources.csv_files import export_csv
@@ -17,9 +18,9 @@ Action = Callable[[Warehouse, Namespace], None]
 class Option:
     """The arguments of one ``add_argument`` call."""
 
-    def __init__(self, name: str, **settings: object):
+    def __init__(self, name: str, **details: object):
         self.name = name
-        self.settings = settings
+        self.details = details
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,7 @@ PERIOD = (
 )
 AS_OF = _time("--as-of", settings.AS_OF, "the moment that recency is measured to")
 OUTPUT = (
+    Option("--sort", nargs="+", metavar="COLUMN", help="sort the result by these columns"),
     Option("--store", metavar="TABLE", help="store the result as this table of the warehouse"),
     Option("--csv", metavar="FOLDER", help="write the result as CSV files"),
     Option("--show", type=int, default=40, metavar="ROWS", help="rows to print otherwise"),
@@ -69,6 +71,8 @@ def period_of(args: Namespace) -> settings.Period:
 
 def deliver(result: DataFrame, warehouse: Warehouse, args: Namespace) -> None:
     """Send a result where the ``OUTPUT`` options say."""
+    if args.sort:
+        result = result.orderBy(*map(F.asc_nulls_last, args.sort))
     if args.store:
         table = warehouse.table(args.store)
         table.replace(result)

@@ -23,6 +23,7 @@ from tillhouse.analytics import (
 )
 from tillhouse.cli.options import AS_OF, OUTPUT, PERIOD, TABLE, Option, command, deliver, period_of
 from tillhouse.plans import exports, features, increments, segmentation
+from tillhouse.plans.monthly import MonthlyTables
 from tillhouse.plans.reports import publish_reports, warn_if_no_purchases
 from tillhouse.sources.tables import Warehouse, stored_during
 
@@ -46,6 +47,9 @@ class _Inputs:
     def products(self) -> DataFrame:
         return self.warehouse.products().read()
 
+    def activity(self) -> DataFrame:
+        return customers.activity_features(self.events())
+
     def rfm(self) -> DataFrame:
         return customers.rfm_features(self.events(), self.as_of)
 
@@ -54,7 +58,7 @@ class _Inputs:
 
     def clustered_users(self) -> DataFrame:
         k = self.clusters(settings.ACTIVITY_CLUSTERS)
-        return activity_clusters.cluster_activity(self.events(), k, self.seed)
+        return activity_clusters.cluster_activity(self.activity(), k, self.seed)
 
 
 REPORTS: dict[str, Callable[[_Inputs], DataFrame]] = {
@@ -90,7 +94,7 @@ REPORTS: dict[str, Callable[[_Inputs], DataFrame]] = {
     "cohorts": lambda of: customers.cohort_retention(of.events()),
     "rfm-scores": lambda of: customers.quintile_scores(of.rfm()),
     "elbow": lambda of: activity_clusters.mark_elbow(
-        activity_clusters.elbow_curve(of.events(), seed=of.seed)
+        activity_clusters.elbow_curve(of.activity(), seed=of.seed)
     ),
     "activity-clusters": lambda of: of.clustered_users(),
     "activity-scatter": lambda of: activity_clusters.cluster_scatter(of.clustered_users()),
@@ -122,6 +126,7 @@ def report(warehouse: Warehouse, args: Namespace) -> None:
 @command(Option("statement", help="a Spark SQL query"), *OUTPUT)
 def sql(warehouse: Warehouse, args: Namespace) -> None:
     """Query the tables of the warehouse by name."""
+    MonthlyTables(warehouse).create_views()
     warehouse.create_views()
     deliver(warehouse.spark.sql(args.statement), warehouse, args)
 
@@ -134,8 +139,9 @@ def sql(warehouse: Warehouse, args: Namespace) -> None:
 )
 def publish(warehouse: Warehouse, args: Namespace) -> None:
     """Store a clean event table and the five standard reports; a rerun finishes what is missing."""
-    inputs = args.events, args.catalog
-    counts = publish_reports(warehouse.spark, *inputs, warehouse.folder, period_of(args), args.as_of)
+    counts = publish_reports(
+        warehouse.spark, args.events, args.catalog, warehouse.folder, period_of(args), args.as_of
+    )
     counts.show(truncate=False)
 
 

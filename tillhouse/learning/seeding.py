@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.learning.points import coordinates, squared_distance, uniform
 
-CANDIDATES = 1024
+CANDIDATES = 2048
 # Every task proposes its own best candidates, so their number is limited too.
 _DRAWING_TASKS = 64
 _TRIALS_PER_CENTRE = 8

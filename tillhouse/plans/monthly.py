@@ -12,7 +12,7 @@ from tillhouse.plans.validation import validated
 from tillhouse.schemas import PRICE
 from tillhouse.sources.drops import read_drops
 from tillhouse.sources.layouts import MONTHLY
-from tillhouse.sources.tables import Table, Warehouse, append_parquet, scan_table
+from tillhouse.sources.tables import Table, Warehouse, append_parquet, scan_table, tables_in
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +45,11 @@ class MonthlyTables:
         rows = scan_table(self._warehouse.spark, self._path, schema)
         return rows.select("table_name", *MONTHLY.columns)
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under the name of its files."""
+        for table in tables_in(self._warehouse.spark, self._path):
+            table.read().createOrReplaceTempView(f"`{table.name.removeprefix('table_name=')}`")
+
     def load(self, drops: Sequence[str], names: Sequence[str] | None = None) -> dict[str, int]:
         """Append each CSV file directly inside the drops to its table; returns rows per table.
 

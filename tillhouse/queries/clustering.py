@@ -11,7 +11,7 @@ from tillhouse.settings import NEXT_AS_OF
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the k-means cost of all users' activity for 2 to 10 clusters."""
-    return activity_clusters.elbow_curve(Shop(spark, data_dir).events())
+    return activity_clusters.elbow_curve(Shop(spark, data_dir).activity())
 
 
 def suggest_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def suggest_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster all users into six activity groups, with two principal components each."""
-    return activity_clusters.cluster_activity(Shop(spark, data_dir).events())
+    return activity_clusters.cluster_activity(Shop(spark, data_dir).activity())
 
 
 def activity_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def activity_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the two principal axes of the standardised activity features."""
-    return activity_clusters.activity_components(Shop(spark, data_dir).events())
+    return activity_clusters.activity_components(Shop(spark, data_dir).activity())
 
 
 def sample_users_for_clustering(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics.customers import rfm_features
+from tillhouse.analytics.customers import activity_features, rfm_features
 from tillhouse.operators.catalog import dedup_products
 from tillhouse.operators.cleaning import condense_log, dedup_events, union_events
 from tillhouse.plans.build import RawFiles
@@ -62,6 +62,10 @@ class Shop:
         """The product dimension of the catalogue."""
         return dedup_products(self.catalog())
 
+    def activity(self) -> DataFrame:
+        """Every user's events, purchases and spend."""
+        return activity_features(self.events())
+
     def rfm(self) -> DataFrame:
         """Every customer's recency, frequency and spend at the end of the season."""
         return rfm_features(condense_log(self.log()))

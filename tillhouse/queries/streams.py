@@ -42,7 +42,8 @@ WITH {sql.CLEAN}, {sql.DIMENSION} SELECT * FROM clean LEFT JOIN dimension USING
 
 def stream_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the product dimension while catalogue rows arrive."""
-    return replay(Shop(spark, data_dir).path("product_catalog"), DimensionFeed(new_warehouse(spark)))
+    catalog = Shop(spark, data_dir).path("product_catalog")
+    return replay(catalog, DimensionFeed(new_warehouse(spark)))
 
 
 STREAM_PRODUCT_DIMENSION_SQL = f"WITH {sql.DIMENSION} SELECT * FROM dimension"

@@ -38,7 +38,6 @@ QUARANTINED_LINES = StructType([*LINES]).add("reason", StringType())
 
 EVENT_COLUMNS = tuple(EVENTS.names)
 ATTRIBUTE_COLUMNS = tuple(ATTRIBUTES.names)
-PRODUCT_COLUMNS = tuple(PRODUCTS.names)
 ORIGIN_COLUMNS = tuple(ORIGIN.names)
 FILE_COLUMNS = ("folder", "file_name")
 

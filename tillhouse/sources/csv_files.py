@@ -8,8 +8,10 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.errors import TillhouseError
 from tillhouse.schemas import EVENTS, PRODUCTS
 from tillhouse.sources import files
 
@@ -23,9 +25,16 @@ _WRITTEN_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _ACCEPTED_TIME = "yyyy-MM-dd HH:mm:ss[.SSSSSS][' UTC']"
 
 
+def _require_only_exports(spark: SparkSession, folder: str) -> None:
+    if files.exists(spark, folder):
+        exported = F.col("path").rlike(r"/part-[^/]+\.csv\z")
+        if other := files.listing(spark, [folder]).where(~exported).first():
+            raise TillhouseError(f"will not write over {folder}: it holds {other.path}")
+
+
 def export_csv(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as a folder of CSV files, in place of an earlier export there."""
-    files.require_replaceable(df.sparkSession, folder)
+    _require_only_exports(df.sparkSession, folder)
     (
         df.write.partitionBy(*partition_by)
         .options(**_DIALECT, timestampNTZFormat=_WRITTEN_TIME, partitionOverwriteMode="static")

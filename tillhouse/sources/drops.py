@@ -107,9 +107,8 @@ def _number_lines(
     text = _scan_text(spark, folders, names)
     sizes = text.groupBy("uri", "split").agg(F.count("*").alias("n"), F.min("id").alias("first"))
     lines_before = F.sum("n").over(Window.partitionBy("uri").orderBy("split")) - F.col("n")
-    splits = materialize(
-        sizes.select("*", lines_before.alias("before"), *_file_columns(spark, folders, F.col("uri")))
-    )
+    place = _file_columns(spark, folders, F.col("uri"))
+    splits = materialize(sizes.select("*", *place, lines_before.alias("before")))
     if splits.count() <= _MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
     offset, value = F.col("id") - F.col("first"), F.col("value")

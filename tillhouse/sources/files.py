@@ -6,8 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.errors import TillhouseError
-
 
 def _hadoop_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
@@ -78,13 +76,6 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
     _hadoop_class(spark, "FileUtil").rename(system, draft, _locate(spark, path)[1], options)
 
 
-def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Refuse an output folder that holds anything other than the output of a Spark job."""
-    for name in children(spark, folder):
-        if not (name.startswith(("_", ".spark-staging", "part-")) or "=" in name):
-            raise TillhouseError(f"will not write over {folder}: it holds {name!r}")
-
-
 def literal_paths(paths: Sequence[str]) -> list[str]:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import TillhouseError
+from tillhouse.session import is_local
 from tillhouse.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise TillhouseError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors see")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
     if context.getCheckpointDir() is None:

@@ -25,6 +25,7 @@ from tillhouse.sources.literals import empty_frame
 
 # The partition column of event tables. It is derived on writing and hidden on reading.
 STORED_MONTH = "stored_month"
+_BOOKKEEPING = "_tables"
 
 Check = Callable[[DataFrame], None]
 
@@ -82,8 +83,9 @@ class Table:
         self.path = path.rstrip("/")
         parent, _, self.name = self.path.rpartition("/")
         self._partition_by = partition_by
-        self._description_file = f"{parent or '.'}/_tables/{self.name}.json"
-        self._staging = f"{self.path}.staging"
+        beside = f"{parent or '.'}/{_BOOKKEEPING}/{self.name}"
+        self._description_file, self._claim_file = f"{beside}.json", f"{beside}.claim"
+        self._staging = f"{beside}.staging"
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
@@ -108,7 +110,7 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            files.require_replaceable(self.spark, self.path)
+            self._claim_folder()
             self._record(_Description(schema.jsonValue(), self._partition_by))
 
     def add_columns(self, columns: StructType) -> None:
@@ -153,7 +155,7 @@ class Table:
         partition_by = earlier.partition_by if earlier else self._partition_by
         description = _Description(rows.schema.jsonValue(), partition_by, built_from)
         if earlier is None:
-            files.require_replaceable(self.spark, self.path)
+            self._claim_folder()
         elif check or files.exists(self.spark, self.path):
             self._replace_through_staging(rows, description, check)
             return
@@ -162,10 +164,16 @@ class Table:
             check(self._scan(self.path, description))
         self._record(description)
 
+    def _claim_folder(self) -> None:
+        """Refuse a folder with files in it, unless an earlier attempt at this table wrote them."""
+        if not files.exists(self.spark, self._claim_file):
+            if found := files.children(self.spark, self.path):
+                raise TillhouseError(f"will not write over {self.path}: it holds {found[0]}")
+            files.write_text(self.spark, self._claim_file, "")
+
     def _replace_through_staging(
         self, rows: DataFrame, description: _Description, check: Check | None
     ) -> None:
-        files.require_replaceable(self.spark, self._staging)
         made_here = not files.exists(self.spark, self._staging)
         try:
             self._overwrite(self._staging, rows, description)
@@ -227,10 +235,19 @@ class Table:
     @staticmethod
     def _writer(rows: DataFrame, description: _Description) -> DataFrameWriter:
         if STORED_MONTH in description.partition_by:
-            rows = rows.withColumn(STORED_MONTH, month_of("event_time"))
+            # The write sorts by month anyway. Adding the type lets purchase reports skip pages.
+            dated = rows.withColumn(STORED_MONTH, month_of("event_time"))
+            rows = dated.sortWithinPartitions(STORED_MONTH, "event_type")
         return rows.write.format("parquet").partitionBy(*description.partition_by)
 
 
+def tables_in(spark: SparkSession, folder: str) -> list[Table]:
+    """The tables that have been created directly inside a folder."""
+    found = files.children(spark, f"{folder}/{_BOOKKEEPING}")
+    names = [name.removesuffix(".json") for name in found if name.endswith(".json")]
+    return [Table(spark, f"{folder}/{name}") for name in names]
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A folder of named tables."""
@@ -256,10 +273,7 @@ class Warehouse:
         """The product dimension."""
         return self.table("products")
 
-    def create_views(self) -> list[str]:
-        """Make every table available to ``spark.sql`` under its name, and return the names."""
-        described = files.children(self.spark, f"{self.folder}/_tables")
-        names = [name.removesuffix(".json") for name in described if name.endswith(".json")]
-        for name in names:
-            self.table(name).read().createOrReplaceTempView(name)
-        return names
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for table in tables_in(self.spark, self.folder):
+            table.read().createOrReplaceTempView(f"`{table.name}`")

@@ -9,9 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import EVENTS
+from tillhouse.session import is_local
 from tillhouse.sources.tables import Warehouse
 
 FILES_PER_BATCH = 1000
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # State that never expires belongs on disk, with only its changes checkpointed. Counting its rows
 # for the progress report would cost a read before every write.
@@ -25,11 +27,17 @@ _STATE_SETTINGS = {
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open; a query copies them as it starts."""
-    added = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open; a query copies them as it starts.
+
+    Adaptive execution cannot resize the partitions of state, so they are fitted to the cores.
+    """
+    cores, usual = spark.sparkContext.defaultParallelism, int(spark.conf.get(_PARTITIONS_SETTING))
+    partitions = cores if is_local(spark) else max(cores, usual)
+    settings = {**_STATE_SETTINGS, _PARTITIONS_SETTING: partitions}
+    added = [key for key in settings if spark.conf.get(key, None) is None]
     for key in added:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -76,7 +84,7 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", self.path("checkpoint"))
-        with _state_on_disk(stream.sparkSession):
+        with _state_defaults(stream.sparkSession):
             return writer.trigger(**trigger).start()
 
     @abstractmethod
