@@ -26,35 +26,40 @@ def duplicate_audit(log: DataFrame) -> DataFrame:
 
 
 def daily_health(log: DataFrame, lookback: int = 7, factor: float = 3.0) -> DataFrame:
-    """A ``status`` for every calendar day from the log's first to its last.
+    """A ``status`` for every logged day, and a ``missing`` row for every gap of some ``days``.
 
-    The sales series simply skip a day that was never loaded; here it shows as ``missing``. A day is
-    ``low`` or ``high`` if its rows are more than ``factor`` times off ``usual_rows``, the median of
-    the ``lookback`` days before it. The windows run over one row per day.
+    The sales series silently skip a day that was never loaded. A day is ``low`` or ``high`` if its
+    rows are more than ``factor`` times off ``usual_rows``, the median of the ``lookback`` logged
+    days before it. The windows run over one row per day.
     """
     counts = {"log_rows": F.count("*"), "priced": F.count("price"), "purchases": purchase_count()}
+    in_order = Window.orderBy("day")
+    rows, usual = F.col("log_rows"), F.col("usual_rows")
     logged = (
         filter_present(log, "event_time")
-        .groupBy(day_of("event_time").alias("logged"))
+        .groupBy(day_of("event_time").alias("day"))
         .agg(*(count.alias(name) for name, count in counts.items()))
-        .withColumn("until", F.lead("logged").over(Window.orderBy("logged")) - 1)
-        .withColumn("event_day", F.explode(F.sequence("logged", F.coalesce("until", "logged"))))
+        .withColumn("usual_rows", F.percentile(rows, 0.5).over(in_order.rowsBetween(-lookback, -1)))
+        .withColumn("gap_after", F.datediff(F.lead("day").over(in_order), "day") - 1)
     )
-    was_logged = F.col("event_day") == F.col("logged")
-    days = logged.select(
-        "event_day", *(F.when(was_logged, F.col(name)).otherwise(0).alias(name) for name in counts)
+    is_gap = F.col("is_gap")
+    with_gaps = logged.withColumn("is_gap", F.explode(F.lit([False, True]))).where(
+        ~is_gap | (F.col("gap_after") > 0)
     )
-    days_before = Window.orderBy("event_day").rowsBetween(-lookback, -1)
-    rows, usual = F.col("log_rows"), F.col("usual_rows")
     status = (
-        F.when(rows == 0, "missing")
+        F.when(is_gap, "missing")
         .when(F.col("priced") == 0, "no_prices")
         .when(rows * factor < usual, "low")
-        .when((usual > 0) & (rows > usual * factor), "high")
+        .when(rows > usual * factor, "high")
         .otherwise("ok")
     )
-    compared = days.withColumn("usual_rows", F.percentile(rows, 0.5).over(days_before))
-    return compared.withColumn("status", status)
+    return with_gaps.select(
+        F.date_add("day", is_gap.cast("int")).alias("event_day"),
+        F.when(is_gap, F.col("gap_after")).otherwise(1).alias("days"),
+        *(F.when(is_gap, 0).otherwise(F.col(name)).alias(name) for name in counts),
+        F.when(~is_gap, usual).alias("usual_rows"),
+        status.alias("status"),
+    )
 
 
 def enrichment_coverage(events: DataFrame, products: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,9 +65,17 @@ def publish_reports(
         "customer_histograms": (period, lambda: buyer_histograms(season, period)),
         "customer_metrics": (as_of, lambda: customer_metrics(events, as_of)),
     }
-    for name, (setting, report) in reports.items():
+
+    def publish(name: str) -> None:
+        setting, report = reports[name]
         run_stage(output.table(name), f"{source} for {setting}", report)
 
+    # Each report ends in small stages that would leave the cluster idle, so they run side by side.
+    with ThreadPoolExecutor(len(reports)) as pool:
+        stages = [pool.submit(inheritable_thread_target(spark)(publish), name) for name in reports]
+    for stage in stages:
+        stage.result()
+
     counts = (_row_count(output.table(name)) for name in (WAREHOUSE_TABLE, *reports))
     return reduce(DataFrame.unionByName, counts)
 

@@ -42,20 +42,19 @@ def daily_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_LOG_HEALTH_SQL = f"""
-WITH calendar AS (
-    SELECT unnest(generate_series(min(event_time)::DATE, max(event_time)::DATE,
-                                  INTERVAL 1 DAY))::DATE AS event_day
-    FROM shop_events),
-counted AS (
-    SELECT event_day, count(event_time) AS log_rows, count(price) AS priced,
+WITH logged AS (
+    SELECT event_time::DATE AS event_day, 1 AS days, count(*) AS log_rows, count(price) AS priced,
            {sql.PURCHASES} AS purchases,
            median(log_rows) OVER (ORDER BY event_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
                AS usual_rows
-    FROM calendar LEFT JOIN shop_events ON event_time::DATE = event_day GROUP BY event_day)
-SELECT *, CASE WHEN log_rows = 0 THEN 'missing' WHEN priced = 0 THEN 'no_prices'
-               WHEN 3 * log_rows < usual_rows THEN 'low'
-               WHEN log_rows > 3 * nullif(usual_rows, 0) THEN 'high' ELSE 'ok' END AS status
-FROM counted
+    FROM shop_events WHERE event_time IS NOT NULL GROUP BY event_day)
+SELECT *, CASE WHEN priced = 0 THEN 'no_prices' WHEN 3 * log_rows < usual_rows THEN 'low'
+               WHEN log_rows > 3 * usual_rows THEN 'high' ELSE 'ok' END AS status
+FROM logged
+UNION ALL
+SELECT event_day + 1, (lead(event_day) OVER (ORDER BY event_day) - event_day - 1)::INT AS gap,
+       0, 0, 0, NULL, 'missing'
+FROM logged QUALIFY gap > 0
 """
 
 
