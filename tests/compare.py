@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -33,9 +31,7 @@ def sql_rows(sql: str, folder: str) -> list[tuple]:
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan, as ``explain`` prints it."""
-    with redirect_stdout(StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.datasets import awkward_tables, write_dataset
+from tests.datasets import AS_IF_LARGE, awkward_tables, write_dataset
 from tillhouse.session import build_session
 from tillhouse.sources.tables import Warehouse
 
@@ -75,6 +75,5 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Makes small data take the plans of large data: no broadcasts by size, many partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)

@@ -28,6 +28,11 @@ SCHEMAS = {
     "event_csv_lines": LINES,
     "catalog_csv_lines": LINES,
 }
+# Settings under which small data takes the plans of large data: no broadcasts, many partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
 EVENT_HEADER = ",".join(EVENTS.names)
 CATALOG_HEADER = ",".join(PRODUCTS.names)
 SESSION = "0a1b2c3d-0000-4000-8000-00000000abcd"

@@ -1,43 +1,55 @@
-"""Every query that has a SQL statement beside it must give that statement's columns and rows."""
+"""Every query that has a SQL statement beside it must give that statement's columns and rows.
+
+Each runs on a realistic log, on empty tables, and on edge cases with the plans of large data.
+"""
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_matches_sql, plan_of
+from tests.datasets import AS_IF_LARGE
 from tillhouse import queries
 
-_MODULES = [
+MODULES = [
     importlib.import_module(found.name)
     for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
 ]
-
-every_query = pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-        for module in _MODULES
-        for name, query in vars(module).items()
-        if hasattr(module, f"{name.upper()}_SQL")
-    ],
-)
-
-
-@every_query
-def test_on_a_realistic_log(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
-
-
-@every_query
-def test_on_edge_cases_with_the_plans_of_large_data(spark, awkward_dir, as_if_large, query, sql):
-    result = query(spark, awkward_dir)
-    plan = plan_of(result)
+STATEMENTS = {
+    query: getattr(module, f"{name.upper()}_SQL")
+    for module in MODULES
+    for name, query in vars(module).items()
+    if hasattr(module, f"{name.upper()}_SQL")
+}
+SETTINGS = {"sample_dir": {}, "empty_dir": {}, "awkward_dir": AS_IF_LARGE}
+
+
+def compare(spark, query, folder, settings):
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    result = query(session, folder)
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in plan
-    assert_matches_sql(result, sql, awkward_dir)
-
-
-@every_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+        assert slow_step not in plan_of(result)
+    assert_matches_sql(result, STATEMENTS[query], folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts the selected comparisons side by side, as such small jobs leave most cores idle."""
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool, started = ThreadPoolExecutor(4), {}
+    for test in selected:
+        query, dataset = test.callspec.params["query"], test.callspec.params["dataset"]
+        folder = request.getfixturevalue(dataset)
+        started[query, dataset] = pool.submit(compare, spark, query, folder, SETTINGS[dataset])
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+@pytest.mark.parametrize("dataset", SETTINGS)
+def test_a_query_matches_its_sql(comparisons, query, dataset):
+    comparisons[query, dataset].result()

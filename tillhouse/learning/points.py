@@ -63,7 +63,7 @@ def uniform(*keys: Column) -> Column:
 def bootstrap_weight(*keys: Column) -> Column:
     """How often a row is drawn in a Poisson bootstrap."""
     draw = uniform(*keys)
-    return F.size(F.filter(F.lit(list(_POISSON_STEPS)), lambda step: step < draw))
+    return sum((draw > step).cast("int") for step in _POISSON_STEPS)
 
 
 def squared_distance(point: Sequence[Column], centre: Sequence[Column | float]) -> Column:

@@ -10,7 +10,11 @@ from tillhouse.settings import NEXT_AS_OF
 
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the k-means cost of all users' activity for 2 to 10 clusters."""
+    """Compute the k-means cost of all users' activity for 2 to 10 clusters.
+
+    Each cost is that of the cheapest of ten starts. Where the curve flattens, more clusters add
+    little.
+    """
     return activity_clusters.elbow_curve(Shop(spark, data_dir).activity())
 
 
@@ -20,43 +24,70 @@ def suggest_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster all users into six activity groups, with two principal components each."""
+    """Cluster all users into six activity groups, with two principal components each.
+
+    The groups are numbered by rising activity. The components place each user on a flat map of the
+    three features.
+    """
     return activity_clusters.cluster_activity(Shop(spark, data_dir).activity())
 
 
 def activity_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the scatter plots of all clustered users to few enough points to draw."""
+    """Reduce the scatter plots of all clustered users to few enough points to draw.
+
+    Each point stands for the ``users`` of one cluster in one cell of a 100 by 100 grid, so nobody
+    is left out.
+    """
     return activity_clusters.cluster_scatter(cluster_user_activity(spark, data_dir))
 
 
 def activity_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the two principal axes of the standardised activity features."""
+    """Find the two principal axes of the standardised activity features.
+
+    The loadings say what the axes of the cluster map mean, and the shares how much of the variance
+    it shows.
+    """
     return activity_clusters.activity_components(Shop(spark, data_dir).activity())
 
 
 def sample_users_for_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable, even sample of 1,000 users with their activity features."""
+    """Draw a repeatable, even sample of 1,000 users with their activity features.
+
+    Every user has the same chance, whatever their id or activity, so a quick look is not biased.
+    """
     return customers.sample_users(Shop(spark, data_dir).log())
 
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn four recency, frequency and spend segments and name every customer's."""
+    """Learn four recency, frequency and spend segments and name every customer's.
+
+    Clusters are numbered by rising recency, and named from gold to inactive by their loyalty.
+    """
     return segments.segment_customers(condense_log(Shop(spark, data_dir).log()))
 
 
 def segment_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store the four segments, and report each one's size, loyalty and medians."""
+    """Learn and store the four segments, and report each one's size, loyalty and medians.
+
+    The summary is taken from the stored assignments, so the two always agree.
+    """
     events = condense_log(Shop(spark, data_dir).log())
     return segmentation.publish_segments(new_warehouse(spark), events)
 
 
 def refine_rfm_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the standing centres settle on the current customers."""
+    """Let the standing centres settle on the current customers.
+
+    Unlike a new fit, this keeps every cluster's number, so names and campaigns can carry over.
+    """
     return segments.refine_centres(Shop(spark, data_dir).rfm())
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the segment model, then load it to score the customers a month later."""
+    """Train and save the segment model, then load it to score the customers a month later.
+
+    Scoring uses nothing but the saved scaling and centres, as a separate scheduled job would.
+    """
     shop, warehouse = Shop(spark, data_dir), new_warehouse(spark)
     model_folder, scores = warehouse.path("segment_model"), warehouse.table("customer_scores")
     segmentation.train_segment_model(condense_log(shop.log()), model_folder)
@@ -66,5 +97,8 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many customers keep their segment over ten refits on bootstrap samples."""
+    """Measure how many customers keep their segment over ten refits on bootstrap samples.
+
+    A segment with a low kept share is an accident of this one fit and no basis for a campaign.
+    """
     return segment_quality.segment_stability(Shop(spark, data_dir).rfm())

@@ -12,7 +12,10 @@ ACTIVE_ABOVE = 65
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the users with more than 65 events, with their purchases and spend."""
+    """Select the users with more than 65 events, with their purchases and spend.
+
+    Buyers and mere visitors both count, over the whole log.
+    """
     return customers.active_users(Shop(spark, data_dir).events(), more_than=ACTIVE_ABOVE)
 
 
@@ -25,7 +28,11 @@ FROM clean WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > {ACTIVE_
 
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute thirteen activity, lifespan and spend columns for every customer."""
+    """Compute thirteen activity, lifespan and spend columns for every customer.
+
+    It covers the whole log and users who never bought. A ratio is 0 where it has nothing to divide
+    by.
+    """
     return customers.customer_metrics(Shop(spark, data_dir).events())
 
 
@@ -46,7 +53,11 @@ FROM clean WHERE user_id IS NOT NULL GROUP BY user_id
 
 
 def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive every customer's recency, frequency and spend."""
+    """Derive every customer's recency, frequency and spend.
+
+    These are the inputs of all segmentation. Users with no event time or an unknown spend are left
+    out, so no value is null.
+    """
     return Shop(spark, data_dir).rfm()
 
 
@@ -54,7 +65,11 @@ RFM_FEATURES_SQL = f"WITH {sql.RFM} SELECT * FROM rfm"
 
 
 def rfm_quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every customer from 1 to 5 on recency, frequency and spend."""
+    """Score every customer from 1 to 5 on recency, frequency and spend.
+
+    This needs no model and is easy to explain. Equal values share a score, so the five groups can
+    be uneven.
+    """
     return customers.quintile_scores(Shop(spark, data_dir).rfm())
 
 
@@ -69,7 +84,11 @@ FROM rfm
 
 
 def monthly_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every customer's recency, frequency and spend as of the start of each month."""
+    """Store every customer's recency, frequency and spend as of the start of each month.
+
+    A snapshot sees only earlier events, so models and campaigns can be tested on it without
+    hindsight.
+    """
     events = condense_log(Shop(spark, data_dir).log(), daily=True)
     return backfill_rfm_snapshots(new_warehouse(spark), events).read()
 
@@ -86,7 +105,10 @@ WHERE user_id IS NOT NULL GROUP BY taken_at, user_id
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each month's new users through the later months."""
+    """Follow each month's new users through the later months.
+
+    A user belongs to the month of their first event, and is retained in each month with another.
+    """
     return customers.cohort_retention(condense_log(Shop(spark, data_dir).log(), daily=True))
 
 

@@ -8,21 +8,36 @@ from tillhouse.queries.inputs import Shop, new_warehouse
 
 
 def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate purchase price quartiles per month and overall, straight from the raw log."""
+    """Estimate purchase price quartiles per month and overall, straight from the raw log.
+
+    It skips de-duplication and shuffles only summaries. An estimate is within 0.1% of the true
+    rank.
+    """
     return sketches.approx_price_quartiles(Shop(spark, data_dir).log())
 
 
 def approx_user_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of the buyers' purchase counts, spend and mean price."""
+    """Estimate the quartiles of the buyers' purchase counts, spend and mean price.
+
+    This spares the ranking of all buyers. An estimate is within 0.1% of the true rank; counts and
+    extremes are exact.
+    """
     return sketches.approx_buyer_quartiles(Shop(spark, data_dir).events())
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily sketches and estimate users and buyers per day, month and overall from them."""
+    """Store daily sketches and estimate users and buyers per day, month and overall from them.
+
+    Distinct counts do not add up, but sketches merge, so longer periods need no second look at the
+    log.
+    """
     stored = store_user_sketches(new_warehouse(spark), Shop(spark, data_dir).log())
     return sketches.approx_active_users(stored.read())
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the products and users that dominate the raw log, such as best sellers and crawlers."""
+    """Find the products and users that dominate the raw log, such as best sellers and crawlers.
+
+    Every key with at least 0.1% of the rows is listed, and none with under half of that.
+    """
     return sketches.frequent_keys(Shop(spark, data_dir).log())

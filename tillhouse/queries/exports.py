@@ -12,7 +12,11 @@ from tillhouse.sources.scratch import new_folder
 
 
 def export_purchases_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the reporting period's purchases in time order."""
+    """Export the reporting period's purchases in time order.
+
+    ``row_position`` runs through all the files without a gap, so a receiver can tell that none is
+    missing.
+    """
     return export_purchases(Shop(spark, data_dir).events(), new_folder(spark, "export"))
 
 
@@ -26,7 +30,10 @@ FROM bought
 
 
 def export_warehouse_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the distinct, enriched events by month, without changing a single value."""
+    """Export the distinct, enriched events by month, without changing a single value.
+
+    Null, empty text and the word NULL stay apart, so the files can serve as a backup.
+    """
     shop = Shop(spark, data_dir)
     return export_by_month(warehouse_rows(shop.log(), shop.products()), new_folder(spark, "export"))
 
@@ -57,7 +64,10 @@ EXPORT_CATALOG_CSV_SQL = "SELECT * FROM product_catalog"
 
 
 def read_export_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the log, read it back without a schema, and describe the columns found."""
+    """Export the log, read it back without a schema, and describe the columns found.
+
+    This shows the types that a tool without our schema will take the columns for.
+    """
     folder = new_folder(spark, "export")
     csv_files.export_csv(Shop(spark, data_dir).log(), folder)
     return describe_columns(csv_files.read_csv_inferred(spark, folder))

@@ -15,7 +15,10 @@ _WITH_ORIGIN = """sourced AS (
 
 
 def preview_event_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per month how much of the delivery is repeated, resent and new, without merging it."""
+    """Show per month how much of the delivery is repeated, resent and new, without merging it.
+
+    A delivery that was already merged, or that reaches far into the past, shows up here first.
+    """
     shop, events = Shop(spark, data_dir), new_warehouse(spark).events()
     events.replace(shop.log())
     return increments.preview_delivery(events, shop.delivery())
@@ -35,7 +38,10 @@ GROUP BY event_month
 
 
 def merge_event_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the delivery's new events to the stored warehouse, marking where each row came from."""
+    """Add the delivery's new events to the stored warehouse, marking where each row came from.
+
+    Late events of any age are added and resent ones ignored, so the stored months need no reload.
+    """
     shop, warehouse = Shop(spark, data_dir), new_warehouse(spark)
     products, events = replace_dimension(warehouse, shop.catalog()).read(), warehouse.events()
     events.replace(warehouse_rows(shop.log(), products).withColumn("origin", F.lit("history")))
@@ -51,7 +57,11 @@ FROM sourced LEFT JOIN dimension USING (product_id)
 
 
 def refresh_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update stored daily sales from the delivery, correcting days that get late purchases."""
+    """Update stored daily sales from the delivery, correcting days that get late purchases.
+
+    Only days that gain a purchase are written. ``added_purchases`` shows how far a reported day has
+    moved.
+    """
     shop, sales = Shop(spark, data_dir), increments.DailySalesTable(new_warehouse(spark))
     sales.apply(shop.log())
     sales.apply(shop.delivery())
@@ -67,7 +77,11 @@ FROM sourced WHERE event_type = 'purchase' AND event_time IS NOT NULL GROUP BY s
 
 
 def refresh_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update stored per-customer metrics from the delivery."""
+    """Update stored per-customer metrics from the delivery.
+
+    Only users with a new event are written, and ``outcome`` says whether each was inserted, updated
+    or left unchanged.
+    """
     shop, metrics = Shop(spark, data_dir), increments.CustomerMetricsTable(new_warehouse(spark))
     metrics.apply(shop.log())
     metrics.apply(shop.delivery())

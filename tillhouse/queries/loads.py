@@ -13,7 +13,12 @@ from tillhouse.sources.layouts import DIMENSION, FACT, IMPORT, MONTHLY
 
 
 def load_monthly_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each CSV file of the drops into the table named after it; returns the stored rows."""
+    """Load each CSV file of the drops into the table named after it; returns the stored rows.
+
+    This keeps each month as it was delivered, copies included. Nested files and names that are no
+    plain lower-case table name are passed over, and a file with an invalid record is left out
+    whole.
+    """
     tables = MonthlyTables(new_warehouse(spark))
     tables.load(Shop(spark, data_dir).raw_files().event_drops)
     return tables.read()
@@ -27,14 +32,22 @@ FROM monthly_accepted WHERE regexp_full_match(file_name, '[a-z0-9_]+\.csv')
 
 
 def monthly_table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the per-file tables and report the files, rows and bytes of each."""
+    """Load the per-file tables and report the files, rows and bytes of each.
+
+    Rows and bytes are measured on what was stored, so a rejected or unusually small month stands
+    out.
+    """
     tables = MonthlyTables(new_warehouse(spark))
     tables.load(Shop(spark, data_dir).raw_files().event_drops)
     return tables.stats()
 
 
 def union_monthly_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the season's per-file tables and combine them into one fact table."""
+    """Load the season's per-file tables and combine them into one fact table.
+
+    Those tables keep product ids as text. A row whose id is no integer is quarantined; every other
+    row keeps the name of its ``source_table``.
+    """
     tables = MonthlyTables(new_warehouse(spark))
     tables.load(Shop(spark, data_dir).raw_files().event_drops, MONTHLY_FILES)
     return tables.combine().read()
@@ -53,7 +66,11 @@ WHERE {sql.IS_SEASON_FILE}
 
 
 def import_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the catalogue files into the raw catalogue, repeated ids and all."""
+    """Import the catalogue files into the raw catalogue, repeated ids and all.
+
+    The raw table is the record of what the suppliers sent. Choosing one row per product is left to
+    the dimension.
+    """
     drops = Shop(spark, data_dir).raw_files().catalog_drops
     return loading.import_catalog(new_warehouse(spark), drops).read()
 
@@ -65,7 +82,11 @@ SELECT {sql.PRODUCT_FIELDS} FROM imported_accepted WHERE file_name = 'item.csv'
 
 
 def load_event_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the event fact table from the season's five monthly files."""
+    """Fill the event fact table from the season's five monthly files.
+
+    This is a full refresh, so running it twice is harmless. Copies stay, and a file with an invalid
+    record is left out whole.
+    """
     drops = Shop(spark, data_dir).raw_files().event_drops
     return loading.load_events(new_warehouse(spark), drops).read()
 
@@ -74,7 +95,11 @@ LOAD_EVENT_FACT_SQL = f"WITH {sql.LOADED} SELECT * FROM loaded"
 
 
 def reload_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store an enriched event table and reload it from the files; its wider schema stays."""
+    """Store an enriched event table and reload it from the files; its wider schema stays.
+
+    The files have no product attributes, so those columns are null until the catalogue is fused in
+    again.
+    """
     shop, warehouse = Shop(spark, data_dir), new_warehouse(spark)
     warehouse.events().replace(enrich_events(shop.log(), shop.products()))
     return loading.load_events(warehouse, shop.raw_files().event_drops).read()
@@ -88,7 +113,10 @@ FROM loaded
 
 
 def parse_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every valid event record with its origin, and quarantine the others."""
+    """Keep every valid event record with its origin, and quarantine the others.
+
+    Use this instead of a load when one bad line should not cost a whole file.
+    """
     drops = Shop(spark, data_dir).raw_files().event_drops
     return loading.salvage_events(new_warehouse(spark), drops).read()
 
@@ -100,7 +128,11 @@ SELECT folder, file_name, line_no, {sql.EVENT_FIELDS} FROM fact WHERE reason IS
 
 
 def quarantine_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the event records that would break a load, each with its first reason."""
+    """List the event records that would break a load, each with its first reason.
+
+    The reason is ``malformed`` or the name of a field. With the file and line number, that is what
+    the sender needs for a repair.
+    """
     drops = Shop(spark, data_dir).raw_files().event_drops
     return loading.quarantine_events(new_warehouse(spark), drops).read()
 
@@ -112,7 +144,11 @@ SELECT folder, file_name, line_no, line_text, reason FROM fact WHERE reason IS N
 
 
 def event_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit each dropped event file: size, invalid records, time span and misfiled rows."""
+    """Audit each dropped event file: size, invalid records, time span and misfiled rows.
+
+    Nothing is stored, so this can run before a load. A row is misfiled if its time lies outside the
+    month that the file is named after.
+    """
     return file_checks.event_file_audit(Shop(spark, data_dir).event_lines())
 
 
@@ -138,7 +174,11 @@ FROM judged GROUP BY folder, file_name
 
 
 def column_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null and the unfit values in every column of the four record layouts."""
+    """Count the null and the unfit values in every column of the four record layouts.
+
+    This shows which column types are too narrow for the data. Records that cannot be split into
+    fields are not counted.
+    """
     shop = Shop(spark, data_dir)
     events = file_checks.column_violations(shop.event_lines(), [MONTHLY, FACT])
     catalog = file_checks.column_violations(shop.catalog_lines(), [IMPORT, DIMENSION])
@@ -165,7 +205,10 @@ WITH {sql.MONTHLY_RECORDS}, {sql.FACT_RECORDS}, {sql.IMPORT_RECORDS}, {sql.DIMEN
 
 
 def clean_price_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the raw price of each event record into a number, dropping unusable ones."""
+    """Turn the raw price of each event record into a number, dropping unusable ones.
+
+    Only the price has to be valid. Zero and negative prices stay; words, NaN and decimal commas go.
+    """
     return file_checks.usable_prices(Shop(spark, data_dir).event_lines())
 
 

@@ -8,7 +8,11 @@ from tillhouse.queries.inputs import Shop
 
 
 def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll purchases, buyers and revenue up the category tree."""
+    """Roll purchases, buyers and revenue up the category tree.
+
+    Depth 2 is a subcategory, 1 a department and 0 the shop. Buyers are distinct at each depth, so
+    unlike the other measures they do not add up.
+    """
     shop = Shop(spark, data_dir)
     return merchandise.category_rollup(shop.events(), shop.products())
 
@@ -25,7 +29,10 @@ GROUP BY ROLLUP (department, subcategory) HAVING count(*) > 0
 
 
 def top_brands_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each month's ten brands with the highest revenue."""
+    """Rank each month's ten brands with the highest revenue.
+
+    A brand's share is of all the month's revenue, that of unbranded products included.
+    """
     shop = Shop(spark, data_dir)
     return merchandise.top_brands_by_month(shop.events(), shop.products())
 
@@ -45,7 +52,10 @@ FROM brands WHERE brand IS NOT NULL QUALIFY brand_rank <= 10
 
 
 def event_mix_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare categories by their views, cart actions and purchases."""
+    """Compare categories by their views, cart actions and purchases.
+
+    ``purchases_per_view`` tells the categories that sell from those that are only browsed.
+    """
     shop = Shop(spark, data_dir)
     return merchandise.event_mix_by_category(shop.events(), shop.products())
 
@@ -62,7 +72,10 @@ FROM clean LEFT JOIN dimension USING (product_id) GROUP BY category_id
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the product pairs that share two or more baskets, with their support and lift."""
+    """Find the product pairs that share two or more baskets, with their support and lift.
+
+    A lift above 1 means that two products meet more often than their popularity explains.
+    """
     return affinity.products_bought_together(Shop(spark, data_dir).log())
 
 

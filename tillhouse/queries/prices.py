@@ -24,7 +24,10 @@ _BOXES = f"""boxes AS (
 
 
 def price_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact summary and box plot of item prices and of the buyers' mean prices."""
+    """Give the exact summary and box plot of item prices and of the buyers' mean prices.
+
+    The first series counts every purchase of the reporting period, and the second every buyer once.
+    """
     shop = Shop(spark, data_dir)
     warn_if_no_purchases(shop.log(), REPORTING_PERIOD)
     return prices.price_distribution(shop.events(), REPORTING_PERIOD)
@@ -41,7 +44,11 @@ SELECT * FROM boxes
 
 
 def price_box_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact box plot of purchase prices in every category."""
+    """Give the exact box plot of purchase prices in every category.
+
+    A price that is an outlier for the shop can be ordinary for its category. Products without one
+    share a null category.
+    """
     shop = Shop(spark, data_dir)
     return prices.price_box_by_category(shop.events(), shop.products())
 
@@ -57,7 +64,11 @@ SELECT series AS category_id, n, q1, q2, q3, whisker_low, whisker_high, outliers
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the purchases whose price lies beyond the whiskers."""
+    """List the purchases whose price lies beyond the whiskers.
+
+    These are the single points of the price box plot, and the first place to look for pricing
+    errors.
+    """
     return prices.price_outliers(Shop(spark, data_dir).events())
 
 
@@ -65,7 +76,10 @@ PRICE_OUTLIERS_SQL = f"WITH {sql.PRICED} {sql.beyond_fences('priced', 'price', '
 
 
 def user_average_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the buyers whose mean item price is unusual among all buyers."""
+    """List the buyers whose mean item price is unusual among all buyers.
+
+    Every buyer weighs the same in the quartiles, however much they bought.
+    """
     return prices.buyer_price_outliers(Shop(spark, data_dir).events())
 
 
@@ -76,7 +90,11 @@ WITH {sql.BUYERS}, means AS (SELECT user_id, frequency AS purchases, avg_price F
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each product's price periods from the prices in its events."""
+    """Derive each product's price periods from the prices in its events.
+
+    The catalogue has no prices, so this is their only history. A period lasts while the daily
+    closing price stays the same, and the current one has no end.
+    """
     return prices.price_history(Shop(spark, data_dir).log())
 
 

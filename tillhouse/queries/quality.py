@@ -10,7 +10,11 @@ from tillhouse.queries.inputs import Shop
 
 
 def catalog_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the catalogue's null and repeated product ids, and whether their rows disagree."""
+    """List the catalogue's null and repeated product ids, and whether their rows disagree.
+
+    Repeats that only have different gaps are harmless. ``conflicting`` marks those that need a
+    decision.
+    """
     return key_violations(Shop(spark, data_dir).catalog())
 
 
@@ -24,7 +28,10 @@ FROM product_catalog GROUP BY product_id HAVING count(*) > 1 OR product_id IS NU
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many rows de-duplication removes, by month and event type."""
+    """Show how many rows de-duplication removes, by month and event type.
+
+    ``max_copies`` tells a single runaway event from a whole file that was sent twice.
+    """
     return quality.duplicate_audit(Shop(spark, data_dir).log())
 
 
@@ -37,7 +44,10 @@ FROM (SELECT *, count(*) AS copies FROM shop_events GROUP BY ALL) GROUP BY ALL
 
 
 def daily_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which the log is missing, has no prices or has an unusual volume."""
+    """Find the days on which the log is missing, has no prices or has an unusual volume.
+
+    Check this before trusting a dip or a peak in the sales trend.
+    """
     return quality.daily_health(Shop(spark, data_dir).log())
 
 
@@ -59,7 +69,10 @@ FROM logged QUALIFY gap > 0
 
 
 def remove_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove copies and double clicks: the same action logged again within one second."""
+    """Remove copies and double clicks: the same action logged again within one second.
+
+    Of a chain of such repeats only the first event stays, however long the chain is.
+    """
     return drop_double_clicks(Shop(spark, data_dir).log())
 
 
@@ -72,7 +85,10 @@ QUALIFY coalesce(event_time - INTERVAL 1 SECOND > lag(event_time) OVER (
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per month how many events find their product, a category and a brand."""
+    """Measure per month how many events find their product, a category and a brand.
+
+    This says how much of the log any report by category or brand really covers.
+    """
     shop = Shop(spark, data_dir)
     return quality.enrichment_coverage(shop.events(), shop.products())
 
@@ -87,7 +103,10 @@ FROM clean c LEFT JOIN dimension d ON c.product_id = d.product_id GROUP BY event
 
 
 def unmatched_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the products that have events but no catalogue row."""
+    """List the products that have events but no catalogue row.
+
+    Their traffic and revenue show which gaps in the catalogue to close first.
+    """
     shop = Shop(spark, data_dir)
     return quality.unmatched_products(shop.events(), shop.catalog())
 

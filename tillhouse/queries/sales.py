@@ -10,7 +10,11 @@ from tillhouse.settings import REPORTING_PERIOD
 
 
 def sales_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give daily and monthly purchases, revenue and mean price."""
+    """Give daily and monthly purchases, revenue and mean price.
+
+    It covers the reporting period. Purchases are units, not buyers; those without a price count,
+    but add nothing to revenue or the mean.
+    """
     shop = Shop(spark, data_dir)
     warn_if_no_purchases(shop.log(), REPORTING_PERIOD)
     return sales.sales_trend(shop.events(), REPORTING_PERIOD)
@@ -34,7 +38,11 @@ FROM periods GROUP BY grain, period_start, period_label
 
 
 def daily_buyers_and_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each day's distinct and first-time buyers, and the spend per buyer."""
+    """Count each day's distinct and first-time buyers, and the spend per buyer.
+
+    Unlike the sales trend, this counts people. A first time is the first within the reporting
+    period.
+    """
     return sales.daily_buyers(Shop(spark, data_dir).events())
 
 
@@ -51,7 +59,11 @@ GROUP BY sale_day
 
 
 def user_purchase_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each buyer's purchases, total spend and mean item price."""
+    """Give each buyer's purchases, total spend and mean item price.
+
+    Only priced purchases of the reporting period count. These are the values behind the buyer
+    histograms.
+    """
     return buyers.buyer_stats(Shop(spark, data_dir).events())
 
 
@@ -59,7 +71,11 @@ USER_PURCHASE_STATS_SQL = f"WITH {sql.BUYERS} SELECT * FROM buyers"
 
 
 def customer_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the buyers in each bin of purchase frequency and of total spend."""
+    """Count the buyers in each bin of purchase frequency and of total spend.
+
+    Empty bins are listed with 0. A buyer beyond the outer edges is left out of that histogram
+    alone.
+    """
     return buyers.buyer_histograms(Shop(spark, data_dir).events())
 
 
@@ -80,7 +96,11 @@ FROM bins LEFT JOIN amounts USING (measure) GROUP BY ALL
 
 
 def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the 1,000 customers who spent most."""
+    """Rank the 1,000 customers who spent most.
+
+    Spend is net of negative prices and limited to the reporting period. Ties go to the lower user
+    id.
+    """
     return buyers.top_spenders(Shop(spark, data_dir).events())
 
 
@@ -93,7 +113,11 @@ FROM buyers QUALIFY spend_rank <= 1000
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of the revenue each tenth of the buyers brings."""
+    """Show how much of the revenue each tenth of the buyers brings.
+
+    Decile 1 holds the highest spenders, so ``cumulative_share`` tells how much the shop depends on
+    few people.
+    """
     return buyers.revenue_concentration(Shop(spark, data_dir).events())
 
 
@@ -113,7 +137,10 @@ FROM deciles
 
 
 def user_basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each buyer's number of baskets and their mean and largest value."""
+    """Give each buyer's number of baskets and their mean and largest value.
+
+    A basket is what one user bought in one session, which is as close as the log gets to an order.
+    """
     return buyers.basket_stats(Shop(spark, data_dir).events())
 
 

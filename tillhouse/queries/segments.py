@@ -12,7 +12,11 @@ from tillhouse.sources.scratch import spool
 
 
 def standardize_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale every customer's recency, frequency and spend to z-scores."""
+    """Scale every customer's recency, frequency and spend to z-scores.
+
+    Without this, spend would dominate every distance. The deviation is that of the population, and
+    a constant feature becomes 0.
+    """
     return segments.standardize_rfm(Shop(spark, data_dir).rfm())
 
 
@@ -22,7 +26,10 @@ WITH {sql.CLUSTERED} SELECT user_id, recency_z, frequency_z, monetary_z FROM clu
 
 
 def assign_to_given_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every customer in the nearest standing segment and look up its name."""
+    """Put every customer in the nearest standing segment and look up its name.
+
+    The centres stay fixed, which keeps the segments comparable from one run to the next.
+    """
     _, clustered = segments.assign_to_centres(Shop(spark, data_dir).rfm())
     return segments.name_segments(clustered)
 
@@ -47,7 +54,10 @@ SELECT cluster, segment, count(*) AS customers FROM ({ASSIGN_TO_GIVEN_CENTRES_SQ
 
 
 def rank_segments_by_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the clusters by loyalty, rank them and name them."""
+    """Score the clusters by loyalty, rank them and name them.
+
+    Loyalty is mean spend times mean purchases, divided by one more than the mean days of absence.
+    """
     _, clustered = segments.assign_to_centres(Shop(spark, data_dir).rfm())
     return segments.rank_segments(clustered)
 
@@ -65,7 +75,11 @@ FROM (SELECT cluster, count(*) AS customers, avg(recency_days) AS mean_recency_d
 
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each cluster by its size and its median recency, frequency and spend."""
+    """Describe each cluster by its size and its median recency, frequency and spend.
+
+    Medians show the typical member where a few big spenders would distort means. ``weight`` sizes
+    the cluster's bubble in a chart.
+    """
     _, clustered = segments.assign_to_centres(Shop(spark, data_dir).rfm())
     return segment_reports.segment_profiles(clustered)
 
@@ -84,7 +98,10 @@ FROM (SELECT cluster, count(*) AS customers, format('{{:,}}', count(*)) AS custo
 
 
 def segment_brand_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which brands each cluster buys."""
+    """Show which brands each cluster buys.
+
+    Unknown products and missing brands share a null brand, so a cluster's rows add up to its spend.
+    """
     shop = Shop(spark, data_dir)
     events = spool(condense_log(shop.log()))
     _, clustered = segments.assign_to_centres(rfm_features(events))
@@ -101,7 +118,11 @@ WHERE event_type = 'purchase' GROUP BY cluster, brand
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how customers move between clusters once the next month's delivery has arrived."""
+    """Count how customers move between clusters once the next month's delivery has arrived.
+
+    Both months use the first one's scaling, so a move means that the customer changed, not the
+    yardstick.
+    """
     shop = Shop(spark, data_dir)
     history = spool(condense_log(shop.log()))
     merged = condense_log(union_events(history, shop.delivery()))
@@ -117,7 +138,10 @@ FROM reclustered r LEFT JOIN clustered c USING (user_id) GROUP BY ALL
 
 
 def segment_purchase_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether the clusters foretell buying in the following month."""
+    """Check whether the clusters foretell buying in the following month.
+
+    The later purchases have no part in the features, so this is a test on unseen data.
+    """
     shop = Shop(spark, data_dir)
     _, clustered = segments.assign_to_centres(shop.rfm())
     return segment_reports.purchase_backtest(clustered, dedup_events(shop.delivery()), AS_OF)
@@ -135,7 +159,11 @@ FROM clustered c LEFT JOIN later l ON c.user_id = l.user_id GROUP BY cluster
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure over all customers how tight and how well separated the clusters are."""
+    """Measure over all customers how tight and how well separated the clusters are.
+
+    A mean silhouette near 1 marks a distinct cluster, and one near 0 a cluster that blends into
+    another.
+    """
     model, clustered = segments.assign_to_centres(Shop(spark, data_dir).rfm())
     return segment_quality.silhouettes(clustered, model.scaler)
 

@@ -15,7 +15,10 @@ from tillhouse.streaming.visits import LiveVisits
 
 
 def stream_ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest event files into a typed table and a quarantine, and account for each file."""
+    """Ingest event files into a typed table and a quarantine, and account for each file.
+
+    Every record ends up in exactly one of the two, so a bad line does not hold up its file.
+    """
     return replay(Shop(spark, data_dir).path("event_csv_lines"), LineIngest(new_warehouse(spark)))
 
 
@@ -29,7 +32,10 @@ FROM fact GROUP BY folder, file_name
 
 
 def stream_warehouse_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """De-duplicate and enrich events into the warehouse as they arrive."""
+    """De-duplicate and enrich events into the warehouse as they arrive.
+
+    A copy is recognised however long after the first it comes, and no event is too late.
+    """
     shop, warehouse = Shop(spark, data_dir), new_warehouse(spark)
     replace_dimension(warehouse, shop.catalog())
     return replay(shop.path("shop_events"), WarehouseFeed(warehouse))
@@ -41,7 +47,11 @@ WITH {sql.CLEAN}, {sql.DIMENSION} SELECT * FROM clean LEFT JOIN dimension USING
 
 
 def stream_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the product dimension while catalogue rows arrive."""
+    """Maintain the product dimension while catalogue rows arrive.
+
+    A row replaces the stored one only if it sorts before it, so the result equals the batch
+    dimension.
+    """
     catalog = Shop(spark, data_dir).path("product_catalog")
     return replay(catalog, DimensionFeed(new_warehouse(spark)))
 
@@ -50,7 +60,11 @@ STREAM_PRODUCT_DIMENSION_SQL = f"WITH {sql.DIMENSION} SELECT * FROM dimension"
 
 
 def stream_hourly_event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the rows and share of each event type current for every hour."""
+    """Keep the rows and share of each event type current for every hour.
+
+    This watches the traffic as delivered, so copies count. A late row corrects the hour of its own
+    time.
+    """
     return replay(Shop(spark, data_dir).path("shop_events"), HourlyEventMix(new_warehouse(spark)))
 
 
@@ -62,7 +76,10 @@ FROM shop_events WHERE event_time IS NOT NULL GROUP BY window_start, event_type
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily purchases, revenue and mean price current."""
+    """Keep daily purchases, revenue and mean price current.
+
+    Copies count once, and a late purchase corrects its own day.
+    """
     return replay(Shop(spark, data_dir).path("shop_events"), LiveDailySales(new_warehouse(spark)))
 
 
@@ -75,7 +92,10 @@ FROM clean WHERE event_type = 'purchase' AND event_time IS NOT NULL GROUP BY sal
 
 
 def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every user's events, purchases, spend and first and last visit current."""
+    """Keep every user's events, purchases, spend and first and last visit current.
+
+    Copies count once, and a user is never forgotten.
+    """
     return replay(Shop(spark, data_dir).path("shop_events"), LiveUserActivity(new_warehouse(spark)))
 
 
@@ -88,7 +108,10 @@ FROM clean WHERE user_id IS NOT NULL GROUP BY user_id
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each user's arriving events into visits that end after 30 idle minutes."""
+    """Group each user's arriving events into visits that end after 30 idle minutes.
+
+    Browser sessions play no part. A late event can lengthen a stored visit or join two.
+    """
     return replay(Shop(spark, data_dir).path("shop_events"), LiveVisits(new_warehouse(spark)))
 
 
@@ -107,7 +130,10 @@ GROUP BY user_id, visit_start
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag delivered purchases whose price is an outlier by the history's box plot."""
+    """Flag delivered purchases whose price is an outlier by the history's box plot.
+
+    The limits are fixed beforehand, so a run of wrong prices cannot make itself look normal.
+    """
     shop, alerts = Shop(spark, data_dir), PriceAlerts(new_warehouse(spark))
     alerts.prepare(shop.events())
     return replay(shop.path("event_delivery"), alerts)
@@ -120,7 +146,11 @@ WITH {sql.PRICED}, delivered AS (FROM event_delivery WHERE event_type = 'purchas
 
 
 def stream_segment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reassign customers to the standing segments as their new events arrive."""
+    """Reassign customers to the standing segments as their new events arrive.
+
+    Only the users in the delivery are scored, on their whole history and with the scaling of the
+    past season.
+    """
     shop, scoring = Shop(spark, data_dir), SegmentScoring(new_warehouse(spark))
     scoring.prepare(shop.log())
     return replay(shop.path("event_delivery"), scoring)
@@ -134,7 +164,10 @@ FROM reclustered SEMI JOIN event_delivery USING (user_id)
 
 
 def stream_adaptive_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the four learned centres follow the delivery; returns the centres after every step."""
+    """Let the four learned centres follow the delivery; returns the centres after every step.
+
+    Step 0 is the fit on the history. ``moved`` shows how fast each segment drifts from then on.
+    """
     shop, segments = Shop(spark, data_dir), AdaptiveSegments(new_warehouse(spark), NEXT_AS_OF)
     segments.prepare(shop.log())
     return replay(shop.path("event_delivery"), segments)

@@ -8,7 +8,10 @@ from tillhouse.queries.inputs import Shop
 
 
 def event_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the distinct events of each type and give its share of them all."""
+    """Count the distinct events of each type and give its share of them all.
+
+    Types compare exactly, so misspelled and missing ones show up as rows of their own.
+    """
     return traffic.event_type_share(Shop(spark, data_dir).events())
 
 
@@ -24,7 +27,11 @@ FROM clean GROUP BY event_type
 
 
 def monthly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the distinct events of each calendar month."""
+    """Count the distinct events of each calendar month.
+
+    This is the quickest check that every month was loaded. Events without a time come last, under a
+    null month.
+    """
     return traffic.monthly_event_counts(Shop(spark, data_dir).events())
 
 
@@ -37,7 +44,11 @@ FROM clean GROUP BY event_month
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the exact daily, 7-day and 30-day active users."""
+    """Count the exact daily, 7-day and 30-day active users.
+
+    There is a row for each day with activity. ``stickiness`` is the part of the 30-day users who
+    came that day.
+    """
     return traffic.rolling_active_users(Shop(spark, data_dir).log())
 
 
@@ -55,7 +66,10 @@ GROUP BY event_day
 
 
 def session_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every session: its length, events, products and spend."""
+    """Summarise every session: its length, events, products and spend.
+
+    A session belongs to one user, so an id that two users share gives two rows.
+    """
     return journeys.session_summaries(Shop(spark, data_dir).events())
 
 
@@ -70,7 +84,11 @@ FROM clean WHERE user_id IS NOT NULL AND user_session IS NOT NULL GROUP BY user_
 
 
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per product the sessions that go from view to cart to purchase."""
+    """Count per product the sessions that go from view to cart to purchase.
+
+    A step counts only if it does not come before the one that leads to it. The two rates show where
+    a product loses its shoppers.
+    """
     return journeys.product_funnel(Shop(spark, data_dir).log())
 
 
@@ -94,7 +112,11 @@ FROM journeys GROUP BY product_id
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the products left in a cart and not bought by that user within seven days."""
+    """List the products left in a cart and not bought by that user within seven days.
+
+    These are the candidates for a reminder. A product that the user took out of the cart again is
+    not one.
+    """
     return journeys.abandoned_carts(Shop(spark, data_dir).log())
 
 

@@ -17,7 +17,11 @@ latest AS (FROM refreshed UNION ALL FROM dimension ANTI JOIN refreshed USING (pr
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse from the raw files in one run; returns its events."""
+    """Build the warehouse from the raw files in one run; returns its events.
+
+    Events are compared after typing, so 1.5 and 1.50 are the same price. An event whose product is
+    unknown stays, without attributes.
+    """
     return build.build_warehouse(new_warehouse(spark), Shop(spark, data_dir).raw_files()).read()
 
 
@@ -25,7 +29,11 @@ BUILD_WAREHOUSE_SQL = f"WITH {_BUILT} SELECT * FROM built"
 
 
 def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a build after its first batch of files, finish it in a second run, and audit it."""
+    """Stop a build after its first batch of files, finish it in a second run, and audit it.
+
+    The audit has four totals, then the events per month and per type. It equals that of a run that
+    was never stopped.
+    """
     warehouse, raw = new_warehouse(spark), Shop(spark, data_dir).raw_files()
     build.ResumableBuild(warehouse, raw).run(max_batches=1)
     return build.ResumableBuild(warehouse, raw).run()
@@ -43,7 +51,11 @@ UNION ALL SELECT 'event_type', event_type, count(*) FROM built GROUP BY 2
 
 
 def remove_duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the log as a table and rewrite that table without exact copies."""
+    """Store the log as a table and rewrite that table without exact copies.
+
+    Copies come from resent files and would inflate every count. Events that differ by even a
+    microsecond both stay.
+    """
     events = new_warehouse(spark).events()
     events.replace(Shop(spark, data_dir).log())
     maintenance.remove_duplicates(events)
@@ -54,7 +66,11 @@ REMOVE_DUPLICATE_EVENTS_SQL = "SELECT DISTINCT * FROM shop_events"
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the dimension with one whole catalogue row per product."""
+    """Store the dimension with one whole catalogue row per product.
+
+    The least row by category id, code and brand wins, so the choice does not depend on the order of
+    the catalogue.
+    """
     catalog = Shop(spark, data_dir).catalog()
     return dimension.replace_dimension(new_warehouse(spark), catalog).read()
 
@@ -63,7 +79,11 @@ PRODUCT_DIMENSION_SQL = f"WITH {sql.DIMENSION} SELECT * FROM dimension"
 
 
 def upsert_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the dimension, merge the later export into it, and say what became of each product."""
+    """Store the dimension, merge the later export into it, and say what became of each product.
+
+    A listed product takes all three new attributes, nulls included. One that the export omits is
+    kept.
+    """
     shop, warehouse = Shop(spark, data_dir), new_warehouse(spark)
     dimension.replace_dimension(warehouse, shop.catalog())
     return dimension.upsert_dimension(warehouse, shop.catalog_refresh())
@@ -81,7 +101,11 @@ FROM latest
 
 
 def fuse_catalog_into_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the log as a table, then widen it with each product's category and brand."""
+    """Store the log as a table, then widen it with each product's category and brand.
+
+    Reports can then group by these without a join. No event is added or lost, and unknown products
+    get nulls.
+    """
     shop, warehouse = Shop(spark, data_dir), new_warehouse(spark)
     warehouse.events().replace(shop.log())
     return maintenance.fuse_catalog(warehouse, shop.catalog()).read()
@@ -93,7 +117,11 @@ WITH {sql.DIMENSION} SELECT * FROM shop_events LEFT JOIN dimension USING (produc
 
 
 def reenrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the enriched log, then apply the later catalogue export to it."""
+    """Store the enriched log, then apply the later catalogue export to it.
+
+    Events of a listed product take its new attributes, even null ones. All other events keep
+    theirs.
+    """
     shop, events = Shop(spark, data_dir), new_warehouse(spark).events()
     events.replace(enrich_events(shop.log(), shop.products()))
     maintenance.reenrich(events, shop.catalog_refresh())
@@ -106,7 +134,11 @@ WITH {_LATEST_PRODUCTS} SELECT * FROM shop_events LEFT JOIN latest USING (produc
 
 
 def publish_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the warehouse and its five standard reports; returns the rows of each table."""
+    """Publish the warehouse and its five standard reports; returns the rows of each table.
+
+    This is the job to schedule: after a stop, or with unchanged inputs, it builds only what is
+    missing.
+    """
     shop = Shop(spark, data_dir)
     return reports.publish_reports(
         spark, shop.path("shop_events"), shop.path("product_catalog"), new_warehouse(spark).folder
