@@ -53,6 +53,14 @@ def test_building_in_one_run(warehouse, drop, mode):
     assert_rows(warehouse.events().read(), ENRICHED)
 
 
+def test_a_mistyped_file_name_does_not_empty_the_table(filled, drop, caplog):
+    build = ["build", filled.folder, "--events", drop, "--catalog", drop]
+    for command in (["load-events", filled.folder, drop], build, [*build, "--resumable"]):
+        assert main([*command, "--names", "data_2022_okt.csv"]) == 1
+    assert caplog.text.count("no file was accepted") == 3
+    assert_rows(filled.events().read(), ENRICHED)
+
+
 def test_auditing_and_raw_loads(warehouse, drop):
     run("audit-files", warehouse, drop, "--store", "files")
     run("audit-columns", warehouse, drop, "--catalog", "--store", "columns")

@@ -62,11 +62,9 @@ def test_a_monthly_export_replaces_all_of_an_earlier_one(spark, tmp_path, config
     assert folders == ["month=2022-10", "month=undated"]
 
 
-def test_an_export_never_overwrites_other_files(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(TillhouseError, match="notes.txt"):
-        export_csv(frame(spark, [event()]), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
-    spark.range(3).write.parquet(str(tmp_path / "table"))
-    with pytest.raises(TillhouseError, match="parquet"):
-        export_csv(frame(spark, [event()]), str(tmp_path / "table"))
+@pytest.mark.parametrize("name", ["notes.csv", ".hidden", "part-0.parquet", "month=1/notes.txt"])
+def test_an_export_never_overwrites_other_files(spark, tmp_path, name):
+    folder = write_drop(tmp_path, {name: ["keep me"]})
+    with pytest.raises(TillhouseError, match=name):
+        export_csv(frame(spark, [event()]), folder)
+    assert (tmp_path / name).exists()

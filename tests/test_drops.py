@@ -32,7 +32,7 @@ def test_numbering_survives_a_resized_cluster_and_is_never_silently_off(spark, t
     configure("spark.sql.files.openCostInBytes", 1)
     configure("spark.sql.leafNodeDefaultParallelism", 7)
     records = [str(number) for number in range(2, 500)]
-    lines = read_drops(spark, [write_drop(tmp_path, {"a.csv": records})])
+    lines = read_drops(spark, [write_drop(tmp_path, {"a.csv": records})], ["a.csv"])
     configure("spark.sql.leafNodeDefaultParallelism", 3)
     assert_rows(lines.select("line_no", "line_text"), enumerate(["header", *records], start=1))
     configure("spark.sql.files.maxPartitionBytes", 100)

@@ -14,6 +14,7 @@ from tillhouse.errors import IntegrityError, MissingTableError, TillhouseError
 from tillhouse.operators.cleaning import dedup_events
 from tillhouse.schemas import ATTRIBUTES, ENRICHED_EVENTS, EVENTS, PRODUCTS
 from tillhouse.settings import Period
+from tillhouse.sources import files
 from tillhouse.sources.tables import Table, scan_table, stored_during, stored_in
 
 ROWS = [event("2022-10-31 23:59:59"), event("2022-11-01"), event("2022-12-15"), event(None)]
@@ -98,6 +99,19 @@ def test_a_stop_while_the_old_rows_are_half_gone_loses_nothing(spark, warehouse,
     assert folders_of(warehouse) == ["events"]
 
 
+def test_a_stop_while_the_description_is_swapped_loses_nothing(spark, warehouse, events):
+    def drop_old_description(spark, source, target):
+        if target.endswith(".json"):
+            Path(target).unlink()
+        return target.endswith(".json")
+
+    with stopping(files, "_rename_over", drop_old_description), pytest.raises(Stopped):
+        events.rewrite(dedup_events)
+    warehouse.events().create(EVENTS)
+    warehouse.events().append(frame(spark, [event()]))
+    assert_rows(warehouse.events().read(), [*ROWS, event()])
+
+
 def test_an_append_does_not_commit_the_files_of_a_killed_one(spark, events):
     part = next(Path(events.path).rglob("*.parquet"))
     finished_task = Path(events.path, "_temporary/0/task_1_0001_m_000000", part.parent.name)

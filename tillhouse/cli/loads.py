@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tillhouse.analytics.file_checks import column_violations, event_file_audit
 from tillhouse.cli.options import OUTPUT, TABLE, Option, command, deliver
 from tillhouse.plans import increments, loading, maintenance
-from tillhouse.plans.build import RawFiles, ResumableBuild, build_warehouse
+from tillhouse.plans.build import CATALOG_VERDICTS, RawFiles, ResumableBuild, build_warehouse
 from tillhouse.plans.dimension import upsert_dimension
 from tillhouse.plans.monthly import MonthlyTables
 from tillhouse.plans.validation import validated
@@ -40,7 +40,7 @@ def _incoming(
         yield reduce(DataFrame.unionByName, tables)
     else:
         lines = read_drops(spark, args.drops, args.names)
-        with validated(lines, layout, warehouse.table(report)) as records:
+        with validated(lines, layout, warehouse.table(report), allow_empty=False) as records:
             yield records.select(layout.columns)
 
 
@@ -86,7 +86,7 @@ def import_catalog(warehouse: Warehouse, args: Namespace) -> None:
 @command(_DROPS, _names(MONTHLY_FILES), TABLE)
 def load_events(warehouse: Warehouse, args: Namespace) -> None:
     """Replace all rows of the event table with the accepted files."""
-    loading.load_events(warehouse, args.drops, args.names, args.table)
+    loading.load_events(warehouse, args.drops, args.names, args.table, allow_empty=False)
 
 
 @command(_DROPS)
@@ -104,7 +104,7 @@ def remove_duplicates(warehouse: Warehouse, args: Namespace) -> None:
 @command(_DROPS, _names(CATALOG_FILES), _TYPED, TABLE)
 def fuse_catalog(warehouse: Warehouse, args: Namespace) -> None:
     """Rebuild the product dimension and write its attributes into the event table."""
-    with _incoming(warehouse, args, DIMENSION, "products_files") as catalog:
+    with _incoming(warehouse, args, DIMENSION, CATALOG_VERDICTS) as catalog:
         maintenance.fuse_catalog(warehouse, catalog, args.table)
 
 
@@ -121,9 +121,10 @@ def build(warehouse: Warehouse, args: Namespace) -> None:
     """Load, validate, de-duplicate, enrich and audit in one run."""
     raw = RawFiles(args.events, args.catalog, args.names, args.catalog_names)
     if args.resumable or args.retry_rejected:
-        ResumableBuild(warehouse, raw, args.table).run(retry_rejected=args.retry_rejected)
+        resumable = ResumableBuild(warehouse, raw, args.table, allow_empty=False)
+        resumable.run(names_per_batch=1, retry_rejected=args.retry_rejected)
     else:
-        build_warehouse(warehouse, raw, args.table)
+        build_warehouse(warehouse, raw, args.table, allow_empty=False)
 
 
 @command(_DROPS, _names(CATALOG_FILES), _TYPED, TABLE)

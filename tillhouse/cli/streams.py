@@ -31,7 +31,8 @@ _JOB = Option("job", choices=list(JOBS), metavar="job", help="one of: %(choices)
 def _prepared(warehouse: Warehouse, args: Namespace) -> StreamJob:
     """The chosen job. One that needs a history takes it from the event table, the first time."""
     kind, history = JOBS[args.job], warehouse.events(args.table)
-    job = SegmentScoring(warehouse, args.as_of) if kind is SegmentScoring else kind(warehouse)
+    settings = {WarehouseFeed: {"target": args.table}, SegmentScoring: {"as_of": args.as_of}}
+    job = kind(warehouse, **settings.get(kind, {}))
     if isinstance(job, PriceAlerts):
         job.prepare(history.read(stored_during(period_of(args))), period_of(args))
     elif isinstance(job, SegmentScoring | AdaptiveSegments):

@@ -18,6 +18,7 @@ from tillhouse.plans.validation import (
     accepted_records,
     file_verdicts,
     parsed_once,
+    require_accepted_file,
     validated,
 )
 from tillhouse.schemas import FILE_COLUMNS
@@ -30,6 +31,7 @@ from tillhouse.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+CATALOG_VERDICTS = "products_files"
 _TOTALS = ("total_rows", "total_rows_after_dedup", "items_count", "rows_with_category")
 _AUDIT_ROWS_LOGGED = 50
 
@@ -49,17 +51,20 @@ def warehouse_rows(loaded: DataFrame, products: DataFrame) -> DataFrame:
     return enrich_events(dedup_events(loaded.select(FACT.columns)), products, skew_like=loaded)
 
 
-def build_warehouse(warehouse: Warehouse, raw: RawFiles, target: str = "events") -> Table:
+def build_warehouse(
+    warehouse: Warehouse, raw: RawFiles, target: str = "events", allow_empty: bool = True
+) -> Table:
     """Build the dimension and the clean, enriched event table in one run.
 
     All files are checked before any table is replaced. The audit is kept as ``<target>_audit``.
     """
     events, verdicts = warehouse.events(target), warehouse.table(f"{target}_files")
+    catalog_verdicts = warehouse.table(CATALOG_VERDICTS)
     event_lines = read_drops(warehouse.spark, raw.event_drops, raw.event_names)
     catalog_lines = read_drops(warehouse.spark, raw.catalog_drops, raw.catalog_names)
     with (
-        validated(event_lines, FACT, verdicts) as loaded,
-        validated(catalog_lines, DIMENSION, warehouse.table("products_files")) as catalog,
+        validated(event_lines, FACT, verdicts, allow_empty) as loaded,
+        validated(catalog_lines, DIMENSION, catalog_verdicts, allow_empty) as catalog,
     ):
         products = replace_dimension(warehouse, catalog)
         events.replace(warehouse_rows(loaded, products.read()))
@@ -121,9 +126,11 @@ class ResumableBuild:
     that was cut short. A file is known by its folder and name, and is never loaded twice.
     """
 
-    def __init__(self, warehouse: Warehouse, raw: RawFiles, target: str = "events"):
+    def __init__(
+        self, warehouse: Warehouse, raw: RawFiles, target: str = "events", allow_empty: bool = True
+    ):
         self._warehouse, self._raw, self._target = warehouse, raw, target
-        self._spark = warehouse.spark
+        self._spark, self._allow_empty = warehouse.spark, allow_empty
         self._loaded = BatchTable(self._spark, warehouse.path(f"{target}_loaded"), FACT.schema)
         self._ledger = BatchTable(self._spark, warehouse.path(f"{target}_ledger"), VERDICTS)
 
@@ -147,6 +154,8 @@ class ResumableBuild:
                 log.info("Stopping with %s still to load.", ", ".join(names[first:]))
                 return None
             self._load_batch(names[first : first + names_per_batch], finished)
+        if not self._allow_empty:
+            require_accepted_file(self.verdicts(), self._ledger.path)
         return self._publish()
 
     def _pending_names(self, finished: DataFrame) -> list[str]:
@@ -176,7 +185,8 @@ class ResumableBuild:
         catalog = f"{list(raw.catalog_names)}, {files.fingerprint(self._spark, raw.catalog_drops)}"
         if not is_finished(products, catalog):
             lines = read_drops(self._spark, raw.catalog_drops, raw.catalog_names)
-            with validated(lines, DIMENSION, warehouse.table("products_files")) as records:
+            verdicts = warehouse.table(CATALOG_VERDICTS)
+            with validated(lines, DIMENSION, verdicts, self._allow_empty) as records:
                 run_stage(products, catalog, lambda: dedup_products(records), require_key)
 
         inputs = f"{self._loaded.next_batch()} event batches and catalogue {catalog}"

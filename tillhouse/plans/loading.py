@@ -39,6 +39,7 @@ def load_events(
     drops: Sequence[str],
     names: Sequence[str] = MONTHLY_FILES,
     target: str = "events",
+    allow_empty: bool = True,
 ) -> Table:
     """Replace all rows of an event table with the accepted files, repeats included.
 
@@ -48,7 +49,7 @@ def load_events(
     table = warehouse.events(target)
     table.create(FACT.schema)
     lines = read_drops(warehouse.spark, drops, names)
-    with validated(lines, FACT, warehouse.table(f"{target}_files")) as records:
+    with validated(lines, FACT, warehouse.table(f"{target}_files"), allow_empty) as records:
         table.reload(records.select(FACT.columns))
     log.info("Loaded %s: total_rows=%d.", target, table.row_count())
     return table

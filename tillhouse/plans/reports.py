@@ -31,7 +31,7 @@ WAREHOUSE_TABLE = "warehouse"
 
 def warn_if_no_purchases(events: DataFrame, period: Period) -> None:
     """Say so if the purchase reports will be empty. The scan stops at the first purchase."""
-    if purchases(events, period).isEmpty():
+    if not purchases(events, period).select().take(1):
         log.warning("There are no purchases from %s.", period)
 
 

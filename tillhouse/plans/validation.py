@@ -7,6 +7,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import IntegrityError
 from tillhouse.operators.joins import lookup_join
 from tillhouse.schemas import FILE_COLUMNS
 from tillhouse.sources.layouts import Layout
@@ -64,9 +65,19 @@ def accepted_records(parsed: DataFrame, verdicts: DataFrame, layout: Layout) ->
     return lookup_join(records, rejected.select(*FILE_COLUMNS), FILE_COLUMNS, "left_anti")
 
 
+def require_accepted_file(verdicts: DataFrame, stored_as: str) -> None:
+    """Stop a load that has nothing to load, so that a mistyped name cannot empty a table."""
+    if not verdicts.where("accepted").take(1):
+        raise IntegrityError(f"no file was accepted; {stored_as} lists those that were found")
+
+
 @contextmanager
-def validated(lines: DataFrame, layout: Layout, report: Table) -> Iterator[DataFrame]:
+def validated(
+    lines: DataFrame, layout: Layout, report: Table, allow_empty: bool = True
+) -> Iterator[DataFrame]:
     """Store every file's verdict in ``report``, then provide the records that may be loaded."""
     with parsed_once(lines, layout) as parsed:
         report.replace(file_verdicts(parsed, layout))
+        if not allow_empty:
+            require_accepted_file(report.read(), report.name)
         yield accepted_records(parsed, report.read(), layout)

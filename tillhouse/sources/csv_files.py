@@ -21,15 +21,19 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_WRITTEN_NAMES = ("part-", "_SUCCESS", "_temporary")
 _WRITTEN_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _ACCEPTED_TIME = "yyyy-MM-dd HH:mm:ss[.SSSSSS][' UTC']"
 
 
 def _require_only_exports(spark: SparkSession, folder: str) -> None:
-    if files.exists(spark, folder):
+    names = files.children(spark, folder)
+    others = [name for name in names if not (name.startswith(_WRITTEN_NAMES) or "=" in name)]
+    if names and not others:
         exported = F.col("path").rlike(r"/part-[^/]+\.csv\z")
-        if other := files.listing(spark, [folder]).where(~exported).first():
-            raise TillhouseError(f"will not write over {folder}: it holds {other.path}")
+        others = [file.path for file in files.listing(spark, [folder]).where(~exported).take(1)]
+    if others:
+        raise TillhouseError(f"will not write over {folder}: it holds {others[0]}")
 
 
 def export_csv(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:

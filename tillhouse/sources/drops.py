@@ -112,10 +112,9 @@ def _number_lines(
     if splits.count() <= _MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
     offset, value = F.col("id") - F.col("first"), F.col("value")
-    line_no = F.when(offset.between(0, F.col("n") - 1), F.col("before") + offset + 1).otherwise(
-        F.raise_error(F.concat("uri", F.lit(" or its splits changed while it was being read")))
-    )
+    changed = F.raise_error(F.concat("uri", F.lit(" or its splits changed while it was read")))
+    origin = F.struct(*FILE_COLUMNS, (F.col("before") + offset + 1).alias("line_no"))
+    checked = F.when(offset.between(0, F.col("n") - 1), origin).otherwise(changed)
     unterminated = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return text.join(splits, ["uri", "split"], "left").select(
-        *FILE_COLUMNS, line_no.alias("line_no"), unterminated.alias("line_text")
-    )
+    located = text.join(splits, ["uri", "split"], "left").withColumn("origin", checked)
+    return located.select("origin.*", unterminated.alias("line_text"))

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,29 +52,34 @@ def remove_own_folder_at_exit(spark: SparkSession, path: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small UTF-8 file, or ``None`` if it is missing."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        return None
-    stream = system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    """The content of a small file that ``write_text`` wrote, or ``None`` if it is missing."""
+    for candidate in (path, f"{path}.new"):
+        system, location = _locate(spark, candidate)
+        if system.exists(location):
+            with closing(system.open(location)) as stream:
+                return bytes(stream.readAllBytes()).decode()
+    return None
 
 
 def write_text(spark: SparkSession, path: str, content: str) -> None:
-    """Write a small UTF-8 file, so that readers see either the old content or all the new."""
+    """Write a small UTF-8 file, so that ``read_text`` gives either the old content or all the new.
+
+    Most file systems drop the old file before they rename over it. In between, the complete new
+    content is there under a second name.
+    """
     system, draft = _locate(spark, f"{path}.draft")
-    stream = system.create(draft, True)
-    try:
+    with closing(system.create(draft, True)) as stream:
         stream.write(content.encode())
-    finally:
-        stream.close()
+    _rename_over(spark, f"{path}.draft", f"{path}.new")
+    _rename_over(spark, f"{path}.new", path)
+
+
+def _rename_over(spark: SparkSession, source: str, target: str) -> None:
+    system, location = _locate(spark, source)
     rename_mode = _hadoop_class(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename_mode, 1)
     options[0] = rename_mode.OVERWRITE
-    _hadoop_class(spark, "FileUtil").rename(system, draft, _locate(spark, path)[1], options)
+    _hadoop_class(spark, "FileUtil").rename(system, location, _locate(spark, target)[1], options)
 
 
 def literal_paths(paths: Sequence[str]) -> list[str]:

@@ -89,7 +89,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
-        return files.exists(self.spark, self._description_file)
+        return files.read_text(self.spark, self._description_file) is not None
 
     def built_from(self) -> str | None:
         """What the last ``replace`` recorded about its inputs, while its rows are still stored."""

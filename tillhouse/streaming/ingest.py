@@ -86,9 +86,10 @@ class WarehouseFeed(StreamJob):
 
     name = "events"
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, target: str = name):
         super().__init__(warehouse)
-        self._events = warehouse.events(self.name)
+        self.name = target
+        self._events = warehouse.events(target)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         self._events.create(ENRICHED_EVENTS)
