@@ -11,6 +11,7 @@ from tillhouse.analytics.customers import sample_users
 from tillhouse.analytics.segment_quality import ALL_CUSTOMERS, segment_stability
 from tillhouse.errors import TillhouseError
 from tillhouse.learning.model import ClusterModel
+from tillhouse.learning.seeding import Candidates
 from tillhouse.queries import clustering, segments
 from tillhouse.queries import common_sql as sql
 from tillhouse.queries.inputs import Shop
@@ -153,6 +154,16 @@ def test_a_tiny_distant_group_is_found_among_many_points(spark, tmp_path):
         ClusterModel.load(spark, str(tmp_path / "absent"))
 
 
+@pytest.mark.parametrize("k", [4, 7, 10])
+def test_starts_avoid_poor_optima_among_few_scattered_points(k):
+    for random in np.random.default_rng(4).spawn(15):
+        points = z_scores(random.lognormal(sigma=1.5, size=(60, 3)))
+        candidates = Candidates(points, np.ones((len(points), 1)))
+        starts = (candidates.start(k, 0, random) for _ in range(10))
+        cost = min(squared_distances(points, centres).min(axis=1).sum() for centres in starts)
+        assert cost <= COST_MARGIN * best_cost(points, k)
+
+
 def test_a_fit_does_not_depend_on_how_the_rows_are_divided(spark):
     points = np.random.default_rng(2).exponential(size=(3000, 2))
     features = frame(spark, points.tolist(), "x double, y double")

@@ -16,8 +16,9 @@ from tillhouse.learning.points import coordinates, squared_distance, uniform
 CANDIDATES = 2048
 # Every task proposes its own best candidates, so their number is limited too.
 _DRAWING_TASKS = 64
-_TRIALS_PER_CENTRE = 8
-_WARM_UP_ITERATIONS = 30
+# One draw for each of these. Greedy draws are better on average but share their local optima.
+_TRIALS_PER_CENTRE = (1, 2, 8)
+_WARM_UP_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
@@ -55,18 +56,26 @@ class Candidates:
         return cls(np.array([row.position for row in drawn]), np.array(weights))
 
     def start(self, k: int, weighting: int, random: np.random.Generator) -> np.ndarray:
-        """Up to ``k`` centres by greedy k-means++; fewer if there are fewer distinct points."""
+        """The best of a few draws of ``k`` centres; fewer if there are fewer distinct points."""
         if not self.weights.size or not self.weights[:, weighting].any():
             return np.empty((0, 0))
         weights = self.weights[:, weighting]
+        draws = (self._spread_out(k, weights, trials, random) for trials in _TRIALS_PER_CENTRE)
+        settled = (self._warm_up(centres, weights) for centres in draws)
+        return min(settled, key=lambda centres: self._distances(centres).min(axis=0) @ weights)
+
+    def _spread_out(
+        self, k: int, weights: np.ndarray, trials: int, random: np.random.Generator
+    ) -> np.ndarray:
+        """K-means++, taking for each further centre the best of some ``trials``."""
         centres = self.positions[random.choice(len(weights), 1, p=weights / weights.sum())]
         nearest = self._distances(centres)[0]
         while len(centres) < k and (pull := weights * nearest).any():
-            picks = random.choice(len(weights), _TRIALS_PER_CENTRE, p=pull / pull.sum())
+            picks = random.choice(len(weights), trials, p=pull / pull.sum())
             outcomes = np.minimum(nearest, self._distances(self.positions[picks]))
             best = (outcomes @ weights).argmin()
             centres, nearest = np.vstack([centres, self.positions[picks[best]]]), outcomes[best]
-        return self._warm_up(centres, weights)
+        return centres
 
     def _distances(self, centres: np.ndarray) -> np.ndarray:
         axes = zip(centres.T, self.positions.T, strict=True)
@@ -74,10 +83,11 @@ class Candidates:
 
     def _warm_up(self, centres: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Move the centres to the means of their candidates, which saves passes over the data."""
+        amounts = [weights, *(weights * self.positions.T)]
         for _ in range(_WARM_UP_ITERATIONS):
-            shares = np.eye(len(centres))[self._distances(centres).argmin(axis=0)].T * weights
-            totals = shares.sum(axis=1, keepdims=True)
-            moved = np.divide(shares @ self.positions, totals, out=centres.copy(), where=totals > 0)
+            nearest = self._distances(centres).argmin(axis=0)
+            sizes, *sums = (np.bincount(nearest, amount, len(centres)) for amount in amounts)
+            moved = np.divide(sums, sizes, out=centres.T.copy(), where=sizes > 0).T
             if np.array_equal(moved, centres):
                 break
             centres = moved
