@@ -36,7 +36,9 @@ def drop(tmp_path):
 def filled(spark, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("filled")))
     warehouse.events().replace(frame(spark, LOG))
+    warehouse.table("raw_catalog").replace(frame(spark, [LAMP], PRODUCTS))
     fuse_catalog(warehouse, frame(spark, [LAMP], PRODUCTS))
+    run("segment", warehouse)
     return warehouse
 
 

@@ -18,11 +18,15 @@ from tillhouse.analytics import (
     quality,
     sales,
     segment_quality,
+    segment_reports,
     sketches,
     traffic,
 )
 from tillhouse.cli.options import AS_OF, OUTPUT, PERIOD, TABLE, Option, command, deliver, period_of
+from tillhouse.operators.catalog import key_violations
+from tillhouse.operators.cleaning import drop_double_clicks
 from tillhouse.plans import exports, features, increments, segmentation
+from tillhouse.plans.loading import RAW_CATALOG
 from tillhouse.plans.monthly import MonthlyTables
 from tillhouse.plans.reports import publish_reports, warn_if_no_purchases
 from tillhouse.sources.tables import Warehouse, stored_during
@@ -44,6 +48,9 @@ class _Inputs:
         warn_if_no_purchases(events, self.period)
         return events
 
+    def table(self, name: str) -> DataFrame:
+        return self.warehouse.table(name).read()
+
     def products(self) -> DataFrame:
         return self.warehouse.products().read()
 
@@ -66,9 +73,17 @@ REPORTS: dict[str, Callable[[_Inputs], DataFrame]] = {
     "events-per-month": lambda of: traffic.monthly_event_counts(of.events()),
     "active-users": lambda of: traffic.rolling_active_users(of.events()),
     "daily-health": lambda of: quality.daily_health(of.events()),
+    "duplicates": lambda of: quality.duplicate_audit(of.events()),
+    "without-double-clicks": lambda of: drop_double_clicks(of.events()),
+    "catalog-conflicts": lambda of: key_violations(of.table(RAW_CATALOG)),
     "coverage": lambda of: quality.enrichment_coverage(of.events(), of.products()),
     "unmatched-products": lambda of: quality.unmatched_products(of.events(), of.products()),
     "frequent-keys": lambda of: sketches.frequent_keys(of.events()),
+    "approx-users": lambda of: sketches.approx_active_users(
+        features.store_user_sketches(of.warehouse, of.events()).read()
+    ),
+    "approx-prices": lambda of: sketches.approx_price_quartiles(of.season(), of.period),
+    "approx-buyers": lambda of: sketches.approx_buyer_quartiles(of.season(), of.period),
     "sales-trend": lambda of: sales.sales_trend(of.season(), of.period),
     "daily-buyers": lambda of: sales.daily_buyers(of.season(), of.period),
     "running-sales": lambda of: increments.DailySalesTable(of.warehouse).read(),
@@ -98,6 +113,11 @@ REPORTS: dict[str, Callable[[_Inputs], DataFrame]] = {
     ),
     "activity-clusters": lambda of: of.clustered_users(),
     "activity-scatter": lambda of: activity_clusters.cluster_scatter(of.clustered_users()),
+    "activity-axes": lambda of: activity_clusters.activity_components(of.activity()),
+    "user-sample": lambda of: customers.sample_users(of.events(), seed=of.seed),
+    "segment-brands": lambda of: segment_reports.segment_brand_revenue(
+        of.table(segmentation.SEGMENTS_TABLE), of.events(), of.products()
+    ),
     "segment-stability": lambda of: segment_quality.segment_stability(
         of.rfm(), k=of.clusters(settings.SEGMENTS), seed=of.seed
     ),

@@ -15,6 +15,7 @@ from tillhouse.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+RAW_CATALOG = "raw_catalog"
 QUARANTINE = "quarantined_lines"
 
 
@@ -22,7 +23,7 @@ def import_catalog(
     warehouse: Warehouse,
     drops: Sequence[str],
     names: Sequence[str] = CATALOG_FILES,
-    target: str = "raw_catalog",
+    target: str = RAW_CATALOG,
 ) -> Table:
     """Append catalogue files to the raw catalogue. Repeated and null ids all stay."""
     table = warehouse.table(target)

@@ -14,6 +14,8 @@ from tillhouse.settings import AS_OF, SEED, SEGMENTS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table, Warehouse
 
+SEGMENTS_TABLE = "customer_segments"
+
 
 def publish_segments(
     warehouse: Warehouse,
@@ -24,7 +26,7 @@ def publish_segments(
 ) -> DataFrame:
     """Learn the segments, store them as ``customer_segments`` and summarise that table."""
     model, _, segmented = learn_segments(rfm_features(events, as_of), k, seed)
-    table = warehouse.table("customer_segments")
+    table = warehouse.table(SEGMENTS_TABLE)
     table.replace(segmented)
     stored = table.read()
 
