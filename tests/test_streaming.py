@@ -68,6 +68,16 @@ def test_shuffled_arrival_and_a_repeated_batch_change_nothing(
     assert_matches_sql(kind(warehouse).read(), expected, awkward_dir)
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(warehouse, tmp_path):
+    write_table(tmp_path / "inbox/0.parquet", 50_000 * [event()])
+    job = LiveDailySales(warehouse)
+    query = job.start(job.watch(str(tmp_path / "inbox")))
+    query.awaitTermination()
+    states = [state.customMetrics for state in query.lastProgress.stateOperators]
+    assert sum(state.get("numDroppedDuplicateRows", 0) for state in states) < 50
+    assert job.read().first().purchases == 1
+
+
 def test_a_late_event_joins_two_visits(warehouse, tmp_path):
     times = [datetime(2022, 10, 1, *clock) for clock in ((10, 0), (11, 0), (10, 30), (9, 45))]
     job, inbox = LiveVisits(warehouse), tmp_path / "inbox"
