@@ -82,6 +82,7 @@ def test_deliveries_and_a_catalogue_refresh(spark, warehouse, drop, tmp_path):
     run("merge-delivery", warehouse, drop, "--dry-run")
     assert warehouse.events().row_count() == 1
     run("merge-delivery", warehouse, drop)
+    run("compact", warehouse)
     refresh = write_table(tmp_path / "refresh.parquet", [(1, 8, None, "new")], "catalog_refresh")
     run("refresh-catalog", warehouse, refresh, "--typed")
     assert_rows(warehouse.events().read(), [(*row, 8, None, "new") for row in LOG])

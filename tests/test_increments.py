@@ -1,6 +1,7 @@
 """Deliveries applied twice, or stopped halfway, must equal a full recomputation."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -16,8 +17,10 @@ from tillhouse.plans.increments import (
     merge_delivery,
     preview_delivery,
 )
+from tillhouse.plans.maintenance import compact, remove_duplicates
 from tillhouse.schemas import ENRICHED_EVENTS, EVENT_COLUMNS, PRODUCTS
 from tillhouse.sources.batches import KeyedTable
+from tillhouse.sources.tables import Table, stored_in
 
 HISTORY = awkward_events(seed=6, count=200)
 DELIVERY = awkward_events(seed=7, count=80, users=90) + HISTORY[::5]
@@ -54,6 +57,58 @@ def test_running_totals_survive_a_stop_and_a_repeated_delivery(spark, warehouse,
         assert_rows(found, expected.select(found.columns).collect())
 
 
+@pytest.fixture
+def fragmented(spark, warehouse):
+    """A table in which October has five files, and November and the undated events one each."""
+    events, rows = warehouse.events(), [event("2022-11-05"), event(None)]
+    events.replace(frame(spark, rows))
+    for user in range(5):
+        rows.append(event("2022-10-05", user=user))
+        events.append(frame(spark, rows[-1:]))
+    return events, rows
+
+
+def test_compaction_merges_only_fragmented_months(fragmented):
+    events, rows = fragmented
+    before = set(events.read().inputFiles())
+    assert compact(events) == [date(2022, 10, 1)]
+    after = set(events.read().inputFiles())
+    assert (len(after), len(after & before)) == (3, 2)
+    assert_rows(events.read(), rows)
+    assert compact(events) == []
+    assert set(compact(events, slack=0)) == {date(2022, 10, 1), date(2022, 11, 1), None}
+    assert_rows(events.read(), rows)
+
+
+def test_a_stopped_compaction_loses_nothing(spark, fragmented):
+    def wreck_october(table, folder, *rest):
+        if folder == table.path:
+            next(Path(folder).glob("*=2022-10-01/*.parquet")).write_text("cut short for this test")
+        return folder == table.path
+
+    events, rows = fragmented
+    with stopping(Table, "_overwrite", wreck_october), pytest.raises(Stopped):
+        compact(events)
+    assert_rows(events.read(), rows)
+    assert_rows(events.read(stored_in([None, date(2022, 10, 1)])), rows[1:])
+    events.add_columns(ENRICHED_EVENTS)
+    assert_rows(spark.read.parquet(events.path).select(*EVENT_COLUMNS), rows)
+
+
+@pytest.mark.parametrize("job", [remove_duplicates, lambda events: compact(events, slack=0)])
+def test_a_delivery_can_follow_a_stopped_rewrite(spark, warehouse, job):
+    events, products = warehouse.events(), frame(spark, [], PRODUCTS)
+    events.create(ENRICHED_EVENTS)
+    merge_delivery(events, frame(spark, HISTORY), products)
+    with (
+        stopping(Table, "_overwrite", lambda table, folder, *rest: folder == table.path),
+        pytest.raises(Stopped),
+    ):
+        job(events)
+    merge_delivery(events, frame(spark, DELIVERY), products)
+    assert_rows(events.read().select(*EVENT_COLUMNS), EVERYTHING)
+
+
 def test_a_backfill_replaces_its_own_snapshots_and_keeps_the_others(spark, warehouse):
     november, december = date(2022, 11, 1), date(2022, 12, 1)
 

@@ -160,6 +160,12 @@ def refresh_totals(warehouse: Warehouse, args: Namespace) -> None:
         increments.CustomerMetricsTable(warehouse).apply(delivery)
 
 
+@command(TABLE)
+def compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the small files of the event table's fragmented months."""
+    maintenance.compact(warehouse.events(args.table))
+
+
 COMMANDS = (
     audit_files,
     audit_columns,
@@ -174,4 +180,5 @@ COMMANDS = (
     refresh_catalog,
     merge_delivery,
     refresh_totals,
+    compact,
 )

@@ -1,19 +1,24 @@
-"""Jobs that rewrite a stored event table: removing copies and applying product attributes."""
+"""Jobs that rewrite a stored event table: de-duplication, enrichment and compaction."""
 
 import logging
+import math
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.errors import IntegrityError
 from tillhouse.operators.catalog import dedup_products, enrich_events
 from tillhouse.operators.cleaning import dedup_events
 from tillhouse.plans.dimension import replace_dimension
-from tillhouse.schemas import ATTRIBUTES
-from tillhouse.sources.tables import Table, Warehouse
+from tillhouse.schemas import ATTRIBUTES, EVENT_COLUMNS
+from tillhouse.sources import files
+from tillhouse.sources.tables import STORED_MONTH, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
+FILE_BYTES = 128 * 2**20
 
 
 def remove_duplicates(events: Table) -> tuple[int, int]:
@@ -50,3 +55,26 @@ def fuse_catalog(warehouse: Warehouse, catalog: DataFrame, target: str = "events
 def reenrich(events: Table, refresh: DataFrame) -> None:
     """Apply a later catalogue export. Events of products that it lacks keep their attributes."""
     _apply_products(events, dedup_products(refresh), events.row_count())
+
+
+def compact(events: Table, file_bytes: int = FILE_BYTES, slack: int = 4) -> list[date | None]:
+    """Merge the small files that deliveries and streams leave; returns the months rewritten.
+
+    A month is rewritten only if it has over ``slack`` times the files that its size calls for.
+    """
+    if events.row_count() == 0:
+        return []
+    month = F.regexp_extract("path", rf"/{STORED_MONTH}=([^/]+)/[^/]+\z", 1).try_cast("date")
+    fragmented = dict(
+        files.listing(events.spark, [events.path])
+        .groupBy(month.alias("month"))
+        .agg(F.sum("length").alias("bytes"), F.count("*").alias("files"))
+        .where(F.col("files") > slack * F.ceil(F.col("bytes") / file_bytes))
+        .select("month", "bytes")
+        .collect()
+    )
+    if fragmented:
+        parts = math.ceil(sum(fragmented.values()) / file_bytes)
+        events.rewrite_months(fragmented, lambda df: df.repartitionByRange(parts, *EVENT_COLUMNS))
+    log.info("Compacted %d months of %s.", len(fragmented), events.name)
+    return list(fragmented)

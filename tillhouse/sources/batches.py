@@ -16,6 +16,7 @@ from tillhouse.sources.literals import as_struct, empty_frame
 
 BATCH = "batch"
 _REMOVED = "removed"
+_MAX_BROADCAST_KEYS = 2_000_000
 
 
 class BatchTable:
@@ -100,11 +101,14 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a batch.
 
-        ``matching`` holds some of the key columns and narrows the read to their values.
+        ``matching`` holds distinct ids or dates of a key column and narrows the read to them. If
+        they are few enough to broadcast, the other stored rows are never shuffled.
         """
         batches = self._live_batches(before)
         versions = self._versions.read_batches(batches)
-        if matching is not None:
+        if matching is not None and batches:
+            if matching.count() <= _MAX_BROADCAST_KEYS:
+                matching = F.broadcast(matching)
             versions = versions.join(matching, matching.columns, "left_semi")
         if len(batches) > 1:
             versions = self._latest(versions)

@@ -40,7 +40,7 @@ def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def stored_in(months: Collection[date | None]) -> Column:
     """A partition filter for the given months; ``None`` stands for events without a time."""
     dated = F.col(STORED_MONTH).isin([calendar_day(month) for month in months if month])
-    return dated | F.col(STORED_MONTH).isNull() if None in months else dated
+    return F.when(F.isnull(STORED_MONTH), None in months).otherwise(dated)
 
 
 def stored_during(period: Period) -> Column:
@@ -69,6 +69,8 @@ class _Description:
     partition_by: Sequence[str]
     built_from: str | None = None
     staged: bool = False
+    # The months that the staged rows replace, as ISO dates; without a list, they replace all rows.
+    staged_months: Sequence[str | None] | None = None
 
     @property
     def schema(self) -> StructType:
@@ -101,7 +103,12 @@ class Table:
     def read(self, months: Column | None = None) -> DataFrame:
         """The stored rows. ``stored_in`` or ``stored_during`` narrows events to some months."""
         description = self._describe()
-        return self._scan(self._staging if description.staged else self.path, description, months)
+        rows = self._scan(self._staging if description.staged else self.path, description, months)
+        if description.staged_months is None:
+            return rows
+        kept = ~stored_in([day and date.fromisoformat(day) for day in description.staged_months])
+        others = self._scan(self.path, description, kept if months is None else kept & months)
+        return rows.unionByName(others)
 
     def row_count(self) -> int:
         """The exact number of stored rows."""
@@ -129,8 +136,7 @@ class Table:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` falls in and leave the others alone."""
         description = self._settle(changing=True)
-        writer = self._writer(self._conform(rows, description), description)
-        writer.mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
+        self._overwrite(self.path, self._conform(rows, description), description, "dynamic")
 
     def reload(self, rows: DataFrame, check: Check | None = None) -> None:
         """Replace all rows but keep the schema, filling columns by name as ``append`` does."""
@@ -143,6 +149,15 @@ class Table:
         self._settle()
         self.reload(transform(self.read()), check)
 
+    def rewrite_months(
+        self, months: Collection[date | None], transform: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite some months of an event table. Each row must stay, and stay in its month."""
+        description = self._settle()
+        rows = self._conform(transform(self.read(stored_in(months))), description)
+        days = [month and month.isoformat() for month in months]
+        self._replace_through_staging(rows, replace(description, staged_months=days), None)
+
     def replace(
         self, rows: DataFrame, check: Check | None = None, built_from: str | None = None
     ) -> None:
@@ -190,8 +205,10 @@ class Table:
         """Bring staged rows into the table's own folder, ahead of any further write."""
         found = self._describe()
         if found.staged:
-            self._overwrite(self.path, self._scan(self._staging, found), found)
-        settled = replace(found, staged=False, built_from=None if changing else found.built_from)
+            scope = "static" if found.staged_months is None else "dynamic"
+            self._overwrite(self.path, self._scan(self._staging, found), found, scope)
+        built_from = None if changing else found.built_from
+        settled = _Description(found.columns, found.partition_by, built_from)
         if settled != found:
             self._record(settled)
         return settled
@@ -228,9 +245,10 @@ class Table:
             rows = rows.where(months)
         return rows.select(schema.names)
 
-    def _overwrite(self, folder: str, rows: DataFrame, description: _Description) -> None:
-        writer = self._writer(rows, description)
-        writer.mode("overwrite").save(folder, partitionOverwriteMode="static")
+    def _overwrite(
+        self, folder: str, rows: DataFrame, description: _Description, scope: str = "static"
+    ) -> None:
+        self._writer(rows, description).mode("overwrite").save(folder, partitionOverwriteMode=scope)
 
     @staticmethod
     def _writer(rows: DataFrame, description: _Description) -> DataFrameWriter:
