@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, assert_rows, plan_of
 from tests.datasets import event, frame
 from tillhouse.analytics.affinity import products_bought_together
-from tillhouse.operators.joins import lookup_join, rows_missing_from
+from tillhouse.operators.joins import fits_broadcast, lookup_join, measured, rows_missing_from
 from tillhouse.queries import customers, estimates, merchandise, prices, quality, sales, traffic
 from tillhouse.queries.inputs import Shop
 
@@ -45,6 +45,14 @@ def test_a_lookup_is_broadcast_only_below_the_threshold(skewed_facts, lookup, co
     assert "SortMergeJoin" in plan_of(lookup_join(skewed_facts, lookup, ["key"]))
 
 
+def test_a_filtered_lookup_is_broadcast_by_its_true_size(lookup, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 5000)
+    few = lookup.where("key < 10")
+    assert not fits_broadcast(few)
+    assert fits_broadcast(measured(few))
+    assert not fits_broadcast(measured(lookup))
+
+
 def test_missing_rows_compare_nulls_as_equal(spark):
     stored, new = event(user=None), event(user=None, session=None)
     found = rows_missing_from(frame(spark, [stored, new, new]), frame(spark, [stored, event()]))

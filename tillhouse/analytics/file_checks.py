@@ -33,7 +33,7 @@ def _month_in_name() -> Column:
 def event_file_audit(lines: DataFrame) -> DataFrame:
     """Per file: records, invalid ones under each event layout, time span and misfiled rows."""
     fact_time = FACT.fields["event_time"].convert(raw_field("event_time"))
-    judged = split_lines(lines, FACT.columns).select(
+    checked = split_lines(lines, FACT.columns).select(
         *ORIGIN_COLUMNS,
         (is_record() & ~is_valid(MONTHLY)).alias("bad_monthly"),
         (is_record() & ~is_valid(FACT)).alias("bad_fact"),
@@ -41,7 +41,7 @@ def event_file_audit(lines: DataFrame) -> DataFrame:
     )
     time = F.when(is_record() & ~F.col("bad_fact"), F.col("time"))
     bad_line = F.when(F.col("bad_monthly") | F.col("bad_fact"), F.col("line_no"))
-    months = judged.groupBy(*FILE_COLUMNS, month_of(time).alias("month")).agg(
+    months = checked.groupBy(*FILE_COLUMNS, month_of(time).alias("month")).agg(
         F.count_if(is_record()).alias("records"),
         F.count_if("bad_monthly").alias("invalid_monthly"),
         F.count_if("bad_fact").alias("invalid_fact"),

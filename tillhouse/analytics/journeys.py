@@ -21,7 +21,7 @@ from tillhouse.functions.measures import (
 )
 from tillhouse.functions.numbers import safe_ratio
 from tillhouse.operators.cleaning import filter_present, purchases
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.sources.scratch import spool
 
 # A journey is everything that one user does with one product in one session.
@@ -86,7 +86,7 @@ def product_funnel(events: DataFrame) -> DataFrame:
     carts = steps.where(has_type(CART)).select(*_JOURNEY, "event_time")
     doubtful = filter_present(tallies, "unsettled").select("product_id", "unsettled.*")
     confirmed = (
-        lookup_join(carts, doubtful, _JOURNEY, "inner")
+        lookup_join(carts, measured(doubtful), _JOURNEY, "inner")
         .where(F.col("event_time").between(start, end))
         .select(*_JOURNEY, F.lit(1).alias("sure"))
         .distinct()

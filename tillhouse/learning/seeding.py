@@ -2,7 +2,7 @@
 
 As in MLlib's k-means||, Spark picks a fixed number of weighted candidates and the starts are
 chosen among those. The candidates only decide where the search begins: every start is then
-improved and judged on all the points.
+improved and compared on all the points.
 """
 
 from dataclasses import dataclass

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.scratch import spool
+
 # This many of the busiest keys are salted. Every other key holds under 0.2% of the rows, and
 # adaptive execution splits whatever skew they leave.
 _SALTED_KEYS = 512
@@ -17,6 +19,15 @@ def fits_broadcast(df: DataFrame) -> bool:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """Write out a lookup that seems too large to broadcast, so that its true size decides.
+
+    Spark's estimate ignores filters. For a few rows picked from a large table, that would cost a
+    shuffle of all the facts.
+    """
+    return lookup if fits_broadcast(lookup) else spool(lookup.hint("rebalance"))
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import IntegrityError
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.schemas import FILE_COLUMNS
 from tillhouse.sources.layouts import Layout
 from tillhouse.sources.records import (
@@ -62,7 +62,7 @@ def accepted_records(parsed: DataFrame, verdicts: DataFrame, layout: Layout) ->
     records = valid_records(parsed, layout)
     if not examples:
         return records
-    return lookup_join(records, rejected.select(*FILE_COLUMNS), FILE_COLUMNS, "left_anti")
+    return lookup_join(records, measured(rejected.select(*FILE_COLUMNS)), FILE_COLUMNS, "left_anti")
 
 
 def require_accepted_file(verdicts: DataFrame, stored_as: str) -> None:

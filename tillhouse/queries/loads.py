@@ -154,7 +154,7 @@ def event_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EVENT_FILE_AUDIT_SQL = rf"""
 WITH {sql.FACT_RECORDS}, {sql.MONTHLY_RECORDS},
-judged AS (
+checked AS (
     SELECT folder, file_name, line_no, f.reason AS fact_reason, m.reason AS monthly_reason,
            CASE WHEN f.reason IS NULL THEN f.event_time END AS valid_time
     FROM event_csv_lines
@@ -169,7 +169,7 @@ SELECT folder, file_name, count(*) FILTER (line_no <> 1) AS records,
                 file_name, 'data_\d\d\d\d_(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)\.csv')
             THEN count(*) FILTER (lower(strftime(valid_time, 'data_%Y_%b.csv')) <> file_name)
        END AS out_of_month
-FROM judged GROUP BY folder, file_name
+FROM checked GROUP BY folder, file_name
 """
 
 

@@ -26,7 +26,7 @@ class PriceAlerts(StreamJob):
     name = "price_alerts"
 
     def prepare(self, history: DataFrame, period: Period = REPORTING_PERIOD) -> None:
-        """Fix the fences from clean past events. They are kept, so a restart judges alike."""
+        """Fix the fences from clean past events. They are kept, so a restart alerts alike."""
         if not files.exists(self.spark, self._fences_file):
             fences = Fences.fit(priced_purchases(history, period), "price")
             files.write_text(self.spark, self._fences_file, json.dumps(asdict(fences)))
