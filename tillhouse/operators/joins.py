@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import spool
 
-# This many of the busiest keys are salted. Every other key holds under 0.2% of the rows, and
-# adaptive execution splits whatever skew they leave.
-_SALTED_KEYS = 512
+# A busy key gets this many salts for each partition that its rows would fill.
 _SALTS_PER_PARTITION = 4
 
 
@@ -28,6 +26,20 @@ def measured(lookup: DataFrame) -> DataFrame:
     return lookup if fits_broadcast(lookup) else spool(lookup.hint("rebalance"))
 
 
+def busy_keys(rows: DataFrame, key: Column) -> DataFrame:
+    """The values of ``key`` that hold more than one shuffle partition's share of ``rows``.
+
+    Returns each as ``_busy``, with ``_salts`` in proportion to its rows. There are fewer such
+    keys than partitions, and together they get at most five salts per partition.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(key.alias("_busy")).count()
+    total = counts.agg(F.sum("count")).scalar()
+    shares = counts.select("_busy", (F.col("count") / total * partitions).alias("filled"))
+    salts = F.ceil(F.col("filled") * _SALTS_PER_PARTITION).cast("int")
+    return shares.where(F.col("filled") > 1).select("_busy", salts.alias("_salts"))
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -37,33 +49,26 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` with at most one row per key, however skewed the facts are.
 
-    A lookup that passes the size check is broadcast. Otherwise the facts of the busiest keys,
-    null included, are salted over all partitions, and only those keys' lookup rows are copied
-    to meet them. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    A lookup that passes the size check is broadcast. Otherwise the facts of the ``busy_keys``,
+    null included, are salted, and only those keys' lookup rows are copied to meet them. Even
+    facts get no salt. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
-    If the facts are costly to compute, ``skew_like`` names cheaper rows in which to look for the
-    busiest keys, such as the raw log they come from. It has no effect on the result.
+    Finding the busy keys reads the facts again. If they are costly to compute, spool them, or
+    name cheaper rows with the same skew in ``skew_like``. It has no effect on the result.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
 
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    busiest = (
-        (facts if skew_like is None else skew_like)
-        .groupBy(key_hash.alias("_busy"))
-        .count()
-        .orderBy(F.desc("count"), "_busy")
-        .limit(_SALTED_KEYS)
-        .select("_busy")
-    )
-    salts = F.when(F.col("_busy").isNull(), 1).otherwise(partitions * _SALTS_PER_PARTITION)
+    busy = busy_keys(facts if skew_like is None else skew_like, key_hash)
+    salts = F.coalesce("_salts", F.lit(1))
     # The input partition is part of the salt, so that exact copies of a row spread as well.
-    own_salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    spread = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    own_salt = F.when(salts > 1, spread).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
 
     def marked(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(busiest), key_hash == F.col("_busy"), "left")
+        return df.join(F.broadcast(busy), key_hash == F.col("_busy"), "left")
 
     salted = marked(facts).select(*facts.columns, own_salt.alias("_salt"))
     copied = marked(lookup).select(*lookup.columns, every_salt.alias("_salt"))
