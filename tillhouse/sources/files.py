@@ -33,6 +33,12 @@ def folder_uri(spark: SparkSession, path: str) -> str:
     return _locate(spark, folder.toString())[1].toUri().toString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same on every executor. It need not exist yet."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     system, location = _locate(spark, folder)

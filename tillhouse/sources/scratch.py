@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +38,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spool(df: DataFrame) -> DataFrame:
+def spool(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``df`` once into a new Parquet folder that lasts as long as the application.
 
     Unlike a checkpoint, this tells Spark the true size of the rows and lets it prune columns.
+    ``options`` go to the Parquet writer.
     """
     folder = new_folder(df.sparkSession, "spool")
-    stored = _written(df, folder)
+    stored = _written(df, folder, options)
     files.remove_own_folder_at_exit(df.sparkSession, folder)
     return stored
 
@@ -59,6 +60,6 @@ def spooled(df: DataFrame) -> Iterator[DataFrame]:
         files.remove_own_folder(df.sparkSession, folder)
 
 
-def _written(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
+def _written(df: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    df.write.options(**(options or {})).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
