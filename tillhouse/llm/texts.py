@@ -18,6 +18,7 @@ NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 # A task works on this much text at a time. Its arrays take some forty times as much memory.
 BLOCK_BYTES = 4 << 20
+_COPY_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,12 @@ class Texts:
 
     def excerpts(self, starts: np.ndarray, lengths: np.ndarray) -> Self:
         """Stretches of ``data`` as texts of their own."""
-        return type(self)(self.data[ranges(starts, lengths)], offsets_of(lengths))
+        offsets = offsets_of(lengths)
+        data = np.empty(offsets[-1], np.uint8)
+        for part in chunks(offsets, _COPY_BYTES):
+            copied = self.data[ranges(starts[part], lengths[part])]
+            data[offsets[part.start] : offsets[part.stop]] = copied
+        return type(self)(data, offsets)
 
     def blocks(self, max_bytes: int) -> Iterator[Self]:
         """The texts in order, whole, about ``max_bytes`` at a time."""
