@@ -32,7 +32,11 @@ class Mix:
     schedule: DataFrame
 
     def documents(self) -> DataFrame:
-        """One input row per copy taken, with its gapless ``position`` in the mix and its ``epoch``.
+        """One input row per copy taken, in no particular order."""
+        return unpack_row(self.inputs.join(self.schedule, "row_no"))
+
+    def sequence(self) -> DataFrame:
+        """The ``documents``, each with its gapless ``position`` in the mix and its ``epoch``.
 
         Both count from 0 and replace input columns of those names.
         """

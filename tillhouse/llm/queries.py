@@ -12,12 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import find_overlaps
+from tillhouse.llm.jaccard import JaccardJoin
 from tillhouse.llm.mixing import cycling_weights, plan_mix
+from tillhouse.llm.quality import train_quality
 from tillhouse.llm.sharding import assign_shards
+from tillhouse.llm.substring_dedup import remove_repeats
 from tillhouse.llm.texts import utf8, word_count
+from tillhouse.llm.toxicity import train_toxicity
 from tillhouse.llm.warc import read_warc, write_warc
 from tillhouse.sources.scratch import new_folder
 
+LABEL_FOLDS = 5
 SHARDS = 24
 SOURCE_WEIGHTS = cycling_weights(1, 2, 3)
 
@@ -32,6 +37,16 @@ def held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that the classifiers may learn from."""
+    return read_table(spark, data_dir, "labels").where(~held_out(LABEL_FOLDS))
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out(LABEL_FOLDS).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -47,6 +62,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic; from 0.5 on it is predicted to be."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_toxicity(docs, training_labels(spark, data_dir))
+    return _predictions(docs, model.score(), 0.5)
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, storing repeated payloads once, and list the records that read back."""
     folder = new_folder(spark, "warc")
@@ -72,6 +94,11 @@ FROM firsts
 """
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's family of near copies, linked by 80% similarity of five-word shingles."""
+    return JaccardJoin().components(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document, in three epochs at most."""
     docs = read_table(spark, data_dir, "documents")
@@ -80,6 +107,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, when 50-byte repeats are cut."""
+    lengths = F.transform("spans", lambda span: span["end"] - span["start"])
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards whose row counts are at most one apart."""
     docs = read_table(spark, data_dir, "documents").select(
@@ -89,3 +128,10 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("rows").alias("law"),
     )
     return assign_shards(docs, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each document that lies in good lines; from 0.3 on it is predicted good."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_quality(docs, training_labels(spark, data_dir))
+    return _predictions(docs, model.assess()["score"], 0.3)
