@@ -8,6 +8,7 @@ and answers every sender with the totals of the keys that it asked about.
 However common a key is, its bucket receives it only once per bundle.
 """
 
+import io
 import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple, Self
@@ -71,6 +72,18 @@ def bundle_up(
             number += 1
 
 
+def freeze(array: np.ndarray) -> pa.Array:
+    """A NumPy array as one binary value, for tables that hold a whole bundle in each row."""
+    content = io.BytesIO()
+    np.save(content, array)
+    return pa.array([content.getvalue()], pa.binary())
+
+
+def thaw(value: pa.Scalar) -> np.ndarray:
+    """The array that ``freeze`` stored."""
+    return np.load(io.BytesIO(value.as_py()))
+
+
 def distinct_texts(docs: DataFrame, bundle_bytes: int) -> DataFrame:
     """A stored table of each different ``text``, as bytes. Copies are merged before the shuffle.
 
