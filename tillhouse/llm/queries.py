@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import find_overlaps
 from tillhouse.llm.jaccard import JaccardJoin
+from tillhouse.llm.language_model import score_documents, train_language_model
 from tillhouse.llm.mixing import cycling_weights, plan_mix
 from tillhouse.llm.quality import train_quality
+from tillhouse.llm.search import build_index
 from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.substring_dedup import remove_repeats
 from tillhouse.llm.texts import utf8, word_count
+from tillhouse.llm.tokenized import Subwords, tokenize
 from tillhouse.llm.toxicity import train_toxicity
 from tillhouse.llm.warc import read_warc, write_warc
 from tillhouse.sources.scratch import new_folder
 
 LABEL_FOLDS = 5
+TEXT_FOLDS = 10
 SHARDS = 24
 SOURCE_WEIGHTS = cycling_weights(1, 2, 3)
 
@@ -119,6 +123,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under self-attention and under plain word counts."""
+    corpus = tokenize(read_table(spark, data_dir, "documents"), ~held_out(TEXT_FOLDS), Subwords())
+    scores = score_documents(corpus, train_language_model(corpus))
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    flag = (~F.col("training")).alias("held_out")
+    return scores.select("doc_id", flag, *counts, "base_score", "score", "n_subwords")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches in the corpus for each document whose id is divisible by 50."""
+    docs = read_table(spark, data_dir, "documents")
+    asked = docs.where(F.col("doc_id") % 50 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return build_index(docs).search(asked)
+
+
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards whose row counts are at most one apart."""
     docs = read_table(spark, data_dir, "documents").select(
