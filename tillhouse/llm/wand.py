@@ -134,15 +134,15 @@ class Searcher:
         lagging = self._long_number[waiting]
         bound_from = np.append(np.cumsum(self._list_max[lagging][::-1])[::-1], 0)
         partial, led = np.zeros(self._n_docs), 0
-        while len(leading) or bound_from[led] > _LAG * threshold:
-            stop = np.count_nonzero(bound_from > max(_LAG * threshold, bound_from[led] / 3))
-            leading = np.concatenate([leading, waiting[led:stop]])
+        while True:
             postings = ranges(self._offsets[leading], self._sizes[leading])
             np.add.at(partial, self._docs.take(postings), self._gains.take(postings))
-            leading, led = leading[:0], stop
             if len(better := partial[partial > threshold]) >= k:
                 threshold = np.partition(better, -k)[-k]
-        return partial, lagging[led:], threshold
+            if bound_from[led] <= _LAG * threshold:
+                return partial, lagging[led:], threshold
+            stop = np.count_nonzero(bound_from > max(_LAG * threshold, bound_from[led] / 3))
+            leading, led = waiting[led:stop], stop
 
     def _seek(self, lagging: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """Skip the lagging cursors to these documents, and add up what they find there."""
