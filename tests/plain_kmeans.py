@@ -11,7 +11,8 @@ def z_scores(features: np.ndarray, scaled_like: np.ndarray | None = None) -> np.
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """One row per point and one column per centre."""
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    axes = zip(points.T, centres.T, strict=True)
+    return sum((values - places[:, None]) ** 2 for values, places in axes).T
 
 
 def lloyd(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -19,8 +20,8 @@ def lloyd(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarr
     centres, labels = np.array(centres, dtype=float), None
     for _ in range(300):
         previous, labels = labels, squared_distances(points, centres).argmin(axis=1)
-        for cluster in np.unique(labels):
-            centres[cluster] = points[labels == cluster].mean(axis=0)
+        sizes, *sums = (np.bincount(labels, axis, len(centres)) for axis in (None, *points.T))
+        np.divide(np.transpose(sums), sizes[:, None], out=centres, where=sizes[:, None] > 0)
         if np.array_equal(previous, labels):
             break
     return centres, labels

@@ -6,12 +6,14 @@ import pytest
 from tests.compare import assert_rows, sql_rows
 from tests.datasets import event, frame, write_dataset
 from tests.plain_kmeans import best_cost, lloyd, squared_distances, z_scores
-from tillhouse.analytics.activity_clusters import mark_elbow
+from tillhouse.analytics.activity_clusters import elbow_curve, mark_elbow, suggest_cluster_count
 from tillhouse.analytics.customers import sample_users
 from tillhouse.analytics.segment_quality import ALL_CUSTOMERS, segment_stability
 from tillhouse.errors import TillhouseError
 from tillhouse.learning.model import ClusterModel
-from tillhouse.learning.seeding import Candidates
+from tillhouse.learning.points import cached_points
+from tillhouse.learning.scaling import Scaler
+from tillhouse.learning.seeding import draw_centres
 from tillhouse.queries import clustering, segments
 from tillhouse.queries import common_sql as sql
 from tillhouse.queries.inputs import Shop
@@ -25,6 +27,7 @@ WHERE user_id IS NOT NULL GROUP BY user_id HAVING spent IS NOT NULL ORDER BY use
 RFM = f"WITH {sql.RFM} FROM rfm ORDER BY user_id"
 LATER_RFM = f"WITH {sql.RECLUSTERED} FROM later_rfm ORDER BY user_id"
 RFM_SCHEMA = "user_id bigint, recency_days double, frequency double, monetary double"
+ACTIVITY_SCHEMA = "visit_count double, purchase_count double, total_spent double"
 COST_MARGIN = 1.05
 
 
@@ -154,14 +157,40 @@ def test_a_tiny_distant_group_is_found_among_many_points(spark, tmp_path):
         ClusterModel.load(spark, str(tmp_path / "absent"))
 
 
-@pytest.mark.parametrize("k", [4, 7, 10])
-def test_starts_avoid_poor_optima_among_few_scattered_points(k):
-    for random in np.random.default_rng(4).spawn(15):
-        points = z_scores(random.lognormal(sigma=1.5, size=(60, 3)))
-        candidates = Candidates(points, np.ones((len(points), 1)))
-        starts = (candidates.start(k, 0, random) for _ in range(10))
-        cost = min(squared_distances(points, centres).min(axis=1).sum() for centres in starts)
-        assert cost <= COST_MARGIN * best_cost(points, k)
+@pytest.mark.parametrize("sample", range(15))
+def test_starts_avoid_poor_optima_among_few_scattered_points(spark, sample):
+    features = np.random.default_rng(4).spawn(15)[sample].lognormal(sigma=1.5, size=(60, 3))
+    for row in elbow_curve(frame(spark, features.tolist(), ACTIVITY_SCHEMA), [4, 7, 10]).collect():
+        assert row.cost <= COST_MARGIN * best_cost(z_scores(features), row.k)
+
+
+def test_many_heavy_tailed_points_cost_as_little_as_ten_plain_starts(spark):
+    features = np.random.default_rng(5).lognormal(sigma=2, size=(50_000, 3))
+    for row in elbow_curve(frame(spark, features.tolist(), ACTIVITY_SCHEMA)).collect():
+        assert row.cost <= COST_MARGIN * best_cost(z_scores(features), row.k)
+
+
+def test_every_point_can_seed_a_start_and_heavy_ones_do_so_more_often(spark):
+    features = frame(spark, [(float(x),) for x in [*range(20), *[0] * 18]], "x double")
+    with cached_points(features, Scaler(["x"], 38, [0.0], [1.0])) as points:
+        firsts = [centres[0, 0] for centres in draw_centres(points, {0: 1}, 300, seed=1)[0]]
+    assert set(firsts) == set(range(20))
+    assert firsts.count(0) / len(firsts) == pytest.approx(0.5, abs=0.06)
+
+
+def test_partitions_follow_the_number_of_points(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.learning.points.POINTS_PER_TASK", 10)
+    with cached_points(spark.range(700), Scaler(["id"], 700, [0.0], [1.0])) as points:
+        assert points.rdd.getNumPartitions() == 70
+
+
+@pytest.mark.parametrize("groups", [2, 3, 5])
+def test_planted_groups_give_their_number(spark, groups):
+    corners = np.array([[1, 0, 0], [-0.5, 0.9, 0.1], [-0.5, -0.9, 0.2], [0, 0, 1], [0, 0, -1]])
+    features = 1000 * corners[:groups].repeat(40, axis=0)
+    features += np.random.default_rng(6).normal(size=features.shape)
+    curve = suggest_cluster_count(frame(spark, features.tolist(), ACTIVITY_SCHEMA))
+    assert_rows(curve.where("suggested").select("k"), [(groups,)])
 
 
 def test_a_fit_does_not_depend_on_how_the_rows_are_divided(spark):

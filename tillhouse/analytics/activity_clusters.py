@@ -42,7 +42,8 @@ def mark_elbow(curve: DataFrame) -> DataFrame:
     """Add each point's ``bend`` to an elbow curve and mark the sharpest as ``suggested``.
 
     With both axes scaled from 0 to 1, the bend is how far the point lies below the falling
-    diagonal (Satopää and others, 2011). A tie goes to the smaller ``k``.
+    diagonal (Satopää and others, 2011). A tie goes to the smaller ``k``. The point of a single
+    cluster only anchors the curve and is not returned.
     """
 
     def scaled(name: str) -> Column:
@@ -51,7 +52,15 @@ def mark_elbow(curve: DataFrame) -> DataFrame:
 
     sharpest = F.row_number().over(Window.orderBy(F.desc("bend"), "k")) == 1
     bent = curve.withColumn("bend", 1 - scaled("k") - scaled("cost"))
-    return bent.withColumn("suggested", sharpest)
+    return bent.where(F.col("k") > 1).withColumn("suggested", sharpest)
+
+
+def suggest_cluster_count(features: DataFrame, most: int = 10, seed: int = SEED) -> DataFrame:
+    """The marked elbow curve from 2 to ``most`` clusters.
+
+    A curve cannot bend at its first point, so it is anchored at the cost of a single cluster.
+    """
+    return mark_elbow(elbow_curve(features, range(1, most + 1), seed))
 
 
 def cluster_activity(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.segments import learn_segments
 from tillhouse.functions.numbers import ratio
-from tillhouse.learning.kmeans import Clustering, assign_to_runs, cheapest_clusterings
+from tillhouse.learning.kmeans import cheapest_clusterings
+from tillhouse.learning.lloyd import Clustering, assign_to_runs
 from tillhouse.learning.model import ClusterModel
 from tillhouse.learning.points import (
     bootstrap_weight,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import rfm_features
 from tillhouse.functions.numbers import ratio
-from tillhouse.learning.kmeans import MAX_ITERATIONS, Clustering, iterate
+from tillhouse.learning.lloyd import MAX_ITERATIONS, Clustering, iterate
 from tillhouse.learning.model import ClusterModel
 from tillhouse.learning.points import cached_points
 from tillhouse.learning.scaling import Scaler

@@ -1,122 +1,23 @@
-"""K-means in which many starts advance together.
+"""K-means over all points, keeping the cheapest of several starts.
 
-One iteration is one aggregation: each point is measured against the centres of every unfinished
-start, and sums per start and cluster are combined before the shuffle. The ninety fits of an elbow
-curve thus read the points about as often as a single fit would.
+Seeding and iteration are Spark aggregations at every size. Only centres and sums leave the tasks.
 """
 
-import json
-import math
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 from itertools import chain, islice
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillhouse.learning.points import coordinates, with_nearest
-from tillhouse.learning.seeding import Candidates
+from tillhouse.learning.lloyd import AT_REST, MAX_ITERATIONS, Clustering, iterate
+from tillhouse.learning.seeding import draw_centres
 from tillhouse.settings import SEED
 
 STARTS = 10
-MAX_ITERATIONS = 300
-# Limits on the summed squared movement of the centres in one iteration. The first is close enough
-# to compare starts. The second is rounding noise, which means that no point changed its cluster.
+# Limits on the summed squared movement of the centres in one iteration. The first is enough to
+# tell promising draws from poor ones, and the second to compare the starts.
+ROUGHLY_PLACED = 1e-2
 CLOSE_ENOUGH = 1e-4
-AT_REST = 1e-22
-
-_RUNS_TYPE = "array<struct<run: int, weighting: int, centres: array<double>>>"
-
-
-@dataclass(frozen=True, eq=False)
-class Clustering:
-    """Centres, with the size and cost of each cluster in the iteration that placed them."""
-
-    centres: np.ndarray
-    weighting: int = 0
-    sizes: Sequence[int] = ()
-    costs: Sequence[float] = ()
-    iterations: int = 0
-    movement: float = math.inf
-
-    @classmethod
-    def starting_at(cls, centres: Sequence[Sequence[float]]) -> "Clustering":
-        """A clustering that has not seen any points yet."""
-        return cls(np.array(centres, dtype=float))
-
-    @property
-    def cost(self) -> float:
-        """The summed squared distance of the points to the means of their clusters."""
-        return math.fsum(self.costs)
-
-    def moved_to(self, clusters: Iterable[Row]) -> "Clustering":
-        """Move each centre to the mean of its points; a centre without points stays."""
-        centres = self.centres.copy()
-        sizes, costs = [0] * len(centres), [0.0] * len(centres)
-        for found in clusters:
-            mean = np.array(found.sums) / found.size
-            # The cost was measured from the old centre; the parallel axis theorem moves it.
-            surplus = found.size * float(np.sum((mean - centres[found.cluster]) ** 2))
-            centres[found.cluster] = mean
-            sizes[found.cluster] = found.size
-            costs[found.cluster] = max(found.cost - surplus, 0.0)
-        return replace(
-            self,
-            centres=centres,
-            sizes=sizes,
-            costs=costs,
-            iterations=self.iterations + 1,
-            movement=float(np.sum((centres - self.centres) ** 2)),
-        )
-
-
-def assign_to_runs(points: DataFrame, runs: Mapping[int, Clustering]) -> DataFrame:
-    """One row per point and ``run``, with the run's ``weighting`` and the point's nearest cluster.
-
-    The centres travel as one array constant. New values then leave the generated code as it is,
-    so it is compiled once for all iterations.
-    """
-    described = [
-        {"run": number, "weighting": run.weighting, "centres": run.centres.ravel().tolist()}
-        for number, run in runs.items()
-    ]
-    tried = points.select("*", F.inline(F.from_json(F.lit(json.dumps(described)), _RUNS_TYPE)))
-    axes = len(coordinates(points))
-    distances = []
-    for cluster in range(max(len(run.centres) for run in runs.values())):
-        gaps = [f"(z{axis} - get(centres, {cluster * axes + axis}))" for axis in range(axes)]
-        distances.append(F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)))
-    return with_nearest(tried, distances)
-
-
-def iterate(
-    points: DataFrame,
-    starts: Sequence[Clustering],
-    tolerance: float = AT_REST,
-    max_iterations: int = MAX_ITERATIONS,
-) -> list[Clustering]:
-    """Run Lloyd's algorithm from every start until it stops moving or uses up its iterations."""
-    weight = F.get("weights", "weighting")
-    totals = [
-        F.sum(weight).alias("size"),
-        F.array(*(F.sum(weight * z) for z in coordinates(points))).alias("sums"),
-        F.sum(weight * F.col("squared_distance")).alias("cost"),
-    ]
-
-    def unfinished(run: Clustering) -> bool:
-        return run.centres.size > 0 and run.movement > tolerance and run.iterations < max_iterations
-
-    runs = list(starts)
-    while active := {number: run for number, run in enumerate(runs) if unfinished(run)}:
-        sums = assign_to_runs(points, active).groupBy("run", "cluster").agg(*totals)
-        clusters = {number: [] for number in active}
-        for found in sums.collect():
-            if found.size:
-                clusters[found.run].append(found)
-        for number, run in active.items():
-            runs[number] = run.moved_to(clusters[number])
-    return runs
 
 
 def cheapest_clusterings(
@@ -128,20 +29,23 @@ def cheapest_clusterings(
 ) -> list[Clustering]:
     """The cheapest of several k-means starts for each wanted pair of ``k`` and weighting.
 
-    Starts with the same centres would end alike, so only one of them is run.
+    There are a few draws for each start. The most promising different ones are run to the end.
     """
     if starts < 1 or any(k < 1 for k, _ in wanted):
         raise ValueError("k-means needs at least one start and one cluster")
-    candidates = Candidates.draw(points, seed)
-
-    def different_starts(k: int, weighting: int) -> list[Clustering]:
-        randoms = np.random.default_rng([seed, k, weighting]).spawn(starts)
-        drawn = (np.unique(candidates.start(k, weighting, random), axis=0) for random in randoms)
-        return [Clustering(c, weighting) for c in {c.tobytes(): c for c in drawn}.values()]
-
-    begun = [different_starts(k, weighting) for k, weighting in wanted]
-    ended = iter(iterate(points, list(chain(*begun)), CLOSE_ENOUGH, max_iterations))
-    return [min(islice(ended, len(rivals)), key=lambda run: run.cost) for rivals in begun]
+    largest = {weighting: k for k, weighting in sorted(wanted)}
+    draws = draw_centres(points, largest, starts, seed)
+    rivals = [[Clustering(centres[:k], w) for centres in draws[w]] for k, w in wanted]
+    for tolerance in (ROUGHLY_PLACED, CLOSE_ENOUGH):
+        ended = iter(iterate(points, list(chain(*rivals)), tolerance, max_iterations))
+        rivals = [_cheapest_different(list(islice(ended, len(runs))), starts) for runs in rivals]
+    return [runs[0] for runs in rivals]
+
+
+def _cheapest_different(runs: Sequence[Clustering], count: int) -> list[Clustering]:
+    """Runs with the same centres would end alike, so only one of them counts."""
+    different = {np.unique(run.centres.round(9), axis=0).tobytes(): run for run in runs}
+    return sorted(different.values(), key=lambda run: run.cost)[:count]
 
 
 def fit_kmeans(

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import TillhouseError
-from tillhouse.learning.kmeans import MAX_ITERATIONS, STARTS, fit_kmeans
+from tillhouse.learning.kmeans import STARTS, fit_kmeans
+from tillhouse.learning.lloyd import MAX_ITERATIONS
 from tillhouse.learning.points import cached_points, squared_distance, with_nearest
 from tillhouse.learning.scaling import Scaler
 from tillhouse.settings import SEED

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tillhouse.learning.scaling import Scaler
 from tillhouse.sources.scratch import materialize
 
+POINTS_PER_TASK = 250_000
+_FEWEST_POINTS_PER_TASK = 1000
 # P(X <= i) for a Poisson variable with mean 1; a draw beyond these has a chance of 1e-8.
 _POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(i) for i in range(11)))
 
@@ -39,11 +41,12 @@ def cached_points(
 ) -> Iterator[DataFrame]:
     """``weighted_points`` held in memory for many passes, backed by a reliable checkpoint.
 
-    Points are small but costly to process, so they are spread over all cores whatever their size.
+    Points are small but costly to process, so their number sets the partitions, not their bytes.
     """
-    cores = features.sparkSession.sparkContext.defaultParallelism
-    spread = weighted_points(features, scaler, weightings).repartition(cores, "tag")
-    points = materialize(spread).persist()
+    merged = materialize(weighted_points(features, scaler, weightings))
+    count, cores = merged.count(), features.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, 1 + count // _FEWEST_POINTS_PER_TASK)
+    points = merged.repartition(max(math.ceil(count / POINTS_PER_TASK), busy_cores), "tag").persist()
     try:
         yield points
     finally:

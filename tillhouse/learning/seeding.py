@@ -1,94 +1,68 @@
-"""Starting centres for k-means.
+"""Starting centres by k-means++, drawn on the cluster from all points.
 
-As in MLlib's k-means||, Spark picks a fixed number of weighted candidates and the starts are
-chosen among those. The candidates only decide where the search begins: every start is then
-improved and compared on all the points.
+Each further centre is a point, drawn with a chance in proportion to its weight times its squared
+distance from the centres so far. Giving every point an exponential waiting time at that rate and
+taking the first to finish makes the draw one aggregation. All draws share their passes.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.learning.points import coordinates, squared_distance, uniform
+from tillhouse.learning.lloyd import Clustering, assign_to_runs
+from tillhouse.learning.points import coordinates, uniform
 
-CANDIDATES = 2048
-# Every task proposes its own best candidates, so their number is limited too.
-_DRAWING_TASKS = 64
-# One draw for each of these. Greedy draws are better on average but share their local optima.
-_TRIALS_PER_CENTRE = (1, 2, 8)
-_WARM_UP_ITERATIONS = 100
+# Each start has one draw for each of these numbers of points tried per centre. Greedy draws are
+# better on average but share their local optima.
+_TRIALS_PER_CENTRE = (1, 2, 4)
 
 
-@dataclass(frozen=True)
-class Candidates:
-    """A bounded set of positions, with one column of ``weights`` per weighting of the points."""
+@dataclass
+class _Draw:
+    """A draw in progress. Its ``options`` agree in all but their last centre."""
 
-    positions: np.ndarray
-    weights: np.ndarray
+    weighting: int
+    trials: int
+    options: list[np.ndarray]
+    finished: bool = False
 
-    @classmethod
-    def draw(cls, points: DataFrame, seed: int, size: int = CANDIDATES) -> "Candidates":
-        """Draw candidates in one pass, favouring heavy points and points far from the mean.
 
-        Outliers often deserve a cluster of their own, and a uniform draw would miss them. This is
-        priority sampling (Duffield, Lund and Thorup, 2007) with the importances of lightweight
-        coresets (Bachem, Lucic and Krause, 2018); the weights are corrected for the bias.
-        """
-        point = coordinates(points)
-        spread = squared_distance(point, [0.0] * len(point)) / len(point)
-        importance = F.array_max("weights") * (1 + spread)
-        drawn = (
-            points.select(
-                F.array(*point).alias("position"),
-                "weights",
-                importance.alias("importance"),
-                (importance / uniform(F.lit(seed), F.col("tag"))).alias("priority"),
-            )
-            .where(F.col("importance") > 0)
-            .coalesce(_DRAWING_TASKS)
-            .orderBy(F.desc("priority"), "position")
-            .take(size + 1)
-        )
-        cut = drawn.pop().priority if len(drawn) > size else 0.0
-        weights = [np.multiply(row.weights, max(1.0, cut / row.importance)) for row in drawn]
-        return cls(np.array([row.position for row in drawn]), np.array(weights))
+def draw_centres(
+    points: DataFrame, sizes: Mapping[int, int], starts: int, seed: int
+) -> dict[int, list[np.ndarray]]:
+    """Independent draws of ``sizes[weighting]`` centres; fewer if there are fewer distinct points.
 
-    def start(self, k: int, weighting: int, random: np.random.Generator) -> np.ndarray:
-        """The best of a few draws of ``k`` centres; fewer if there are fewer distinct points."""
-        if not self.weights.size or not self.weights[:, weighting].any():
-            return np.empty((0, 0))
-        weights = self.weights[:, weighting]
-        draws = (self._spread_out(k, weights, trials, random) for trials in _TRIALS_PER_CENTRE)
-        settled = (self._warm_up(centres, weights) for centres in draws)
-        return min(settled, key=lambda centres: self._distances(centres).min(axis=0) @ weights)
+    The first ``k`` centres of a draw are themselves a draw of ``k``. One pass both judges the
+    points tried for a centre and proposes those to try for the next.
+    """
+    nothing = np.empty((0, len(coordinates(points))))
+    draws = [_Draw(w, trials, [nothing]) for w in sizes for trials in starts * _TRIALS_PER_CENTRE]
+    aggregates, numbers = _cost_and_proposals(points, seed), count()
+    while open_draws := [draw for draw in draws if not draw.finished]:
+        tried = [(draw, {next(numbers): option for option in draw.options}) for draw in open_draws]
+        runs = {n: Clustering(c, draw.weighting) for draw, own in tried for n, c in own.items()}
+        judged = assign_to_runs(points, runs).groupBy("run").agg(*aggregates)
+        found = {run: (cost, proposals) for run, cost, proposals in judged.collect() if cost}
+        for draw, own in tried:
+            # Costs are compared in single precision, so the order of summing cannot break a tie.
+            best = min(own, key=lambda run: np.float32(found[run][0] if run in found else 0))
+            centres = own[best]
+            draw.finished = best not in found or len(centres) == sizes[draw.weighting]
+            proposals = [nothing] if draw.finished else found[best][1][: draw.trials]
+            draw.options = [np.vstack([centres, point]) for point in proposals]
+    return {w: [draw.options[0] for draw in draws if draw.weighting == w] for w in sizes}
 
-    def _spread_out(
-        self, k: int, weights: np.ndarray, trials: int, random: np.random.Generator
-    ) -> np.ndarray:
-        """K-means++, taking for each further centre the best of some ``trials``."""
-        centres = self.positions[random.choice(len(weights), 1, p=weights / weights.sum())]
-        nearest = self._distances(centres)[0]
-        while len(centres) < k and (pull := weights * nearest).any():
-            picks = random.choice(len(weights), trials, p=pull / pull.sum())
-            outcomes = np.minimum(nearest, self._distances(self.positions[picks]))
-            best = (outcomes @ weights).argmin()
-            centres, nearest = np.vstack([centres, self.positions[picks[best]]]), outcomes[best]
-        return centres
 
-    def _distances(self, centres: np.ndarray) -> np.ndarray:
-        axes = zip(centres.T, self.positions.T, strict=True)
-        return sum(np.subtract.outer(centre, position) ** 2 for centre, position in axes)
+def _cost_and_proposals(points: DataFrame, seed: int) -> list[Column]:
+    pull = F.get("weights", "weighting") * F.coalesce("squared_distance", F.lit(1.0))
 
-    def _warm_up(self, centres: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Move the centres to the means of their candidates, which saves passes over the data."""
-        amounts = [weights, *(weights * self.positions.T)]
-        for _ in range(_WARM_UP_ITERATIONS):
-            nearest = self._distances(centres).argmin(axis=0)
-            sizes, *sums = (np.bincount(nearest, amount, len(centres)) for amount in amounts)
-            moved = np.divide(sums, sizes, out=centres.T.copy(), where=sizes > 0).T
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        return centres
+    def proposal(trial: int) -> Column:
+        chance = uniform(F.lit(seed), F.col("run"), F.col("tag"), F.lit(trial))
+        wait = F.when(pull > 0, -F.log(chance) / pull)
+        return F.array(*(F.min_by(z, wait) for z in coordinates(points)))
+
+    return [F.sum(pull), F.array(*map(proposal, range(max(_TRIALS_PER_CENTRE))))]

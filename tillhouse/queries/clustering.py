@@ -20,7 +20,7 @@ def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the number of activity clusters at which the elbow curve bends most."""
-    return activity_clusters.mark_elbow(elbow_curve(spark, data_dir))
+    return activity_clusters.suggest_cluster_count(Shop(spark, data_dir).activity())
 
 
 def cluster_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
