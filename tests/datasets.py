@@ -106,6 +106,11 @@ def event(
     return moment, kind, product, amount, user, session
 
 
+def month(year: int, number: int) -> int:
+    """A month as ``month_number`` gives it."""
+    return (datetime(year, number, 1) - datetime(1970, 1, 1)).days
+
+
 def csv_record(row: tuple) -> str:
     """A row as a CSV record; its text must be free of commas and quotes."""
     return ",".join("" if value is None else str(value) for value in row)

@@ -1,15 +1,17 @@
 """Deliveries applied twice, or stopped halfway, must equal a full recomputation."""
 
+import math
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_rows
-from tests.datasets import awkward_events, event, frame
+from tests.datasets import awkward_events, event, frame, month
 from tests.faults import Stopped, stopping
 from tillhouse.analytics.customers import customer_metrics
 from tillhouse.analytics.sales import average_price, daily_totals
+from tillhouse.errors import IntegrityError
 from tillhouse.plans.features import backfill_rfm_snapshots
 from tillhouse.plans.increments import (
     CustomerMetricsTable,
@@ -19,6 +21,7 @@ from tillhouse.plans.increments import (
 )
 from tillhouse.plans.maintenance import compact, remove_duplicates
 from tillhouse.schemas import ENRICHED_EVENTS, EVENT_COLUMNS, PRODUCTS
+from tillhouse.sources import files
 from tillhouse.sources.batches import KeyedTable
 from tillhouse.sources.tables import Table, stored_in
 
@@ -71,12 +74,33 @@ def fragmented(spark, warehouse):
 def test_compaction_merges_only_fragmented_months(fragmented):
     events, rows = fragmented
     before = set(events.read().inputFiles())
-    assert compact(events) == [date(2022, 10, 1)]
+    months = compact(events).drop("bytes_before")
+    assert_rows(months, [(date(2022, 10, 1), 5, 1), (date(2022, 11, 1), 1, 1), (None, 1, 1)])
     after = set(events.read().inputFiles())
     assert (len(after), len(after & before)) == (3, 2)
     assert_rows(events.read(), rows)
-    assert compact(events) == []
-    assert set(compact(events, slack=0)) == {date(2022, 10, 1), date(2022, 11, 1), None}
+    compact(events)
+    assert set(events.read().inputFiles()) == after
+    compact(events, slack=0)
+    assert not after & set(events.read().inputFiles())
+    assert_rows(events.read(), rows)
+
+
+def test_a_large_month_is_compacted_into_its_allowance_of_even_files(spark, warehouse):
+    events, target = warehouse.events(), 40_000
+    rows = [event(f"2022-10-{1 + n % 28:02}", user=n**3, session=str(n**2)) for n in range(12_000)]
+    events.replace(frame(spark, rows).repartition(12))
+    (found,) = compact(events, target).collect()
+    assert 1 < found.files_after <= math.ceil(found.bytes_before / target) < found.files_before
+    assert max(file.length for file in events.data_files().collect()) <= 2 * target
+    assert_rows(events.read(), rows)
+
+
+def test_compaction_refuses_changed_rows(fragmented, monkeypatch):
+    events, rows = fragmented
+    monkeypatch.setattr("tillhouse.plans.maintenance._in_few_files", lambda table, _: table.read())
+    with pytest.raises(IntegrityError, match="would change"):
+        compact(events)
     assert_rows(events.read(), rows)
 
 
@@ -90,20 +114,26 @@ def test_a_stopped_compaction_loses_nothing(spark, fragmented):
     with stopping(Table, "_overwrite", wreck_october), pytest.raises(Stopped):
         compact(events)
     assert_rows(events.read(), rows)
-    assert_rows(events.read(stored_in([None, date(2022, 10, 1)])), rows[1:])
+    assert_rows(events.read(stored_in([None, month(2022, 10)])), rows[1:])
     events.add_columns(ENRICHED_EVENTS)
     assert_rows(spark.read.parquet(events.path).select(*EVENT_COLUMNS), rows)
 
 
-@pytest.mark.parametrize("job", [remove_duplicates, lambda events: compact(events, slack=0)])
-def test_a_delivery_can_follow_a_stopped_rewrite(spark, warehouse, job):
+@pytest.mark.parametrize(
+    ("job", "stop"),
+    [
+        (remove_duplicates, (files, "rename", lambda *args: args[-1].endswith("/events"))),
+        (
+            lambda events: compact(events, slack=0),
+            (Table, "_overwrite", lambda table, folder, *rest: folder == table.path),
+        ),
+    ],
+)
+def test_a_delivery_can_follow_a_stopped_rewrite(spark, warehouse, job, stop):
     events, products = warehouse.events(), frame(spark, [], PRODUCTS)
     events.create(ENRICHED_EVENTS)
     merge_delivery(events, frame(spark, HISTORY), products)
-    with (
-        stopping(Table, "_overwrite", lambda table, folder, *rest: folder == table.path),
-        pytest.raises(Stopped),
-    ):
+    with stopping(*stop), pytest.raises(Stopped):
         job(events)
     merge_delivery(events, frame(spark, DELIVERY), products)
     assert_rows(events.read().select(*EVENT_COLUMNS), EVERYTHING)

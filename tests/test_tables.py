@@ -1,14 +1,16 @@
 """Stored tables: their schema, their partitions, and what a failed write leaves behind."""
 
 import shutil
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.datasets import event, frame
+from tests.datasets import event, frame, month
 from tests.faults import Stopped, stopping
 from tillhouse.errors import IntegrityError, MissingTableError, TillhouseError
 from tillhouse.operators.cleaning import dedup_events
@@ -68,7 +70,7 @@ def test_unknown_columns_are_refused(spark, events):
 def test_other_months_are_not_opened(events):
     for part in Path(events.path).glob("*=2022-12-01/*.parquet"):
         part.write_text("damaged on purpose for this test")
-    assert_rows(events.read(stored_in([date(2022, 11, 1), None])), [ROWS[1], ROWS[3]])
+    assert_rows(events.read(stored_in([month(2022, 11), None])), [ROWS[1], ROWS[3]])
     assert_rows(events.read(stored_during(Period(end=datetime(2022, 11, 1)))), ROWS[:2])
 
 
@@ -84,6 +86,39 @@ def test_a_failed_write_or_check_leaves_the_earlier_rows(spark, warehouse, event
     assert folders_of(warehouse) == ["events"]
 
 
+def test_a_rewrite_writes_its_rows_once_and_leaves_nothing_behind(spark, warehouse, events):
+    writes = []
+    events.append(frame(spark, ROWS))
+    with stopping(Table, "_overwrite", lambda *args: writes.append(args)):
+        events.rewrite(dedup_events)
+    assert len(writes) == 1
+    assert_rows(spark.read.parquet(events.path).select(EVENTS.names), ROWS)
+    assert folders_of(warehouse) == ["events"]
+
+
+def test_rows_of_an_earlier_application_stay_beside_the_table_until_its_next_rewrite(
+    spark, warehouse
+):
+    with patch.object(SparkContext, "applicationId", "an earlier one"):
+        warehouse.events().replace(frame(spark, 2 * ROWS))
+    warehouse.events().rewrite(dedup_events)
+    assert_rows(warehouse.events().read(), ROWS)
+    assert folders_of(warehouse) == ["events", "events.staging"]
+    warehouse.events().rewrite(dedup_events)
+    assert folders_of(warehouse) == ["events"]
+
+
+@pytest.mark.parametrize("target", [".parked", "/events", ".staging"])
+def test_a_stop_while_the_folders_change_names_loses_nothing(spark, warehouse, events, target):
+    events.append(frame(spark, ROWS))
+    with stopping(files, "rename", lambda *args: args[-1].endswith(target)), pytest.raises(Stopped):
+        events.rewrite(dedup_events)
+    assert_rows(warehouse.events().read(), ROWS)
+    warehouse.events().rewrite(dedup_events)
+    assert_rows(spark.read.parquet(events.path).select(EVENTS.names), ROWS)
+    assert folders_of(warehouse) == ["events"]
+
+
 def test_a_stop_while_the_old_rows_are_half_gone_loses_nothing(spark, warehouse, events):
     def wreck_old_rows(table, folder, *rest):
         if folder == table.path:
@@ -92,7 +127,7 @@ def test_a_stop_while_the_old_rows_are_half_gone_loses_nothing(spark, warehouse,
 
     events.append(frame(spark, ROWS))
     with stopping(Table, "_overwrite", wreck_old_rows), pytest.raises(Stopped):
-        events.rewrite(dedup_events)
+        events.rewrite(dedup_events, in_place=True)
     assert_rows(warehouse.events().read(), ROWS)
     warehouse.events().rewrite(dedup_events)
     assert_rows(spark.read.parquet(events.path).select(EVENTS.names), ROWS)

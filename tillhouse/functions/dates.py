@@ -4,7 +4,7 @@ Several Spark functions first convert such timestamps to the session's zone, whi
 that fall in a daylight-saving gap. The expressions here give the same answer in every zone.
 """
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,11 +21,6 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def calendar_day(value: date) -> Column:
-    """A literal date."""
-    return F.lit(value.isoformat()).cast("date")
-
-
 def within(time: Column | str, period: Period) -> Column:
     """Whether ``time`` lies in the period. A period open at both ends also admits null times."""
     inside = F.lit(True)
@@ -46,6 +41,11 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def month_number(time: Column | str) -> Column:
+    """The month as the days from 1970 to its start. Unlike a Python date, this fits any year."""
+    return F.unix_date(month_of(time))
+
+
 def day_label(time: Column | str) -> Column:
     """The day written like ``2022-10-31``."""
     return day_of(time).cast("string")

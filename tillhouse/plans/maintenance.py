@@ -1,19 +1,21 @@
 """Jobs that rewrite a stored event table: de-duplication, enrichment and compaction."""
 
 import logging
-import math
-from datetime import date
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import IntegrityError
+from tillhouse.functions.dates import month_number
 from tillhouse.operators.catalog import dedup_products, enrich_events
 from tillhouse.operators.cleaning import dedup_events
 from tillhouse.plans.dimension import replace_dimension
+from tillhouse.plans.stages import digest_of
 from tillhouse.schemas import ATTRIBUTES, EVENT_COLUMNS
-from tillhouse.sources import files
-from tillhouse.sources.tables import STORED_MONTH, Table, Warehouse
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import STORED_MONTH, Table, Warehouse, stored_in
 
 log = logging.getLogger(__name__)
 
@@ -57,24 +59,50 @@ def reenrich(events: Table, refresh: DataFrame) -> None:
     _apply_products(events, dedup_products(refresh), events.row_count())
 
 
-def compact(events: Table, file_bytes: int = FILE_BYTES, slack: int = 4) -> list[date | None]:
-    """Merge the small files that deliveries and streams leave; returns the months rewritten.
-
-    A month is rewritten only if it has over ``slack`` times the files that its size calls for.
-    """
-    if events.row_count() == 0:
-        return []
+def month_files(events: Table) -> DataFrame:
+    """The ``files`` and ``bytes`` of each stored ``month``."""
     month = F.regexp_extract("path", rf"/{STORED_MONTH}=([^/]+)/[^/]+\z", 1).try_cast("date")
-    fragmented = dict(
-        files.listing(events.spark, [events.path])
+    return (
+        events.data_files()
         .groupBy(month.alias("month"))
-        .agg(F.sum("length").alias("bytes"), F.count("*").alias("files"))
-        .where(F.col("files") > slack * F.ceil(F.col("bytes") / file_bytes))
-        .select("month", "bytes")
-        .collect()
+        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
     )
-    if fragmented:
-        parts = math.ceil(sum(fragmented.values()) / file_bytes)
-        events.rewrite_months(fragmented, lambda df: df.repartitionByRange(parts, *EVENT_COLUMNS))
-    log.info("Compacted %d months of %s.", len(fragmented), events.name)
-    return list(fragmented)
+
+
+def compact(events: Table, file_bytes: int = FILE_BYTES, slack: int = 1) -> DataFrame:
+    """Merge the small files that deliveries and streams leave, without changing a row.
+
+    A month is allowed one file for every ``file_bytes`` begun, and is rewritten only if it has over
+    ``slack`` times as many. Returns each ``month`` with its ``files_before``, ``bytes_before`` and
+    ``files_after``.
+    """
+    before = materialize(month_files(events))
+    allowance = F.ceil(F.col("bytes") / file_bytes)
+    fragmented = before.where(F.col("files") > slack * allowance)
+    allowed = dict(fragmented.select(month_number("month"), allowance).collect())
+    if allowed:
+        expected = digest_of(events.read(stored_in(allowed)))
+
+        def require_same_rows(merged: DataFrame) -> None:
+            if digest_of(merged) != expected:
+                raise IntegrityError(f"compaction would change the rows of {events.name}")
+
+        events.replace_months(allowed, _in_few_files(events, allowed), require_same_rows)
+    log.info("Compacted %d months of %s.", len(allowed), events.name)
+    after = month_files(events).select("month", F.col("files").alias("files_after"))
+    both = before.toDF("month", "files_before", "bytes_before").unionByName(after, True)
+    return both.groupBy("month").agg(*(F.sum(name).alias(name) for name in both.columns[1:]))
+
+
+def _in_few_files(events: Table, allowed: Mapping[int | None, int]) -> DataFrame:
+    """Each month's rows in as many partitions as it may have files, split by time.
+
+    The input partition is the last key, so that a flood of copies is spread as well.
+    """
+    small = [month for month, count in allowed.items() if count == 1]
+    parts = [events.read(stored_in(small)).repartition(len(small) + 1, month_number("event_time"))]
+    for month in allowed.keys() - small:
+        rows = events.read(stored_in([month])).withColumn("_origin", F.spark_partition_id())
+        ranged = rows.repartitionByRange(allowed[month], *EVENT_COLUMNS, "_origin")
+        parts.append(ranged.drop("_origin"))
+    return reduce(DataFrame.unionByName, parts)

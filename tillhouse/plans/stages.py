@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.errors import StageError
 from tillhouse.sources.tables import Check, Table
@@ -11,6 +12,13 @@ from tillhouse.sources.tables import Check, Table
 log = logging.getLogger(__name__)
 
 
+def digest_of(rows: DataFrame) -> str:
+    """A short text that is the same for the same rows in any order, repeats counted."""
+    content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
+    count, digest = rows.agg(F.count("*"), F.sum(content)).first()
+    return f"{count} rows, digest {digest}"
+
+
 def is_finished(table: Table, inputs: str) -> bool:
     """Whether the table is complete and was built from inputs of exactly this description."""
     return table.built_from() == inputs

@@ -82,6 +82,13 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
     _rename_over(spark, f"{path}.new", path)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is still free."""
+    system, location = _locate(spark, source)
+    if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def _rename_over(spark: SparkSession, source: str, target: str) -> None:
     system, location = _locate(spark, source)
     rename_mode = _hadoop_class(spark, "Options$Rename")
@@ -90,6 +97,18 @@ def _rename_over(spark: SparkSession, source: str, target: str) -> None:
     _hadoop_class(spark, "FileUtil").rename(system, location, _locate(spark, target)[1], options)
 
 
+def hidden_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
+    """The URIs of the files named ``_*<suffix>`` at or directly in ``path``, which Spark skips."""
+    system, location = _locate(spark, path)
+    found = [system.getFileStatus(location)]
+    if found[0].isDirectory():
+        (literal,) = literal_paths([path])
+        found = system.globStatus(_locate(spark, f"{literal}/_*{suffix}")[1]) or []
+    paths = [status.getPath().toString() for status in found if status.isFile()]
+    hidden = [path for path in paths if path.rpartition("/")[2].startswith("_")]
+    return [_locate(spark, path)[1].toUri().toString() for path in hidden]
+
+
 def literal_paths(paths: Sequence[str]) -> list[str]:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]

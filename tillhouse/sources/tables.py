@@ -1,9 +1,13 @@
 """Stored tables: plain Parquet folders with a declared schema and a safe way to replace rows.
 
 Parquet cannot be changed in place, and Spark empties a folder before it overwrites it. New rows
-for a filled table are therefore staged beside it and copied over it only once they are complete.
-While that copy runs, the table's description points readers to the staged rows, and the next
-writer finishes a copy that was cut short. Each table takes one writer at a time.
+for a filled table are therefore written beside it, once, and the two folders then change names.
+Meanwhile the table's description points readers to the staged rows, and the next writer finishes a
+change that was cut short. Each table takes one writer at a time.
+
+The replaced rows are removed if this application wrote them. Those of an earlier one stay in the
+staging folder until the next replacement writes over them. Where none may stay, ``in_place`` copies
+the staged rows over the old ones instead, at the price of a second write.
 """
 
 import json
@@ -11,14 +15,13 @@ import re
 import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from tillhouse.errors import IntegrityError, MissingTableError, TillhouseError
-from tillhouse.functions.dates import calendar_day, moment, month_of
+from tillhouse.functions.dates import moment, month_of
 from tillhouse.settings import Period
 from tillhouse.sources import files
 from tillhouse.sources.literals import empty_frame
@@ -28,6 +31,7 @@ STORED_MONTH = "stored_month"
 _BOOKKEEPING = "_tables"
 
 Check = Callable[[DataFrame], None]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -37,9 +41,9 @@ def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
-def stored_in(months: Collection[date | None]) -> Column:
-    """A partition filter for the given months; ``None`` stands for events without a time."""
-    dated = F.col(STORED_MONTH).isin([calendar_day(month) for month in months if month])
+def stored_in(months: Collection[int | None]) -> Column:
+    """A partition filter for some ``month_number`` values; ``None`` is for events without a time."""
+    dated = F.unix_date(STORED_MONTH).isin([month for month in months if month is not None])
     return F.when(F.isnull(STORED_MONTH), None in months).otherwise(dated)
 
 
@@ -68,9 +72,12 @@ class _Description:
     columns: dict
     partition_by: Sequence[str]
     built_from: str | None = None
+    # The application that wrote all the rows, if one did.
+    written_by: str | None = None
     staged: bool = False
-    # The months that the staged rows replace, as ISO dates; without a list, they replace all rows.
-    staged_months: Sequence[str | None] | None = None
+    in_place: bool = False
+    # The months that the staged rows replace; without a list, they replace all rows.
+    staged_months: Sequence[int | None] | None = None
 
     @property
     def schema(self) -> StructType:
@@ -87,7 +94,8 @@ class Table:
         self._partition_by = partition_by
         beside = f"{parent or '.'}/{_BOOKKEEPING}/{self.name}"
         self._description_file, self._claim_file = f"{beside}.json", f"{beside}.claim"
-        self._staging = f"{beside}.staging"
+        self._staging, self._parked = f"{beside}.staging", f"{beside}.parked"
+        self._application = spark.sparkContext.applicationId
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
@@ -103,10 +111,11 @@ class Table:
     def read(self, months: Column | None = None) -> DataFrame:
         """The stored rows. ``stored_in`` or ``stored_during`` narrows events to some months."""
         description = self._describe()
-        rows = self._scan(self._staging if description.staged else self.path, description, months)
+        staged = description.staged and files.exists(self.spark, self._staging)
+        rows = self._scan(self._staging if staged else self.path, description, months)
         if description.staged_months is None:
             return rows
-        kept = ~stored_in([day and date.fromisoformat(day) for day in description.staged_months])
+        kept = ~stored_in(description.staged_months)
         others = self._scan(self.path, description, kept if months is None else kept & months)
         return rows.unionByName(others)
 
@@ -118,7 +127,8 @@ class Table:
         """Create the table without rows, unless it exists."""
         if not self.exists():
             self._claim_folder()
-            self._record(_Description(schema.jsonValue(), self._partition_by))
+            writer = None if files.exists(self.spark, self.path) else self._application
+            self._record(_Description(schema.jsonValue(), self._partition_by, written_by=writer))
 
     def add_columns(self, columns: StructType) -> None:
         """Add the columns that the table lacks. Stored rows read as null in them."""
@@ -143,23 +153,32 @@ class Table:
         self.replace(self._conform(rows, self._describe()), check)
 
     def rewrite(
-        self, transform: Callable[[DataFrame], DataFrame], check: Check | None = None
+        self, transform: Transform, check: Check | None = None, in_place: bool = False
     ) -> None:
         """Replace the rows with a query over themselves, keeping the schema."""
-        self._settle()
-        self.reload(transform(self.read()), check)
+        description = self._settle()
+        self.replace(self._conform(transform(self.read()), description), check, in_place=in_place)
 
-    def rewrite_months(
-        self, months: Collection[date | None], transform: Callable[[DataFrame], DataFrame]
+    def replace_months(
+        self, months: Collection[int | None], rows: DataFrame, check: Check | None = None
     ) -> None:
-        """Rewrite some months of an event table. Each row must stay, and stay in its month."""
-        description = self._settle()
-        rows = self._conform(transform(self.read(stored_in(months))), description)
-        days = [month and month.isoformat() for month in months]
-        self._replace_through_staging(rows, replace(description, staged_months=days), None)
+        """Replace some months of an event table in place; ``rows`` must fill exactly those."""
+        staged = replace(self._settle(), in_place=True, staged_months=list(months))
+        self._replace_through_staging(self._conform(rows, staged), staged, check)
+
+    def data_files(self) -> DataFrame:
+        """The ``path`` and ``length`` of each Parquet file, once a stopped change is finished."""
+        self._settle()
+        if not files.exists(self.spark, self.path):
+            return empty_frame(self.spark, "path string, length bigint")
+        return files.listing(self.spark, [self.path]).select("path", "length")
 
     def replace(
-        self, rows: DataFrame, check: Check | None = None, built_from: str | None = None
+        self,
+        rows: DataFrame,
+        check: Check | None = None,
+        built_from: str | None = None,
+        in_place: bool = False,
     ) -> None:
         """Make the table hold exactly ``rows``, with their schema.
 
@@ -168,11 +187,13 @@ class Table:
         """
         earlier = self._settle() if self.exists() else None
         partition_by = earlier.partition_by if earlier else self._partition_by
-        description = _Description(rows.schema.jsonValue(), partition_by, built_from)
+        description = _Description(
+            rows.schema.jsonValue(), partition_by, built_from, self._application
+        )
         if earlier is None:
             self._claim_folder()
         elif check or files.exists(self.spark, self.path):
-            self._replace_through_staging(rows, description, check)
+            self._replace_through_staging(rows, replace(description, in_place=in_place), check)
             return
         self._overwrite(self.path, rows, description)
         if check:
@@ -190,12 +211,14 @@ class Table:
         self, rows: DataFrame, description: _Description, check: Check | None
     ) -> None:
         made_here = not files.exists(self.spark, self._staging)
+        replaces_own_rows = self._describe().written_by == self._application
         try:
             self._overwrite(self._staging, rows, description)
             made_here = True
             if check:
                 check(self._scan(self._staging, description))
             self._record(replace(description, staged=True))
+            made_here = description.in_place or replaces_own_rows
             self._settle()
         finally:
             if made_here and not self._describe().staged:
@@ -204,13 +227,20 @@ class Table:
     def _settle(self, changing: bool = False) -> _Description:
         """Bring staged rows into the table's own folder, ahead of any further write."""
         found = self._describe()
-        if found.staged:
+        if found.in_place:
             scope = "static" if found.staged_months is None else "dynamic"
             self._overwrite(self.path, self._scan(self._staging, found), found, scope)
+        elif found.staged and files.exists(self.spark, self._staging):
+            if files.exists(self.spark, self.path):
+                files.rename(self.spark, self.path, self._parked)
+            files.rename(self.spark, self._staging, self.path)
+        writer = found.written_by if found.written_by == self._application else None
         built_from = None if changing else found.built_from
-        settled = _Description(found.columns, found.partition_by, built_from)
+        settled = _Description(found.columns, found.partition_by, built_from, writer)
         if settled != found:
             self._record(settled)
+        if files.exists(self.spark, self._parked):
+            files.rename(self.spark, self._parked, self._staging)
         return settled
 
     def _describe(self) -> _Description:
