@@ -1,14 +1,21 @@
 """Joins of large tables that broadcast only behind a size check and hold up under skew."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tillhouse.sources.scratch import spool
 
 # A busy key gets this many salts for each partition that its rows would fill.
 _SALTS_PER_PARTITION = 4
+# At four keys to a 64-bit word, a Bloom filter lets 0.5% of other keys pass; at sixteen, 17%.
+_KEYS_PER_WORD = 4
+_MOST_KEYS_PER_WORD = 16
+_MAX_FILTER_WORDS = 4_000_000
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -63,7 +70,8 @@ def lookup_join(
     busy = busy_keys(facts if skew_like is None else skew_like, key_hash)
     salts = F.coalesce("_salts", F.lit(1))
     # The input partition is part of the salt, so that exact copies of a row spread as well.
-    spread = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    plain = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
+    spread = F.pmod(F.hash(F.spark_partition_id(), *plain), salts)
     own_salt = F.when(salts > 1, spread).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
 
@@ -75,6 +83,33 @@ def lookup_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def likely_matches(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored rows that equal a ``wanted`` row in its columns, and a few others, unshuffled.
+
+    The wanted rows become a Bloom filter, sized from their count up to a fixed bound. If they would
+    overfill it, they are first narrowed to those that are stored, by a shuffle of hashes alone.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(stored.schema[key].dataType) for key in wanted.columns))
+    hashes = wanted.select(key_hash.alias("_hash"))
+    count = hashes.count()
+    if count > _MOST_KEYS_PER_WORD * _MAX_FILTER_WORDS:
+        present = stored.select(key_hash.alias("_hash")).distinct()
+        hashes = spool(hashes.distinct().join(present, "_hash", "left_semi"))
+        count = hashes.count()
+    words = min(math.ceil((count + 1) / _KEYS_PER_WORD), _MAX_FILTER_WORDS)
+
+    def word_and_bits(value: Column) -> tuple[Column, Column]:
+        places = (F.shiftright(value, 6 * probe).bitwiseAND(63).cast("int") for probe in range(4))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        return F.shiftrightunsigned(value, 24) % words, reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    word, bits = word_and_bits(F.col("_hash"))
+    bloom = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = word_and_bits(key_hash)
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return stored.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def rows_missing_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ``rows`` that equal no stored row in their columns, with nulls equal to nulls.
 

@@ -5,7 +5,6 @@ that are really new. Applying the same delivery twice therefore changes nothing,
 restart.
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,32 +13,24 @@ from pyspark.sql.types import DateType, StructType
 
 from tillhouse.analytics.customers import activity_measures, lifespan_measures, summed_measures
 from tillhouse.analytics.sales import DAILY_TOTALS, average_price, daily_totals, summed_totals
-from tillhouse.functions.dates import day_of, month_label, month_of, time_slot
+from tillhouse.functions.dates import day_of, month_label, month_number, month_of
 from tillhouse.operators.catalog import enrich_events
 from tillhouse.operators.cleaning import dedup_events, filter_present, purchases
-from tillhouse.operators.joins import rows_missing_from
+from tillhouse.operators.joins import likely_matches, rows_missing_from
 from tillhouse.schemas import EVENT_COLUMNS, EVENTS
 from tillhouse.sources.batches import BatchTable, KeyedTable
 from tillhouse.sources.tables import STORED_MONTH, Table, Warehouse, stored_in
 
-_MAX_BROADCAST_SLOTS = 2_000_000
-_MONTH_SECONDS = 31 * 24 * 3600
-
 
 def unseen_events(delivery: DataFrame, read_stored: Callable[[Column], DataFrame]) -> DataFrame:
     """The distinct delivered events that are not stored. ``read_stored`` takes a month filter.
 
-    Only the delivery's months are read, and of those only the rows in its time slots are shuffled.
-    The slots last a few seconds: just long enough that these months cannot hold more of them than
-    is safe to broadcast, however large the delivery is.
+    Only the delivery's months are read. Of their rows, little more than those that were sent again
+    are shuffled for the exact comparison.
     """
     delivery = delivery.select(*EVENT_COLUMNS)
-    months = [row[0] for row in delivery.select(month_of("event_time")).distinct().collect()]
-    seconds = max(math.ceil(len(months) * _MONTH_SECONDS / _MAX_BROADCAST_SLOTS), 1)
-    slot = F.coalesce(time_slot("event_time", seconds), F.lit(-1))
-    slots = F.broadcast(delivery.select(slot.alias("_slot")).distinct())
-    nearby = read_stored(stored_in(months)).join(slots, slot == F.col("_slot"), "left_semi")
-    return rows_missing_from(delivery, nearby)
+    months = [row[0] for row in delivery.select(month_number("event_time")).distinct().collect()]
+    return rows_missing_from(delivery, likely_matches(read_stored(stored_in(months)), delivery))
 
 
 def preview_delivery(events: Table, delivery: DataFrame) -> DataFrame:
@@ -73,7 +64,11 @@ def merge_delivery(
     ``origin`` labels the added rows, in a column of that name that the table must have.
     """
     enriched = enrich_events(unseen_events(delivery, events.read), products, skew_like=delivery)
-    events.append(enriched if origin is None else enriched.withColumn("origin", F.lit(origin)))
+    if origin is not None:
+        enriched = enriched.withColumn("origin", F.lit(origin))
+    # Otherwise every task would leave a small file in every month that has late events.
+    by_month = enriched.withColumn("_month", month_of("event_time")).hint("rebalance", "_month")
+    events.append(by_month.drop("_month"))
 
 
 class CountedEvents:
@@ -101,9 +96,9 @@ class DailySalesTable:
         self._days = KeyedTable(warehouse.spark, warehouse.path(name), schema, ["sale_day"])
         self._counted = CountedEvents(warehouse.spark, warehouse.path(f"{name}_counted"))
 
-    def apply(self, delivery: DataFrame) -> None:
-        """Upsert the days that gain purchases from the delivery."""
-        batch = self._days.next_batch()
+    def apply(self, delivery: DataFrame, batch: int | None = None) -> None:
+        """Upsert the days that gain purchases, as the next batch or in place of the last one."""
+        batch = self._days.next_batch() if batch is None else batch
         new = self._counted.admit(filter_present(purchases(delivery), "event_time"), batch)
         added = F.col("purchases") if batch > 0 else F.lit(0)
         gained = daily_totals(new).withColumn("added_purchases", added)
@@ -138,9 +133,9 @@ class CustomerMetricsTable:
         self._users = KeyedTable(warehouse.spark, warehouse.path(name), self._SCHEMA, ["user_id"])
         self._counted = CountedEvents(warehouse.spark, warehouse.path(f"{name}_counted"))
 
-    def apply(self, delivery: DataFrame) -> None:
-        """Upsert the users who have new events in the delivery."""
-        batch = self._users.next_batch()
+    def apply(self, delivery: DataFrame, batch: int | None = None) -> None:
+        """Upsert the users who have new events, as the next batch or in place of the last one."""
+        batch = self._users.next_batch() if batch is None else batch
         new = self._counted.admit(filter_present(delivery, "user_id"), batch)
         gained = (
             new.groupBy("user_id", day_of("event_time").alias("day"))
