@@ -6,10 +6,18 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.compare import assert_rows
-from tests.datasets import AWKWARD_TEXT, awkward_events, event, frame, write_drop
+from tests.datasets import AWKWARD_TEXT, awkward_events, csv_record, event, frame, write_drop
 from tillhouse.errors import TillhouseError
 from tillhouse.plans.exports import export_by_month, export_purchases
-from tillhouse.sources.csv_files import export_csv, read_catalog_csv, read_csv, read_events_csv
+from tillhouse.sources.csv_files import (
+    describe_columns,
+    export_csv,
+    read_catalog_csv,
+    read_csv,
+    read_csv_inferred,
+    read_csv_text,
+    read_events_csv,
+)
 
 
 def test_any_text_survives_a_round_trip_in_any_position(spark, tmp_path):
@@ -68,3 +76,30 @@ def test_an_export_never_overwrites_other_files(spark, tmp_path, name):
     with pytest.raises(TillhouseError, match=name):
         export_csv(frame(spark, [event()]), folder)
     assert (tmp_path / name).exists()
+
+
+def test_a_large_event_file_is_split_and_line_breaks_still_round_trip(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    drop = write_drop(tmp_path / "drop", {"a.csv": 200 * [csv_record(event())]})
+    assert read_events_csv(spark, drop).rdd.getNumPartitions() > 5
+    assert_rows(read_events_csv(spark, drop), 200 * [event()])
+    broken, export = 200 * [event(session="two\nlines")], str(tmp_path / "export")
+    export_csv(frame(spark, broken), export)
+    assert_rows(read_events_csv(spark, export, multiLine=True), broken)
+
+
+def test_kinds_and_types_follow_how_all_values_are_written(spark, tmp_path):
+    columns = {
+        "suffixed": ("1d", "2f", "text", "string"),
+        "long_ids": ("1" * 40, "2", "integer", "string"),
+        "counts": ("-1", "", "integer", "bigint"),
+        "prices": ("1", "2.50", "number", "double"),
+        "times": ("2022-10-01 10:00:00", "+12023-01-01 00:00:00.5", "timestamp", "timestamp_ntz"),
+        "impossible": ("2023-02-29 10:00:00", "", "text", "string"),
+        "nothing": ("", '""', "text", "string"),
+    }
+    first, second, kinds, types = zip(*columns.values(), strict=True)
+    (tmp_path / "a.csv").write_text("\n".join(map(",".join, (columns, first, second))))
+    found = describe_columns(read_csv_text(spark, str(tmp_path)))
+    assert_rows(found, zip(columns, range(1, 8), kinds, [2, 2, 1, 2, 2, 1, 0], strict=True))
+    assert read_csv_inferred(spark, str(tmp_path)).dtypes == list(zip(columns, types, strict=True))

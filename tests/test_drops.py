@@ -35,11 +35,19 @@ def test_numbering_survives_a_resized_cluster_and_is_never_silently_off(spark, t
     lines = read_drops(spark, [write_drop(tmp_path, {"a.csv": records})], ["a.csv"])
     configure("spark.sql.leafNodeDefaultParallelism", 3)
     assert_rows(lines.select("line_no", "line_text"), enumerate(["header", *records], start=1))
-    configure("spark.sql.files.maxPartitionBytes", 100)
+    (tmp_path / "a.csv").write_text("\n" * (tmp_path / "a.csv").stat().st_size)
     with pytest.raises(SparkRuntimeException, match="changed while"):
         lines.select("line_no").collect()
 
 
+def test_numbering_neither_changes_nor_follows_the_settings(spark, tmp_path, configure):
+    settings, records = spark.conf.getAll, [str(number) for number in range(2, 500)]
+    lines = read_drops(spark, [write_drop(tmp_path, {"a.csv": records})])
+    assert spark.conf.getAll == settings and lines.sparkSession is spark
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    assert_rows(lines.select("line_no", "line_text"), enumerate(["header", *records], start=1))
+
+
 def test_line_ends_and_compression(spark, tmp_path):
     (tmp_path / "windows.csv").write_bytes(b"h\r\na\rb\r\n\r\nlast")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"h\nz\n"))

@@ -15,6 +15,7 @@ from tillhouse.plans.dimension import replace_dimension, upsert_dimension
 from tillhouse.plans.monthly import MonthlyTables
 from tillhouse.queries.loads import monthly_table_stats
 from tillhouse.schemas import PRODUCTS
+from tillhouse.sources import drops as drop_files
 from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.tables import Table
 
@@ -44,7 +45,7 @@ def test_a_bad_record_rejects_its_file_alone_and_is_reported(warehouse, raw, cap
         table = loading.load_events(warehouse, raw.event_drops)
         assert_rows(table.read(), [OCTOBER, OCTOBER, NOVEMBER])
     rejected = warehouse.table("events_files").read().where("NOT accepted").drop("folder")
-    assert_rows(rejected, [("data_2022_dec.csv", False, 2, 1, 3, "price")])
+    assert_rows(rejected, [("data_2022_dec.csv", False, 2, 1, 3, "price", 0, None)])
     assert "data_2022_dec.csv at line 3: price" in caplog.text
     assert "total_rows=3" in caplog.text
 
@@ -81,17 +82,56 @@ def test_a_second_build_gives_the_same_table(warehouse, raw):
 
 
 def test_a_build_stopped_inside_a_batch_resumes_without_reloading(warehouse, raw):
-    def second_batch_of_records(table, rows, batch):
-        return table.path.endswith("events_loaded") and batch == 1
+    def third_batch_of_records(table, rows, batch):
+        return table.path.endswith("events_loaded") and batch == 2
 
-    with stopping(BatchTable, "write", second_batch_of_records), pytest.raises(Stopped):
-        ResumableBuild(warehouse, raw).run(names_per_batch=1)
-    write_drop(Path(raw.event_drops[0]), {"data_2022_oct.csv": ["would be rejected if reread"]})
+    with stopping(BatchTable, "write", third_batch_of_records), pytest.raises(Stopped):
+        ResumableBuild(warehouse, raw).run(files_per_batch=1)
+    write_drop(Path(raw.event_drops[0]), {"data_2022_nov.csv": ["would be rejected if reread"]})
     audit = ResumableBuild(warehouse, raw).run()
     assert_rows(warehouse.events().read(), BUILT)
     assert audit.where("metric = 'total_rows'").first().row_count == 3
 
 
+def test_a_build_stops_between_files_of_one_name_and_never_reopens_one(warehouse, raw, tmp_path):
+    records = {"a 100%": OCTOBER, "b [1]": NOVEMBER}
+    drops = [
+        write_drop(tmp_path / folder, {"data_2022_oct.csv": [csv_record(row)]})
+        for folder, row in records.items()
+    ]
+    build, opened = ResumableBuild(warehouse, RawFiles(drops, raw.catalog_drops)), []
+    assert build.run(files_per_batch=1, max_batches=1) is None
+    with stopping(drop_files, "_scan_text", lambda spark, paths, names: opened.extend(paths)):
+        build.run()
+    assert opened == [f"file:{drops[1]}/data_2022_oct.csv", *raw.catalog_drops]
+    assert_rows(warehouse.events().read(), BUILT)
+
+
+def test_misencoded_and_hidden_files_are_rejected_and_reported(warehouse, tmp_path, caplog):
+    contents = {
+        "good.csv": "h\n1,,,caf\u00e9\ufffd\n".encode(),
+        "latin.csv": b"h\r\n2,,,x\r\n3,,,caf\xe9\r\n",
+        "header.csv": b"n\xba\n4,,,x\n",
+        "_late.csv": b"h\n5,,,x\n",
+    }
+    (drop := tmp_path / "drop [1]").mkdir()
+    for name, content in contents.items():
+        (drop / name).write_bytes(content)
+    loaded = loading.import_catalog(warehouse, [str(drop)], list(contents)).read()
+    assert_rows(loaded, [(1, None, None, "caf\u00e9\ufffd")])
+    rejected = warehouse.table("raw_catalog_files").read().where("NOT accepted")
+    assert_rows(
+        rejected.select("file_name", "first_invalid_line", "reason"),
+        [
+            ("latin.csv", 3, "bad_encoding"),
+            ("header.csv", 1, "bad_encoding"),
+            ("_late.csv", 0, "hidden_file"),
+        ],
+    )
+    assert "_late.csv" in caplog.text
+    assert MonthlyTables(warehouse).load([str(drop)])["_late"] == 0
+
+
 def test_a_finished_build_does_no_work_until_a_file_is_repaired(warehouse, raw):
     first = ResumableBuild(warehouse, raw).run().collect()
     write_drop(Path(raw.event_drops[0]), {"data_2022_dec.csv": [csv_record(DECEMBER)]})

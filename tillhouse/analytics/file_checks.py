@@ -4,14 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DecimalType,
-    IntegralType,
-    NumericType,
-    TimestampNTZType,
-    TimestampType,
-)
 
 from tillhouse.functions.dates import month_of
 from tillhouse.operators.cleaning import clean_prices
@@ -83,26 +75,3 @@ def usable_prices(lines: DataFrame) -> DataFrame:
     """The price of every well-formed event record that has a readable one, with its raw text."""
     records = split_lines(lines.where(is_record()), FACT.columns)
     return clean_prices(records.select(*ORIGIN_COLUMNS, raw_field("price")), "price_text")
-
-
-def _kind(data_type: DataType) -> str:
-    whole = isinstance(data_type, DecimalType) and data_type.scale == 0
-    if whole or isinstance(data_type, IntegralType):
-        return "integer"
-    if isinstance(data_type, NumericType):
-        return "number"
-    return "timestamp" if isinstance(data_type, TimestampType | TimestampNTZType) else "text"
-
-
-def describe_columns(df: DataFrame) -> DataFrame:
-    """Each column's position, its kind of values and how many of them are present."""
-    columns = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(position).alias("column_position"),
-            F.lit(_kind(field.dataType)).alias("kind"),
-            F.count(df[position - 1]).alias("present"),
-        )
-        for position, field in enumerate(df.schema, start=1)
-    ]
-    return df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_label, month_of
 from tillhouse.operators.catalog import dedup_products, enrich_events, require_key
 from tillhouse.operators.cleaning import dedup_events
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.ranking import number_rows
 from tillhouse.plans.dimension import replace_dimension
 from tillhouse.plans.stages import is_finished, run_stage
 from tillhouse.plans.validation import (
@@ -25,13 +25,14 @@ from tillhouse.schemas import FILE_COLUMNS
 from tillhouse.settings import CATALOG_FILES, MONTHLY_FILES
 from tillhouse.sources import files
 from tillhouse.sources.batches import BatchTable
-from tillhouse.sources.drops import list_drops, read_drops
+from tillhouse.sources.drops import list_drops, read_drops, read_listed
 from tillhouse.sources.layouts import DIMENSION, FACT
 from tillhouse.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 CATALOG_VERDICTS = "products_files"
+FILES_PER_BATCH = 1000
 _TOTALS = ("total_rows", "total_rows_after_dedup", "items_count", "rows_with_category")
 _AUDIT_ROWS_LOGGED = 50
 
@@ -139,43 +140,45 @@ class ResumableBuild:
         return self._ledger.read(before=self._loaded.next_batch())
 
     def run(
-        self, names_per_batch: int = 3, max_batches: int | None = None, retry_rejected: bool = False
+        self,
+        files_per_batch: int = FILES_PER_BATCH,
+        max_batches: int | None = None,
+        retry_rejected: bool = False,
     ) -> DataFrame | None:
         """Do what is left to do and return the audit.
 
         With ``max_batches``, stop after that many batches and return ``None`` if files remain.
         ``retry_rejected`` gives files that were rejected before another chance, after a repair.
         """
-        finished = self.verdicts().where(F.col("accepted") | F.lit(not retry_rejected))
-        finished = finished.select(*FILE_COLUMNS).distinct()
-        names = self._pending_names(finished)
-        for done, first in enumerate(range(0, len(names), names_per_batch)):
+        pending = self._pending_files(retry_rejected)
+        count = pending.count()
+        for done, first in enumerate(range(0, count, files_per_batch)):
             if done == max_batches:
-                log.info("Stopping with %s still to load.", ", ".join(names[first:]))
+                log.info("Stopping with %d files still to load.", count - first)
                 return None
-            self._load_batch(names[first : first + names_per_batch], finished)
+            batch = pending.where(F.col("turn").between(first + 1, first + files_per_batch))
+            self._load_batch(batch.select(*FILE_COLUMNS).collect())
         if not self._allow_empty:
             require_accepted_file(self.verdicts(), self._ledger.path)
         return self._publish()
 
-    def _pending_names(self, finished: DataFrame) -> list[str]:
-        wanted = self._raw.event_names
+    def _pending_files(self, retry_rejected: bool) -> DataFrame:
+        """The wanted files that no batch has finished, each with its ``turn`` from 1."""
+        finished = self.verdicts().where(F.col("accepted") | F.lit(not retry_rejected))
         pending = (
             list_drops(self._spark, self._raw.event_drops)
-            .where(F.col("file_name").isin(*wanted))
+            .where(F.col("file_name").isin(*self._raw.event_names))
             .join(finished, list(FILE_COLUMNS), "left_anti")
         )
-        found = {row.file_name for row in pending.select("file_name").distinct().collect()}
-        return [name for name in dict.fromkeys(wanted) if name in found]
+        return number_rows(pending, FILE_COLUMNS, "turn")
 
-    def _load_batch(self, names: Sequence[str], finished: DataFrame) -> None:
+    def _load_batch(self, listed: Sequence[tuple[str, str]]) -> None:
         batch = self._loaded.next_batch()
-        lines = read_drops(self._spark, self._raw.event_drops, names)
-        with parsed_once(lookup_join(lines, finished, FILE_COLUMNS, "left_anti"), FACT) as parsed:
+        with parsed_once(read_listed(self._spark, self._raw.event_drops, listed), FACT) as parsed:
             self._ledger.write(file_verdicts(parsed, FACT), batch)
             verdicts = self._ledger.read_batches([batch])
             self._loaded.write(accepted_records(parsed, verdicts, FACT), batch)
-        log.info("Loaded %s.", ", ".join(names))
+        log.info("Loaded batch %d, of %d files.", batch, len(listed))
 
     def _publish(self) -> DataFrame:
         warehouse, raw = self._warehouse, self._raw

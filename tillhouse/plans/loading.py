@@ -6,11 +6,15 @@ Each load of whole files keeps the verdict on every file in the table ``<target>
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tillhouse.plans.validation import parsed_once, validated
+from tillhouse.schemas import FILE_COLUMNS
 from tillhouse.settings import CATALOG_FILES, MONTHLY_FILES
 from tillhouse.sources.drops import read_drops
-from tillhouse.sources.layouts import FACT, IMPORT
-from tillhouse.sources.records import invalid_records, parse_lines, valid_records
+from tillhouse.sources.layouts import FACT, IMPORT, Layout
+from tillhouse.sources.records import BAD_ENCODING, invalid_records, parse_lines, valid_records
 from tillhouse.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,6 +60,29 @@ def load_events(
     return table
 
 
+def load_with_report(
+    warehouse: Warehouse, lines: DataFrame, layout: Layout, target: str
+) -> DataFrame:
+    """Store the records of the sound files with their origin, and report on every file.
+
+    The ``verdict`` is loaded, invalid_record, or bad_encoding for a file with ``bad_lines`` that are
+    not valid UTF-8. ``rows_loaded`` is counted in the stored table.
+    """
+    table, verdicts = warehouse.table(target), warehouse.table(f"{target}_files")
+    with validated(lines, layout, verdicts) as records:
+        table.replace(records)
+    counts = table.read().groupBy(*FILE_COLUMNS).count()
+    verdict = F.when(F.col("accepted"), "loaded").when(F.col("misencoded_lines") > 0, BAD_ENCODING)
+    per_file = verdicts.read().join(counts, list(FILE_COLUMNS), "left")
+    return per_file.select(
+        *FILE_COLUMNS,
+        F.col("misencoded_lines").alias("bad_lines"),
+        F.col("first_misencoded_line").alias("first_bad_line"),
+        verdict.otherwise("invalid_record").alias("verdict"),
+        F.coalesce("count", F.lit(0)).alias("rows_loaded"),
+    )
+
+
 def salvage_events(
     warehouse: Warehouse, drops: Sequence[str], target: str = "parsed_events"
 ) -> Table:

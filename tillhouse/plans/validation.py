@@ -12,6 +12,8 @@ from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.schemas import FILE_COLUMNS
 from tillhouse.sources.layouts import Layout
 from tillhouse.sources.records import (
+    BAD_ENCODING,
+    HIDDEN_FILE,
     MALFORMED,
     drop_valid_text,
     is_record,
@@ -25,7 +27,8 @@ log = logging.getLogger(__name__)
 
 VERDICTS = (
     "folder string, file_name string, accepted boolean, records bigint, invalid_records bigint, "
-    "first_invalid_line bigint, reason string"
+    "first_invalid_line bigint, reason string, misencoded_lines bigint, "
+    "first_misencoded_line bigint"
 )
 _REJECTIONS_LOGGED = 20
 
@@ -37,16 +40,19 @@ def parsed_once(lines: DataFrame, layout: Layout) -> AbstractContextManager[Data
 
 def file_verdicts(parsed: DataFrame, layout: Layout) -> DataFrame:
     """Per file: whether it is accepted, and otherwise where and why it first fails."""
-    reasons = [MALFORMED, *layout.columns]
+    reasons = [MALFORMED, BAD_ENCODING, HIDDEN_FILE, *layout.columns]
     invalid_line = F.when(F.isnotnull("reason"), F.col("line_no"))
+    misencoded_line = F.when(F.col("reason") == BAD_ENCODING, F.col("line_no"))
     # Aggregating the reason's number instead of its text spares Spark a sort of all the lines.
     first_reason = F.min_by(F.find_in_set("reason", F.lit(",".join(reasons))), invalid_line)
     return parsed.groupBy(*FILE_COLUMNS).agg(
         (F.count("reason") == 0).alias("accepted"),
         F.count_if(is_record()).alias("records"),
-        F.count("reason").alias("invalid_records"),
+        F.count_if(is_record() & F.isnotnull("reason")).alias("invalid_records"),
         F.min(invalid_line).alias("first_invalid_line"),
         F.element_at(F.lit(reasons), first_reason).alias("reason"),
+        F.count(misencoded_line).alias("misencoded_lines"),
+        F.min(misencoded_line).alias("first_misencoded_line"),
     )
 
 

@@ -43,6 +43,8 @@ def least_rows(name: str, catalog: str) -> str:
 
 
 DIMENSION = least_rows("dimension", "product_catalog")
+LATEST_PRODUCTS = f"""{DIMENSION}, {least_rows("refreshed", "catalog_refresh")},
+latest AS (FROM refreshed UNION ALL FROM dimension ANTI JOIN refreshed USING (product_id))"""
 
 
 def rfm_of(name: str, events: str, as_of: str) -> str:

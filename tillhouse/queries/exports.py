@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics.file_checks import describe_columns
 from tillhouse.plans.build import warehouse_rows
 from tillhouse.plans.exports import export_by_month, export_purchases
 from tillhouse.queries import common_sql as sql
@@ -47,7 +46,7 @@ def export_event_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw log as CSV and restore it with the typed reader, copies included."""
     folder = new_folder(spark, "export")
     csv_files.export_csv(Shop(spark, data_dir).log(), folder)
-    return csv_files.read_events_csv(spark, folder)
+    return csv_files.read_events_csv(spark, folder, multiLine=True)
 
 
 EXPORT_EVENT_LOG_CSV_SQL = "SELECT * FROM shop_events"
@@ -70,7 +69,7 @@ def read_export_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_folder(spark, "export")
     csv_files.export_csv(Shop(spark, data_dir).log(), folder)
-    return describe_columns(csv_files.read_csv_inferred(spark, folder))
+    return csv_files.describe_columns(csv_files.read_csv_text(spark, folder))
 
 
 READ_EXPORT_INFERRED_SQL = " UNION ALL ".join(

@@ -11,10 +11,6 @@ _BUILT = f"""{sql.LOADED}, {sql.DIMENSION_RECORDS},
 {sql.least_rows("dimension", "(FROM listed_accepted WHERE file_name = 'item.csv')")},
 built AS (SELECT * FROM (SELECT DISTINCT * FROM loaded) LEFT JOIN dimension USING (product_id))"""
 
-_DIMENSIONS = f"{sql.DIMENSION}, {sql.least_rows('refreshed', 'catalog_refresh')}"
-_LATEST_PRODUCTS = f"""{_DIMENSIONS},
-latest AS (FROM refreshed UNION ALL FROM dimension ANTI JOIN refreshed USING (product_id))"""
-
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse from the raw files in one run; returns its events.
@@ -29,13 +25,13 @@ BUILD_WAREHOUSE_SQL = f"WITH {_BUILT} SELECT * FROM built"
 
 
 def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a build after its first batch of files, finish it in a second run, and audit it.
+    """Stop a build after its first file, finish it in a second run, and audit it.
 
     The audit has four totals, then the events per month and per type. It equals that of a run that
     was never stopped.
     """
     warehouse, raw = new_warehouse(spark), Shop(spark, data_dir).raw_files()
-    build.ResumableBuild(warehouse, raw).run(max_batches=1)
+    build.ResumableBuild(warehouse, raw).run(files_per_batch=1, max_batches=1)
     return build.ResumableBuild(warehouse, raw).run()
 
 
@@ -90,7 +86,7 @@ def upsert_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UPSERT_PRODUCT_DIMENSION_SQL = f"""
-WITH {_LATEST_PRODUCTS}
+WITH {sql.LATEST_PRODUCTS}
 SELECT *, CASE WHEN product_id NOT IN (SELECT product_id FROM dimension) THEN 'inserted'
                WHEN product_id NOT IN (SELECT product_id FROM refreshed) THEN 'kept'
                WHEN product_id IN (SELECT product_id FROM (FROM refreshed EXCEPT FROM dimension))
@@ -129,7 +125,7 @@ def reenrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REENRICH_EVENTS_SQL = f"""
-WITH {_LATEST_PRODUCTS} SELECT * FROM shop_events LEFT JOIN latest USING (product_id)
+WITH {sql.LATEST_PRODUCTS} SELECT * FROM shop_events LEFT JOIN latest USING (product_id)
 """
 
 

@@ -7,7 +7,7 @@ text as null. Here null is a bare empty field, empty text is ``""`` and quotes a
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,12 @@ _DIALECT = {
 _WRITTEN_NAMES = ("part-", "_SUCCESS", "_temporary")
 _WRITTEN_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _ACCEPTED_TIME = "yyyy-MM-dd HH:mm:ss[.SSSSSS][' UTC']"
+# How the values of each kind are written, from the narrowest kind to the widest.
+_SPELLINGS = {
+    "integer": r"[+-]?\d+",
+    "number": r"[+-]?(?:\d++\.?\d*+|\.\d+)(?:[eE][+-]?\d+)?",
+    "timestamp": r"[+-]?\d{4,6}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,9})?(?: UTC)?",
+}
 
 
 def _require_only_exports(spark: SparkSession, folder: str) -> None:
@@ -67,8 +73,11 @@ def read_csv(
 
 
 def read_events_csv(spark: SparkSession, paths: str | list[str], **options: object) -> DataFrame:
-    """Read trusted event files as one DataFrame, repeated rows included."""
-    return read_csv(spark, paths, EVENTS, **options)
+    """Read trusted event files as one DataFrame, repeated rows included.
+
+    A large file is split among tasks. If its text may hold line breaks, pass ``multiLine=True``.
+    """
+    return read_csv(spark, paths, EVENTS, **{"multiLine": False, **options})
 
 
 def read_catalog_csv(spark: SparkSession, paths: str | list[str], **options: object) -> DataFrame:
@@ -76,7 +85,49 @@ def read_catalog_csv(spark: SparkSession, paths: str | list[str], **options: obj
     return read_csv(spark, paths, PRODUCTS, **options)
 
 
-def read_csv_inferred(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read CSV files, taking the names from the header and the types from all the values."""
+def read_csv_text(spark: SparkSession, paths: str | list[str], **options: object) -> DataFrame:
+    """Read CSV files as text columns named by the header; empty text is null.
+
+    An export has one file per task that wrote it. For other files without line breaks in their
+    text, ``multiLine=False`` lets Spark split them.
+    """
     reader = spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True)
-    return reader.csv(paths, inferSchema=True)
+    return reader.options(**options).csv(paths)
+
+
+def describe_columns(text: DataFrame) -> DataFrame:
+    """Each text column's position, the first kind that fits all its values, and how many it has."""
+
+    def description(position: int, name: str) -> Column:
+        value, kind = text[position - 1], F.lit("text")
+        for label, pattern in reversed(_SPELLINGS.items()):
+            fits = value.rlike(rf"\A(?:{pattern})\z")
+            if label == "timestamp":
+                fits = F.when(fits, value.try_cast("timestamp_ntz").isNotNull()).otherwise(fits)
+            kind = F.when(F.bool_and(fits), label).otherwise(kind)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("column_position"),
+            kind.alias("kind"),
+            F.count(value).alias("present"),
+        )
+
+    columns = F.array(*(description(*column) for column in enumerate(text.columns, start=1)))
+    return text.agg(columns.alias("columns")).select(F.inline("columns"))
+
+
+def read_csv_inferred(spark: SparkSession, paths: str | list[str], **options: object) -> DataFrame:
+    """Read CSV files, giving each column the type of the kind that ``describe_columns`` finds.
+
+    Whole numbers beyond 64 bits stay text, so that no id loses a digit.
+    """
+    text = read_csv_text(spark, paths, **options)
+    types = {"number": "double", "timestamp": "timestamp_ntz", "text": "string"}
+    columns = [text[position] for position in range(len(text.columns))]
+    fit = text.agg(*(F.count(c) == F.count(c.try_cast("long")) for c in columns)).first()
+    kinds = [row.kind for row in describe_columns(text).collect()]
+    typed = (
+        column.cast(types.get(kind, "long" if fits else "string"))
+        for column, kind, fits in zip(columns, kinds, fit, strict=True)
+    )
+    return text.select(*typed).toDF(*text.columns)

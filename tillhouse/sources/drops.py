@@ -4,9 +4,11 @@ A drop is a folder of text files or a single file. It may also be a path ending
 whose rows are the lines of such files already: ``folder, file_name, line_no, line_text``.
 """
 
+import json
 import re
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 from tillhouse.errors import TillhouseError
 from tillhouse.schemas import FILE_COLUMNS, LINES
 from tillhouse.sources import files
+from tillhouse.sources.literals import empty_frame, small_frame
+from tillhouse.sources.records import HIDDEN_FILE_LINE
 from tillhouse.sources.scratch import materialize
 
 # A million splits are about 130 TB of text, and a few hundred megabytes to broadcast.
@@ -31,11 +35,30 @@ def read_drops(
     tables, folders = _by_kind(spark, drops)
     parts = [spark.read.schema(LINES).parquet(*tables)] if tables else []
     if folders:
-        parts.append(_number_lines(spark, folders, names))
+        parts.append(_number_lines(_scan_text(spark, folders, names), folders))
+        parts.append(_hidden_files(spark, folders))
     lines = reduce(DataFrame.unionByName, parts)
     return lines if names is None else lines.where(F.col("file_name").isin(*names))
 
 
+def read_listed(
+    spark: SparkSession, drops: Sequence[str], listed: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """The lines of a batch of the files that ``list_drops`` names. No other text file is opened."""
+    tables, folders = _by_kind(spark, drops)
+    parts = [spark.read.schema(LINES).parquet(*tables)] if tables else []
+    roots = {unquote(files.folder_uri(spark, folder)) for folder in folders}
+    if paths := [f"{folder}/{name}" for folder, name in listed if folder in roots]:
+        parts.append(_number_lines(_scan_text(spark, paths, None), folders))
+        parts.append(_hidden_files(spark, folders))
+    wanted = F.from_json(F.lit(json.dumps(listed)), "array<array<string>>")
+    batch = spark.range(1, numPartitions=1).select(F.explode(wanted).alias("file"))
+    lines = reduce(DataFrame.unionByName, parts)
+    # The range lets a table of lines skip the row groups of other folders.
+    nearby = lines.where(F.col("folder").between(min(listed)[0], max(listed)[0]))
+    return nearby.join(F.broadcast(batch), F.array(*FILE_COLUMNS) == F.col("file"), "left_semi")
+
+
 def list_drops(spark: SparkSession, drops: Sequence[str]) -> DataFrame:
     """The ``folder`` and ``file_name`` of every non-empty file, without reading any text."""
     tables, folders = _by_kind(spark, drops)
@@ -44,6 +67,7 @@ def list_drops(spark: SparkSession, drops: Sequence[str]) -> DataFrame:
         listing = files.listing(spark, folders)
         names = _file_columns(spark, folders, F.col("_metadata.file_path"))
         parts.append(listing.where(F.col("length") > 0).select(names))
+        parts.append(_hidden_files(spark, folders).select(*FILE_COLUMNS))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
@@ -70,44 +94,55 @@ def _file_columns(spark: SparkSession, folders: Sequence[str], uri: Column) -> l
     return [decoded(1).alias("folder"), decoded(2).alias("file_name")]
 
 
-def _pin_split_size(spark: SparkSession) -> None:
-    """Keep the size of splits from following the number of cores, which changes with executors."""
-    if spark.conf.get(_LEAST_SPLITS_SETTING, None) is None:
+def _frozen_session(spark: SparkSession) -> SparkSession:
+    """A private copy of the session in which splits do not follow the changing number of cores."""
+    frozen = spark.newSession()
+    for key, value in spark.conf.getAll.items() - frozen.conf.getAll.items():
+        frozen.conf.set(key, value)
+    if frozen.conf.get(_LEAST_SPLITS_SETTING, None) is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         cores = spark.sparkContext.defaultParallelism
-        spark.conf.set(_LEAST_SPLITS_SETTING, max(partitions, cores))
+        frozen.conf.set(_LEAST_SPLITS_SETTING, max(partitions, cores))
+    return frozen
 
 
-def _scan_text(
-    spark: SparkSession, folders: Sequence[str], names: Sequence[str] | None
-) -> DataFrame:
-    """Each line's ``value``, with its file's ``uri``, its ``split`` and a consecutive ``id``."""
-    _pin_split_size(spark)
-    reader = spark.read.options(recursiveFileLookup=True, lineSep="\n")
+def _scan_text(spark: SparkSession, paths: Sequence[str], names: Sequence[str] | None) -> DataFrame:
+    """Each line's ``value``, with its file's ``uri``, its ``split`` and a consecutive ``id``.
+
+    Files are split by the settings of the session that listed them, so every scan agrees.
+    """
+    reader = _frozen_session(spark).read.options(recursiveFileLookup=True, lineSep="\n")
     if names:
         base_names = (re.escape(name.rpartition("/")[2]).replace(",", r"\,") for name in names)
         reader = reader.option("pathGlobFilter", "{" + ",".join(base_names) + "}")
-    return reader.text(files.literal_paths(folders)).select(
+    text = reader.text(files.literal_paths(paths)).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("id"),
         "value",
     )
+    # The union hands the rows back to the caller's session.
+    return empty_frame(spark, text.schema).union(text)
 
 
-def _number_lines(
-    spark: SparkSession, folders: Sequence[str], names: Sequence[str] | None
-) -> DataFrame:
+def _hidden_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """One stand-in line for each CSV file that Spark cannot read, so that a load reports it."""
+    found = {(uri,) for folder in folders for uri in files.hidden_files(spark, folder, ".csv")}
+    place = _file_columns(spark, folders, F.col("uri"))
+    hidden = small_frame(spark, sorted(found), "uri string")
+    return hidden.select(*place, F.lit(HIDDEN_FILE_LINE).alias("line_no")).to(LINES)
+
+
+def _number_lines(text: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Number the lines of text files without giving a whole file to one task.
 
     A scan hands out consecutive ids within each split of a file. A first scan counts the lines
     per split, which tells how far the ids of each split are from its line numbers. The second
     scan fails rather than guess if it meets a split or an id that the first did not.
     """
-    text = _scan_text(spark, folders, names)
     sizes = text.groupBy("uri", "split").agg(F.count("*").alias("n"), F.min("id").alias("first"))
     lines_before = F.sum("n").over(Window.partitionBy("uri").orderBy("split")) - F.col("n")
-    place = _file_columns(spark, folders, F.col("uri"))
+    place = _file_columns(text.sparkSession, folders, F.col("uri"))
     splits = materialize(sizes.select("*", *place, lines_before.alias("before")))
     if splits.count() <= _MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
@@ -115,6 +150,8 @@ def _number_lines(
     changed = F.raise_error(F.concat("uri", F.lit(" or its splits changed while it was read")))
     origin = F.struct(*FILE_COLUMNS, (F.col("before") + offset + 1).alias("line_no"))
     checked = F.when(offset.between(0, F.col("n") - 1), origin).otherwise(changed)
-    unterminated = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    # Cutting by characters could take an invalid last byte along with the line end.
+    shortened = F.substring(value.cast("binary"), 1, F.octet_length(value) - 1).cast("string")
+    unterminated = F.when(value.endswith("\r"), shortened).otherwise(value)
     located = text.join(splits, ["uri", "split"], "left").withColumn("origin", checked)
     return located.select("origin.*", unterminated.alias("line_text"))

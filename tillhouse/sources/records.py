@@ -15,6 +15,10 @@ from tillhouse.schemas import ORIGIN_COLUMNS, QUARANTINED_LINES
 from tillhouse.sources.layouts import Layout
 
 MALFORMED = "malformed"
+BAD_ENCODING = "bad_encoding"
+HIDDEN_FILE = "hidden_file"
+# Spark skips files whose names start with an underscore. One line of this number stands for each.
+HIDDEN_FILE_LINE = 0
 
 # Possessive quantifiers keep matching linear and off the stack, however long the line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
@@ -67,22 +71,28 @@ def does_not_fit(layout: Layout, name: str) -> Column:
 
 
 def is_valid(layout: Layout) -> Column:
-    """Whether a split line is well formed and all its fields fit the layout."""
-    valid = F.col("well_formed")
+    """Whether a split line is well-formed UTF-8 and all its fields fit the layout."""
+    valid = F.col("well_formed") & F.is_valid_utf8("line_text")
     for name in layout.columns:
         valid &= ~does_not_fit(layout, name)
     return valid
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add the typed fields and a ``reason`` to every line; headers and valid records have none.
+    """Add the typed fields and a ``reason`` to every line; sound lines have none.
 
-    The reason is ``malformed`` for bad quoting or a wrong number of fields, and otherwise the
-    name of the first field that does not fit its type.
+    The reason is ``bad_encoding`` for any line, even a header, that is not valid UTF-8. For a record
+    it is otherwise ``malformed`` for bad quoting or a wrong number of fields, or else the name of
+    the first field that does not fit its type.
     """
     values = {name: kind.convert(raw_field(name)) for name, kind in layout.fields.items()}
     typed = _evaluate_once(split_lines(lines, layout.columns), values)
-    reason = F.when(~is_record(), None).when(~F.col("well_formed"), MALFORMED)
+    reason = (
+        F.when(F.col("line_no") == HIDDEN_FILE_LINE, HIDDEN_FILE)
+        .when(~F.is_valid_utf8("line_text"), BAD_ENCODING)
+        .when(~is_record(), None)
+        .when(~F.col("well_formed"), MALFORMED)
+    )
     for name in layout.columns:
         reason = reason.when(raw_field(name).isNotNull() & F.col(name).isNull(), name)
     return typed.select(*lines.columns, *layout.columns, reason.alias("reason"))
