@@ -1,12 +1,17 @@
 """Comparing DataFrames with expected rows and with SQL run by DuckDB."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
+LABEL = "tests.label"
 _DUCKDB_TYPES = {
     "varchar": "string",
     "integer": "int",
@@ -34,6 +39,26 @@ def plan_of(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def stored_plans() -> Iterator[dict[str, list[str]]]:
+    """Collects the plan of every write and checkpoint, under its session's ``LABEL`` setting."""
+    plans = defaultdict(list)
+
+    def recording(original: Callable) -> Callable:
+        def record(owner: DataFrame | DataFrameWriter, *args: object, **kwargs: object) -> object:
+            df = owner if isinstance(owner, DataFrame) else owner._df
+            plans[df.sparkSession.conf.get(LABEL, "")].append(plan_of(df))
+            return original(owner, *args, **kwargs)
+
+        return record
+
+    sinks = [(DataFrameWriter, name) for name in ("save", "parquet", "csv")]
+    with ExitStack() as patches:
+        for owner, name in [*sinks, (ClassicDataFrame, "checkpoint")]:
+            patches.enter_context(patch.object(owner, name, recording(getattr(owner, name))))
+        yield plans
+
+
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -31,6 +31,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True)
+def several_merges(monkeypatch):
+    """Makes even a few tasks need both levels of merging."""
+    monkeypatch.setattr("tillhouse.analytics.sketches.TASKS_PER_MERGE", 2)
+
+
 def assert_quartiles_close(found, exact):
     assert sorted(row[0] for row in found) == sorted(exact)
     for label, n, low, *quartiles, high in found:

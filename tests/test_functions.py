@@ -6,8 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.datasets import SESSION, frame
-from tillhouse.functions import dates, fields, numbers
+from tests.datasets import SESSION, event, frame
+from tillhouse.functions import dates, fields, measures, numbers
 from tillhouse.settings import ALL_TIME, Period
 
 
@@ -90,3 +90,31 @@ def test_conversions_take_only_the_exact_spelling(spark, kind, fitting, unfit):
     texts = frame(spark, [(text,) for text in (*fitting, *unfit)], "raw string")
     converted = dict(texts.select("raw", kind.convert(F.col("raw"))).collect())
     assert converted == fitting | dict.fromkeys(unfit)
+
+
+def test_six_decimals_and_a_name_with_its_value(spark):
+    values = [4.9323264, 1234567.5, -79.37, 0.0078125, 0.0]
+    labels = [numbers.decimal_label(F.lit(value)) for value in values]
+    assert evaluate(spark, *labels) == tuple(f"{value:.6f}" for value in values)
+    share = numbers.percent_label(F.lit(54.58))
+    assert evaluate(
+        spark,
+        numbers.named_label(F.lit("view"), share),
+        numbers.named_label(F.lit(None), share),
+        numbers.named_label(F.lit("Mean"), labels[0], ": "),
+    ) == ("view\n54.6%", "54.6%", "Mean: 4.932326")
+
+
+@pytest.mark.parametrize(
+    ("prices", "expected"),
+    [
+        ([("1969-01-01 00:00:00.000001", "-1.00"), ("1969-01-01", "5"), (None, "9")], "-1.00"),
+        ([("9999-01-01", None), ("9999-01-01", "-9999999999999999.99")], "-9999999999999999.99"),
+        ([("0001-01-02", "9999999999999999.99"), ("0001-01-02", "3")], "9999999999999999.99"),
+        ([("2023-01-02", None), ("2023-01-01", "3")], None),
+    ],
+)
+def test_the_last_price_goes_by_time_and_then_by_price(spark, prices, expected):
+    events = frame(spark, [event(time, price=price) for time, price in prices])
+    (found,) = events.agg(measures.last_price(F.col("event_time"))).first()
+    assert found == (expected and Decimal(expected))

@@ -5,10 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_rows, plan_of
+from tests.compare import assert_matches_sql, assert_rows, plan_of, stored_plans
 from tests.datasets import event, frame
 from tillhouse.analytics.affinity import products_bought_together
-from tillhouse.operators.joins import fits_broadcast, lookup_join, measured, rows_missing_from
+from tillhouse.operators.joins import (
+    busy_keys,
+    fits_broadcast,
+    likely_matches,
+    lookup_join,
+    measured,
+    rows_missing_from,
+)
 from tillhouse.queries import customers, estimates, merchandise, prices, quality, sales, traffic
 from tillhouse.queries.inputs import Shop
 
@@ -39,6 +46,25 @@ def test_a_salted_join_fills_its_tasks_evenly(skewed_facts, lookup, as_if_large)
     assert fullest_task(lookup_join(skewed_facts, lookup, ["key"])) < 2000
 
 
+def test_only_keys_above_a_partitions_share_get_salts(spark, skewed_facts):
+    assert_rows(busy_keys(skewed_facts, F.col("key")), [(0, 11), (None, 11)])
+    assert busy_keys(spark.range(9000), F.col("id") % 9).isEmpty()
+
+
+@pytest.mark.parametrize("most_words", [4_000_000, 500])
+def test_late_rows_in_every_second_let_little_but_resent_history_pass(
+    spark, monkeypatch, most_words
+):
+    monkeypatch.setattr("tillhouse.operators.joins._MAX_FILTER_WORDS", most_words)
+    second = F.timestamp_seconds(F.col("id") % 20_000).cast("timestamp_ntz").alias("event_time")
+    history = spark.range(100_000).select(second, "id")
+    delivery = spark.range(99_000, 120_000).select(second, "id")
+    passed = likely_matches(history, delivery)
+    assert passed.where("id >= 99000").count() == 1000
+    assert passed.count() < 1000 + 0.007 * 99_000
+    assert "SortMergeJoin" not in plan_of(passed)
+
+
 def test_a_lookup_is_broadcast_only_below_the_threshold(skewed_facts, lookup, configure):
     assert "SortMergeJoin" not in plan_of(lookup_join(skewed_facts, lookup, ["key"]))
     configure("spark.sql.autoBroadcastJoinThreshold", 1000)
@@ -83,7 +109,7 @@ def test_one_scan_reads_only_the_needed_columns(spark, sample_dir, query, column
     ("query", "shuffles"),
     [
         (quality.remove_near_duplicates, 1),
-        (estimates.approx_price_quartiles, 1),
+        (estimates.approx_price_quartiles, 2),
         (customers.rfm_features, 2),
         (customers.customer_metrics, 3),
     ],
@@ -105,6 +131,30 @@ def test_a_huge_basket_is_not_paired_with_itself(spark):
     assert_rows(products_bought_together(events), [(0, 1, 2, 2, 2, 50_000.0)])
 
 
+def test_baskets_are_paired_once_even_without_broadcasts(spark, awkward_dir, as_if_large):
+    with stored_plans() as plans:
+        pairs = products_bought_together(Shop(spark, awkward_dir).log())
+    everything = "".join([*plans[""], plan_of(pairs)])
+    assert len(re.findall(r"Join condition: \(product_a#\w+ < product_b", everything)) == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        estimates.approx_price_quartiles,
+        estimates.approx_user_quartiles,
+        estimates.approx_active_users,
+        estimates.approx_frequent_keys,
+        prices.product_price_history,
+        traffic.abandoned_carts,
+    ],
+)
+def test_a_scan_is_neither_narrowed_nor_sorted(spark, sample_dir, query):
+    with stored_plans() as plans:
+        result = query(spark, sample_dir)
+    assert not re.search("Coalesce|SortAggregate", "".join([*plans[""], plan_of(result)]))
+
+
 def test_baskets_cut_into_blocks_give_the_same_pairs(spark, awkward_dir):
     pairs = products_bought_together(Shop(spark, awkward_dir).log(), block_size=2)
     assert_matches_sql(pairs, merchandise.PRODUCTS_BOUGHT_TOGETHER_SQL, awkward_dir)

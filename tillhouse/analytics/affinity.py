@@ -44,7 +44,8 @@ def products_bought_together(events: DataFrame, block_size: int = 128) -> DataFr
         F.col("basket") < F.col("last")
     )
     membership = contents.select("basket", "product_id", F.lit(1).alias("restored"))
-    pairs = lookup_join(_candidates(prefixes, block_size), membership, ["basket", "product_id"])
+    candidates = spool(_candidates(prefixes, block_size))
+    pairs = lookup_join(candidates, membership, ["basket", "product_id"])
 
     both = F.col("met") + F.coalesce("restored", F.lit(0))
     lift = as_double(both) * F.lit(basket_count) / (as_double("baskets_a") * F.col("baskets_b"))

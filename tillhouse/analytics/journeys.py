@@ -16,6 +16,7 @@ from tillhouse.functions.measures import (
     REMOVE_FROM_CART,
     VIEW,
     has_type,
+    last_price,
     purchase_count,
     purchase_revenue,
 )
@@ -114,15 +115,14 @@ def abandoned_carts(events: DataFrame, wait: timedelta = timedelta(days=7)) -> D
     """
     usable = filter_present(events, "event_time", "product_id", "user_id")
     seconds = int(wait.total_seconds())
-    last_cart = F.max(F.when(has_type(CART), F.struct("event_time", "price")))
     carted_at = F.col("carted_at")
     carts = (
         filter_present(usable, "user_session")
         .where(F.col("event_type").isin(CART, REMOVE_FROM_CART))
         .groupBy(*_JOURNEY)
         .agg(
-            last_cart["event_time"].alias("carted_at"),
-            last_cart["price"].alias("price"),
+            F.max(_time_of(CART)).alias("carted_at"),
+            last_price(_time_of(CART)).alias("price"),
             F.max(_time_of(REMOVE_FROM_CART)).alias("removed_at"),
         )
         .where(carted_at.isNotNull() & (F.isnull("removed_at") | (F.col("removed_at") < carted_at)))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.buyers import buyer_stats, per_buyer, priced_purchases
 from tillhouse.functions.dates import day_of
+from tillhouse.functions.measures import last_price
 from tillhouse.functions.numbers import as_double
 from tillhouse.operators.catalog import enrich_events
 from tillhouse.operators.cleaning import filter_present
@@ -57,7 +58,7 @@ def price_history(events: DataFrame) -> DataFrame:
         filter_present(events, "product_id", "event_time")
         .where(F.col("price") > 0)
         .groupBy("product_id", day_of("event_time").alias("valid_from"))
-        .agg(F.max(F.struct("event_time", "price"))["price"].alias("price"))
+        .agg(last_price(F.col("event_time")).alias("price"))
     )
     product = Window.partitionBy("product_id")
     by_day = product.orderBy("valid_from")

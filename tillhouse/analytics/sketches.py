@@ -1,4 +1,8 @@
-"""Estimates from summaries of bounded size, for questions whose exact answer costs a shuffle."""
+"""Estimates from summaries of bounded size, for questions whose exact answer costs a shuffle.
+
+Every task summarises its own split. The summaries are merged in two levels, first by groups of tasks
+and then over the groups, so that tasks grow with the input and no merge does.
+"""
 
 from collections.abc import Sequence
 
@@ -12,73 +16,63 @@ from tillhouse.functions.numbers import as_double
 from tillhouse.operators.cleaning import filter_present
 from tillhouse.settings import REPORTING_PERIOD, Period
 
-# A quartile estimate is off by at most one in this many positions.
-QUANTILE_ACCURACY = 4000
+# With a KLL sketch of this size, 99% of quartile estimates are within 0.04% of their true rank.
+QUANTILE_SKETCH_SIZE = 8192
 # 2^15 registers give distinct counts a standard error of 0.6%.
 HLL_BITS = 15
 EVERYTHING = "all"
+TASKS_PER_MERGE = 1024
+
 
+def _summaries(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """The first level: each key's row count ``n`` and measures within one group of tasks."""
+    grouped = rows.withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
+    return grouped.groupBy(key, "tasks").agg(F.count("*").alias("n"), *measures).drop("tasks")
 
-def _few_summaries(df: DataFrame) -> DataFrame:
-    """Let each task summarise many splits, so the summaries to merge do not grow with the data."""
-    return df.coalesce(max(256, 2 * df.sparkSession.sparkContext.defaultParallelism))
 
+def _quantile_sketches(rows: DataFrame, key: str, column: str) -> DataFrame:
+    sketch = F.kll_sketch_agg_double(as_double(column), QUANTILE_SKETCH_SIZE).alias("sketch")
+    return _summaries(rows, key, F.min(column).alias("low"), F.max(column).alias("high"), sketch)
 
-def _quartile_estimates(column: str) -> list[Column]:
-    estimates = F.percentile_approx(as_double(column), [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-    return [estimates[quarter - 1].alias(f"q{quarter}") for quarter in (1, 2, 3)]
+
+def _quartile_estimates(sketches: DataFrame, key: str, name: str) -> DataFrame:
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    quartiles = F.kll_sketch_get_quantile_double(merged, F.lit([0.25, 0.5, 0.75]))
+    return sketches.groupBy(key).agg(
+        F.sum("n").alias("n"),
+        F.min("low").alias(f"min_{name}"),
+        *(quartiles[quarter - 1].alias(f"q{quarter}") for quarter in (1, 2, 3)),
+        F.max("high").alias(f"max_{name}"),
+    )
 
 
 def approx_price_quartiles(log: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Estimated price quartiles per month and overall, in one pass over the raw log."""
     prices = priced_purchases(log, period).select(month_of("event_time").alias("month"), "price")
-    label = F.when(F.grouping("month") == 1, EVERYTHING).otherwise(month_label("month"))
-    periods = (
-        _few_summaries(prices)
-        .rollup("month")
-        .agg(
-            label.alias("period_label"),
-            F.count("*").alias("n"),
-            F.min("price").alias("min_price"),
-            *_quartile_estimates("price"),
-            F.max("price").alias("max_price"),
-        )
-    )
-    return periods.where(F.col("n") > 0).drop("month")
+    labels = F.explode(F.array(month_label("month"), F.lit(EVERYTHING)))
+    sketches = _quantile_sketches(prices, "month", "price").withColumn("period_label", labels)
+    return _quartile_estimates(sketches, "period_label", "price")
 
 
 def approx_buyer_quartiles(events: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Estimated quartiles of the buyers' purchase counts, total spend and mean price."""
     measures = ["frequency", "total_spent", "avg_price"]
     buyers = buyer_stats(events, period).select([as_double(name).alias(name) for name in measures])
-    return (
-        _few_summaries(buyers)
-        .unpivot([], measures, "measure", "value")
-        .groupBy("measure")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("value").alias("min_value"),
-            *_quartile_estimates("value"),
-            F.max("value").alias("max_value"),
-        )
-    )
+    values = buyers.unpivot([], measures, "measure", "value")
+    return _quartile_estimates(_quantile_sketches(values, "measure", "value"), "measure", "value")
 
 
 def daily_user_sketches(log: DataFrame) -> DataFrame:
     """Per day, the row count and HyperLogLog sketches of the users and of the buyers."""
     rows = filter_present(log, "user_id", "event_time").select(
         day_of("event_time").alias("event_day"),
-        "user_id",
-        F.when(is_purchase(), F.col("user_id")).alias("buyer_id"),
+        F.col("user_id").alias("users"),
+        F.when(is_purchase(), F.col("user_id")).alias("buyers"),
     )
-    return (
-        _few_summaries(rows)
-        .groupBy("event_day")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.hll_sketch_agg("user_id", HLL_BITS).alias("users"),
-            F.hll_sketch_agg("buyer_id", HLL_BITS).alias("buyers"),
-        )
+    kinds = ("users", "buyers")
+    parts = _summaries(rows, "event_day", *(F.hll_sketch_agg(k, HLL_BITS).alias(k) for k in kinds))
+    return parts.groupBy("event_day").agg(
+        F.sum("n").alias("event_count"), *(F.hll_union_agg(kind).alias(kind) for kind in kinds)
     )
 
 
@@ -110,14 +104,15 @@ def frequent_keys(
     that share. Cutting at three quarters of it therefore keeps every value above the share and
     none below half of it.
     """
-    top = F.call_function(
-        "approx_top_k", F.col("key_value"), F.lit(round(2 / share)), F.lit(round(20 / share))
-    )
-    keys = _few_summaries(log.unpivot([], list(columns), "key_column", "key_value"))
+    tracked = F.lit(round(20 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("key_value"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(round(2 / share)))
+    keys = filter_present(log.unpivot([], list(columns), "key_column", "key_value"), "key_value")
     counted = (
-        filter_present(keys, "key_value")
+        _summaries(keys, "key_column", sketch.alias("sketch"))
         .groupBy("key_column")
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        .agg(top.alias("top"), F.sum("n").alias("total_rows"))
         .select("key_column", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
     )
     return counted.where(F.col("estimated_rows") >= F.col("total_rows") * share * 0.75)

@@ -1,9 +1,13 @@
 """What counts as a purchase, and the aggregates that all reports share."""
 
+from datetime import datetime
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import MONEY
+from tillhouse.functions.dates import moment
+from tillhouse.schemas import MONEY, PRICE
 
 # The event types that the shop logs. Other spellings are types of their own.
 VIEW = "view"
@@ -40,3 +44,16 @@ def purchase_revenue() -> Column:
 def customer_spend() -> Column:
     """Like ``purchase_revenue``, but unknown (null) if every event is an unpriced purchase."""
     return F.sum(F.when(is_purchase(), F.col("price")).otherwise(0))
+
+
+def last_price(time: Column) -> Column:
+    """The price at the latest non-null ``time``; on a tie the highest, with null the lowest.
+
+    Time and price are packed into one decimal. The maximum of a struct would make Spark sort all
+    rows ahead of the shuffle.
+    """
+    span, bias = (F.lit(Decimal(10**digits)) for digits in (17, 16))
+    microseconds = (time - moment(datetime(1970, 1, 1))).cast("decimal(19,6)") * 1_000_000
+    moment_part = (microseconds.cast("decimal(19,0)") * span).cast("decimal(36,0)")
+    packed = F.max(moment_part + F.coalesce(F.col("price") + bias, F.lit(0)))
+    return (F.nullif(F.pmod(packed, span), F.lit(0)) - bias).cast(PRICE)

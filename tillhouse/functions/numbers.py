@@ -29,6 +29,16 @@ def percent_label(percent: Column | str) -> Column:
     return F.concat(F.format_number(F.bround(percent, 1), 1), F.lit("%"))
 
 
+def decimal_label(value: Column | str, places: int = 6) -> Column:
+    """A number written like ``1234.500000``, without separators; exact halves round to even."""
+    return F.translate(F.format_number(value, places), ",", "")
+
+
+def named_label(name: Column | str, label: Column, separator: str = "\n") -> Column:
+    """A name with its formatted value, as on a slice of a pie. A null name is left out."""
+    return F.concat_ws(separator, name, label)
+
+
 def count_label(count: Column | str) -> Column:
     """A whole number written like ``12,345``."""
     return F.format_number(count, 0)
