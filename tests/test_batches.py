@@ -30,15 +30,30 @@ def test_a_batch_that_was_cut_short_does_not_count(spark, tmp_path):
     assert_rows(table.read(), [(1, 1)])
 
 
-def test_a_keyed_table_acts_like_a_dictionary_across_snapshots_and_retries(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=3)
+def test_a_keyed_table_acts_like_a_dictionary_across_many_batches_and_retries(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], parts=3)
     pick, expected = random.Random(1), {}
-    for batch in range(8):
+    for batch in range(11):
         changes = {key: pick.choice([None, batch]) for key in pick.sample([None, *range(6)], 3)}
         for _ in range(1 + batch % 2):
             table.upsert(frame(spark, list(changes.items()), SCHEMA), batch, F.isnull("amount"))
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert_rows(table.read(), expected.items())
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert len({Path(file).parents[1] for file in table.read().inputFiles()}) <= 3
     some = frame(spark, [(key,) for key in range(3)], "key bigint")
     assert_rows(table.read(matching=some), [row for row in expected.items() if row[0] in range(3)])
+
+
+def test_a_batch_reads_and_rewrites_only_some_parts(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], parts=3)
+    table.upsert(frame(spark, [(key, 0) for key in range(300)], SCHEMA), 0)
+    for batch in range(1, 5):
+        table.upsert(frame(spark, [(7, batch)], SCHEMA), batch)
+        assert spark.read.parquet(f"{tmp_path}/batch={batch}").count() < 130
+    (own_part,) = tmp_path.glob("batch=1/part=*")
+    for file in tmp_path.rglob("*.parquet"):
+        if file.parent.name != own_part.name:
+            file.write_text("damaged on purpose for this test")
+    for most_keys in (1, 0):
+        monkeypatch.setattr("tillhouse.sources.batches._MAX_BROADCAST_KEYS", most_keys)
+        assert_rows(table.read(matching=frame(spark, [(7,)], "key bigint")), [(7, 4)])

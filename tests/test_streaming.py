@@ -9,6 +9,7 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, sql_rows
 from tests.datasets import awkward_tables, csv_record, event, frame, write_drop, write_table
+from tests.faults import stopping
 from tests.plain_kmeans import squared_distances, z_scores
 from tillhouse.errors import TillhouseError
 from tillhouse.plans.dimension import replace_dimension
@@ -16,6 +17,7 @@ from tillhouse.queries import common_sql as sql
 from tillhouse.queries import streams
 from tillhouse.queries.inputs import Shop
 from tillhouse.settings import SEGMENT_NAMES
+from tillhouse.sources.tables import Warehouse
 from tillhouse.streaming.alerts import PriceAlerts
 from tillhouse.streaming.ingest import DimensionFeed, FileIngest, LineIngest, WarehouseFeed
 from tillhouse.streaming.replay import replay
@@ -68,14 +70,14 @@ def test_shuffled_arrival_and_a_repeated_batch_change_nothing(
     assert_matches_sql(kind(warehouse).read(), expected, awkward_dir)
 
 
-def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(warehouse, tmp_path):
+@pytest.mark.parametrize("kind", [LiveDailySales, LiveUserActivity])
+def test_copies_count_once_without_any_stream_state(warehouse, tmp_path, kind):
     write_table(tmp_path / "inbox/0.parquet", 50_000 * [event()])
-    job = LiveDailySales(warehouse)
+    job = kind(warehouse)
     query = job.start(job.watch(str(tmp_path / "inbox")))
     query.awaitTermination()
-    states = [state.customMetrics for state in query.lastProgress.stateOperators]
-    assert sum(state.get("numDroppedDuplicateRows", 0) for state in states) < 50
-    assert job.read().first().purchases == 1
+    assert query.lastProgress.stateOperators == []
+    assert job.read().first()[1] == 1
 
 
 def test_a_late_event_joins_two_visits(warehouse, tmp_path):
@@ -137,11 +139,35 @@ def test_a_centre_follows_the_customers_who_change(spark, warehouse, tmp_path):
     assert_rows(found, expected)
 
 
+def test_within_a_day_only_the_touched_customers_move_the_centres(spark, tmp_path):
+    history = [event("2023-02-28", price=user, user=user) for user in (1, 2, 3, 101, 102, 103)]
+    today = [
+        event("2023-03-01 13:00:00", price=100, user=1),
+        event("2023-03-01 14:00:00", price=4, user=4),
+        event("2023-03-01 15:00:00", price=1, user=1),
+    ]
+
+    def last_step(batches):
+        folder = tmp_path / str(len(batches))
+        job = AdaptiveSegments(Warehouse(spark, str(folder)))
+        job.prepare(frame(spark, history), k=2)
+        with stopping(AdaptiveSegments, "_full_step", lambda *args: True):
+            for number, rows in enumerate(batches):
+                write_table(folder / f"inbox/{number}.parquet", rows)
+                catch_up(job, folder / "inbox")
+        return job.read().where(f"step = {len(batches)}").drop("step")
+
+    at_once, in_two = last_step([today]), last_step([today[:2], today[1:]])
+    assert_rows(at_once.select("customers", "mean_monetary"), [(3, 3.0), (4, 102.0)])
+    assert_rows(in_two, at_once.collect())
+
+
 def test_the_last_adaptive_step_is_one_plain_step_over_all_customers(spark, data_dir):
     steps = streams.stream_adaptive_segments(spark, data_dir).orderBy("step", "cluster").collect()
+    earlier_days = [row for row in steps if row.as_of < steps[-1].as_of]
     before, after = (
-        np.array([(row.recency_z, row.frequency_z, row.monetary_z) for row in rows])
-        for rows in (steps[-8:-4], steps[-4:])
+        np.array([(row.recency_z, row.frequency_z, row.monetary_z) for row in rows[-4:]])
+        for rows in (earlier_days, steps)
     )
     tables = f"WITH {sql.RFM}, {sql.MERGED}, {sql.rfm_of('latest', 'merged', steps[-1].as_of)}"
     history, latest = (

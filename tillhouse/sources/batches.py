@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from tillhouse.operators.joins import likely_matches
 from tillhouse.sources import files
 from tillhouse.sources.literals import as_struct, empty_frame
 
 BATCH = "batch"
 _REMOVED = "removed"
+_PART = "part"
 _MAX_BROADCAST_KEYS = 2_000_000
 
 
@@ -77,8 +79,9 @@ class BatchTable:
 class KeyedTable:
     """A table with one current row per key, where a batch stores only the rows that it changes.
 
-    Reading takes each key's latest version. To keep that cheap, every ``snapshot_every``-th batch
-    stores all current rows; the batches before such a snapshot are not read any more.
+    Reading takes each key's latest version. Rows are divided into ``parts`` by their first key, and
+    a lookup opens only the parts that it needs. From batch ``parts`` on, each batch also carries
+    one whole part forward, in turn. Old batches so drop out of use, yet none rewrites the table.
     """
 
     def __init__(
@@ -87,12 +90,14 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        snapshot_every: int = 32,
+        parts: int = 16,
     ):
         self.spark = spark
         self.keys = list(keys)
-        self._versions = BatchTable(spark, path, as_struct(schema).add(_REMOVED, BooleanType()))
-        self._snapshot_every = snapshot_every
+        schema = as_struct(schema).add(_REMOVED, BooleanType()).add(_PART, LongType())
+        self._versions = BatchTable(spark, path, schema, [_PART])
+        self._parts = parts
+        self._part = F.pmod(F.xxhash64(F.col(keys[0]).cast(schema[keys[0]].dataType)), parts)
 
     def next_batch(self) -> int:
         """The number after the last complete batch."""
@@ -101,40 +106,38 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a batch.
 
-        ``matching`` holds distinct ids or dates of a key column and narrows the read to them. If
-        they are few enough to broadcast, the other stored rows are never shuffled.
+        ``matching`` holds distinct values of the first key and narrows the read to them. The other
+        stored rows are dropped ahead of any shuffle.
         """
         batches = self._live_batches(before)
         versions = self._versions.read_batches(batches)
         if matching is not None and batches:
-            if matching.count() <= _MAX_BROADCAST_KEYS:
+            touched = dict(matching.groupBy(self._part).count().collect())
+            versions = versions.where(F.col(_PART).isin(list(touched)))
+            if sum(touched.values()) <= _MAX_BROADCAST_KEYS:
                 matching = F.broadcast(matching)
+            else:
+                versions = likely_matches(versions, matching)
             versions = versions.join(matching, matching.columns, "left_semi")
         if len(batches) > 1:
             versions = self._latest(versions)
-        return versions.where(~F.col(_REMOVED)).drop(_REMOVED, BATCH)
+        return versions.where(~F.col(_REMOVED)).drop(_REMOVED, _PART, BATCH)
 
     def upsert(self, rows: DataFrame, batch: int, removed: Column | bool = False) -> None:
         """Insert or replace ``rows``, one per key. Where ``removed`` holds, the key is dropped."""
-        changes = rows.withColumn(_REMOVED, F.lit(removed))
-        if len(self._live_batches(batch)) < self._snapshot_every:
-            self._versions.write(changes, batch)
-            return
-        stored = self.read(batch).withColumns({_REMOVED: F.lit(False), BATCH: F.lit(batch - 1)})
-        both = stored.unionByName(changes.withColumn(BATCH, F.lit(batch)).select(stored.columns))
-        self._versions.write(self._latest(both), batch)
-        files.write_text(self.spark, self._snapshot_marker(batch), "")
-
-    def _snapshot_marker(self, batch: int) -> str:
-        return f"{self._versions.folder(batch)}/_SNAPSHOT"
+        marks = {_REMOVED: F.lit(removed), _PART: self._part, BATCH: F.lit(batch)}
+        changes, earlier = rows.withColumns(marks), len(self._versions.batches(batch))
+        if earlier >= self._parts:
+            stored = self._versions.read_batches(self._live_batches(batch))
+            carried = stored.where(F.col(_PART) == earlier % self._parts)
+            changes = self._latest(carried.union(changes.select(carried.columns)))
+            changes = changes.where(~F.col(_REMOVED) | (F.col(BATCH) == batch))
+        self._versions.write(changes.hint("rebalance", _PART), batch)
 
     def _live_batches(self, before: int | None) -> list[int]:
-        live = []
-        for batch in reversed(self._versions.batches(before)):
-            live.append(batch)
-            if files.exists(self.spark, self._snapshot_marker(batch)):
-                break
-        return live
+        """All batches until every part has been carried once, and from then on the last cycle."""
+        batches = self._versions.batches(before)
+        return batches[-self._parts :] if len(batches) >= 2 * self._parts else batches
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))

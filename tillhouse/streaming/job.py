@@ -1,15 +1,14 @@
 """What all streaming jobs share: a file source, a checkpoint and a way to start and resume."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import EVENTS
-from tillhouse.session import is_local
+from tillhouse.session import is_local, session_settings
 from tillhouse.sources.tables import Warehouse
 
 FILES_PER_BATCH = 1000
@@ -26,23 +25,16 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     """Apply the state settings that the session leaves open; a query copies them as it starts.
 
     Adaptive execution cannot resize the partitions of state, so they are fitted to the cores.
     """
     cores, usual = spark.sparkContext.defaultParallelism, int(spark.conf.get(_PARTITIONS_SETTING))
     partitions = cores if is_local(spark) else max(cores, usual)
-    settings = {**_STATE_SETTINGS, _PARTITIONS_SETTING: partitions}
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
+    settings = {**_STATE_SETTINGS, _PARTITIONS_SETTING: str(partitions)}
+    left_open = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return session_settings(spark, left_open)
 
 
 class StreamJob(ABC):

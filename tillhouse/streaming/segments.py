@@ -2,18 +2,20 @@
 
 import math
 from abc import abstractmethod
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, time
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.analytics.customers import recency_days, rfm_as_of, rfm_totals
 from tillhouse.analytics.segments import Z_COLUMNS, Centres, rank_by_loyalty
 from tillhouse.errors import TillhouseError
-from tillhouse.functions.dates import moment
+from tillhouse.functions.dates import day_of, moment
 from tillhouse.functions.measures import is_purchase
-from tillhouse.learning.kmeans import Clustering, iterate
+from tillhouse.learning.lloyd import Clustering, cluster_sums
 from tillhouse.learning.model import ClusterModel
 from tillhouse.learning.points import weighted_points
 from tillhouse.learning.scaling import Scaler
@@ -104,25 +106,28 @@ class SegmentScoring(_CustomerStream):
 
 
 class AdaptiveSegments(_CustomerStream):
-    """Lets the segment centres follow the customers, by one k-means step per micro-batch.
+    """Lets the segment centres follow the customers, by one k-means step when the day changes.
 
     The step starts from the previous centres, so clusters keep their identity. It looks at the
-    stored totals of all customers, not at old events: quiet customers keep ageing, and learning
-    only from those in the batch would pull every centre toward a recency of zero.
+    stored totals of all customers, because the quiet ones keep ageing. Every further batch of that
+    day only corrects the step's sums for the customers whom it touches.
 
-    Recency is measured to the latest event time so far. Times after ``horizon``, by default the
-    present, are taken for errors and do not move that clock.
+    Recency is measured to the end of the latest day with an event. Times after ``horizon``, by
+    default the present, are taken for errors and do not move that clock. A batch that passes
+    several days takes one step for them all.
     """
 
     name = "adaptive_segments"
     _MEANS = tuple(f"mean_{name}" for name in RFM_FEATURES)
+    # What a step measured around its ``start``, kept so that later batches can correct it.
+    _MEASURED = "measured struct<start: array<double>, sums: array<double>, cost: double>"
 
     def __init__(self, warehouse: Warehouse, horizon: datetime | None = None):
         super().__init__(warehouse)
         numbers = ", ".join(f"{name} double" for name in (*Z_COLUMNS, *self._MEANS))
         schema = (
             f"as_of timestamp_ntz, cluster int, customers bigint, {numbers}, cost double, "
-            "moved double"
+            f"moved double, {self._MEASURED}"
         )
         self._centres = BatchTable(self.spark, self.path(), schema)
         self._horizon = horizon
@@ -132,37 +137,75 @@ class AdaptiveSegments(_CustomerStream):
         if not self._is_prepared():
             features = self._history_features(history, as_of)
             model = ClusterModel.fit(features, RFM_FEATURES, k)
-            self._step(model.scaler, model.centres, as_of, _HISTORY)
+            self._full_step(model.scaler, model.centres, as_of, _HISTORY)
             model.save(self.spark, self.path("model"))
 
     def _store(self, events: DataFrame, batch: int) -> None:
         self._customers.upsert(self._updated_totals(events, batch + 1), batch + 1)
         previous = sorted(self._centres.read_batches([batch]).collect(), key=lambda c: c.cluster)
+        clock = previous[0].as_of if previous else datetime.min
         horizon = moment(self._horizon) if self._horizon else F.localtimestamp()
-        latest = events.where(F.col("event_time") <= horizon).agg(F.max("event_time")).first()[0]
-        clock = max([latest or datetime.min, *(centre.as_of for centre in previous)])
-        centres = [[centre[name] for name in Z_COLUMNS] for centre in previous]
-        self._step(self._model().scaler, centres, clock, batch + 1)
-
-    def _step(self, scaler: Scaler, centres: Centres, clock: datetime, step: int) -> None:
+        timely = events.where(F.col("event_time").between(moment(clock), horizon))
+        today = timely.agg(F.max(day_of("event_time"))).first()[0] or clock.date()
+        scaler = self._model().scaler
+        if today > clock.date() or not previous:
+            centres = [[centre[name] for name in Z_COLUMNS] for centre in previous]
+            self._full_step(scaler, centres, datetime.combine(today, time.max), batch + 1)
+        else:
+            self._correct_step(scaler, previous, events.select("user_id").distinct(), batch + 1)
+
+    def _full_step(self, scaler: Scaler, centres: Centres, clock: datetime, step: int) -> None:
         points = weighted_points(rfm_as_of(self._customers.read(step + 1), clock), scaler)
-        (run,) = iterate(points, [Clustering.starting_at(centres)], max_iterations=1)
+        start = Clustering.starting_at(centres)
+        clusters = cluster_sums(points, {0: start}).collect() if centres else []
+        self._record(scaler, start, clusters, clock, step)
+
+    def _correct_step(
+        self, scaler: Scaler, previous: Sequence[Row], touched: DataFrame, step: int
+    ) -> None:
+        """Take the touched customers out of the sums as they were, and put them in as they are."""
+        clock = previous[0].as_of
+        were, are = (
+            rfm_as_of(self._customers.read(before, touched), clock).withColumn("sign", F.lit(sign))
+            for before, sign in ((step, -1), (step + 1, 1))
+        )
+        points = weighted_points(were.union(are), scaler, [F.col("sign")])
+        start = Clustering.starting_at([centre.measured.start for centre in previous])
+        kept = [Row(cluster=c.cluster, size=c.customers, **c.measured.asDict()) for c in previous]
+        self._record(scaler, start, kept + cluster_sums(points, {0: start}).collect(), clock, step)
+
+    def _record(
+        self, scaler: Scaler, start: Clustering, parts: Sequence[Row], clock: datetime, step: int
+    ) -> None:
+        """Add up each cluster's partial sums, and store the centres that they lead to."""
+
+        def total(cluster: int) -> Row:
+            own = [part for part in parts if part.cluster == cluster]
+            sums = sum((np.array(part.sums) for part in own), np.zeros(len(Z_COLUMNS))).tolist()
+            size, cost = (sum(part[name] for part in own) for name in ("size", "cost"))
+            return Row(cluster=cluster, size=size, sums=sums, cost=cost)
+
+        totals = [total(cluster) for cluster in range(len(start.centres))]
+        run = start.moved_to(found for found in totals if found.size)
         rows = [
             (
                 clock.isoformat(sep=" "),
-                cluster,
-                run.sizes[cluster],
+                found.cluster,
+                found.size,
                 *centre,
                 *scaler.unscale(centre),
-                run.costs[cluster],
-                math.dist(centre, centres[cluster]),
+                run.costs[found.cluster],
+                math.dist(centre, origin),
+                F.struct(F.lit(origin), F.lit(found.sums), F.lit(found.cost)),
+            )
+            for found, origin, centre in zip(
+                totals, start.centres.tolist(), run.centres.tolist(), strict=True
             )
-            for cluster, centre in enumerate(run.centres.tolist())
         ]
         self._centres.write(small_frame(self.spark, rows, self._centres.schema), step)
 
     def read(self) -> DataFrame:
-        """The named centres after every step, with their customers, cost and distance moved."""
+        """The named centres after every batch, with their customers, cost and the step's move."""
         steps = self._centres.read_batches(self._centres.batches()).withColumnRenamed(BATCH, "step")
         named = rank_by_loyalty(steps, within=["step"])
-        return named.select("step", *self._centres.schema.names, "segment")
+        return named.select("step", *self._centres.schema.names, "segment").drop("measured")

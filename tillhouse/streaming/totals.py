@@ -1,67 +1,38 @@
-"""Running aggregates. Spark keeps the state, and each batch upserts the groups that it changed."""
+"""Running totals. Each batch upserts the groups that it changed.
 
-from abc import abstractmethod
-from collections.abc import Iterable, Iterator
+No event is ever too late, so a total that ignores copies must remember every event that it has
+counted. That memory is a Parquet table, filtered before any shuffle, and not stream state.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.analytics.customers import activity_measures, lifespan_measures
-from tillhouse.analytics.sales import DAILY_TOTALS, average_price, daily_totals
 from tillhouse.functions.numbers import ratio
-from tillhouse.operators.cleaning import dedup_events, filter_present, purchases
 from tillhouse.operators.joins import lookup_join
+from tillhouse.plans.increments import CustomerMetricsTable, DailySalesTable
 from tillhouse.sources.batches import KeyedTable
 from tillhouse.sources.tables import Warehouse
 from tillhouse.streaming.job import StreamJob
 
+_HOURLY_COUNTS = "window_start timestamp_ntz, event_type string, event_count bigint"
+_HOURLY_KEYS = ("window_start", "event_type")
 
-def _first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct event of a stream once, in the batch where it first arrives.
 
-    On a stream, Spark shuffles every row before it drops any, so a flood of copies would land in
-    one task. Each Arrow batch therefore loses its own copies first.
-    """
+class HourlyEventMix(StreamJob):
+    """Rows per clock hour and event type, as delivered: repeats count. Spark keeps the counters."""
 
-    def drop_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return dedup_events(stream.mapInArrow(drop_copies, stream.schema))
-
-
-class _RunningTotals(StreamJob):
-    schema: str
-    keys: tuple[str, ...]
+    name = "live_hourly_events"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._table = KeyedTable(self.spark, self.path(), self.schema, self.keys)
+        self._table = KeyedTable(self.spark, self.path(), _HOURLY_COUNTS, _HOURLY_KEYS)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._aggregate(stream).writeStream.outputMode("update").foreachBatch(self._store)
-
-    def _store(self, changed: DataFrame, batch: int) -> None:
-        self._table.upsert(changed, batch)
-
-    @abstractmethod
-    def _aggregate(self, stream: DataFrame) -> DataFrame:
-        """One row of ``schema`` per key."""
-
-
-class HourlyEventMix(_RunningTotals):
-    """Rows per clock hour and event type, as delivered: repeats count."""
-
-    name = "live_hourly_events"
-    schema = "window_start timestamp_ntz, event_type string, event_count bigint"
-    keys = ("window_start", "event_type")
-
-    def _aggregate(self, stream: DataFrame) -> DataFrame:
         hours = stream.groupBy(F.window("event_time", "1 hour"), "event_type").count()
-        return hours.select("window.start", "event_type", "count").toDF(*self.keys, "event_count")
+        hours = hours.select("window.start", "event_type", "count")
+        changed = hours.toDF(*_HOURLY_KEYS, "event_count").writeStream.outputMode("update")
+        return changed.foreachBatch(self._table.upsert)
 
     def read(self) -> DataFrame:
         """The counts, each with its percentage of the hour."""
@@ -71,35 +42,35 @@ class HourlyEventMix(_RunningTotals):
         return lookup_join(counts, hours, ["window_start"]).select(*counts.columns, percent)
 
 
-class LiveDailySales(_RunningTotals):
-    """Distinct purchases and revenue per day. Only purchases enter the state."""
+class LiveDailySales(StreamJob):
+    """Distinct purchases and revenue per day. Only purchases are remembered."""
 
     name = "live_daily_sales"
-    schema = DAILY_TOTALS
-    keys = ("sale_day",)
 
-    def _aggregate(self, stream: DataFrame) -> DataFrame:
-        return daily_totals(_first_arrivals(filter_present(purchases(stream), "event_time")))
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._sales = DailySalesTable(warehouse, self.name)
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._sales.apply)
 
     def read(self) -> DataFrame:
         """Each day's purchases, revenue and mean price."""
-        return self._table.read().select("sale_day", "purchases", "revenue", average_price())
+        return self._sales.read().drop("added_purchases")
 
 
-class LiveUserActivity(_RunningTotals):
+class LiveUserActivity(StreamJob):
     """Distinct events, purchases, spend and first and last visit per user."""
 
     name = "live_user_activity"
-    schema = (
-        "user_id bigint, visit_count bigint, purchase_count bigint, total_spent decimal(28,2), "
-        "first_visit timestamp_ntz, last_visit timestamp_ntz"
-    )
-    keys = ("user_id",)
 
-    def _aggregate(self, stream: DataFrame) -> DataFrame:
-        events = _first_arrivals(filter_present(stream, "user_id"))
-        return events.groupBy("user_id").agg(*activity_measures(), *lifespan_measures())
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._metrics = CustomerMetricsTable(warehouse, self.name)
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._metrics.apply)
 
     def read(self) -> DataFrame:
         """One row per user."""
-        return self._table.read()
+        return self._metrics.read().drop("days_active", "outcome")
