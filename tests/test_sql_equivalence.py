@@ -1,6 +1,7 @@
 """Every query that has a SQL statement beside it must give that statement's columns and rows.
 
 Each runs on a realistic log, on empty tables, and on edge cases with the plans of large data.
+Neither its result nor anything that it stores may be planned with a step that cannot scale.
 """
 
 import importlib
@@ -9,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql, plan_of
+from tests.compare import LABEL, assert_matches_sql, plan_of, stored_plans
 from tests.datasets import AS_IF_LARGE
 from tillhouse import queries
 
@@ -26,13 +27,14 @@ STATEMENTS = {
 SETTINGS = {"sample_dir": {}, "empty_dir": {}, "awkward_dir": AS_IF_LARGE}
 
 
-def compare(spark, query, folder, settings):
-    session = spark.newSession()
-    for key, value in settings.items():
+def compare(spark, query, folder, settings, plans):
+    session, label = spark.newSession(), f"{query.__name__} on {folder}"
+    for key, value in {**settings, LABEL: label}.items():
         session.conf.set(key, value)
     result = query(session, folder)
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in plan_of(result)
+    for plan in (plan_of(result), *plans.pop(label, [])):
+        for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert slow_step not in plan
     assert_matches_sql(result, STATEMENTS[query], folder)
 
 
@@ -41,12 +43,13 @@ def comparisons(request, spark):
     """Starts the selected comparisons side by side, as such small jobs leave most cores idle."""
     selected = [test for test in request.session.items if test.module is request.module]
     pool, started = ThreadPoolExecutor(4), {}
-    for test in selected:
-        query, dataset = test.callspec.params["query"], test.callspec.params["dataset"]
-        folder = request.getfixturevalue(dataset)
-        started[query, dataset] = pool.submit(compare, spark, query, folder, SETTINGS[dataset])
-    yield started
-    pool.shutdown(cancel_futures=True)
+    with stored_plans() as plans:
+        for test in selected:
+            query, dataset = test.callspec.params["query"], test.callspec.params["dataset"]
+            arguments = query, request.getfixturevalue(dataset), SETTINGS[dataset], plans
+            started[query, dataset] = pool.submit(compare, spark, *arguments)
+        yield started
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
