@@ -91,6 +91,17 @@ def test_deliveries_and_a_catalogue_refresh(spark, warehouse, drop, tmp_path):
     assert_rows(warehouse.table("sales").read().select("purchases", "revenue"), [(3, 6)])
 
 
+def test_an_update_and_an_erasure(warehouse, tmp_path):
+    catalog = write_table(tmp_path / "catalog.parquet", [LAMP], "product_catalog")
+    old, new = (write_table(tmp_path / f"{user}.parquet", [event(user=user)]) for user in (1, 2))
+    run("update", warehouse, old, catalog, "--first")
+    run("update", warehouse, new, catalog)
+    run("report", warehouse, "customers", "--store", "customer_metrics")
+    run("erase", warehouse, old)
+    for table in (warehouse.events(), warehouse.table("customer_metrics")):
+        assert_rows(table.read().select("user_id"), [(2,)])
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_prints_a_table(filled, capsys, name):
     run("report", filled, name)

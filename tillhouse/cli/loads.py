@@ -10,9 +10,17 @@ from pyspark.sql import DataFrame
 from tillhouse.analytics.file_checks import column_violations, event_file_audit
 from tillhouse.cli.options import OUTPUT, TABLE, Option, command, deliver
 from tillhouse.plans import increments, loading, maintenance
-from tillhouse.plans.build import CATALOG_VERDICTS, RawFiles, ResumableBuild, build_warehouse
+from tillhouse.plans.build import (
+    CATALOG_VERDICTS,
+    FILES_PER_BATCH,
+    RawFiles,
+    ResumableBuild,
+    build_warehouse,
+)
 from tillhouse.plans.dimension import upsert_dimension
+from tillhouse.plans.erasure import RECEIPT, erase_customers
 from tillhouse.plans.monthly import MonthlyTables
+from tillhouse.plans.update import ShopTables
 from tillhouse.plans.validation import validated
 from tillhouse.settings import CATALOG_FILES, MONTHLY_FILES
 from tillhouse.sources.drops import read_drops
@@ -114,6 +122,7 @@ def fuse_catalog(warehouse: Warehouse, args: Namespace) -> None:
     _names(MONTHLY_FILES),
     _names(CATALOG_FILES, "--catalog-names"),
     Option("--resumable", action="store_true", help="load in batches; skip files loaded before"),
+    Option("--files-per-batch", type=int, default=FILES_PER_BATCH, help="size of those batches"),
     Option("--retry-rejected", action="store_true", help="resume, and try rejected files again"),
     TABLE,
 )
@@ -122,7 +131,7 @@ def build(warehouse: Warehouse, args: Namespace) -> None:
     raw = RawFiles(args.events, args.catalog, args.names, args.catalog_names)
     if args.resumable or args.retry_rejected:
         resumable = ResumableBuild(warehouse, raw, args.table, allow_empty=False)
-        resumable.run(names_per_batch=1, retry_rejected=args.retry_rejected)
+        resumable.run(args.files_per_batch, retry_rejected=args.retry_rejected)
     else:
         build_warehouse(warehouse, raw, args.table, allow_empty=False)
 
@@ -163,7 +172,36 @@ def refresh_totals(warehouse: Warehouse, args: Namespace) -> None:
 @command(TABLE)
 def compact(warehouse: Warehouse, args: Namespace) -> None:
     """Merge the small files of the event table's fragmented months."""
-    maintenance.compact(warehouse.events(args.table))
+    maintenance.compact(warehouse.events(args.table)).orderBy("month").show()
+
+
+@command(
+    Option("events", help="a typed Parquet table of delivered events"),
+    Option("catalog", help="a typed Parquet table with a catalogue export"),
+    Option("--first", action="store_true", help="they are the history of a new warehouse"),
+    TABLE,
+)
+def update(warehouse: Warehouse, args: Namespace) -> None:
+    """Update the dimension, the events and the running totals together, restartably."""
+    tables = ShopTables(warehouse, args.table)
+    events = scan_table(warehouse.spark, args.events, FACT.schema)
+    catalog = scan_table(warehouse.spark, args.catalog, DIMENSION.schema)
+    if args.first:
+        tables.create(events, catalog)
+    else:
+        tables.update(events, catalog).show()
+
+
+@command(
+    Option("requests", help="a Parquet table with the user_id of each customer to erase"),
+    Option("--metrics", default="customer_metrics", help="the table of per-customer metrics"),
+    TABLE,
+)
+def erase(warehouse: Warehouse, args: Namespace) -> None:
+    """Erase customers from the events and their metrics; the receipt is kept as a table."""
+    requests, receipt = warehouse.spark.read.parquet(args.requests), warehouse.table(RECEIPT)
+    erase_customers(warehouse.events(args.table), warehouse.table(args.metrics), requests, receipt)
+    receipt.read().groupBy("outcome").count().show()
 
 
 COMMANDS = (
@@ -181,4 +219,6 @@ COMMANDS = (
     merge_delivery,
     refresh_totals,
     compact,
+    update,
+    erase,
 )

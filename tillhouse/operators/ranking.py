@@ -5,7 +5,7 @@ the stretches meet in one place; added up, they give every stretch its starting
 ranges are checkpointed because Spark would draw other boundaries each time it recomputed them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,33 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> Data
     return numbered.select(*df.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
+def sums_before(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    sums: Mapping[str, Column],
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Add, under each name in ``sums``, the total of its value over all earlier rows.
+
+    Rows are range-sorted by ``order``, which must tell them apart, and ``keep`` fixes the ranges.
+    Only one row of totals per range meets in one task and is broadcast.
+    """
+    ranged = keep(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+    def before(value: Column | str, window: Window) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+    totals = ranged.groupBy("_range").agg(*(F.sum(v).alias(name) for name, v in sums.items()))
+    starts = totals.withColumns({name: before(name, Window.orderBy("_range")) for name in sums})
+    in_range = Window.partitionBy("_range").orderBy(*order)
+    return (
+        ranged.join(F.broadcast(starts), "_range")
+        .withColumns({name: F.col(name) + before(v, in_range) for name, v in sums.items()})
+        .drop("_range")
+    )
+
+
 def rank_values(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """The distinct non-null values of a column, each with its place among its group's values.
 

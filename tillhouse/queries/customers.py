@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import customers
+from tillhouse.analytics import customers, drift
 from tillhouse.operators.cleaning import condense_log
 from tillhouse.plans.features import backfill_rfm_snapshots
 from tillhouse.queries import common_sql as sql
 from tillhouse.queries.inputs import Shop, new_warehouse
+from tillhouse.settings import NEXT_AS_OF
 
 ACTIVE_ABOVE = 65
 
@@ -123,3 +124,31 @@ SELECT cohort_month, date_diff('month', cohort_month, event_time)::INT AS months
        count(DISTINCT user_id) FILTER (event_type = 'purchase') AS buyers, {sql.REVENUE} AS revenue
 FROM placed JOIN sizes USING (cohort_month) GROUP BY cohort_month, months_since, cohort_size
 """
+
+
+def rfm_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far recency, frequency and spend have moved a month after the season.
+
+    A ``ks_distance`` near 0 says that the segments still describe the customers; the nearer it is
+    to 1, the more they need refitting.
+    """
+    shop = Shop(spark, data_dir)
+    later = customers.rfm_features(condense_log(shop.log_with_delivery()), NEXT_AS_OF)
+    return drift.feature_drift(shop.rfm(), later)
+
+
+RFM_FEATURE_DRIFT_SQL = f"""
+WITH {sql.RECLUSTERED},
+melted AS (
+    UNPIVOT (SELECT *, true AS early FROM rfm UNION ALL SELECT *, false FROM later_rfm)
+    ON recency_days, frequency, monetary INTO NAME feature VALUE x),
+shares AS (
+    SELECT *, count(*) FILTER (early) OVER up_to / count(*) FILTER (early) OVER whole
+              - count(*) FILTER (NOT early) OVER up_to / count(*) FILTER (NOT early) OVER whole AS gap
+    FROM melted WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY x))
+SELECT feature, count(*) FILTER (early) AS users_before, count(*) FILTER (NOT early) AS users_after,
+       avg(x) FILTER (early) AS mean_before, avg(x) FILTER (NOT early) AS mean_after,
+       stddev_pop(x) FILTER (early) AS std_before, stddev_pop(x) FILTER (NOT early) AS std_after,
+       max(abs(gap)) AS ks_distance
+FROM shares GROUP BY feature HAVING users_before > 0 AND users_after > 0
+"""
