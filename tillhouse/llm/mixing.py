@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import stored, sums_before, unpack_row, whole_row
+from tillhouse.llm.frames import stored, unpack_row, whole_row
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.ranking import sums_before
 
 Weigh = Callable[[Column, Column], Column]
 
@@ -89,6 +90,7 @@ def plan_mix(
         stored(copies),
         ["finish", "rank", "epoch", "turn", "row_no"],
         {"spent": F.col("size"), "position": F.lit(1)},
+        stored,
     )
     schedule = served.where(F.col("spent") < budget).select("row_no", "epoch", "position")
     return Mix(inputs, targets, schedule)
@@ -98,9 +100,8 @@ def _weighted_sources(inputs: DataFrame, weigh: Weigh) -> DataFrame:
     """Each source's size, rank and weight, and ``source_start``: the tokens of those before it."""
     sizes = inputs.groupBy("queue").agg(F.sum("size").alias("source_size"))
     name = F.col("queue.source")
-    ranked = sums_before(
-        sizes, [name.asc_nulls_last()], {"rank": F.lit(1), "source_start": F.col("source_size")}
-    )
+    earlier = {"rank": F.lit(1), "source_start": F.col("source_size")}
+    ranked = sums_before(sizes, [name.asc_nulls_last()], earlier, stored)
     weight = F.greatest(weigh(name, F.col("rank")).cast("double"), F.lit(0.0))
     return stored(ranked.withColumn("weight", weight))
 
@@ -117,6 +118,7 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
         sources.where(weight > 0),
         [F.try_divide(limit, weight), "rank"],
         {"full_tokens": limit, "full_weight": weight},
+        stored,
     )
     open_weight = sources.agg(F.sum(weight)).scalar() - F.col("full_weight")
     levels = by_room.select(F.try_divide(budget - F.col("full_tokens"), open_weight).alias("level"))
@@ -127,7 +129,7 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
 def _queued_copies(rows: DataFrame, targets: DataFrame, max_epochs: int) -> DataFrame:
     """The copies that start before their source has reached its target, with their ``finish``."""
     order = [F.col("queue.source").asc_nulls_last(), "turn", "size", "row_no"]
-    shuffled = sums_before(rows, order, {"start": F.col("size")})
+    shuffled = sums_before(rows, order, {"start": F.col("size")}, stored)
     sent = F.col("epoch") * F.col("source_size") + F.col("start") - F.col("source_start")
     finish = F.try_divide(sent + F.col("size"), "target")
     return (
