@@ -14,10 +14,10 @@ from tillhouse.learning.seeding import draw_centres
 from tillhouse.settings import SEED
 
 STARTS = 10
-# Limits on the summed squared movement of the centres in one iteration. The first is enough to
-# tell promising draws from poor ones, and the second to compare the starts.
-ROUGHLY_PLACED = 1e-2
+# A summed squared movement of the centres this small is close enough to compare starts.
 CLOSE_ENOUGH = 1e-4
+# This many iterations tell promising draws from poor ones.
+_TRIAL_ITERATIONS = 6
 
 
 def cheapest_clusterings(
@@ -36,8 +36,8 @@ def cheapest_clusterings(
     largest = {weighting: k for k, weighting in sorted(wanted)}
     draws = draw_centres(points, largest, starts, seed)
     rivals = [[Clustering(centres[:k], w) for centres in draws[w]] for k, w in wanted]
-    for tolerance in (ROUGHLY_PLACED, CLOSE_ENOUGH):
-        ended = iter(iterate(points, list(chain(*rivals)), tolerance, max_iterations))
+    for iterations in (min(_TRIAL_ITERATIONS, max_iterations), max_iterations):
+        ended = iter(iterate(points, list(chain(*rivals)), CLOSE_ENOUGH, iterations))
         rivals = [_cheapest_different(list(islice(ended, len(runs))), starts) for runs in rivals]
     return [runs[0] for runs in rivals]
 

@@ -86,12 +86,13 @@ def assign_to_runs(points: DataFrame, runs: Mapping[int, Clustering]) -> DataFra
 
 def cluster_sums(points: DataFrame, runs: Mapping[int, Clustering]) -> DataFrame:
     """Per run and cluster, the ``size``, coordinate ``sums`` and ``cost`` of its nearest points."""
-    weight = F.get("weights", "weighting")
+    weight = "get(weights, weighting)"
+    sums = ", ".join(f"sum({weight} * z{axis})" for axis in range(len(coordinates(points))))
     by_cluster = assign_to_runs(points, runs).groupBy("run", "cluster")
     return by_cluster.agg(
-        F.sum(weight).alias("size"),
-        F.array(*(F.sum(weight * z) for z in coordinates(points))).alias("sums"),
-        F.sum(weight * F.col("squared_distance")).alias("cost"),
+        F.expr(f"sum({weight}) AS size"),
+        F.expr(f"array({sums}) AS sums"),
+        F.expr(f"sum({weight} * squared_distance) AS cost"),
     )
 
 

@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.learning.scaling import Scaler
+from tillhouse.session import session_settings
 from tillhouse.sources.scratch import materialize
 
 POINTS_PER_TASK = 250_000
 _FEWEST_POINTS_PER_TASK = 1000
+_TASKS_PER_SUM = 64
 # P(X <= i) for a Poisson variable with mean 1; a draw beyond these has a chance of 1e-8.
 _POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(i) for i in range(11)))
 
@@ -46,9 +48,16 @@ def cached_points(
     merged = materialize(weighted_points(features, scaler, weightings))
     count, cores = merged.count(), features.sparkSession.sparkContext.defaultParallelism
     busy_cores = min(cores, 1 + count // _FEWEST_POINTS_PER_TASK)
-    points = merged.repartition(max(math.ceil(count / POINTS_PER_TASK), busy_cores), "tag").persist()
+    partitions = max(math.ceil(count / POINTS_PER_TASK), busy_cores)
+    points = merged.repartition(partitions, "tag").persist()
+    # A pass shuffles only a few sums per task. Replanning it would take longer than running it.
+    fixed_plan = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(math.ceil(partitions / _TASKS_PER_SUM)),
+    }
     try:
-        yield points
+        with session_settings(features.sparkSession, fixed_plan):
+            yield points
     finally:
         points.unpersist()
 
@@ -85,9 +94,6 @@ def with_nearest(df: DataFrame, squared_distances: Sequence[Column]) -> DataFram
     least = f"least({', '.join(['double(NULL)', 'double(NULL)', *names])})"
     choices = " ".join(f"WHEN {name} THEN {cluster}" for cluster, name in enumerate(names))
     nearest = f"CASE squared_distance {choices} END" if names else "int(NULL)"
-    return (
-        df.withColumns(dict(zip(names, squared_distances, strict=True)))
-        .withColumn("squared_distance", F.expr(least))
-        .withColumn("cluster", F.expr(nearest))
-        .drop(*names)
-    )
+    measured = df.withColumns(dict(zip(names, squared_distances, strict=True)))
+    added = f"{least} AS squared_distance", f"{nearest} AS cluster"
+    return measured.drop("squared_distance", "cluster").selectExpr("*", *added).drop(*names)
