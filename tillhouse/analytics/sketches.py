@@ -1,7 +1,7 @@
 """Estimates from summaries of bounded size, for questions whose exact answer costs a shuffle.
 
-Every task summarises its own split. The summaries are merged in two levels, first by groups of tasks
-and then over the groups, so that tasks grow with the input and no merge does.
+Every task summarises its own split. The summaries are merged in two levels, first by groups of
+tasks and then over the groups, so that tasks grow with the input and no merge does.
 """
 
 from collections.abc import Sequence

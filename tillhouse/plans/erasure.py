@@ -18,8 +18,8 @@ RECEIPT = "erasure_receipt"
 def erase_customers(events: Table, metrics: Table, requests: DataFrame, receipt: Table) -> None:
     """Remove every row of the requested ``user_id`` values from both tables; null is no request.
 
-    The tables are rewritten in place, so no file of theirs, or of an earlier version, keeps an erased
-    row. ``receipt`` gets one row per stored or requested user, with its ``outcome``: erased,
+    The tables are rewritten in place, so no file of theirs, or of an earlier version, keeps an
+    erased row. ``receipt`` gets one row per stored or requested user, with its ``outcome``: erased,
     not_found or kept. The earlier counts are stored there first, so a run that is stopped and
     started again gives the same receipt.
     """
@@ -32,12 +32,15 @@ def erase_customers(events: Table, metrics: Table, requests: DataFrame, receipt:
         asked = requested.withColumn("requested", F.lit(True))
         return event_counts("events_before").unionByName(asked, allowMissingColumns=True)
 
+    def without_requested(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, requested, ["user_id"], "left_anti")
+
     run_stage(receipt, f"requests of {digest_of(requested)}", state_before)
     for table in (events, metrics):
-        table.rewrite(lambda df: lookup_join(df, requested, ["user_id"], "left_anti"), in_place=True)
+        table.rewrite(without_requested, in_place=True)
         log.info("Erased the requested users from %s.", table.name)
 
-    before, after = (F.coalesce(F.sum(name), F.lit(0)) for name in ("events_before", "events_after"))
+    before, after = (F.coalesce(F.sum(f"events_{at}"), F.lit(0)) for at in ("before", "after"))
     outcome = F.when(F.count("requested") == 0, "kept").when(before > 0, "erased")
     measured_users = metrics.read().select("user_id", F.lit(True).alias("measured"))
     receipt.replace(

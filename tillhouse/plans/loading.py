@@ -65,8 +65,8 @@ def load_with_report(
 ) -> DataFrame:
     """Store the records of the sound files with their origin, and report on every file.
 
-    The ``verdict`` is loaded, invalid_record, or bad_encoding for a file with ``bad_lines`` that are
-    not valid UTF-8. ``rows_loaded`` is counted in the stored table.
+    The ``verdict`` is loaded, invalid_record, or bad_encoding for a file with ``bad_lines`` that
+    are not valid UTF-8. ``rows_loaded`` is counted in the stored table.
     """
     table, verdicts = warehouse.table(target), warehouse.table(f"{target}_files")
     with validated(lines, layout, verdicts) as records:

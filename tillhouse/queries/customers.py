@@ -144,7 +144,8 @@ melted AS (
     ON recency_days, frequency, monetary INTO NAME feature VALUE x),
 shares AS (
     SELECT *, count(*) FILTER (early) OVER up_to / count(*) FILTER (early) OVER whole
-              - count(*) FILTER (NOT early) OVER up_to / count(*) FILTER (NOT early) OVER whole AS gap
+              - count(*) FILTER (NOT early) OVER up_to / count(*) FILTER (NOT early) OVER whole
+              AS gap
     FROM melted WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY x))
 SELECT feature, count(*) FILTER (early) AS users_before, count(*) FILTER (NOT early) AS users_after,
        avg(x) FILTER (early) AS mean_before, avg(x) FILTER (NOT early) AS mean_after,

@@ -81,9 +81,9 @@ def is_valid(layout: Layout) -> Column:
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the typed fields and a ``reason`` to every line; sound lines have none.
 
-    The reason is ``bad_encoding`` for any line, even a header, that is not valid UTF-8. For a record
-    it is otherwise ``malformed`` for bad quoting or a wrong number of fields, or else the name of
-    the first field that does not fit its type.
+    The reason is ``bad_encoding`` for any line, even a header, that is not valid UTF-8. For a
+    record it is otherwise ``malformed`` for bad quoting or a wrong number of fields, or else the
+    name of the first field that does not fit its type.
     """
     values = {name: kind.convert(raw_field(name)) for name, kind in layout.fields.items()}
     typed = _evaluate_once(split_lines(lines, layout.columns), values)

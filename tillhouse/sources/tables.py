@@ -42,7 +42,7 @@ def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def stored_in(months: Collection[int | None]) -> Column:
-    """A partition filter for some ``month_number`` values; ``None`` is for events without a time."""
+    """A partition filter for some ``month_number`` values; ``None`` is for undated events."""
     dated = F.unix_date(STORED_MONTH).isin([month for month in months if month is not None])
     return F.when(F.isnull(STORED_MONTH), None in months).otherwise(dated)
 
