@@ -1,8 +1,8 @@
 """From raw documents to training shards: filter, de-duplicate, decontaminate, mix and shard.
 
 Each stage takes ``(spark, docs, sf_dir)``: what the stage before it kept, and the dataset's folder
-for the labels and the benchmark. Its result is written as Parquet and read again, so a lost executor
-never costs more than part of one stage.
+for the labels and the benchmark. Its result is written as Parquet and read again, so a lost
+executor never costs more than part of one stage.
 
 Null and empty texts pass the three filters unless the classifier rejects them, a null source is a
 source of its own, and no documents give no documents. Extra columns of any name are carried along.
