@@ -35,7 +35,7 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 
 
 def odd_docs(first_id: int, text: str) -> list[Doc]:
-    """Nulls, blanks, repeated rows and ids, and very long texts, several of them around ``text``."""
+    """Nulls, blanks, repeated rows and ids, and very long texts; several contain ``text``."""
     long_text = f"{prose(random.Random(first_id), 30_000)} {text}"
     texts = [None, None, "", " \t\r\n\v\f", "...", "\0", "É É", text.upper(), long_text]
     rows = list(enumerate([*texts, "la " * 3000, "la " * 2000], first_id))

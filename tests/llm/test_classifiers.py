@@ -36,7 +36,8 @@ def labelled(spark, texts, flags):
 
 
 def values_of(spark, column, texts):
-    return [row[1] for row in sorted(frame(spark, enumerate(texts)).select("doc_id", column).collect())]
+    rows = frame(spark, enumerate(texts)).select("doc_id", column).collect()
+    return [value for _, value in sorted(rows)]
 
 
 def toxicity(docs, labels):
@@ -106,8 +107,8 @@ def test_odd_rows_get_a_score_whatever_the_labels(spark, train, flags):
     rows = odd_docs(0, "Some words.")
     labels = [(n, flags[n % len(flags)], flags[n % len(flags)]) for n in range(12) if flags]
     docs = with_clashes(frame(spark, rows))
-    scores = [score for (score,) in docs.select(train(docs, frame(spark, labels, LABELS))).collect()]
-    assert len(scores) == len(rows) and all(0 <= score <= 1 for score in scores)
+    scores = docs.select(train(docs, frame(spark, labels, LABELS))).collect()
+    assert len(scores) == len(rows) and all(0 <= score <= 1 for (score,) in scores)
 
 
 @pytest.mark.parametrize(("train", "prior"), [(toxicity, 1 / 3), (quality, 0.5)])
@@ -123,7 +124,8 @@ def test_without_documents_a_model_gives_its_prior(spark, train, prior):
 def test_held_out_accuracy_on_sample_documents(spark, sample_dir, query, label):
     scores = query(spark, sample_dir)
     assert scores.count() == queries.read_table(spark, sample_dir, "documents").count()
-    judged = scores.where("held_out").join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = queries.read_table(spark, sample_dir, "labels")
+    judged = scores.where("held_out").join(labels, "doc_id")
     predicted, truth = np.array(judged.select("predicted", label).collect()).T
     assert (predicted == truth).mean() >= 0.95
     assert min((predicted[truth == flag] == flag).mean() for flag in (0, 1)) >= 0.8

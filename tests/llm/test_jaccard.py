@@ -85,7 +85,8 @@ def test_deduplicate_keeps_one_row_of_each_component(spark):
     four_of_five = [(7, "a b c d e f g h"), (3, "A b c d e f g h i")]
     three_of_four = [(8, "p q r s t u v"), (9, "p q r s t u v w")]
     wordless = [(20, None), (21, ""), (21, ""), (22, " ")]
-    rows = [*four_of_five, *three_of_four, *wordless, (None, "x"), (30, "x"), (30, "x"), (None, "y")]
+    odd_ids = [(None, "x"), (30, "x"), (30, "x"), (None, "y")]
+    rows = [*four_of_five, *three_of_four, *wordless, *odd_ids]
     docs = with_clashes(frame(spark, rows))
     kept = JaccardJoin().deduplicate(docs)
     assert kept.dtypes == docs.dtypes

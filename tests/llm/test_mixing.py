@@ -68,7 +68,8 @@ def test_the_sequence_is_all_copies_by_finish_time_up_to_the_budget(spark):
         for doc_id, text, source in sorted(rows, key=lambda row: turns[row[0]]):
             if sent[source] < targets[source]:
                 sent[source] += len(plain_words(text))
-                copies.append((sent[source] / targets[source], source or "\U0010ffff", doc_id, epoch))
+                finish = sent[source] / targets[source]
+                copies.append((finish, (source is None, source), doc_id, epoch))
     expected, left = [], sum(len(plain_words(text)) for _, text, _ in rows)
     for _, _, doc_id, epoch in sorted(copies):
         if left > 0:

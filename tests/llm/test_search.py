@@ -40,9 +40,8 @@ def plain_search(rows, asked, k=10):
 
 def skewed_texts(rng, count, longest):
     weights = [1 / rank for rank in range(1, len(VOCABULARY) + 1)]
-    return [
-        " ".join(rng.choices(VOCABULARY, weights, k=rng.randrange(1, longest))) for _ in range(count)
-    ]
+    sizes = (rng.randrange(1, longest) for _ in range(count))
+    return [" ".join(rng.choices(VOCABULARY, weights, k=size)) for size in sizes]
 
 
 @pytest.mark.parametrize(("shard_bytes", "block_bytes"), [(1 << 20, 1 << 20), (15_000, 4000)])

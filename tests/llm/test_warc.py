@@ -49,7 +49,8 @@ def test_a_url_cannot_add_a_header(spark, tmp_path):
     pages = [(1, "http://a b/\r\nWARC-Type: revisit", "x"), (2, "", "")]
     write_warc(frame(spark, pages, PAGES), str(tmp_path))
     found = read_warc(spark, str(tmp_path)).select("url", "record_type")
-    assert_rows(found, [("http://a%20b/%0D%0AWARC-Type:%20revisit", "response"), (None, "response")])
+    encoded = "http://a%20b/%0D%0AWARC-Type:%20revisit"
+    assert_rows(found, [(encoded, "response"), (None, "response")])
 
 
 def test_each_record_is_a_frame_that_the_leading_dictionary_opens(spark, tmp_path):

@@ -15,12 +15,12 @@ EDGES_PER_TASK = 1 << 20
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label each ``node`` of the stored ``edges`` (``a``, ``b``) with one node of its ``component``.
+    """Label each ``node`` of stored ``edges`` (``a``, ``b``) with one node of its ``component``.
 
-    Edges are dealt out evenly, whatever their nodes, and each task reduces its share to stars. While
-    the stars of several tasks remain, every node merges into its neighbour of least random priority
-    and the smaller graph is solved alike. The expected number of steps is logarithmic, and a hub's
-    edges never meet in one task.
+    Edges are dealt out evenly, whatever their nodes, and each task reduces its share to stars.
+    While the stars of several tasks remain, every node merges into its neighbour of least random
+    priority and the smaller graph is solved alike. The expected number of steps is logarithmic, and
+    a hub's edges never meet in one task.
     """
     count = edges.count()
     tasks = max(1, math.ceil(count / edges_per_task))

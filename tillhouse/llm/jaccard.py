@@ -1,16 +1,17 @@
 """An exact Jaccard self-join on word shingles, by grouped prefix filtering.
 
-With all shingles in one order, rarest first, two similar texts must share one among the first few of
-each: their *prefixes*. Texts with the same size and prefix pass and fail every filter together, so
-they are collapsed into a *group*. Pairs of groups are filtered by prefix, size and position. Only
-the surviving pairs are expanded into their members, and those are verified on all their shingles.
+With all shingles in one order, rarest first, two similar texts must share one among the first few
+of each: their *prefixes*. Texts with the same size and prefix pass and fail every filter together,
+so they are collapsed into a *group*. Pairs of groups are filtered by prefix, size and position.
+Only the surviving pairs are expanded into their members, and those are verified on all their
+shingles.
 
 A family of near copies would still give all its pairs. So each group is first tried against one
 central group per prefix shingle, which connects such a family in linear work. The join then looks
 only at pairs that are not connected yet. No link that could change a component is skipped.
 
-Words lie between ASCII white space, with A to Z lower-cased. A text of fewer words than a shingle is
-one shingle. A null or wordless text has none and links with nothing, not even its like. Texts of
+Words lie between ASCII white space, with A to Z lower-cased. A text of fewer words than a shingle
+is one shingle. A null or wordless text has none and links with nothing, not even its like. Texts of
 any length are read whole. Shingles are compared by their 64-bit hashes.
 """
 
@@ -58,11 +59,11 @@ class JaccardJoin:
         )
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """One whole row of each component: that with the smallest id, and once if it is repeated."""
+        """One whole row of each component: that with the smallest id, once even if repeated."""
         followers = self._text_components(docs).where(~F.col("leads")).select("text_key")
         alone = text_key(F.format_string("%s", "doc_id"))
         key = F.when(F.col("text").rlike(r"\S"), text_key()).otherwise(F.concat(alone, alone))
-        # Spark keeps only the first row of each key ahead of the shuffle too, so copies never pile up.
+        # Spark keeps only each key's first row ahead of the shuffle too, so copies never pile up.
         place = F.row_number().over(Window.partitionBy("text_key").orderBy(F.asc_nulls_last("id")))
         rows = docs.select(whole_row(), F.col("doc_id").alias("id"), key.alias("text_key"))
         firsts = rows.withColumn("place", place).where(F.col("place") == 1)
@@ -187,7 +188,7 @@ class JaccardJoin:
         )
 
     def _lanes(self, postings: DataFrame) -> DataFrame:
-        """Each shingle that can give a pair, its ``largest`` component and the tiles of its lanes."""
+        """Each shingle that can give a pair, its ``largest`` component and its lanes' tiles."""
         per_shingle = (
             postings.groupBy("shingle", "component")
             .agg(F.count("*").alias("cells"), F.count_if("early").alias("early"))
@@ -246,7 +247,7 @@ def _collapse(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _postings(groups: DataFrame) -> DataFrame:
-    """One row per prefix ``shingle``, with the ``previous`` one and the number ``left`` from it on."""
+    """One row per prefix ``shingle``, with the ``previous`` one and how many are ``left``."""
 
     def entry(shingle: Column, place: Column) -> Column:
         previous = F.get("prefix", place - 1).alias("previous")

@@ -22,7 +22,7 @@ _SHORT_TEXT_WORDS = (8, 16, 32, 64)
 
 
 def line_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A row of features and the length of every non-empty line, and offsets that cut them by text."""
+    """The features and the length of every non-empty line, and offsets that cut them by text."""
     starts, lengths = texts.fields(b"\r\n")
     offsets = np.searchsorted(starts, texts.offsets)
     lines, text = texts.excerpts(starts, lengths), owners_of(offsets)

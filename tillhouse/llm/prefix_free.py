@@ -1,11 +1,13 @@
 """Suffix order of repetitive text by prefix-free parsing (Boucher, Gagie, Kuhnle et al., 2019).
 
-A short window is a *trigger* if its rolling hash is divisible by a modulus. Text is cut into phrases
-that run from one trigger through the next, so repeated text gives the same phrases again. What is
-left to sort is the dictionary of distinct phrases and the parse, the sequence of their ranks.
+A short window is a *trigger* if its rolling hash is divisible by a modulus. Text is cut into
+phrases that run from one trigger through the next, so repeated text gives the same phrases again.
+What is left to sort is the dictionary of distinct phrases and the parse, the sequence of their
+ranks.
 
 No phrase suffix that is longer than the window is a proper prefix of another. Two suffixes of the
-text therefore compare as their phrase suffixes do, and if those are equal, as the rest of the parse.
+text therefore compare as their phrase suffixes do, and if those are equal, as the rest of the
+parse.
 """
 
 from dataclasses import dataclass

@@ -71,7 +71,7 @@ def train_quality(
 
 def fit_quality(texts: Texts, good: np.ndarray) -> QualityModel:
     """Maximise the conditional likelihood of the lines' labels, with weight decay."""
-    blocks = [line_features(block) for block in texts.blocks(_BLOCK_BYTES)] or [line_features(texts)]
+    blocks = list(map(line_features, texts.blocks(_BLOCK_BYTES))) or [line_features(texts)]
     features = np.vstack([features for features, _, _ in blocks])
     n_lines = np.concatenate([np.diff(offsets) for _, _, offsets in blocks])
     labels = np.repeat(good, n_lines)
@@ -98,8 +98,8 @@ def forward_backward(
 ) -> tuple[np.ndarray, float]:
     """Each line's probability of being good, and the expected number of changes of label.
 
-    A labelling scores the ``evidence`` of its good lines, less ``switch_cost`` for each change. With
-    two labels a message is one log-odds, and all chains pass their n-th message together.
+    A labelling scores the ``evidence`` of its good lines, less ``switch_cost`` for each change.
+    With two labels a message is one log-odds, and all chains pass their n-th message together.
     """
 
     def passed_on(belief: np.ndarray) -> np.ndarray:

@@ -52,7 +52,7 @@ def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word passages of which benchmark items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     items = F.array_sort(F.array_distinct("matches.item_id"))
     return find_overlaps(docs, benchmark).select(
@@ -104,7 +104,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of the corpus's own size takes from each document, in three epochs at most."""
+    """The words that a mix of the corpus's own size takes from each document, at most thrice."""
     docs = read_table(spark, data_dir, "documents")
     sizes = docs.select("doc_id", "source", word_count().alias("size"))
     usage = plan_mix(sizes, F.col("size"), SOURCE_WEIGHTS).usage()

@@ -5,8 +5,8 @@ term frequencies of the whole corpus. Scores therefore compare across shards, an
 shards' results are exactly the best k of the corpus.
 
 Shards are searched in waves of 1, 8, 64 and so on. Each wave starts from the k-th best score of
-those before it, so it prunes more and returns only a few rows per query, however many shards it has.
-The index is never shuffled; queries travel to it in blocks of bounded size.
+those before it, so it prunes more and returns only a few rows per query, however many shards it
+has. The index is never shuffled; queries travel to it in blocks of bounded size.
 
 Terms are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased, and are
 known by 64-bit hashes. Documents and queries of any length are read whole.
@@ -68,8 +68,8 @@ class SearchIndex:
         for rows in query_blocks(queries, block_bytes):
             block, best = self._prepare(rows, bm25), results[0]
             for shards in waves:
-                kth = best.where(F.col("rank") == k).toArrow()
-                thresholds = np.bincount(kth["query"].to_numpy(), kth["units"].to_numpy(), len(rows))
+                kth, thresholds = best.where(F.col("rank") == k).toArrow(), np.zeros(len(rows))
+                thresholds[kth["query"].to_numpy()] = kth["units"].to_numpy()
                 hits = _search_shards(shards, block, bm25, k, thresholds)
                 best = stored(_best(best.drop("rank").union(hits), k))
             results.append(best)

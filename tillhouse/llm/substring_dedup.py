@@ -1,7 +1,7 @@
 """Remove every passage that an earlier document already has, by suffix arrays of parsed text.
 
-In suffix order, all windows of ``min_bytes`` with the same content stand side by side, and every one
-outside the earliest document is a repeat. That order comes from prefix-free parsing, whose cost
+In suffix order, all windows of ``min_bytes`` with the same content stand side by side, and every
+one outside the earliest document is a repeat. That order comes from prefix-free parsing, whose cost
 follows the distinct content. Three steps spread it over a cluster without losing a match:
 
 1. A window's *anchor* is the least hash among its shorter substrings, so equal windows have equal
@@ -53,8 +53,8 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut from each text the bytes of every ``min_bytes`` string that a smaller ``doc_id`` has too.
 
-    Returns, for every row, ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (0-based ``start``
-    and exclusive ``end``) and the ``kept`` bytes. A cut can split a UTF-8 character.
+    Returns, for every row, ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (0-based
+    ``start`` and exclusive ``end``) and the ``kept`` bytes. A cut can split a UTF-8 character.
 
     Null text is empty, and texts of any length are read whole. Repeats within a document stay, and
     so do those among rows with the same id. A null id counts as the largest. Further columns are
@@ -102,7 +102,8 @@ def _merged(stretches: DataFrame) -> DataFrame:
     per_text = stretches.groupBy("text_no").agg(F.sort_array(F.collect_list(stretch)).alias("all"))
 
     def apart(place: Column) -> Column:
-        return F.coalesce(F.get("all", place - 1)["end"] < F.get("all", place)["start"], F.lit(True))
+        gap = F.get("all", place - 1)["end"] < F.get("all", place)["start"]
+        return F.coalesce(gap, F.lit(True))
 
     opening = F.filter("all", lambda _, place: apart(place))
     closing = F.filter("all", lambda _, place: apart(place + 1))

@@ -2,8 +2,8 @@
 
 A word is the bag of its character n-grams and itself, each hashed to a row of an embedding table. A
 text is the average of its words' vectors, and a linear softmax turns that into a probability. Table
-and softmax are trained together in NumPy. A misspelling that training never saw shares most n-grams,
-and so most of its vector, with the word it imitates.
+and softmax are trained together in NumPy. A misspelling that training never saw shares most
+n-grams, and so most of its vector, with the word it imitates.
 
 A few words in a hundred make a text toxic, and with equal weights the rest drown them out. So each
 row is scaled by how clearly its subword leans to toxic texts, and rows without evidence stay zero.
@@ -99,7 +99,7 @@ def fit_toxicity(texts: Texts, toxic: np.ndarray, seed: int = 0) -> ToxicityMode
 
 
 def subwords(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a vocabulary entry and the hash of one of its subwords. ``<`` and ``>`` mark ends."""
+    """Pairs of a vocabulary entry and the hash of a subword of it. ``<`` and ``>`` mark ends."""
     marked = b"".join(b"<%b>" % word for word in words.vocabulary.to_numpy(zero_copy_only=False))
     characters = np.frombuffer(marked.decode(errors="replace").lower().encode("utf-32-le"), "<u4")
     offsets = np.append(np.flatnonzero(characters == ord("<")), len(characters))
