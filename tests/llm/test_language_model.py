@@ -40,22 +40,27 @@ def plain_base(rows, is_training):
 @given(st.lists(st.integers(1, 40), max_size=5), st.integers(1, 9), st.integers(0, 8))
 def test_windows_predict_every_token_once_with_their_overlap_as_context(sizes, stride, overlap):
     offsets = offsets_of(np.array(sizes, int))
-    windows = tile(offsets, stride + overlap, overlap)
-    assert windows.predicted().tolist() == list(range(sum(sizes)))
-    assert (np.isin(windows.starts, offsets) | (windows.skips == overlap)).all()
+    positions = np.arange(offsets[-1])
+    shape = Architecture(context=stride + overlap, overlap=overlap)
+    windows = tile(positions, positions, offsets, shape)
+    assert windows.targets[windows.targets >= 0].tolist() == positions.tolist()
+    for row, place in np.argwhere(windows.targets >= 0):
+        target = windows.targets[row, place]
+        start = offsets[offsets <= target].max()
+        seen = np.arange(target - place - overlap, target + 1).clip(start)
+        assert windows.ids[row, : len(seen)].tolist() == seen.tolist()
 
 
 def test_the_gradient_matches_finite_differences():
     rng = np.random.default_rng(1)
-    inputs, classes = rng.integers(0, 7, 20), rng.integers(0, 4, 20)
-    windows = tile(np.array([0, 3, 20]), SMALL.context, SMALL.overlap)
+    windows = tile(rng.integers(0, 7, 20), rng.integers(0, 4, 20), np.array([0, 4, 20]), SMALL)
     parameters = rng.normal(0, 0.7, len(Network(SMALL, 7).parameters))
 
     def loss(shift):
-        return -Network(SMALL, 7, parameters + shift).log_probabilities(inputs, classes, windows).sum()
+        return -Network(SMALL, 7, parameters + shift).log_probabilities(windows).sum()
 
     slopes = [(loss(shift) - loss(-shift)) / 2e-6 for shift in 1e-6 * np.eye(len(parameters))]
-    gradient = Network(SMALL, 7, parameters).gradient(inputs, classes, windows)
+    gradient = Network(SMALL, 7, parameters).gradient(windows)
     assert np.allclose(gradient, slopes, atol=1e-5)
 
 

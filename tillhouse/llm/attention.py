@@ -1,20 +1,25 @@
 """A small causal self-attention network in NumPy, with its gradients written out.
 
-One layer: token and position embeddings, one masked attention head, a ReLU layer over each token and
-what it attended to, and a softmax. With a single head, the key projection folds into the query's
-and the value projection into the next layer's, so neither needs a matrix of its own.
+One layer: token and position embeddings, one masked attention head, a ReLU layer over each token
+and what it attended to, and a softmax. With a single head, the key projection folds into the
+query's and the value projection into the next layer's, so neither needs a matrix of its own.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tillhouse.llm.arrays import ranges
 from tillhouse.llm.training import views
 
 # Logits are held within this bound, so that no exponential overflows or vanishes.
 _MAX_LOGIT = 30
+_BITS_PER_NAT = np.float32(2**23 / np.log(2))
+_BITS_OF_ONE = np.float32(1).view(np.int32)
 
 
 @dataclass(frozen=True)
@@ -36,33 +41,47 @@ class Architecture:
 
 
 class Windows(NamedTuple):
-    """Windows that begin at ``starts`` and predict ``counts`` tokens, ``skips`` after that."""
+    """A row of input ``ids`` per window, and the classes that its last positions must predict.
 
-    starts: np.ndarray
-    skips: np.ndarray
-    counts: np.ndarray
+    Past the end of a sequence, the target is -1.
+    """
+
+    ids: np.ndarray
+    targets: np.ndarray
 
-    def take(self, which: np.ndarray | slice) -> "Windows":
-        return Windows(*(column[which] for column in self))
+    def batches(self, tokens: int) -> Iterator["Windows"]:
+        step = math.ceil(tokens / self.targets.shape[1])
+        for first in range(0, len(self.ids), step):
+            yield Windows(*(rows[first : first + step].astype(np.intp) for rows in self))
 
-    def predicted(self) -> np.ndarray:
-        """The positions of the tokens that the windows predict."""
-        return ranges(self.starts + self.skips, self.counts)
 
+def tile(
+    inputs: np.ndarray, classes: np.ndarray, offsets: np.ndarray, architecture: Architecture
+) -> Windows:
+    """Overlapping windows that predict every token of some non-empty sequences once, in order.
 
-def tile(offsets: np.ndarray, context: int, overlap: int) -> Windows:
-    """Overlapping windows that predict every token of some sequences exactly once."""
+    Ahead of its start, a sequence's first input repeats. A window may run on into the next
+    sequence, but the mask hides that from all that it predicts.
+    """
+    context, overlap = architecture.context, architecture.overlap
     stride, sizes = context - overlap, np.diff(offsets)
-    per_sequence = np.maximum(-((overlap - sizes) // stride), 1)
-    begins = stride * ranges(np.zeros_like(sizes), per_sequence)
-    skips = np.minimum(begins, 1) * overlap
-    counts = np.minimum(np.repeat(sizes, per_sequence) - begins, context) - skips
-    return Windows(np.repeat(offsets[:-1], per_sequence) + begins, skips, counts)
+    counts = -(-sizes // stride)
+    begins = stride * ranges(np.zeros_like(sizes), counts)
+    origins = np.repeat(offsets[:-1], counts)
+    ids = sliding_window_view(np.pad(inputs, (overlap, stride)), context)[origins + begins]
+    targets = sliding_window_view(np.pad(classes, (0, stride)), stride)[origins + begins]
+
+    early, last = np.flatnonzero(begins < overlap), np.cumsum(counts) - 1
+    places = np.maximum(begins[early, None] - overlap + np.arange(context), 0)
+    ids[early] = inputs.take(origins[early, None] + places, mode="clip")
+    inside = begins[last, None] + np.arange(stride) < sizes[:, None]
+    targets[last] = np.where(inside, targets[last], -1)
+    return Windows(ids, targets)
 
 
 class _Activations(NamedTuple):
-    ids: np.ndarray
-    rows: np.ndarray
+    """From ``joined`` on, a state beside what it attended to, there is one row per target."""
+
     states: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
@@ -72,9 +91,11 @@ class _Activations(NamedTuple):
 
 
 class Network:
-    """Predicts the class of each token from the ``inputs`` up to its position in its window."""
+    """Predicts the class of each token from the inputs up to its position in its window."""
 
-    def __init__(self, architecture: Architecture, inputs: int, parameters: np.ndarray | None = None):
+    def __init__(
+        self, architecture: Architecture, inputs: int, parameters: np.ndarray | None = None
+    ):
         width, hidden, context = architecture.width, architecture.hidden, architecture.context
         shapes = [
             (inputs, width),
@@ -88,77 +109,83 @@ class Network:
             parameters = draws.astype(np.float32)
         self.parameters = parameters
         self._tokens, self._places, self._query, self._mix, self._output = views(parameters, shapes)
-        self._causal = np.tri(context, dtype=parameters.dtype)
-
-    def log_probabilities(
-        self, inputs: np.ndarray, classes: np.ndarray, windows: Windows
-    ) -> np.ndarray:
-        """The natural logarithm of the probability of each predicted token's class."""
-        powers = self._forward(inputs, windows).powers
-        chosen = powers.take(_flat(powers, classes[windows.predicted()]))
-        return np.log(chosen / _row_sums(powers).ravel())
-
-    def gradient(self, inputs: np.ndarray, classes: np.ndarray, windows: Windows) -> np.ndarray:
-        """The gradient of minus the sum of ``log_probabilities``."""
-        ids, rows, states, queries, attention, joined, hidden, powers = self._forward(inputs, windows)
-        width = states.shape[-1]
-        d_logits = powers
-        d_logits /= _row_sums(powers)
-        d_logits.ravel()[_flat(powers, classes[windows.predicted()])] -= 1
+        self._overlap = architecture.overlap
+        self._causal = np.tri(context, dtype=parameters.dtype)[self._overlap :]
+        self._gradient = np.zeros_like(parameters)
+        self._gradients = views(self._gradient, shapes)
+
+    def log_probabilities(self, windows: Windows) -> np.ndarray:
+        """The natural logarithm of the probability of each target."""
+        powers, targets = self._forward(windows.ids).powers, windows.targets.ravel()
+        chosen = powers.take(np.arange(0, powers.size, powers.shape[1]) + targets)
+        return np.log(chosen / _row_sums(powers).ravel())[targets >= 0]
+
+    def gradient(self, windows: Windows) -> np.ndarray:
+        """The gradient of minus the sum of ``log_probabilities``, valid until the next call."""
+        states, queries, attention, joined, hidden, d_logits = self._forward(windows.ids)
+        d_tokens, d_places, d_query, d_mix, d_output = self._gradients
+        width, targets = states.shape[-1], windows.targets.ravel()
+        real = targets >= 0
+        d_logits *= real[:, None] / _row_sums(d_logits)
+        d_logits.ravel()[np.arange(0, d_logits.size, d_logits.shape[1]) + targets * real] -= real
+        d_output[:] = hidden.T @ d_logits
         d_hidden = d_logits @ self._output.T
         d_hidden *= hidden > 0
-        d_every = np.zeros((ids.size, hidden.shape[1]), hidden.dtype)
-        d_every[rows] = d_hidden
-        d_states = (d_every @ self._mix[:width].T).reshape(states.shape)
-        d_attended = (d_every @ self._mix[width:].T).reshape(states.shape)
+        d_mix[:] = joined.T @ d_hidden
 
+        d_attended = (d_hidden @ self._mix[width:].T).reshape(queries.shape)
         d_scores = d_attended @ states.mT
         d_scores -= _row_sums(d_scores * attention)
         d_scores *= attention
         d_queries = (d_scores @ states).reshape(-1, width)
-        d_states += attention.mT @ d_attended
-        d_states += d_scores.mT @ queries
-        d_states += (d_queries @ self._query.T).reshape(states.shape)
-
-        columns = d_states.reshape(-1, width).T
-        d_tokens = [np.bincount(ids.ravel(), column, len(self._tokens)) for column in columns]
-        parts = [
-            np.transpose(d_tokens),
-            d_states.sum(axis=0),
-            states.reshape(-1, width).T @ d_queries,
-            joined.T @ d_hidden,
-            hidden.T @ d_logits,
-        ]
-        return np.concatenate(parts, axis=None, dtype=self.parameters.dtype)
+        d_query[:] = joined[:, :width].T @ d_queries
 
-    def _forward(self, inputs: np.ndarray, windows: Windows) -> _Activations:
-        """A window may run on past its sequence; the mask hides that from what it predicts."""
-        context, width = self._places.shape
-        ids = inputs.take(windows.starts[:, None] + np.arange(context), mode="clip")
+        d_own = d_hidden @ self._mix[:width].T
+        d_own += d_queries @ self._query.T
+        d_states = attention.mT @ d_attended
+        d_states += d_scores.mT @ queries
+        d_states[:, self._overlap :] += d_own.reshape(queries.shape)
+        d_places[:] = d_states.sum(axis=0)
+        d_tokens[:] = 0
+        for total, column in zip(d_tokens.T, d_states.reshape(-1, width).T, strict=True):
+            np.add.at(total, windows.ids.ravel(), column)
+        return self._gradient
+
+    def _forward(self, ids: np.ndarray) -> _Activations:
         states = self._tokens.take(ids, axis=0)
         states += self._places
-        queries = (states.reshape(-1, width) @ self._query).reshape(states.shape)
+        own, width = states[:, self._overlap :], states.shape[-1]
+        pairs = np.empty((*own.shape[:2], 2 * width), states.dtype)
+        pairs[..., :width] = own
+        joined = pairs.reshape(-1, 2 * width)
+        queries = (joined[:, :width] @ self._query).reshape(own.shape)
         attention = _exponentials(queries @ states.mT)
         attention *= self._causal
-        attention /= _row_sums(attention)
-        rows = ranges(context * np.arange(len(ids)) + windows.skips, windows.counts)
-        joined = np.concatenate([states, attention @ states], axis=2)
-        joined = joined.reshape(-1, 2 * width).take(rows, axis=0)
-        hidden = np.maximum(joined @ self._mix, 0)
+        attention *= 1 / _row_sums(attention)
+        np.matmul(attention, states, out=pairs[..., width:])
+        hidden = joined @ self._mix
+        np.maximum(hidden, 0, out=hidden)
         powers = _exponentials(hidden @ self._output)
-        return _Activations(ids, rows, states, queries, attention, joined, hidden, powers)
+        return _Activations(states, queries, attention, joined, hidden, powers)
 
 
 def _exponentials(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+    """The numerators of a softmax; the logits are used up.
+
+    ``exp`` would be a quarter of all the work. In single precision it is interpolated between
+    powers of two instead, by writing the scaled logit into a float's bits (Schraudolph, 1999).
+    Probabilities are ratios of these same values, so they still sum to one.
+    """
+    logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    if logits.dtype != np.float32:
+        return np.exp(logits)
+    logits *= _BITS_PER_NAT
+    bits = logits.astype(np.int32)
+    bits += _BITS_OF_ONE
+    return bits.view(np.float32)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over a short last axis, as a product, which is several times as fast as ``sum``."""
     sums = values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
     return sums.reshape(*values.shape[:-1], 1)
-
-
-def _flat(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """The flat position of one column in each row."""
-    return np.arange(0, matrix.size, matrix.shape[1]) + columns

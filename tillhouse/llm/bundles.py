@@ -1,9 +1,9 @@
 """Corpus-wide counts of hashed keys, brought back to the texts that hold those keys.
 
 A corpus has far too many words or shingles for a broadcast, and one Spark row for each would take
-many times the corpus's size. So texts are worked on in *bundles* of a few megabytes. A bundle counts
-its own keys and sends them, packed, to the buckets that own them. Each bucket adds up what it gets
-and answers every sender with the totals of the keys that it asked about.
+many times the corpus's size. So texts are worked on in *bundles* of a few megabytes. A bundle
+counts its own keys and sends them, packed, to the buckets that own them. Each bucket adds up what
+it gets and answers every sender with the totals of the keys that it asked about.
 
 However common a key is, its bucket receives it only once per bundle.
 """
@@ -15,6 +15,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,15 +74,15 @@ def bundle_up(
 
 
 def freeze(array: np.ndarray) -> pa.Array:
-    """A NumPy array as one binary value, for tables that hold a whole bundle in each row."""
+    """A NumPy array as one compressed value, for tables that hold a whole bundle in each row."""
     content = io.BytesIO()
     np.save(content, array)
-    return pa.array([content.getvalue()], pa.binary())
+    return pa.array([zstandard.compress(content.getbuffer(), 1)], pa.binary())
 
 
 def thaw(value: pa.Scalar) -> np.ndarray:
     """The array that ``freeze`` stored."""
-    return np.load(io.BytesIO(value.as_py()))
+    return np.load(io.BytesIO(zstandard.decompress(value.as_buffer())))
 
 
 def distinct_texts(docs: DataFrame, bundle_bytes: int) -> DataFrame:

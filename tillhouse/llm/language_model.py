@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import piece_sums
-from tillhouse.llm.attention import Architecture, Network, tile
+from tillhouse.llm.attention import Architecture, Network, Windows, tile
 from tillhouse.llm.bundles import KeyCounts, corpus_counts, with_counts
 from tillhouse.llm.tokenized import TokenizedCorpus, Tokens
 from tillhouse.llm.training import Adam
@@ -35,7 +35,7 @@ _SCORES = """doc_id long, training boolean, n_tokens long, n_known long, base_sc
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network's parameters and, for each subword id, its input row, class and log share of that."""
+    """A network's parameters, and each subword id's input row, class and log share of that."""
 
     architecture: Architecture
     rows: np.ndarray
@@ -56,35 +56,25 @@ class LanguageModel:
         return cls(architecture, rows.astype(np.int32), classes, log_shares, parameters)
 
     def network(self) -> Network:
-        return Network(self.architecture, self.rows.max() + 1, self.parameters.copy())
+        # A plain copy would keep the dtype object of an unpickled array, which slows ``np.add.at``.
+        return Network(self.architecture, self.rows.max() + 1, self.parameters.astype(np.float32))
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, given as subword ids that close with the end."""
-        network, context = self.network(), self.architecture.context
-        inputs, classes = self._inputs(ids), self.classes[ids]
-        windows = tile(offsets, context, self.architecture.overlap)
-        logs, step = self.log_shares[ids], math.ceil(_BATCH_TOKENS / context)
-        for first in range(0, len(windows.starts), step):
-            batch = windows.take(slice(first, first + step))
-            found = network.log_probabilities(inputs, classes, batch)
-            logs[batch.starts[0] + batch.skips[0] :][: len(found)] += found
-        return piece_sums(logs, offsets) / math.log(10)
-
-    def gradients(
-        self, network: Network, ids: np.ndarray, offsets: np.ndarray
-    ) -> Iterator[tuple[float, np.ndarray]]:
-        """One pass over some texts in shuffled batches: the share done so far, and a gradient."""
-        inputs, classes = self._inputs(ids), self.classes[ids]
-        windows = tile(offsets, self.architecture.context, overlap=0)
-        order = np.random.default_rng(0).permutation(len(windows.starts))
-        step = math.ceil(_BATCH_TOKENS / self.architecture.context)
-        for first in range(0, len(order), step):
-            batch = windows.take(order[first : first + step])
-            yield first / len(order), network.gradient(inputs, classes, batch)
-
-    def _inputs(self, ids: np.ndarray) -> np.ndarray:
-        """What precedes each subword. Before a text's first one, that is the end of another."""
-        return np.roll(self.rows[ids], 1)
+        batches = self._windows(ids, offsets).batches(_BATCH_TOKENS)
+        of_classes = np.concatenate(list(map(self.network().log_probabilities, batches)))
+        return piece_sums(of_classes + self.log_shares.take(ids), offsets) / math.log(10)
+
+    def shuffled_batches(self, ids: np.ndarray, offsets: np.ndarray) -> Iterator[Windows]:
+        """All windows of some texts once, in a seeded random order."""
+        windows = self._windows(ids, offsets)
+        order = np.random.default_rng(0).permutation(len(windows.ids))
+        return Windows(*(rows.take(order, axis=0) for rows in windows)).batches(_BATCH_TOKENS)
+
+    def _windows(self, ids: np.ndarray, offsets: np.ndarray) -> Windows:
+        """A subword's input is the one before it, which for a text's first is another's end."""
+        inputs = np.roll(self.rows.take(ids), 1)
+        return tile(inputs, self.classes.take(ids), offsets, self.architecture)
 
 
 def train_language_model(
@@ -97,7 +87,8 @@ def train_language_model(
     model = LanguageModel.untrained(counts, starts_word, architecture or Architecture())
     rate = _RATE
     for wave in range(waves):
-        parameters = _train_wave(model, bundles.where(F.pmod(F.hash("bundle"), waves) == wave), rate)
+        own = bundles.where(F.pmod(F.hash("bundle"), waves) == wave)
+        parameters = _train_wave(model, own, rate)
         if len(parameters):
             model, rate = replace(model, parameters=parameters), rate / 3
     return model
@@ -180,8 +171,10 @@ def _train_wave(model: LanguageModel, bundles: DataFrame, rate: float) -> np.nda
         for batch in batches:
             for tokens, flags in zip(Tokens.read([batch]), batch["training"], strict=True):
                 ids, offsets = tokens.subword_ids(flags.values.to_numpy(zero_copy_only=False))
-                for progress, gradient in model.gradients(network, ids, offsets):
-                    optimizer.step(gradient, rate * (1 - progress))
+                done = 0
+                for windows in model.shuffled_batches(ids, offsets):
+                    optimizer.step(network.gradient(windows), rate * (1 - done / len(ids)))
+                    done += np.count_nonzero(windows.targets >= 0)
                 seen += len(ids)
         if seen:
             places = np.arange(len(network.parameters))

@@ -87,9 +87,9 @@ class Tokens(NamedTuple):
     def subword_ids(self, texts: np.ndarray | slice = _ALL) -> tuple[np.ndarray, np.ndarray]:
         """The chosen texts spelled out, and the offsets that cut them apart."""
         n_words = np.diff(self.offsets)[texts]
-        codes = self.codes[ranges(self.offsets[:-1][texts], n_words)]
-        sizes = self.spelling_sizes[codes]
-        ids = self.spellings[ranges(offsets_of(self.spelling_sizes)[codes], sizes)]
+        codes = self.codes.take(ranges(self.offsets[:-1][texts], n_words))
+        sizes = self.spelling_sizes.take(codes)
+        ids = self.spellings.take(ranges(offsets_of(self.spelling_sizes).take(codes), sizes))
         return ids, offsets_of(piece_sums(sizes, offsets_of(n_words)))
 
 

@@ -67,5 +67,5 @@ class Adam:
         self._steps += 1
         self._mean += 0.1 * (gradient - self._mean)
         self._square += 0.01 * (gradient * gradient - self._square)
-        rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        rate = float(rate) * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         self._parameters -= rate * self._mean / (np.sqrt(self._square) + 1e-9)
