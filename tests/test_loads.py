@@ -58,7 +58,7 @@ def test_a_second_import_appends(warehouse, raw):
 def test_each_file_name_gets_a_table_even_if_it_stays_empty(warehouse, raw):
     tables = MonthlyTables(warehouse)
     counts = {"data_2022_oct": 2, "data_2022_nov": 1, "data_2022_dec": 0, "data_2023_jan": 0}
-    assert tables.load(raw.event_drops) == counts
+    assert_rows(tables.load(raw.event_drops), counts.items())
     assert {name: tables.table(name).row_count() for name in counts} == counts
 
     def stats_of(name):
@@ -129,7 +129,7 @@ def test_misencoded_and_hidden_files_are_rejected_and_reported(warehouse, tmp_pa
         ],
     )
     assert "_late.csv" in caplog.text
-    assert MonthlyTables(warehouse).load([str(drop)])["_late"] == 0
+    assert ("_late", 0) in MonthlyTables(warehouse).load([str(drop)]).collect()
 
 
 def test_a_finished_build_does_no_work_until_a_file_is_repaired(warehouse, raw):

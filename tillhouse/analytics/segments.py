@@ -49,10 +49,12 @@ def assign_to_centres(
     return model, model.assign(features)
 
 
-def rank_segments(clustered: DataFrame, names: Sequence[str] = SEGMENT_NAMES) -> DataFrame:
-    """Size, mean features, loyalty score, rank and name of each cluster."""
+def rank_segments(
+    clustered: DataFrame, names: Sequence[str] = SEGMENT_NAMES, also: Sequence[Column] = ()
+) -> DataFrame:
+    """Size, mean features, loyalty score, rank and name of each cluster; ``also`` adds more."""
     means = [ratio(F.sum(name), F.count("*")).alias(f"mean_{name}") for name in RFM_FEATURES]
-    clusters = clustered.groupBy("cluster").agg(F.count("*").alias("customers"), *means)
+    clusters = clustered.groupBy("cluster").agg(F.count("*").alias("customers"), *means, *also)
     return rank_by_loyalty(clusters, names)
 
 

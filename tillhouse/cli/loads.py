@@ -76,7 +76,7 @@ def load_monthly(warehouse: Warehouse, args: Namespace) -> None:
     """Append every CSV file to a typed table named after it."""
     tables = MonthlyTables(warehouse)
     loaded = tables.load(args.drops, args.names)
-    tables.stats().orderBy("table_name").show(len(loaded), truncate=False)
+    tables.stats().orderBy("table_name").show(loaded.count(), truncate=False)
 
 
 @command(Option("--only", nargs="+", metavar="NAME", help="tables to take (default: all)"), TABLE)

@@ -12,6 +12,7 @@ from tillhouse.plans.validation import validated
 from tillhouse.schemas import PRICE
 from tillhouse.sources.drops import read_drops
 from tillhouse.sources.layouts import MONTHLY
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table, Warehouse, append_parquet, scan_table, tables_in
 
 log = logging.getLogger(__name__)
@@ -50,7 +51,7 @@ class MonthlyTables:
         for table in tables_in(self._warehouse.spark, self._path):
             table.read().createOrReplaceTempView(f"`{table.name.removeprefix('table_name=')}`")
 
-    def load(self, drops: Sequence[str], names: Sequence[str] | None = None) -> dict[str, int]:
+    def load(self, drops: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
         """Append each CSV file directly inside the drops to its table; returns rows per table.
 
         Missing tables are created. Loading the same drop again adds its rows again.
@@ -58,14 +59,12 @@ class MonthlyTables:
         lines = read_drops(self._warehouse.spark, drops, names)
         loadable = lines.where(F.col("file_name").rlike(_LOADABLE_NAME))
         with validated(loadable, MONTHLY, self._verdicts) as records:
-            fed = self._verdicts.read().select(_table_name()).distinct().collect()
-            for (name,) in fed:
+            for (name,) in self._verdicts.read().select(_table_name()).distinct().toLocalIterator():
                 self.table(name).create(MONTHLY.schema)
             rows = records.select(_table_name(), *MONTHLY.columns)
             append_parquet(rows.write.partitionBy("table_name"), self._path)
-        stored = dict(self.read().groupBy("table_name").count().collect())
-        counts = {name: stored.get(name, 0) for (name,) in sorted(fed)}
-        for name, count in counts.items():
+        counts = materialize(self.stats().select("table_name", "row_count"))
+        for name, count in counts.toLocalIterator():
             log.info("Table %s has %d rows.", name, count)
         return counts
 

@@ -31,9 +31,8 @@ def publish_segments(
     stored = table.read()
 
     cost = F.count("*") * sum(map(F.var_pop, model.scaler.z_scores()))
-    costs = stored.groupBy("cluster").agg(cost.alias("cost"))
     profiles = segment_profiles(stored).drop("customers")
-    clusters = rank_segments(stored).join(costs, "cluster").join(profiles, "cluster")
+    clusters = rank_segments(stored, also=[cost.alias("cost")]).join(profiles, "cluster")
     return clusters.select(
         "segment",
         "customers",

@@ -51,11 +51,11 @@ def spool(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
 
 
 @contextmanager
-def spooled(df: DataFrame) -> Iterator[DataFrame]:
+def spooled(df: DataFrame, options: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
     """Like ``spool``, for rows too large to keep once the block has ended."""
     folder = new_folder(df.sparkSession, "spool")
     try:
-        yield _written(df, folder)
+        yield _written(df, folder, options)
     finally:
         files.remove_own_folder(df.sparkSession, folder)
 
