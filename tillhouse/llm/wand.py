@@ -78,7 +78,7 @@ class Searcher:
         self._offsets = offsets_of(self._sizes)
         self._n_docs = len(index.lengths)
         postings = ranges(index.offsets[found], self._sizes)
-        self._docs = index.docs[postings]
+        self._docs = index.docs[postings].astype(np.intp)
         self._gains = bm25.saturation(index.frequencies[postings], index.lengths[self._docs])
         self._gains *= np.repeat(idf / SCORE_UNIT, self._sizes)
         np.ceil(self._gains, out=self._gains)
@@ -112,9 +112,9 @@ class Searcher:
             return docs, scores
         bounds = partial[pivots] + self._block_max[lagging].sum(axis=0)[pivots // BLOCK_DOCS]
         while len(passing := np.flatnonzero(bounds >= threshold)):
-            now, later = passing[:_PIVOTS_AT_ONCE], passing[_PIVOTS_AT_ONCE:]
-            docs = np.concatenate([docs, pivots[now]])
-            scores = np.concatenate([scores, partial[pivots[now]] + self._seek(lagging, pivots[now])])
+            now, later = pivots[passing[:_PIVOTS_AT_ONCE]], passing[_PIVOTS_AT_ONCE:]
+            docs = np.concatenate([docs, now])
+            scores = np.concatenate([scores, partial[now] + self._seek(lagging, now)])
             best = np.argsort(-scores, kind="stable")[:k]
             best = best[scores[best] >= threshold]
             docs, scores, pivots, bounds = docs[best], scores[best], pivots[later], bounds[later]
@@ -130,19 +130,23 @@ class Searcher:
         Returns the scores so far, the lagging lists, and the threshold that those scores prove.
         """
         is_long = self._long_number[terms] >= 0
-        leading, waiting = terms[~is_long], terms[is_long]
-        lagging = self._long_number[waiting]
+        short, long = terms[~is_long], terms[is_long]
+        partial = np.zeros(self._n_docs)
+        self._walk(ranges(self._offsets[short], self._sizes[short]), partial)
+        lagging, led = self._long_number[long], 0
         bound_from = np.append(np.cumsum(self._list_max[lagging][::-1])[::-1], 0)
-        partial, led = np.zeros(self._n_docs), 0
         while True:
-            postings = ranges(self._offsets[leading], self._sizes[leading])
-            np.add.at(partial, self._docs.take(postings), self._gains.take(postings))
             if len(better := partial[partial > threshold]) >= k:
                 threshold = np.partition(better, -k)[-k]
             if bound_from[led] <= _LAG * threshold:
                 return partial, lagging[led:], threshold
             stop = np.count_nonzero(bound_from > max(_LAG * threshold, bound_from[led] / 3))
-            leading, led = waiting[led:stop], stop
+            for term in long[led:stop].tolist():
+                self._walk(slice(self._offsets[term], self._offsets[term + 1]), partial)
+            led = stop
+
+    def _walk(self, postings: np.ndarray | slice, scores: np.ndarray) -> None:
+        np.add.at(scores, self._docs[postings], self._gains[postings])
 
     def _seek(self, lagging: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """Skip the lagging cursors to these documents, and add up what they find there."""
