@@ -94,11 +94,9 @@ def test_the_sample_is_bounded_repeatable_and_skips_unusable_labels(spark):
     rows = [(n, n % 2 if n < 50 else None, 0) for n in range(100)] + [(None, 1, 1), (60, 7, 1)]
     labels = frame(spark, 2 * rows, LABELS)
     for most, most_bytes, expected in [(1000, 9999, 50), (20, 9999, 20), (1000, 75, 7)]:
-        texts, flags = labelled_sample(docs, labels, "toxic", most, most_bytes)
-        assert [int(text) % 2 for text in texts.to_arrow().to_pylist()] == flags.tolist()
-        assert len(texts) == expected
-    again, _ = labelled_sample(docs.repartition(5), labels, "toxic", 1000, 75)
-    assert again.to_arrow() == texts.to_arrow()
+        sample = labelled_sample(docs, labels, "toxic", most, most_bytes).collect()
+        assert len(sample) == expected and all(int(row.text) % 2 == row.label for row in sample)
+    assert_rows(labelled_sample(docs.repartition(5), labels, "toxic", 1000, 75), sample)
 
 
 @pytest.mark.parametrize("train", [toxicity, quality])

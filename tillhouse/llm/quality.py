@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame
 from tillhouse.llm.arrays import offsets_of, piece_sums
 from tillhouse.llm.line_features import line_features, with_neighbours
 from tillhouse.llm.texts import Texts, map_texts
-from tillhouse.llm.training import MAX_EXAMPLES, MAX_SAMPLE_BYTES, Adam, labelled_sample, sigmoid
+from tillhouse.llm.training import (
+    MAX_EXAMPLES,
+    MAX_SAMPLE_BYTES,
+    Adam,
+    fit_in_task,
+    labelled_sample,
+    sigmoid,
+)
 
 _BLOCK_BYTES = 1 << 20
 _DOCUMENTS_PER_CHAIN = 3
@@ -66,7 +73,8 @@ def train_quality(
 
     Without any example, every line is good with probability one half.
     """
-    return fit_quality(*labelled_sample(docs, labels, label, max_examples, max_sample_bytes))
+    sample = labelled_sample(docs, labels, label, max_examples, max_sample_bytes)
+    return fit_in_task(sample, fit_quality, QualityModel)
 
 
 def fit_quality(texts: Texts, good: np.ndarray) -> QualityModel:

@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 
 from tillhouse.llm.arrays import count_pairs, owners_of, ranges, remaining, scramble
 from tillhouse.llm.texts import BLOCK_BYTES, NON_ALPHANUMERIC, Texts, Words, map_texts
-from tillhouse.llm.training import MAX_EXAMPLES, MAX_SAMPLE_BYTES, Adam, labelled_sample, views
+from tillhouse.llm.training import (
+    MAX_EXAMPLES,
+    MAX_SAMPLE_BYTES,
+    Adam,
+    fit_in_task,
+    labelled_sample,
+    views,
+)
 
 NGRAM_SIZES = range(3, 8)
 HASH_BITS = 24
@@ -68,7 +75,8 @@ def train_toxicity(
     Without examples of both classes, every text gets the smoothed share of toxic ones, which is a
     third if there are none at all.
     """
-    return fit_toxicity(*labelled_sample(docs, labels, label, max_examples, max_sample_bytes))
+    sample = labelled_sample(docs, labels, label, max_examples, max_sample_bytes)
+    return fit_in_task(sample, fit_toxicity, ToxicityModel)
 
 
 def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

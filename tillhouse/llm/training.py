@@ -1,8 +1,11 @@
 """What the learned operators share: a bounded sample of labelled texts, and an optimizer."""
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +15,13 @@ from tillhouse.llm.texts import Texts, utf8
 MAX_EXAMPLES = 10_000
 MAX_SAMPLE_BYTES = 32 << 20
 
+Model = TypeVar("Model")
+
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, max_examples: int, max_bytes: int
-) -> tuple[Texts, np.ndarray]:
-    """Whole texts and their 0 or 1 labels: at most ``max_examples``, of ``max_bytes`` together.
+) -> DataFrame:
+    """Whole ``text`` and 0 or 1 ``label`` of at most ``max_examples``, of ``max_bytes`` together.
 
     Examples are drawn by a hash of their ``doc_id``, so reruns agree and the corpus is not
     shuffled. Null ids and other labels are skipped. An id that repeats gives one example, with its
@@ -40,8 +45,25 @@ def labelled_sample(
     total = F.sum(F.octet_length("text")).over(Window.orderBy("turn"))
     fitting = examples.select("turn", total.alias("total")).where(F.col("total") <= max_bytes)
     last = fitting.agg(F.max("turn")).scalar()
-    sample = examples.where(F.col("turn") <= last).toArrow().sort_by("turn")
-    return Texts.of(sample["text"]), sample["label"].to_numpy()
+    return examples.where(F.col("turn") <= last)
+
+
+def fit_in_task(
+    sample: DataFrame, fit: Callable[[Texts, np.ndarray], Model], kind: type[Model]
+) -> Model:
+    """Fit a ``labelled_sample`` on an executor, so that only the model's fields come back."""
+
+    def fitted(examples: pa.Table) -> Model:
+        examples = examples.sort_by("turn")
+        return fit(Texts.of(examples["text"]), examples["label"].to_numpy())
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            model = fitted(pa.Table.from_batches(batches))
+            yield pa.record_batch({"fields": [pickle.dumps(vars(model))]})
+
+    found = sample.repartition(1).mapInArrow(run, "fields binary").collect()
+    return kind(**pickle.loads(found[0].fields)) if found else fitted(sample.toArrow())
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
