@@ -5,12 +5,15 @@ many times the corpus's size. So texts are worked on in *bundles* of a few megab
 counts its own keys and sends them, packed, to the buckets that own them. Each bucket adds up what
 it gets and answers every sender with the totals of the keys that it asked about.
 
-However common a key is, its bucket receives it only once per bundle.
+A bucket gets a common key once from every sender. In a corpus of very many bundles, these therefore
+form teams whose relays add up their requests first and hand the answers back. That bounds what one
+bucket holds, and keeps the packets from shrinking to single keys.
 """
 
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -20,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import chunks, count_pairs, find, piece_sums, run_offsets
+from tillhouse.llm.arrays import chunks, count_pairs, find, owner_at, run_offsets
 from tillhouse.llm.frames import stored
 from tillhouse.llm.texts import Texts, text_key, utf8
 
@@ -29,6 +32,9 @@ _ROW_BYTES = 64
 _SERIAL_BITS = 20
 _MAX_BUNDLE_BYTES = _ROW_BYTES << _SERIAL_BITS
 _KEYS_PER_BUCKET = 1 << 20
+_BUNDLES_PER_TEAM = 1 << 14
+_REQUESTS = "bucket long, bundle long, keys binary, counts binary"
+_ANSWERS = "bundle long, n_keys long, keys binary, counts binary"
 
 
 class KeyCounts(NamedTuple):
@@ -126,38 +132,36 @@ def corpus_counts(
     several parts. The expected ``bytes_per_key`` only sizes the buckets. The result is meant for
     ``with_counts``; its column ``n_keys`` sums to the number of distinct keys that were kept.
     """
-    buckets = bucket_count(bundles, "n_bytes", bytes_per_key * _KEYS_PER_BUCKET)
+    teams = 1 + bundles.select("bundle").distinct().count() // _BUNDLES_PER_TEAM
+    buckets = math.ceil(bucket_count(bundles, "n_bytes", bytes_per_key * _KEYS_PER_BUCKET) / teams)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers = batch["bundle"].to_numpy()
-            edges = run_offsets(numbers)
-            for first, stop in zip(edges, edges[1:], strict=False):
-                keys, counts = tally(batch[first:stop])
-                bucket = (keys >> np.uint64(33)).astype(np.int64) * buckets >> 31
-                offsets = run_offsets(bucket)
-                senders = np.full(len(offsets) - 1, numbers[first])
-                address = {"bucket": bucket[offsets[:-1]], "bundle": senders}
-                yield pa.record_batch(address | _pack(keys, counts, offsets))
-
-    def answer(packets: pa.Table) -> pa.Table:
-        keys, counts, offsets = _unpack(packets)
-        order = np.argsort(keys)
-        runs = run_offsets(keys[order])
-        sums = piece_sums(counts[order], runs)
-        totals = np.empty_like(counts)
-        totals[order] = np.repeat(sums, np.diff(runs))
-        kept = np.flatnonzero(totals >= at_least)
-        credited = np.zeros(len(keys), bool)
-        credited[order[runs[:-1]]] = sums >= at_least
-        address = {"bundle": packets["bundle"], "n_keys": piece_sums(credited, offsets)}
-        offsets = np.searchsorted(kept, offsets)
-        answers = pa.table(address | _pack(keys[kept], totals[kept], offsets))
-        return answers.filter(np.diff(offsets) > 0)
-
-    packets = bundles.mapInArrow(ask, "bucket long, bundle long, keys binary, counts binary")
-    schema = "bundle long, n_keys long, keys binary, counts binary"
-    return stored(packets.groupBy("bucket").applyInArrow(answer, schema))
+            for first, stop in pairwise(run_offsets(numbers)):
+                yield _requests(numbers[first], tally(batch[first:stop]), buckets)
+
+    def relay(requests: pa.Table) -> pa.Table:
+        totals, _ = _added_up(requests)
+        return pa.table(_requests(requests["bucket"][0].as_py(), totals, buckets * teams))
+
+    def answer(requests: pa.Table) -> pa.Table:
+        totals, places = _added_up(requests)
+        kept = totals.counts * (totals.counts >= at_least)
+        return _answers(requests, kept[places], np.count_nonzero(kept))
+
+    def hand_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+        totals = _received(answers).of(_unpack(requests)[0])
+        return _answers(requests, totals, answers["n_keys"].to_numpy().sum())
+
+    requests = bundles.mapInArrow(ask, _REQUESTS)
+    if teams == 1:
+        return stored(requests.groupBy("bucket").applyInArrow(answer, _ANSWERS))
+    own_relay = F.col("bucket") * teams + F.pmod(F.xxhash64("bundle"), teams)
+    relays = stored(requests.withColumn("bucket", own_relay)).groupBy("bucket")
+    relayed = relays.applyInArrow(relay, _REQUESTS)
+    answers = stored(relayed.groupBy("bucket").applyInArrow(answer, _ANSWERS))
+    return stored(relays.cogroup(answers.groupBy("bundle")).applyInArrow(hand_back, _ANSWERS))
 
 
 def with_counts(
@@ -167,13 +171,42 @@ def with_counts(
     schema: str,
 ) -> DataFrame:
     """Call ``function`` with the rows of each bundle and its answers from ``corpus_counts``."""
-
-    def apply(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, totals, _ = _unpack(answers)
-        keys, first = np.unique(keys, return_index=True)
-        return function(rows, KeyCounts(keys, totals[first]))
-
-    return bundles.groupBy("bundle").cogroup(counts.groupBy("bundle")).applyInArrow(apply, schema)
+    both = bundles.groupBy("bundle").cogroup(counts.groupBy("bundle"))
+    return both.applyInArrow(lambda rows, answers: function(rows, _received(answers)), schema)
+
+
+def _requests(sender: int, tally: KeyCounts, buckets: int) -> pa.RecordBatch:
+    """One packet for each bucket that owns some of the keys. Buckets are ranges of keys."""
+    bucket = (tally.keys >> np.uint64(33)).astype(np.int64) * buckets >> 31
+    offsets = run_offsets(bucket)
+    address = {"bucket": bucket[offsets[:-1]], "bundle": np.full(len(offsets) - 1, sender)}
+    return pa.record_batch(address | _pack(*tally, offsets))
+
+
+def _added_up(requests: pa.Table) -> tuple[KeyCounts, np.ndarray]:
+    """The total of each distinct key, and the place among those of every requested key."""
+    keys, counts, _ = _unpack(requests)
+    keys, places = np.unique(keys, return_inverse=True)
+    totals = np.zeros(len(keys), np.int64)
+    np.add.at(totals, places, counts)
+    return KeyCounts(keys, totals), places
+
+
+def _answers(requests: pa.Table, totals: np.ndarray, n_keys: int) -> pa.Table:
+    """The non-zero ``totals`` of the requested keys, by sender. The first row gets ``n_keys``."""
+    keys, _, offsets = _unpack(requests)
+    kept = np.flatnonzero(totals)
+    senders = owner_at(offsets, kept)
+    offsets = run_offsets(senders)
+    credit = n_keys * (np.arange(len(offsets) - 1) == 0)
+    address = {"bundle": requests["bundle"].take(senders[offsets[:-1]]), "n_keys": credit}
+    return pa.table(address | _pack(keys[kept], totals[kept], offsets))
+
+
+def _received(answers: pa.Table) -> KeyCounts:
+    keys, totals, _ = _unpack(answers)
+    keys, first = np.unique(keys, return_index=True)
+    return KeyCounts(keys, totals[first])
 
 
 def _pack(keys: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
