@@ -63,6 +63,7 @@ def merge_delivery(
 
     ``origin`` labels the added rows, in a column of that name that the table must have.
     """
+    events.recover()
     enriched = enrich_events(unseen_events(delivery, events.read), products, skew_like=delivery)
     if origin is not None:
         enriched = enriched.withColumn("origin", F.lit(origin))

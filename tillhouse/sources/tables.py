@@ -130,6 +130,10 @@ class Table:
             writer = None if files.exists(self.spark, self.path) else self._application
             self._record(_Description(schema.jsonValue(), self._partition_by, written_by=writer))
 
+    def recover(self) -> None:
+        """Finish a stopped change. Files move, so a writer calls this before it reads."""
+        self._settle()
+
     def add_columns(self, columns: StructType) -> None:
         """Add the columns that the table lacks. Stored rows read as null in them."""
         description = self._settle()
