@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tillhouse.learning.lloyd import Clustering, assign_to_runs
 from tillhouse.learning.points import coordinates, uniform
 
-# Each start has one draw for each of these numbers of points tried per centre. Greedy draws are
-# better on average but share their local optima.
+# Each start has one draw for each of these numbers of points tried per further centre. Greedy
+# draws are better on average but share their local optima.
 _TRIALS_PER_CENTRE = (1, 2, 4)
 
 
@@ -52,7 +52,8 @@ def draw_centres(
             best = min(own, key=lambda run: np.float32(found[run][0] if run in found else 0))
             centres = own[best]
             draw.finished = best not in found or len(centres) == sizes[draw.weighting]
-            proposals = [nothing] if draw.finished else found[best][1][: draw.trials]
+            trials = draw.trials if len(centres) else 1
+            proposals = [nothing] if draw.finished else found[best][1][:trials]
             draw.options = [np.vstack([centres, point]) for point in proposals]
     return {w: [draw.options[0] for draw in draws if draw.weighting == w] for w in sizes}
 
