@@ -1,13 +1,15 @@
 """DataFrame helpers that the operators share. None of them runs Python in a task."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.session import session_settings
-from tillhouse.sources.scratch import spool
+from tillhouse.sources.scratch import spool, spooled
 
 # Rows can be megabytes wide, so the size of a row group is checked after every few of them.
 _PARQUET_OPTIONS = {
@@ -17,6 +19,7 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_INTERIM_TABLES: ContextVar[ExitStack | None] = ContextVar("interim_tables", default=None)
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -26,9 +29,19 @@ def stored(df: DataFrame) -> DataFrame:
     range boundaries that were drawn on the way are fixed from here on.
     """
     with session_settings(df.sparkSession, _RELEASE_SHUFFLES):
+        if (interim := _INTERIM_TABLES.get()) is not None:
+            return interim.enter_context(spooled(df, _PARQUET_OPTIONS))
         return spool(df, _PARQUET_OPTIONS)
 
 
+def stored_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove the tables that it stored on the way."""
+    with ExitStack() as interim:
+        context = copy_context()
+        context.run(_INTERIM_TABLES.set, interim)
+        return stored(context.run(build))
+
+
 def whole_row() -> Column:
     """All of a caller's columns as the struct ``row``, where their names can clash with none."""
     return F.struct("*").alias("row")

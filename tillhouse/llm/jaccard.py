@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.bundles import distinct_texts
 from tillhouse.llm.components import connected_components, relabel
-from tillhouse.llm.frames import stored, unpack_row, whole_row
+from tillhouse.llm.frames import stored, stored_alone, unpack_row, whole_row
 from tillhouse.llm.shingles import ordered_shingles
 from tillhouse.llm.texts import BLOCK_BYTES, text_key
 from tillhouse.operators.joins import lookup_join
@@ -54,13 +54,15 @@ class JaccardJoin:
         """
         keyed = stored(docs.select("doc_id", text_key().alias("text_key")))
         component = F.when(F.col("n_shingles") > 0, F.col("component_id"))
-        return lookup_join(keyed, self._text_components(docs), ["text_key"]).select(
+        texts = stored_alone(lambda: self._text_components(docs))
+        return lookup_join(keyed, texts, ["text_key"]).select(
             "doc_id", "n_shingles", component.otherwise(F.col("doc_id")).alias("component_id")
         )
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One whole row of each component: that with the smallest id, once even if repeated."""
-        followers = self._text_components(docs).where(~F.col("leads")).select("text_key")
+        texts = stored_alone(lambda: self._text_components(docs))
+        followers = texts.where(~F.col("leads")).select("text_key")
         alone = text_key(F.format_string("%s", "doc_id"))
         key = F.when(F.col("text").rlike(r"\S"), text_key()).otherwise(F.concat(alone, alone))
         # Spark keeps only each key's first row ahead of the shuffle too, so copies never pile up.

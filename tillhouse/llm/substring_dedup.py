@@ -32,7 +32,7 @@ from tillhouse.llm.bundles import (
     distinct_texts,
     with_counts,
 )
-from tillhouse.llm.frames import stored
+from tillhouse.llm.frames import stored, stored_alone
 from tillhouse.llm.prefix_free import PrefixFreeParse, rolling_hashes
 from tillhouse.llm.texts import BLOCK_BYTES, Texts, text_key, utf8
 from tillhouse.operators.joins import lookup_join
@@ -64,17 +64,14 @@ def remove_repeats(
     if min_bytes < 2:
         raise ValueError("a repeat needs at least two bytes")
     search = _Search(min_bytes, crowded_texts)
-    texts = distinct_texts(docs, bundle_bytes).withColumn("first_id", _seniority("first_id"))
-    spans = _merged(_repeated_stretches(texts.drop("text_key"), search))
-    per_text = texts.select("text_no", "text_key", "first_id").join(spans, "text_no", "left")
-
+    per_text = stored_alone(lambda: _spans_by_text(distinct_texts(docs, bundle_bytes), search))
     rows = docs.select("doc_id", utf8().alias("text"), text_key().alias("text_key"))
     n_bytes = F.octet_length("text").cast("long")
     is_copy = (_seniority("doc_id") > F.col("first_id")) & (n_bytes >= min_bytes)
     everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), n_bytes.alias("end")))
     removed = F.coalesce(F.when(is_copy, everything), "spans", F.array())
     return (
-        lookup_join(rows, stored(per_text), ["text_key"])
+        lookup_join(rows, per_text, ["text_key"])
         .withColumn("spans", removed)
         .select("doc_id", n_bytes.alias("n_bytes"), "spans", _kept_bytes().alias("kept"))
     )
@@ -84,6 +81,13 @@ def _seniority(doc_id: str) -> Column:
     return F.coalesce(doc_id, F.lit(_LAST_ID))
 
 
+def _spans_by_text(texts: DataFrame, search: "_Search") -> DataFrame:
+    """Each ``text_key`` with its ``first_id`` and the ``spans`` that this copy loses, if any."""
+    texts = texts.withColumn("first_id", _seniority("first_id"))
+    spans = _merged(_repeated_stretches(texts.drop("text_key"), search))
+    return texts.join(spans, "text_no", "left").select("text_key", "first_id", "spans")
+
+
 def _repeated_stretches(texts: DataFrame, search: "_Search") -> DataFrame:
     """``text_no``, ``start`` and ``size`` of stretches whose windows are all repeats."""
     anchors = corpus_counts(texts, search.tally, search.anchors_per_window / 2, at_least=2)
