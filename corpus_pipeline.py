@@ -8,10 +8,12 @@ Null and empty texts pass the three filters unless the classifier rejects them,
 source of its own, and no documents give no documents. Extra columns of any name are carried along.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.decontamination import decontaminate
-from tillhouse.llm.frames import stored
+from tillhouse.llm.frames import stored_alone
 from tillhouse.llm.jaccard import JaccardJoin
 from tillhouse.llm.mixing import plan_mix
 from tillhouse.llm.queries import SHARDS, SOURCE_WEIGHTS, read_table, training_labels
@@ -59,5 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the dataset's documents."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_alone(partial(stage, spark, docs, sf_dir))
     return docs
