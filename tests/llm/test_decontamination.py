@@ -82,6 +82,11 @@ def test_matches_are_maximal_and_located(spark):
     assert_rows(found.selectExpr("doc_id", "inline(matches)"), expected)
 
 
+def test_a_document_with_very_many_matches(spark):
+    docs, items = frame(spark, [(1, "w " * 200_000)]), frame(spark, [(1, "w w w")], ITEMS)
+    assert_rows(find_overlaps(docs, items).drop("matches"), [(1, 200_000, 200_000, 3)])
+
+
 def test_empty_tables(spark):
     docs, items = frame(spark, [(1, "a b"), (2, None)]), frame(spark, [(1, "a")], ITEMS)
     assert_rows(find_overlaps(docs, items.limit(0)), [(1, 2, [], 0, 0), (2, 0, [], 0, 0)])

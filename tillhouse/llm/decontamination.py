@@ -52,7 +52,7 @@ def find_overlaps(
         stored(docs.select(*identity, search.alias("found")))
         for search in _searches(benchmark, window, shard_bytes, benchmark_block_bytes)
     ]
-    matches = F.array_sort(F.array_distinct(F.flatten(F.collect_set("found.matches"))))
+    matches = F.sort_array(F.flatten(F.collect_set("found.matches")))
     return (
         reduce(DataFrame.union, passes)
         .groupBy("doc_id", "version")
