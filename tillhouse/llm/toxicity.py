@@ -9,6 +9,7 @@ A few words in a hundred make a text toxic, and with equal weights the rest drow
 row is scaled by how clearly its subword leans to toxic texts, and rows without evidence stay zero.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -106,22 +107,24 @@ def fit_toxicity(texts: Texts, toxic: np.ndarray, seed: int = 0) -> ToxicityMode
     return ToxicityModel(rows, scales * embeddings, output, bias)
 
 
-def subwords(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a vocabulary entry and the hash of a subword of it. ``<`` and ``>`` mark ends."""
+def subwords(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Vocabulary entries and their subwords' hashes, by size. ``<`` and ``>`` mark the ends."""
     marked = b"".join(b"<%b>" % word for word in words.vocabulary.to_numpy(zero_copy_only=False))
     characters = np.frombuffer(marked.decode(errors="replace").lower().encode("utf-32-le"), "<u4")
     offsets = np.append(np.flatnonzero(characters == ord("<")), len(characters))
     entry, left = owners_of(offsets), remaining(offsets)
-    entries, hashes = [np.arange(len(words.vocabulary))], [words.keys()]
+    yield np.arange(len(words.vocabulary)), _table_rows(words.keys())
     rolling = np.ones(len(characters), np.uint64)
     for size in range(1, NGRAM_SIZES.stop):
         last = characters[size - 1 :]
         rolling = scramble(rolling[: len(last)] + last)
         if size in NGRAM_SIZES:
             starts = np.flatnonzero(left >= size)
-            entries.append(entry[starts])
-            hashes.append(rolling[starts])
-    return np.concatenate(entries), (np.concatenate(hashes) >> (64 - HASH_BITS)).astype(np.int32)
+            yield entry[starts], _table_rows(rolling[starts])
+
+
+def _table_rows(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - HASH_BITS)).astype(np.int32)
 
 
 def _telling_subwords(texts: Texts, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,10 +133,11 @@ def _telling_subwords(texts: Texts, toxic: np.ndarray) -> tuple[np.ndarray, np.n
     for block in texts.blocks(BLOCK_BYTES // 4):
         words = Words.of(block, NON_ALPHANUMERIC)
         owners, codes, _ = count_pairs(owners_of(words.offsets), words.codes)
-        entries, hashes = subwords(words)
-        for label, counts in enumerate(uses):
-            users = np.bincount(codes[toxic[done + owners] == label], None, len(words.vocabulary))
-            np.add.at(counts, hashes, users.astype(np.int32)[entries])
+        users = np.zeros((2, len(words.vocabulary)), np.int32)
+        np.add.at(users, (toxic[done + owners], codes), 1)
+        for entries, hashes in subwords(words):
+            for counts, of_word in zip(uses, users, strict=True):
+                np.add.at(counts, hashes, of_word[entries])
         done += len(block)
     rows = np.flatnonzero(uses[1])
     seen = uses[:, rows]
@@ -161,9 +165,9 @@ class _Bags(NamedTuple):
         parts, done = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))], 0
         for block in texts.blocks(BLOCK_BYTES // 4):
             words = Words.of(block, NON_ALPHANUMERIC)
-            entries, hashes = subwords(words)
-            known = is_row[hashes]
-            entries, members, _ = count_pairs(entries[known], np.searchsorted(rows, hashes[known]))
+            known = [np.compress(is_row[pairs[1]], pairs, axis=1) for pairs in subwords(words)]
+            entries, hashes = np.hstack(known)
+            entries, members, _ = count_pairs(entries, np.searchsorted(rows, hashes))
             offsets = np.searchsorted(entries, np.arange(len(words.vocabulary) + 1))
             sizes = np.diff(offsets)[words.codes]
             owners, members, counts = count_pairs(
