@@ -10,6 +10,7 @@ from tillhouse.analytics.activity_clusters import elbow_curve, mark_elbow, sugge
 from tillhouse.analytics.customers import sample_users
 from tillhouse.analytics.segment_quality import ALL_CUSTOMERS, segment_stability
 from tillhouse.errors import TillhouseError
+from tillhouse.learning.kmeans import cheapest_clusterings
 from tillhouse.learning.model import ClusterModel
 from tillhouse.learning.points import cached_points
 from tillhouse.learning.scaling import Scaler
@@ -157,11 +158,18 @@ def test_a_tiny_distant_group_is_found_among_many_points(spark, tmp_path):
         ClusterModel.load(spark, str(tmp_path / "absent"))
 
 
-@pytest.mark.parametrize("sample", range(15))
-def test_starts_avoid_poor_optima_among_few_scattered_points(spark, sample):
-    features = np.random.default_rng(4).spawn(15)[sample].lognormal(sigma=1.5, size=(60, 3))
-    for row in elbow_curve(frame(spark, features.tolist(), ACTIVITY_SCHEMA), [4, 7, 10]).collect():
-        assert row.cost <= COST_MARGIN * best_cost(z_scores(features), row.k)
+def test_starts_avoid_poor_optima_among_few_scattered_points(spark):
+    """Fifteen samples share their passes, each as the only points of one weighting."""
+    randoms = np.random.default_rng(4).spawn(15)
+    samples = [z_scores(random.lognormal(sigma=1.5, size=(60, 3))) for random in randoms]
+    rows = [(*point, number) for number, points in enumerate(samples) for point in points.tolist()]
+    features = frame(spark, rows, "x double, y double, v double, sample int")
+    unscaled = Scaler(features.columns[:3], len(rows), [0.0] * 3, [1.0] * 3)
+    weightings = [(features["sample"] == number).cast("int") for number in range(15)]
+    wanted = [(k, number) for k in (4, 7, 10) for number in range(15)]
+    with cached_points(features, unscaled, weightings) as points:
+        for (k, number), run in zip(wanted, cheapest_clusterings(points, wanted), strict=True):
+            assert run.cost <= COST_MARGIN * best_cost(samples[number], k)
 
 
 def test_many_heavy_tailed_points_cost_as_little_as_ten_plain_starts(spark):
