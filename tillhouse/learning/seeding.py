@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.learning.lloyd import Clustering, assign_to_runs
@@ -41,11 +41,11 @@ def draw_centres(
     """
     nothing = np.empty((0, len(coordinates(points))))
     draws = [_Draw(w, trials, [nothing]) for w in sizes for trials in starts * _TRIALS_PER_CENTRE]
-    aggregates, numbers = _cost_and_proposals(points, seed), count()
+    numbers = count()
     while open_draws := [draw for draw in draws if not draw.finished]:
         tried = [(draw, {next(numbers): option for option in draw.options}) for draw in open_draws]
         runs = {n: Clustering(c, draw.weighting) for draw, own in tried for n, c in own.items()}
-        judged = assign_to_runs(points, runs).groupBy("run").agg(*aggregates)
+        judged = _costs_and_proposals(assign_to_runs(points, runs), seed)
         found = {run: (cost, proposals) for run, cost, proposals in judged.collect() if cost}
         for draw, own in tried:
             # Costs are compared in single precision, so the order of summing cannot break a tie.
@@ -58,12 +58,13 @@ def draw_centres(
     return {w: [draw.options[0] for draw in draws if draw.weighting == w] for w in sizes}
 
 
-def _cost_and_proposals(points: DataFrame, seed: int) -> list[Column]:
+def _costs_and_proposals(assigned: DataFrame, seed: int) -> DataFrame:
+    """Each run's cost, and for every trial the point that finishes waiting first."""
     pull = F.get("weights", "weighting") * F.coalesce("squared_distance", F.lit(1.0))
-
-    def proposal(trial: int) -> Column:
+    waits = {}
+    for trial in range(max(_TRIALS_PER_CENTRE)):
         chance = uniform(F.lit(seed), F.col("run"), F.col("tag"), F.lit(trial))
-        wait = F.when(pull > 0, -F.log(chance) / pull)
-        return F.array(*(F.min_by(z, wait) for z in coordinates(points)))
-
-    return [F.sum(pull), F.array(*map(proposal, range(max(_TRIALS_PER_CENTRE))))]
+        waits[f"wait{trial}"] = F.when(pull > 0, -F.log(chance) / pull)
+    point = coordinates(assigned)
+    proposals = F.array(*(F.array(*(F.min_by(z, wait) for z in point)) for wait in waits))
+    return assigned.withColumns(waits).groupBy("run").agg(F.sum(pull), proposals)
