@@ -65,11 +65,12 @@ class Clustering:
         )
 
 
-def assign_to_runs(points: DataFrame, runs: Mapping[int, Clustering]) -> DataFrame:
+def assign_to_runs(points: DataFrame, runs: Mapping[int, Clustering], room: int = 0) -> DataFrame:
     """One row per point and ``run``, with the run's ``weighting`` and the point's nearest cluster.
 
     The centres travel as one array constant. New values then leave the generated code as it is,
-    so it is compiled once for all iterations.
+    so it is compiled once for all iterations. ``room`` for more centres does the same for runs that
+    are still growing.
     """
     described = [
         {"run": number, "weighting": run.weighting, "centres": run.centres.ravel().tolist()}
@@ -78,7 +79,7 @@ def assign_to_runs(points: DataFrame, runs: Mapping[int, Clustering]) -> DataFra
     tried = points.select("*", F.inline(F.from_json(F.lit(json.dumps(described)), _RUNS_TYPE)))
     axes = len(coordinates(points))
     distances = []
-    for cluster in range(max(len(run.centres) for run in runs.values())):
+    for cluster in range(max(room, *(len(run.centres) for run in runs.values()))):
         gaps = [f"(z{axis} - get(centres, {cluster * axes + axis}))" for axis in range(axes)]
         distances.append(F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)))
     return with_nearest(tried, distances)

@@ -45,7 +45,7 @@ def draw_centres(
     while open_draws := [draw for draw in draws if not draw.finished]:
         tried = [(draw, {next(numbers): option for option in draw.options}) for draw in open_draws]
         runs = {n: Clustering(c, draw.weighting) for draw, own in tried for n, c in own.items()}
-        judged = _costs_and_proposals(assign_to_runs(points, runs), seed)
+        judged = _costs_and_proposals(assign_to_runs(points, runs, max(sizes.values())), seed)
         found = {run: (cost, proposals) for run, cost, proposals in judged.collect() if cost}
         for draw, own in tried:
             # Costs are compared in single precision, so the order of summing cannot break a tie.
