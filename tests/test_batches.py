@@ -3,10 +3,12 @@
 import random
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.datasets import frame
+from tillhouse.errors import TillhouseError
 from tillhouse.sources.batches import BatchTable, KeyedTable
 
 SCHEMA = "key bigint, amount bigint"
@@ -44,6 +46,20 @@ def test_a_keyed_table_acts_like_a_dictionary_across_many_batches_and_retries(sp
     assert_rows(table.read(matching=some), [row for row in expected.items() if row[0] in range(3)])
 
 
+def test_a_keyed_table_releases_the_superseded_rows_that_it_wrote_itself(spark, tmp_path):
+    earlier, table = (KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], parts=2) for _ in range(2))
+    earlier.upsert(frame(spark, [(1, 0), (2, 0)], SCHEMA), 0)
+    for batch in range(1, 9):
+        table.upsert(frame(spark, [(1, batch)], SCHEMA), batch)
+    filled = {file.parents[1].name for file in tmp_path.rglob("*.parquet")}
+    assert filled == {f"batch={batch}" for batch in (0, 5, 6, 7, 8)}
+    assert earlier.next_batch() == 9
+    for before in (7, 8, 9):
+        assert_rows(earlier.read(before), [(1, before - 1), (2, 0)])
+    with pytest.raises(TillhouseError, match="too far past"):
+        table.read(before=6)
+
+
 def test_a_batch_reads_and_rewrites_only_some_parts(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], parts=3)
     table.upsert(frame(spark, [(key, 0) for key in range(300)], SCHEMA), 0)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from tillhouse.errors import TillhouseError
 from tillhouse.operators.joins import likely_matches
 from tillhouse.sources import files
 from tillhouse.sources.literals import as_struct, empty_frame
@@ -82,6 +83,9 @@ class KeyedTable:
     Reading takes each key's latest version. Rows are divided into ``parts`` by their first key, and
     a lookup opens only the parts that it needs. From batch ``parts`` on, each batch also carries
     one whole part forward, in turn. Old batches so drop out of use, yet none rewrites the table.
+
+    The states of the last ``parts`` batches stay readable, for retries and slow readers. Rows that
+    none of them needs are removed if this object wrote them, so a long stream's storage levels off.
     """
 
     def __init__(
@@ -97,6 +101,7 @@ class KeyedTable:
         schema = as_struct(schema).add(_REMOVED, BooleanType()).add(_PART, LongType())
         self._versions = BatchTable(spark, path, schema, [_PART])
         self._parts = parts
+        self._written: set[int] = set()
         self._part = F.pmod(F.xxhash64(F.col(keys[0]).cast(schema[keys[0]].dataType)), parts)
 
     def next_batch(self) -> int:
@@ -104,11 +109,13 @@ class KeyedTable:
         return self._versions.next_batch()
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a batch.
+        """The current rows, or the rows as they stood before one of the last ``parts`` batches.
 
         ``matching`` holds distinct values of the first key and narrows the read to them. The other
         stored rows are dropped ahead of any shuffle.
         """
+        if before is not None and before < self._oldest_readable():
+            raise TillhouseError(f"{self._versions.path} has moved too far past batch {before}")
         batches = self._live_batches(before)
         versions = self._versions.read_batches(batches)
         if matching is not None and batches:
@@ -133,6 +140,22 @@ class KeyedTable:
             changes = self._latest(carried.union(changes.select(carried.columns)))
             changes = changes.where(~F.col(_REMOVED) | (F.col(BATCH) == batch))
         self._versions.write(changes.hint("rebalance", _PART), batch)
+        self._written.add(batch)
+        if earlier >= 2 * self._parts:
+            self._release_superseded()
+
+    def _oldest_readable(self) -> int:
+        """The number after the last batch that lies more than one cycle back."""
+        return max(self._versions.batches()[: -self._parts], default=-1) + 1
+
+    def _release_superseded(self) -> None:
+        """Empty the batches written here that are out of use. Their markers keep the count."""
+        first_needed = min(self._live_batches(self._oldest_readable()), default=0)
+        for batch in [batch for batch in self._written if batch < first_needed]:
+            folder = self._versions.folder(batch)
+            for part in range(self._parts):
+                files.remove_own_folder(self.spark, f"{folder}/{_PART}={part}")
+            self._written.remove(batch)
 
     def _live_batches(self, before: int | None) -> list[int]:
         """All batches until every part has been carried once, and from then on the last cycle."""

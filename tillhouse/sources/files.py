@@ -48,7 +48,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a working folder. Only the call that has just written the folder may do so."""
+    """Remove a working folder. Only the code that has written it in this run may do so."""
     system, location = _locate(spark, path)
     system.delete(location, True)
 
