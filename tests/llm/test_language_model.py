@@ -1,14 +1,17 @@
 """The network against finite differences, and the scores against counts and held-out text."""
 
 import math
+import os
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
@@ -17,6 +20,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.attention import Architecture, Network, tile
 from tillhouse.llm.language_model import LanguageModel, score_documents, train_language_model
+from tillhouse.llm.subword_classes import SubwordClasses
 from tillhouse.llm.tokenized import Subwords, tokenize
 
 SMALL = Architecture(width=4, hidden=6, classes=4, context=5, overlap=2)
@@ -64,8 +68,24 @@ def test_the_gradient_matches_finite_differences():
     assert np.allclose(gradient, slopes, atol=1e-5)
 
 
-def test_the_next_subword_has_a_distribution_that_ignores_what_follows():
-    counts, end = np.array([9, 0, 4, 1, 0, 7, 3, 2]), 7
+def test_subwords_of_like_contexts_share_a_class():
+    kinds = np.random.default_rng(4).integers(0, 2, 40)
+    counts = np.eye(2)[kinds] * np.arange(100, 140)[:, None]
+    classes = SubwordClasses.fit(counts, np.arange(40) < 20, 4).classes
+    assert set(classes[kinds == 0]).isdisjoint(classes[kinds == 1])
+
+
+@given(arrays(int, (12, 3), elements=st.sampled_from([0, 1, 50, 10**12])))
+def test_the_shares_of_every_class_sum_to_one_in_every_context(counts):
+    found = SubwordClasses.fit(counts, np.arange(12) % 2 == 1, 4)
+    shares = np.exp(found.log_shares[found.rows])
+    assert np.allclose(np.eye(4)[found.classes].T @ shares, 1)
+
+
+@pytest.mark.parametrize("contexts", [1, 3])
+def test_the_next_subword_has_a_distribution_that_ignores_what_follows(contexts):
+    totals, end = [9, 0, 4, 1, 0, 7, 3, 2], 7
+    counts = np.random.default_rng(5).multinomial(totals, np.full(contexts, 1 / contexts))
     model = LanguageModel.untrained(counts, np.arange(8) % 2 == 1, SMALL)
     text = [0, 2, 5, 5, 1, 3, 6]
 
@@ -120,4 +140,9 @@ def test_the_query_on_sample_documents(spark, sample_dir):
     assert_rows([[r[name] for name in BASE_COLUMNS] for r in scores], plain_base(rows, is_training))
     assert all(row.held_out != is_training(row.doc_id) for row in scores)
     held_out = np.array([(row.score, row.n_subwords) for row in scores if row.held_out]).sum(axis=0)
-    assert 10 ** (-held_out[0] / held_out[1]) < 170
+    assert 10 ** (-held_out[0] / held_out[1]) < 70
+
+
+def test_ten_thousand_documents_suffice_to_beat_word_counts_on_held_out_text(spark):
+    scores = queries.language_model_scores(spark, Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    assert scores.where("held_out").selectExpr("sum(score - base_score)").first()[0] > 0

@@ -1,12 +1,13 @@
 """Train a self-attention language model on a whole corpus, and score its documents.
 
 The model reads subword ids. Its softmax is factored: the network predicts the class of the next
-subword, and the corpus's counts divide each class's probability among its members. That is a proper
-distribution over the whole vocabulary at the cost of a few dozen outputs.
+subword, and the corpus's counts divide that probability among its members, given the subword
+before. That is a proper distribution over the whole vocabulary at the cost of a few dozen outputs.
 
 Training makes one pass over every training token, in waves. In a wave, each task starts from the
 current parameters and runs Adam over its own bundles; Spark then averages the results by their
-tokens. A task that is lost only repeats its own part of one wave.
+tokens. A task that is lost only repeats its own part of one wave. Networks that learn apart from a
+random start average badly, so one bundle goes ahead of the waves and gives them a common course.
 """
 
 import math
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import piece_sums
 from tillhouse.llm.attention import Architecture, Network, Windows, tile
 from tillhouse.llm.bundles import KeyCounts, corpus_counts, with_counts
+from tillhouse.llm.subword_classes import CONTEXTS, SubwordClasses, contexts_of
 from tillhouse.llm.tokenized import TokenizedCorpus, Tokens
 from tillhouse.llm.training import Adam
 
@@ -35,35 +37,31 @@ _SCORES = """doc_id long, training boolean, n_tokens long, n_known long, base_sc
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network's parameters, and each subword id's input row, class and log share of that."""
+    """A network's parameters, and the ``vocabulary`` that gives it input rows and classes."""
 
     architecture: Architecture
-    rows: np.ndarray
-    classes: np.ndarray
-    log_shares: np.ndarray
+    vocabulary: SubwordClasses
     parameters: np.ndarray
 
     @classmethod
     def untrained(
         cls, counts: np.ndarray, starts_word: np.ndarray, architecture: Architecture
     ) -> Self:
-        """Lay out a model for these subword counts. Subwords never seen share one input row."""
-        rows = np.cumsum(counts > 0) * (counts > 0)
-        mass = counts + SMOOTHING
-        classes = _frequency_classes(mass, starts_word, architecture.classes)
-        log_shares = np.log(mass / np.bincount(classes, mass)[classes])
-        parameters = Network(architecture, rows.max() + 1).parameters
-        return cls(architecture, rows.astype(np.int32), classes, log_shares, parameters)
+        """Lay out a model for these counts, by subword and context."""
+        vocabulary = SubwordClasses.fit(counts, starts_word, architecture.classes)
+        parameters = Network(architecture, len(vocabulary.log_shares)).parameters
+        return cls(architecture, vocabulary, parameters)
 
     def network(self) -> Network:
         # A plain copy would keep the dtype object of an unpickled array, which slows ``np.add.at``.
-        return Network(self.architecture, self.rows.max() + 1, self.parameters.astype(np.float32))
+        parameters = self.parameters.astype(np.float32)
+        return Network(self.architecture, len(self.vocabulary.log_shares), parameters)
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, given as subword ids that close with the end."""
         batches = self._windows(ids, offsets).batches(_BATCH_TOKENS)
         of_classes = np.concatenate(list(map(self.network().log_probabilities, batches)))
-        return piece_sums(of_classes + self.log_shares.take(ids), offsets) / math.log(10)
+        return piece_sums(of_classes + self.vocabulary.log_shares_of(ids), offsets) / math.log(10)
 
     def shuffled_batches(self, ids: np.ndarray, offsets: np.ndarray) -> Iterator[Windows]:
         """All windows of some texts once, in a seeded random order."""
@@ -73,8 +71,8 @@ class LanguageModel:
 
     def _windows(self, ids: np.ndarray, offsets: np.ndarray) -> Windows:
         """A subword's input is the one before it, which for a text's first is another's end."""
-        inputs = np.roll(self.rows.take(ids), 1)
-        return tile(inputs, self.classes.take(ids), offsets, self.architecture)
+        inputs = np.roll(self.vocabulary.rows.take(ids), 1)
+        return tile(inputs, self.vocabulary.classes.take(ids), offsets, self.architecture)
 
 
 def train_language_model(
@@ -85,10 +83,11 @@ def train_language_model(
     starts_word = corpus.subwords.starts_word
     counts = _subword_counts(bundles, len(starts_word))
     model = LanguageModel.untrained(counts, starts_word, architecture or Architecture())
+    fullest = bundles.agg(F.max(F.struct("train_words", "bundle"))["bundle"]).first()[0]
+    turn = F.when(F.col("bundle") == fullest, 0).otherwise(1 + F.pmod(F.hash("bundle"), waves))
     rate = _RATE
-    for wave in range(waves):
-        own = bundles.where(F.pmod(F.hash("bundle"), waves) == wave)
-        parameters = _train_wave(model, own, rate)
+    for wave in range(1 + waves):
+        parameters = _train_wave(model, bundles.where(turn == wave), rate)
         if len(parameters):
             model, rate = replace(model, parameters=parameters), rate / 3
     return model
@@ -135,31 +134,26 @@ def score_documents(corpus: TokenizedCorpus, model: LanguageModel) -> DataFrame:
     return scores.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
-def _frequency_classes(mass: np.ndarray, starts_word: np.ndarray, count: int) -> np.ndarray:
-    """Classes of about equal mass: half for subwords that start a word, half for the others."""
-    classes = np.zeros(len(mass), np.int32)
-    halves = {True: range(count // 2), False: range(count // 2, count)}
-    for kind, numbers in halves.items():
-        ids = np.flatnonzero(starts_word == kind)
-        ids = ids[np.argsort(-mass[ids], kind="stable")]
-        for number in numbers:
-            share = mass[ids].sum() / (numbers.stop - number)
-            classes[ids] = number
-            ids = ids[max(1, np.searchsorted(np.cumsum(mass[ids]), share)) :]
-    return classes
+def _training_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The subword ids of each bundle's training texts, and the offsets that cut them apart."""
+    for batch in batches:
+        for tokens, flags in zip(Tokens.read([batch]), batch["training"], strict=True):
+            yield tokens.subword_ids(flags.values.to_numpy(zero_copy_only=False))
 
 
 def _subword_counts(bundles: DataFrame, size: int) -> np.ndarray:
-    """How often each of the vocabulary's ids occurs in all training texts."""
+    """How often each of the vocabulary's ids occurs in each context, in all training texts."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in Tokens.read(batches):
-            uses = np.repeat(tokens.word_counts, tokens.spelling_sizes)
-            counts = np.bincount(tokens.spellings, uses).astype(np.int64)
-            yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
+        for ids, _ in _training_texts(batches):
+            counts = np.bincount(ids.astype(np.intp) * CONTEXTS + contexts_of(ids, CONTEXTS))
+            cells = np.flatnonzero(counts)
+            yield pa.record_batch({"cell": cells.astype(np.int32), "n": counts[cells]})
 
-    totals = bundles.mapInArrow(count, "id long, n long").groupBy("id").sum("n").toArrow()
-    return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), size)
+    totals = bundles.mapInArrow(count, "cell int, n long").groupBy("cell").sum("n").toArrow()
+    table = np.zeros((size, CONTEXTS))
+    table.put(totals[0].to_numpy(), totals[1].to_numpy())
+    return table
 
 
 def _train_wave(model: LanguageModel, bundles: DataFrame, rate: float) -> np.ndarray:
@@ -168,14 +162,12 @@ def _train_wave(model: LanguageModel, bundles: DataFrame, rate: float) -> np.nda
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen = model.network(), 0
         optimizer = Adam(network.parameters)
-        for batch in batches:
-            for tokens, flags in zip(Tokens.read([batch]), batch["training"], strict=True):
-                ids, offsets = tokens.subword_ids(flags.values.to_numpy(zero_copy_only=False))
-                done = 0
-                for windows in model.shuffled_batches(ids, offsets):
-                    optimizer.step(network.gradient(windows), rate * (1 - done / len(ids)))
-                    done += np.count_nonzero(windows.targets >= 0)
-                seen += len(ids)
+        for ids, offsets in _training_texts(batches):
+            done = 0
+            for windows in model.shuffled_batches(ids, offsets):
+                optimizer.step(network.gradient(windows), rate * (1 - done / len(ids)))
+                done += np.count_nonzero(windows.targets >= 0)
+            seen += len(ids)
         if seen:
             places = np.arange(len(network.parameters))
             weights = np.full(len(places), float(seen))
