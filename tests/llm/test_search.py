@@ -14,7 +14,7 @@ from tests.llm.corpora import VOCABULARY, frame, odd_docs, utf8, with_clashes
 from tillhouse.llm import queries
 from tillhouse.llm.search import build_index
 from tillhouse.llm.texts import Texts
-from tillhouse.llm.wand import Bm25, InvertedIndex, Searcher
+from tillhouse.llm.wand import SCORE_UNIT, Bm25, InvertedIndex, Searcher
 
 QUERIES = "query_id long, text string"
 
@@ -69,6 +69,31 @@ def test_few_documents_are_scored_in_full(monkeypatch):
     assert sum(len(pivots) for _, pivots in sought) < 50
 
 
+def test_a_query_of_hundreds_of_terms_scores_few_documents_in_full(monkeypatch):
+    index = InvertedIndex.of(Texts.of(pa.array(skewed_texts(random.Random(3), 4000, 300))))
+    holders, bm25 = np.diff(index.offsets), Bm25(4000, index.lengths.mean(), 1.2, 0.75)
+    searcher = Searcher(index, index.terms, bm25.idf(holders), bm25)
+    sought, seek = [], searcher._seek
+    monkeypatch.setattr(searcher, "_seek", lambda *args: sought.append(args) or seek(*args))
+    docs, _ = searcher.top(np.argsort(holders)[::3], k=10, threshold=0)
+    assert len(docs) == 10 and sum(len(pivots) for _, pivots in sought) < 50
+
+
+@pytest.mark.parametrize("impact_bytes", [0, 3000, 1 << 20])
+def test_scores_are_exact_however_many_lists_have_impacts(monkeypatch, impact_bytes):
+    monkeypatch.setattr("tillhouse.llm.wand._MAX_IMPACT_BYTES", impact_bytes)
+    index = InvertedIndex.of(Texts.of(pa.array(2 * skewed_texts(random.Random(4), 300, 3000))))
+    holders, bm25 = np.diff(index.offsets), Bm25(600, index.lengths.mean(), 1.2, 0.75)
+    weights = np.repeat(bm25.idf(holders) / SCORE_UNIT, holders)
+    gains = np.ceil(bm25.saturation(index.frequencies, index.lengths[index.docs]) * weights)
+    every = np.bincount(index.docs, gains)
+    best = np.argsort(-every, kind="stable")[:9]
+    searcher = Searcher(index, index.terms, bm25.idf(holders), bm25)
+    for threshold in (0, every[best[-1]]):
+        docs, scores = searcher.top(np.argsort(holders), 9, threshold)
+        assert docs.tolist() == best.tolist() and scores.tolist() == every[best].tolist()
+
+
 def test_empty_tables(spark):
     asked = frame(spark, [(1, "word")], QUERIES)
     assert build_index(frame(spark, [])).search(asked).collect() == []

@@ -8,6 +8,10 @@ come in, and the long lists of common terms are mostly skipped.
 
 Here the cursors move in batches, to suit NumPy: those of the rare terms lead through the shard at
 once, and the pivots that they yield are tested and scored in document order, some at a time.
+
+A query as long as a document has too many common terms for all of them to lag. Each long list
+therefore also has *impacts*: its gains rounded up to a few levels, one byte per document. A long
+list leads by adding those, and its postings are read only for the pivots that pass every bound.
 """
 
 from typing import NamedTuple, Self
@@ -26,6 +30,15 @@ BLOCK_DOCS = 16
 # exact; a higher one skips more postings but yields more pivots.
 _LAG = 0.35
 _PIVOTS_AT_ONCE = 256
+# A list is long if it holds one in so many documents: its impacts then add up faster than its
+# postings. Lists whose impacts find no room are walked like the short ones.
+_LONG_ONE_IN = 32
+_MAX_IMPACT_BYTES = 32 << 20
+# The impacts of this many lists add up within one byte.
+_LISTS_PER_BYTE = 4
+_IMPACT_LEVELS = 255 // _LISTS_PER_BYTE
+# Short lists are padded to rows of this many postings, as whole rows are fetched much faster.
+_ROW_POSTINGS = 8
 
 
 class Bm25(NamedTuple):
@@ -74,29 +87,52 @@ class Searcher:
 
     def __init__(self, index: InvertedIndex, terms: np.ndarray, idf: np.ndarray, bm25: Bm25):
         found = find(index.terms, terms)
-        self._sizes = np.append(np.diff(index.offsets), 0)[found]
-        self._offsets = offsets_of(self._sizes)
-        self._n_docs = len(index.lengths)
-        postings = ranges(index.offsets[found], self._sizes)
-        self._docs = index.docs[postings].astype(np.intp)
-        self._gains = bm25.saturation(index.frequencies[postings], index.lengths[self._docs])
-        self._gains *= np.repeat(idf / SCORE_UNIT, self._sizes)
-        np.ceil(self._gains, out=self._gains)
-
-        # Only a list with a posting per block on average is worth skipping through.
-        n_blocks = -(-self._n_docs // BLOCK_DOCS)
-        long = np.flatnonzero(self._sizes >= n_blocks)
-        self._long_number = np.full(len(terms), -1)
+        sizes = np.append(np.diff(index.offsets), 0)[found]
+
+        def lists(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            postings = ranges(index.offsets[found[chosen]], sizes[chosen])
+            docs = index.docs.take(postings)
+            gains = bm25.saturation(index.frequencies.take(postings), index.lengths.take(docs))
+            gains *= np.repeat(idf[chosen] / SCORE_UNIT, sizes[chosen])
+            return sizes[chosen], docs, np.ceil(gains, out=gains)
+
+        self._span = -(-len(index.lengths) // BLOCK_DOCS) * BLOCK_DOCS
+        long = np.flatnonzero(sizes * _LONG_ONE_IN >= len(index.lengths))
+        long = long[np.argsort(-sizes[long])[: _MAX_IMPACT_BYTES // self._span]]
+        self._long_number = np.full(len(terms), -1, np.int32)
         self._long_number[long] = np.arange(len(long))
-        postings = ranges(self._offsets[long], self._sizes[long])
-        self._span = n_blocks * BLOCK_DOCS
-        self._long_keys = np.repeat(np.arange(len(long)) * self._span, self._sizes[long])
-        self._long_keys += self._docs[postings]
-        self._long_gains = np.append(self._gains[postings], 0)
-        block_max = np.zeros(len(long) * n_blocks)
-        np.maximum.at(block_max, self._long_keys // BLOCK_DOCS, self._long_gains[:-1])
-        self._block_max = block_max.reshape(len(long), n_blocks)
-        self._list_max = self._block_max.max(axis=1)
+        self._keep_long(*lists(long))
+
+        short = np.flatnonzero((sizes > 0) & (self._long_number < 0))
+        self._rows = np.zeros((len(terms), 2), np.int32)
+        self._rows[short] = self._keep_short(*lists(short))
+
+    def _keep_short(self, sizes: np.ndarray, docs: np.ndarray, gains: np.ndarray) -> np.ndarray:
+        """Lay out the short lists in rows; returns each list's first row and number of rows."""
+        counts = -(-sizes // _ROW_POSTINGS)
+        starts = offsets_of(counts)
+        places = ranges(starts[:-1] * _ROW_POSTINGS, sizes)
+        self._docs = np.zeros((starts[-1], _ROW_POSTINGS), np.min_scalar_type(self._span))
+        self._gains = np.zeros(self._docs.shape)
+        self._docs.put(places, docs)
+        self._gains.put(places, gains)
+        return np.column_stack([starts[:-1], counts])
+
+    def _keep_long(self, sizes: np.ndarray, docs: np.ndarray, gains: np.ndarray) -> None:
+        """Give the long lists their impacts and blocks."""
+        places = np.repeat(np.arange(len(sizes)) * self._span, sizes) + docs
+        self._long_gains = np.append(gains, 0)
+        self._level = self._long_gains.max() // _IMPACT_LEVELS + 1
+        self._impacts = np.zeros((len(sizes), self._span), np.uint8)
+        levels = (gains / self._level).astype(np.uint8) + 1
+        self._impacts.put(places, levels)
+
+        # Each block has its bound, a bit for each document in it, and where its postings start.
+        self._block_max = np.zeros((len(sizes), self._span // BLOCK_DOCS), np.uint8)
+        np.maximum.at(self._block_max.ravel(), places // BLOCK_DOCS, levels)
+        self._list_max = self._block_max.max(axis=1) * self._level
+        self._block_docs = np.packbits(self._impacts, bitorder="little").view("<u2")
+        self._block_starts = offsets_of(np.bitwise_count(self._block_docs)).astype(np.int32)
 
     def top(self, terms: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best documents that reach ``threshold``, and their scores, in score units.
@@ -104,17 +140,19 @@ class Searcher:
         ``terms`` are positions among the searcher's terms, rarest first. Ties go to the earlier
         document.
         """
-        terms = terms[self._sizes[terms] > 0]
-        partial, lagging, threshold = self._lead(terms, k, max(threshold, 1))
-        pivots = np.flatnonzero(partial >= threshold - self._list_max[lagging].sum())
-        docs, scores = pivots[:0], partial[:0]
-        if not len(pivots):
-            return docs, scores
-        bounds = partial[pivots] + self._block_max[lagging].sum(axis=0)[pivots // BLOCK_DOCS]
-        while len(passing := np.flatnonzero(bounds >= threshold)):
+        numbers = self._long_number.take(terms)
+        partial, long = self._walk(terms), numbers[numbers >= 0]
+        if threshold < 1:
+            threshold = max(np.partition(partial, -k)[-k] if k <= len(partial) else 0, 1)
+        pivots, bounds = self._pivots(partial, long, threshold)
+        if len(pivots) > 2 * k:
+            likely = np.sort(pivots[np.argpartition(bounds, -k)[-k:]])
+            threshold = max(threshold, (partial[likely] + self._seek(long, likely)).min())
+        docs, scores = np.zeros(0, np.intp), np.zeros(0)
+        while len(passing := (bounds >= threshold).nonzero()[0]):
             now, later = pivots[passing[:_PIVOTS_AT_ONCE]], passing[_PIVOTS_AT_ONCE:]
             docs = np.concatenate([docs, now])
-            scores = np.concatenate([scores, partial[now] + self._seek(lagging, now)])
+            scores = np.concatenate([scores, partial[now] + self._seek(long, now)])
             best = np.argsort(-scores, kind="stable")[:k]
             best = best[scores[best] >= threshold]
             docs, scores, pivots, bounds = docs[best], scores[best], pivots[later], bounds[later]
@@ -122,33 +160,45 @@ class Searcher:
                 threshold = scores[-1] + 1
         return docs, scores
 
-    def _lead(
-        self, terms: np.ndarray, k: int, threshold: float
-    ) -> tuple[np.ndarray, np.ndarray, float]:
-        """Run the cursors of rare terms until the others may lag.
+    def _walk(self, terms: np.ndarray) -> np.ndarray:
+        """Run the cursors of the terms' short lists; returns each document's score so far."""
+        rows = ranges(*self._rows.take(terms, axis=0).T)
+        docs, gains = self._docs.take(rows, axis=0), self._gains.take(rows, axis=0)
+        return np.bincount(docs.ravel(), gains.ravel(), self._span)
+
+    def _pivots(
+        self, partial: np.ndarray, long: np.ndarray, threshold: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The documents that the ``long`` lists could lift to the threshold, and their bounds.
 
-        Returns the scores so far, the lagging lists, and the threshold that those scores prove.
+        The lists that lag are bounded ever more tightly: as wholes, by block and by document.
         """
-        is_long = self._long_number[terms] >= 0
-        short, long = terms[~is_long], terms[is_long]
-        partial = np.zeros(self._n_docs)
-        self._walk(ranges(self._offsets[short], self._sizes[short]), partial)
-        lagging, led = self._long_number[long], 0
-        bound_from = np.append(np.cumsum(self._list_max[lagging][::-1])[::-1], 0)
-        while True:
-            if len(better := partial[partial > threshold]) >= k:
-                threshold = np.partition(better, -k)[-k]
-            if bound_from[led] <= _LAG * threshold:
-                return partial, lagging[led:], threshold
-            stop = np.count_nonzero(bound_from > max(_LAG * threshold, bound_from[led] / 3))
-            for term in long[led:stop].tolist():
-                self._walk(slice(self._offsets[term], self._offsets[term + 1]), partial)
-            led = stop
-
-    def _walk(self, postings: np.ndarray | slice, scores: np.ndarray) -> None:
-        np.add.at(scores, self._docs[postings], self._gains[postings])
-
-    def _seek(self, lagging: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """Skip the lagging cursors to these documents, and add up what they find there."""
-        places = find(self._long_keys, lagging[:, None] * self._span + docs)
-        return self._long_gains[places].sum(axis=0)
+        list_max = self._list_max.take(long)
+        led = len(long) - list_max[::-1].cumsum().searchsorted(_LAG * threshold, "right")
+        reached, lagging = self._bound(self._impacts.take(long[:led], axis=0)), long[led:]
+        reached += partial
+        pivots = (reached >= threshold - list_max[led:].sum()).nonzero()[0]
+        if len(pivots):
+            by_block = self._bound(self._block_max.take(lagging, axis=0))
+            pivots = pivots[reached[pivots] + by_block[pivots // BLOCK_DOCS] >= threshold]
+        bounds = reached[pivots]
+        if len(pivots):
+            bounds += self._bound(self._impacts.take(lagging[:, None] * self._span + pivots))
+        passing = bounds >= threshold
+        return pivots[passing], bounds[passing]
+
+    def _bound(self, impacts: np.ndarray) -> np.ndarray:
+        """The sum of some rows of impacts, in score units. Narrow sums are the fastest."""
+        rows, width = impacts.shape
+        groups, rest = divmod(rows, _LISTS_PER_BYTE)
+        sums = impacts[rest:].reshape(_LISTS_PER_BYTE, groups, width).sum(axis=0, dtype=np.uint8)
+        total = sums.sum(axis=0, dtype=np.min_scalar_type(rows * _IMPACT_LEVELS))
+        total += impacts[:rest].sum(axis=0, dtype=np.uint8)
+        return total * self._level
+
+    def _seek(self, long: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """Skip the cursors of long lists to these documents, and add up what they find there."""
+        blocks = (long * (self._span // BLOCK_DOCS))[:, None] + docs // BLOCK_DOCS
+        held, bit = self._block_docs.take(blocks), (1 << docs % BLOCK_DOCS).astype(np.uint16)
+        places = self._block_starts.take(blocks) + np.bitwise_count(held & (bit - 1))
+        return self._long_gains.take(np.where(held & bit, places, -1)).sum(axis=0)
