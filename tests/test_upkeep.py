@@ -1,5 +1,6 @@
 """Updates, erasure and compaction of a running warehouse, also when they are stopped halfway."""
 
+import re
 from pathlib import Path
 from unittest.mock import patch
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_rows, sql_rows
+from tests.compare import assert_matches_sql, assert_rows, sql_rows, stored_plans
 from tests.datasets import event, frame, write_dataset
 from tests.faults import Stopped, stopping
 from tillhouse.analytics.customers import customer_metrics
@@ -35,6 +36,14 @@ def test_an_update_that_is_stopped_twice_ends_with_the_same_report(spark, wareho
     assert_rows(update(), unchanged)
 
 
+def test_new_tables_share_one_shuffle_of_the_log_and_are_compressed(spark, warehouse, awkward_dir):
+    shop = Shop(spark, awkward_dir)
+    with stored_plans() as plans:
+        ShopTables(warehouse).create(shop.log(), shop.catalog())
+    assert len(re.findall(r"hashpartitioning\(.*user_session", "".join(plans[""]))) == 1
+    assert {part.suffixes[-2] for part in Path(warehouse.folder).rglob("*.parquet")} == {".zstd"}
+
+
 def test_a_stopped_erasure_is_finished_and_leaves_the_user_in_no_file(spark, warehouse):
     kept = [event(user=2), event(user=2), event(user=None)]
     log = frame(spark, [*kept, event(user=1), event("2021-01-01", user=1), event(None, user=1)])

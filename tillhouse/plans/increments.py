@@ -73,21 +73,33 @@ def merge_delivery(
 
 
 class CountedEvents:
-    """The distinct events that a running total has taken in, by batch and month."""
+    """The events that a running total has taken in, by batch and month."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = StructType([*EVENTS]).add(STORED_MONTH, DateType())
         self._table = BatchTable(spark, path, schema, [STORED_MONTH])
 
-    def admit(self, delivery: DataFrame, batch: int) -> DataFrame:
-        """Record and return the delivered events that no earlier batch had."""
+    def admit(
+        self, delivery: DataFrame, batch: int, distinct: DataFrame | None = None
+    ) -> DataFrame:
+        """Record and return the distinct delivered events that no earlier batch had.
+
+        A caller that has stored the first delivery without copies passes that as ``distinct``.
+        The delivery is then recorded unshuffled, in arrival order, which also compresses best.
+        """
+        if batch == 0 and distinct is not None:
+            self._record(delivery.select(*EVENT_COLUMNS), batch)
+            return distinct.select(*EVENT_COLUMNS).to(EVENTS)
         if batch == 0:
             new = dedup_events(delivery.select(*EVENT_COLUMNS))
         else:
             new = unseen_events(delivery, self._table.read(before=batch).where)
-        self._table.write(new.withColumn(STORED_MONTH, month_of("event_time")), batch)
+        self._record(new, batch)
         return self._table.read_batches([batch]).select(*EVENT_COLUMNS)
 
+    def _record(self, events: DataFrame, batch: int) -> None:
+        self._table.write(events.withColumn(STORED_MONTH, month_of("event_time")), batch)
+
 
 class DailySalesTable:
     """Stored daily sales. The first delivery is the history; later ones correct any day."""
@@ -97,10 +109,17 @@ class DailySalesTable:
         self._days = KeyedTable(warehouse.spark, warehouse.path(name), schema, ["sale_day"])
         self._counted = CountedEvents(warehouse.spark, warehouse.path(f"{name}_counted"))
 
-    def apply(self, delivery: DataFrame, batch: int | None = None) -> None:
-        """Upsert the days that gain purchases, as the next batch or in place of the last one."""
+    def apply(
+        self, delivery: DataFrame, batch: int | None = None, distinct: DataFrame | None = None
+    ) -> None:
+        """Upsert the days that gain purchases, as the next batch or in place of the last one.
+
+        For ``distinct``, see ``CountedEvents.admit``.
+        """
         batch = self._days.next_batch() if batch is None else batch
-        new = self._counted.admit(filter_present(purchases(delivery), "event_time"), batch)
+        if distinct is not None:
+            distinct = filter_present(purchases(distinct), "event_time")
+        new = self._counted.admit(filter_present(purchases(delivery), "event_time"), batch, distinct)
         added = F.col("purchases") if batch > 0 else F.lit(0)
         gained = daily_totals(new).withColumn("added_purchases", added)
         stored = self._days.read(before=batch, matching=gained.select("sale_day"))
@@ -134,10 +153,17 @@ class CustomerMetricsTable:
         self._users = KeyedTable(warehouse.spark, warehouse.path(name), self._SCHEMA, ["user_id"])
         self._counted = CountedEvents(warehouse.spark, warehouse.path(f"{name}_counted"))
 
-    def apply(self, delivery: DataFrame, batch: int | None = None) -> None:
-        """Upsert the users who have new events, as the next batch or in place of the last one."""
+    def apply(
+        self, delivery: DataFrame, batch: int | None = None, distinct: DataFrame | None = None
+    ) -> None:
+        """Upsert the users who have new events, as the next batch or in place of the last one.
+
+        For ``distinct``, see ``CountedEvents.admit``.
+        """
         batch = self._users.next_batch() if batch is None else batch
-        new = self._counted.admit(filter_present(delivery, "user_id"), batch)
+        if distinct is not None:
+            distinct = filter_present(distinct, "user_id")
+        new = self._counted.admit(filter_present(delivery, "user_id"), batch, distinct)
         gained = (
             new.groupBy("user_id", day_of("event_time").alias("day"))
             .agg(*activity_measures(), *lifespan_measures())

@@ -1,5 +1,6 @@
 """One restartable run that brings the dimension, the events and the reports up to date together."""
 
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +21,13 @@ from tillhouse.plans.increments import (
 from tillhouse.plans.maintenance import reenrich
 from tillhouse.plans.stages import digest_of, run_stage
 from tillhouse.schemas import ATTRIBUTE_COLUMNS
+from tillhouse.session import session_settings
 from tillhouse.sources.literals import small_frame
 from tillhouse.sources.scratch import spooled
 from tillhouse.sources.tables import Warehouse
 
 _CHANGES = "table_name string, rows_before bigint, rows_updated bigint"
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 
 class ShopTables:
@@ -38,9 +41,11 @@ class ShopTables:
 
     def create(self, log: DataFrame, catalog: DataFrame) -> None:
         """Fill the tables of a new warehouse from a raw log and a raw catalogue."""
-        self.events.replace(warehouse_rows(log, replace_dimension(self._warehouse, catalog).read()))
-        self.sales.apply(log)
-        self.metrics.apply(log)
+        with self._compressing():
+            products = replace_dimension(self._warehouse, catalog)
+            self.events.replace(warehouse_rows(log, products.read()))
+            self.sales.apply(log, distinct=self.events.read())
+            self.metrics.apply(log, distinct=self.events.read())
 
     def update(self, delivery: DataFrame, refresh: DataFrame) -> DataFrame:
         """Apply an event delivery and a catalogue export; returns one row of counts per table.
@@ -52,18 +57,25 @@ class ShopTables:
         run_stage(self._report, inputs, lambda: self._changes(delivery, dedup_products(refresh)))
         updated = dict(self._report.read().select("table_name", "rows_updated").collect())
 
-        upsert_dimension(self._warehouse, refresh)
-        if updated["warehouse"]:
-            reenrich(self.events, refresh)
-        merge_delivery(self.events, delivery, self.products.read())
-        self.sales.apply(delivery)
-        self.metrics.apply(delivery)
+        with self._compressing():
+            upsert_dimension(self._warehouse, refresh)
+            if updated["warehouse"]:
+                reenrich(self.events, refresh)
+            merge_delivery(self.events, delivery, self.products.read())
+            self.sales.apply(delivery)
+            self.metrics.apply(delivery)
 
         counts = ["rows_before", "rows_after", "rows_updated", "rows_with_category"]
         report = self._report.read().join(self._totals(), "table_name")
         self._report.replace(report.select("table_name", *counts, "revenue"))
         return self._report.read()
 
+    def _compressing(self) -> AbstractContextManager[None]:
+        """Write Zstandard unless the session names a codec; Snappy hardly shrinks session ids."""
+        spark = self._warehouse.spark
+        codec = spark.conf.get(_CODEC_SETTING, None) or "zstd"
+        return session_settings(spark, {_CODEC_SETTING: codec})
+
     def _changes(self, delivery: DataFrame, incoming: DataFrame) -> DataFrame:
         """Each table's rows, and how many of them the update is going to change."""
         products, days, users = self.products.read(), self.sales.read(), self.metrics.read()
