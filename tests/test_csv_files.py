@@ -4,11 +4,13 @@ import csv
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.datasets import AWKWARD_TEXT, awkward_events, csv_record, event, frame, write_drop
 from tillhouse.errors import TillhouseError
 from tillhouse.plans.exports import export_by_month, export_purchases
+from tillhouse.schemas import EVENTS
 from tillhouse.sources.csv_files import (
     describe_columns,
     export_csv,
@@ -88,6 +90,16 @@ def test_a_large_event_file_is_split_and_line_breaks_still_round_trip(spark, tmp
     assert_rows(read_events_csv(spark, export, multiLine=True), broken)
 
 
+def test_what_one_task_exported_is_restored_by_several(spark, tmp_path):
+    log = frame(spark, [event(session="two\nlines")]).drop("user_id").coalesce(1)
+    log = log.withColumn("user_id", F.explode(F.sequence(F.lit(1), F.lit(600_000))))
+    export_csv(log.select(EVENTS.names), str(tmp_path))
+    restored = read_events_csv(spark, str(tmp_path), multiLine=True)
+    whole = restored.where(F.col("user_session") == "two\nlines")
+    per_task = [count for _, count in whole.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 600_000 > max(per_task)
+
+
 def test_kinds_and_types_follow_how_all_values_are_written(spark, tmp_path):
     columns = {
         "suffixed": ("1d", "2f", "text", "string"),

@@ -15,6 +15,8 @@ from tillhouse.errors import TillhouseError
 from tillhouse.schemas import EVENTS, PRODUCTS
 from tillhouse.sources import files
 
+ROWS_PER_FILE = 250_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -42,12 +44,19 @@ def _require_only_exports(spark: SparkSession, folder: str) -> None:
         raise TillhouseError(f"will not write over {folder}: it holds {others[0]}")
 
 
-def export_csv(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as a folder of CSV files, in place of an earlier export there."""
+def export_csv(
+    df: DataFrame, folder: str, partition_by: Sequence[str] = (), rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Write ``df`` as a folder of CSV files, in place of an earlier export there.
+
+    A file whose text may hold line breaks is read whole by one task, so a new file starts after
+    every ``rows_per_file`` rows.
+    """
     _require_only_exports(df.sparkSession, folder)
     (
         df.write.partitionBy(*partition_by)
         .options(**_DIALECT, timestampNTZFormat=_WRITTEN_TIME, partitionOverwriteMode="static")
+        .option("maxRecordsPerFile", rows_per_file)
         .csv(folder, mode="overwrite", lineSep="\n")
     )
 
