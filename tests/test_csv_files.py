@@ -115,3 +115,12 @@ def test_kinds_and_types_follow_how_all_values_are_written(spark, tmp_path):
     found = describe_columns(read_csv_text(spark, str(tmp_path)))
     assert_rows(found, zip(columns, range(1, 8), kinds, [2, 2, 1, 2, 2, 1, 0], strict=True))
     assert read_csv_inferred(spark, str(tmp_path)).dtypes == list(zip(columns, types, strict=True))
+
+
+def test_kinds_are_inferred_by_several_tasks_from_all_files_of_an_export(spark, tmp_path):
+    last_differs = F.when(F.col("id") < 599_999, "1").otherwise("1.5").alias("amount")
+    export_csv(spark.range(600_000, numPartitions=1).select("id", last_differs), str(tmp_path))
+    text = read_csv_text(spark, str(tmp_path))
+    assert text.rdd.getNumPartitions() > 1
+    expected = [("id", 1, "integer", 600_000), ("amount", 2, "number", 600_000)]
+    assert_rows(describe_columns(text), expected)

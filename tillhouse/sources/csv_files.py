@@ -97,8 +97,8 @@ def read_catalog_csv(spark: SparkSession, paths: str | list[str], **options: obj
 def read_csv_text(spark: SparkSession, paths: str | list[str], **options: object) -> DataFrame:
     """Read CSV files as text columns named by the header; empty text is null.
 
-    An export has one file per task that wrote it. For other files without line breaks in their
-    text, ``multiLine=False`` lets Spark split them.
+    One task reads each file, and ``export_csv`` keeps its files small for that. For other files
+    without line breaks in their text, ``multiLine=False`` lets Spark split them.
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True)
     return reader.options(**options).csv(paths)
