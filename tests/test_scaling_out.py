@@ -158,3 +158,10 @@ def test_a_scan_is_neither_narrowed_nor_sorted(spark, sample_dir, query):
 def test_baskets_cut_into_blocks_give_the_same_pairs(spark, awkward_dir):
     pairs = products_bought_together(Shop(spark, awkward_dir).log(), block_size=2)
     assert_matches_sql(pairs, merchandise.PRODUCTS_BOUGHT_TOGETHER_SQL, awkward_dir)
+
+
+def test_events_of_listed_products_go_before_the_deduplication(spark, awkward_dir, as_if_large):
+    with stored_plans() as plans:
+        plan = plan_of(quality.unmatched_products(spark, awkward_dir))
+    assert "user_session" not in "".join(plans[""])
+    assert "Join type: LeftSemi" in plan[: re.search(r"Keys \[6\]", plan).start()]

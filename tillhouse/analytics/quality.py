@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of, month_label, month_of
 from tillhouse.functions.measures import purchase_count, purchase_revenue
 from tillhouse.operators.cleaning import filter_present
+from tillhouse.operators.joins import likely_matches
 from tillhouse.schemas import EVENT_COLUMNS
+from tillhouse.sources.scratch import spool
 
 
 def duplicate_audit(log: DataFrame) -> DataFrame:
@@ -85,9 +87,16 @@ def enrichment_coverage(events: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def unmatched_products(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The products that the catalogue does not list, with the traffic and revenue they had."""
+    """The products that the catalogue does not list, with the traffic and revenue they had.
+
+    Their ids are found first, from that column alone. The events of listed products then drop out
+    at the scan, ahead of any de-duplication that ``events`` still has to do.
+    """
+    events = filter_present(events, "product_id")
+    ids, listed = (rows.select("product_id").distinct() for rows in (events, catalog))
+    unlisted = spool(ids.join(listed, "product_id", "left_anti"))
     seen = (
-        filter_present(events, "product_id")
+        likely_matches(events, unlisted)
         .groupBy("product_id")
         .agg(
             F.count("*").alias("event_count"),
@@ -97,4 +106,4 @@ def unmatched_products(events: DataFrame, catalog: DataFrame) -> DataFrame:
             F.max("event_time").alias("last_seen"),
         )
     )
-    return seen.join(catalog.select("product_id").distinct(), "product_id", "left_anti")
+    return seen.join(unlisted, "product_id", "left_semi")
