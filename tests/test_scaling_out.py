@@ -16,6 +16,7 @@ from tillhouse.operators.joins import (
     measured,
     rows_missing_from,
 )
+from tillhouse.plans.increments import unseen_events
 from tillhouse.queries import customers, estimates, merchandise, prices, quality, sales, traffic
 from tillhouse.queries.inputs import Shop
 
@@ -165,3 +166,12 @@ def test_events_of_listed_products_go_before_the_deduplication(spark, awkward_di
         plan = plan_of(quality.unmatched_products(spark, awkward_dir))
     assert "user_session" not in "".join(plans[""])
     assert "Join type: LeftSemi" in plan[: re.search(r"Keys \[6\]", plan).start()]
+
+
+@pytest.mark.parametrize(("stored", "filtered"), [(5, False), (60, True)])
+def test_no_filter_is_sent_out_for_a_few_stored_rows(spark, warehouse, stored, filtered):
+    rows = [event(user=user) for user in range(100)]
+    warehouse.events().replace(frame(spark, rows[:stored]))
+    new = unseen_events(frame(spark, 2 * rows), warehouse.events().read)
+    assert ("BroadcastExchange" in plan_of(new)) == filtered
+    assert_rows(new, rows[stored:])

@@ -16,6 +16,8 @@ _SALTS_PER_PARTITION = 4
 _KEYS_PER_WORD = 4
 _MOST_KEYS_PER_WORD = 16
 _MAX_FILTER_WORDS = 4_000_000
+# A row for each word would double the size of the filter on its way to the executors.
+_WORDS_PER_ROW = 16
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -98,15 +100,22 @@ def likely_matches(stored: DataFrame, wanted: DataFrame) -> DataFrame:
         count = hashes.count()
     words = min(math.ceil((count + 1) / _KEYS_PER_WORD), _MAX_FILTER_WORDS)
 
-    def word_and_bits(value: Column) -> tuple[Column, Column]:
+    def locate(value: Column) -> tuple[Column, Column, Column]:
+        """A hash's row of the filter, its word in that row and its bits in that word."""
         places = (F.shiftright(value, 6 * probe).bitwiseAND(63).cast("int") for probe in range(4))
         bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-        return F.shiftrightunsigned(value, 24) % words, reduce(lambda a, b: a.bitwiseOR(b), bits)
-
-    word, bits = word_and_bits(F.col("_hash"))
-    bloom = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    word, bits = word_and_bits(key_hash)
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+        word = F.shiftrightunsigned(value, 24) % words
+        row, place = F.floor(word / _WORDS_PER_ROW), (word % _WORDS_PER_ROW).cast("int")
+        return row, place, reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    row, place, bits = locate(F.col("_hash"))
+    probes = hashes.select(row.alias("_row"), place.alias("_place"), bits.alias("_bits"))
+    packed = (F.when(probes["_place"] == at, probes["_bits"]) for at in range(_WORDS_PER_ROW))
+    merged = F.array(*(F.bit_or(word.otherwise(0)) for word in packed))
+    bloom = probes.groupBy("_row").agg(merged.alias("_words"))
+    row, place, bits = locate(key_hash)
+    unset = bits.bitwiseAND(F.bitwise_not(F.get(bloom["_words"], place)))
+    passes = (row == bloom["_row"]) & (unset == 0)
     return stored.join(F.broadcast(bloom), passes, "left_semi")
 
 

@@ -21,16 +21,22 @@ from tillhouse.schemas import EVENT_COLUMNS, EVENTS
 from tillhouse.sources.batches import BatchTable, KeyedTable
 from tillhouse.sources.tables import STORED_MONTH, Table, Warehouse, stored_in
 
+# A delivery this many times as large as the stored rows gains nothing from filtering those.
+_DWARFS_STORED = 8
+
 
 def unseen_events(delivery: DataFrame, read_stored: Callable[[Column], DataFrame]) -> DataFrame:
     """The distinct delivered events that are not stored. ``read_stored`` takes a month filter.
 
     Only the delivery's months are read. Of their rows, little more than those that were sent again
-    are shuffled for the exact comparison.
+    are shuffled for the exact comparison, unless they are few beside the delivery anyway.
     """
     delivery = delivery.select(*EVENT_COLUMNS)
-    months = [row[0] for row in delivery.select(month_number("event_time")).distinct().collect()]
-    return rows_missing_from(delivery, likely_matches(read_stored(stored_in(months)), delivery))
+    delivered = dict(delivery.groupBy(month_number("event_time")).count().collect())
+    stored = read_stored(stored_in(delivered))
+    if stored.count() * _DWARFS_STORED > sum(delivered.values()):
+        stored = likely_matches(stored, delivery)
+    return rows_missing_from(delivery, stored)
 
 
 def preview_delivery(events: Table, delivery: DataFrame) -> DataFrame:
