@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows, plan_of, stored_plans
-from tests.datasets import event, frame
+from tests.datasets import event, frame, write_dataset
 from tillhouse.analytics.affinity import products_bought_together
 from tillhouse.operators.joins import (
     busy_keys,
@@ -19,6 +19,7 @@ from tillhouse.operators.joins import (
 from tillhouse.plans.increments import unseen_events
 from tillhouse.queries import customers, estimates, merchandise, prices, quality, sales, traffic
 from tillhouse.queries.inputs import Shop
+from tillhouse.queries.warehouse import REENRICH_EVENTS_SQL, reenrich_events
 
 
 @pytest.fixture
@@ -175,3 +176,25 @@ def test_no_filter_is_sent_out_for_a_few_stored_rows(spark, warehouse, stored, f
     new = unseen_events(frame(spark, 2 * rows), warehouse.events().read)
     assert ("BroadcastExchange" in plan_of(new)) == filtered
     assert_rows(new, rows[stored:])
+
+
+@pytest.fixture
+def repetitive_catalog_dir(tmp_path, configure):
+    """Catalogues above the broadcast threshold, whose dimensions lie far below it."""
+    configure("spark.sql.autoBroadcastJoinThreshold", 20_000)
+    catalog = [(row % 5, row, f"code.{row}", f"brand {row}") for row in range(20_000)]
+    tables = {
+        "shop_events": 2 * [event(product=product) for product in (1, 2, 9, None)],
+        "product_catalog": catalog,
+        "catalog_refresh": catalog[6::5],
+    }
+    return write_dataset(tmp_path, tables)
+
+
+def test_events_stay_unshuffled_when_a_large_catalogue_lists_few_products(
+    spark, repetitive_catalog_dir
+):
+    with stored_plans() as plans:
+        events = reenrich_events(spark, repetitive_catalog_dir)
+    assert "_salt" not in "".join(plans[""])
+    assert_matches_sql(events, REENRICH_EVENTS_SQL, repetitive_catalog_dir)

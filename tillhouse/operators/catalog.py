@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import IntegrityError
 from tillhouse.operators.cleaning import filter_present
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.schemas import ATTRIBUTE_COLUMNS
 
 
@@ -53,9 +53,10 @@ def enrich_events(
 
     A match overwrites earlier attributes, even with null. A row without a match keeps what it
     had, or gets nulls. ``products`` must have one row per id, as ``dedup_products`` ensures.
-    For ``skew_like``, see ``lookup_join``.
+    The events are shuffled only if the true size of ``products`` rules out a broadcast. For
+    ``skew_like``, see ``lookup_join``.
     """
-    lookup = products.select(
+    lookup = measured(products).select(
         "product_id",
         F.lit(True).alias("_matched"),
         *(F.col(name).alias(f"_{name}") for name in ATTRIBUTE_COLUMNS),

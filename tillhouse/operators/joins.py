@@ -29,10 +29,11 @@ def fits_broadcast(df: DataFrame) -> bool:
 def measured(lookup: DataFrame) -> DataFrame:
     """Write out a lookup that seems too large to broadcast, so that its true size decides.
 
-    Spark's estimate ignores filters. For a few rows picked from a large table, that would cost a
-    shuffle of all the facts.
+    Spark's estimate ignores filters and grouping. For a few rows picked from a large table, that
+    would cost a shuffle of all the facts. The size of a stored table is known already.
     """
-    return lookup if fits_broadcast(lookup) else spool(lookup.hint("rebalance"))
+    is_table = lookup._jdf.queryExecution().optimizedPlan().children().isEmpty()
+    return lookup if is_table or fits_broadcast(lookup) else spool(lookup.hint("rebalance"))
 
 
 def busy_keys(rows: DataFrame, key: Column) -> DataFrame:
