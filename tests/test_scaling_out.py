@@ -18,6 +18,7 @@ from tillhouse.operators.joins import (
 )
 from tillhouse.plans.increments import unseen_events
 from tillhouse.queries import customers, estimates, merchandise, prices, quality, sales, traffic
+from tillhouse.queries.exports import EXPORT_WAREHOUSE_CSV_SQL, export_warehouse_csv
 from tillhouse.queries.inputs import Shop
 from tillhouse.queries.warehouse import REENRICH_EVENTS_SQL, reenrich_events
 
@@ -198,3 +199,10 @@ def test_events_stay_unshuffled_when_a_large_catalogue_lists_few_products(
         events = reenrich_events(spark, repetitive_catalog_dir)
     assert "_salt" not in "".join(plans[""])
     assert_matches_sql(events, REENRICH_EVENTS_SQL, repetitive_catalog_dir)
+
+
+def test_a_warehouse_export_shuffles_its_events_once(spark, repetitive_catalog_dir):
+    with stored_plans() as plans:
+        exported = export_warehouse_csv(spark, repetitive_catalog_dir)
+    assert len(re.findall(r"^\(\d+\) Exchange", plans[""][-1], re.MULTILINE)) == 1
+    assert_matches_sql(exported, EXPORT_WAREHOUSE_CSV_SQL, repetitive_catalog_dir)
