@@ -1,11 +1,12 @@
 """Removing copies and unusable rows, and choosing and applying catalogue rows."""
 
 import math
+import re
 from datetime import timedelta
 
 import pytest
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.datasets import awkward_events, event, frame
 from tillhouse.analytics.customers import rfm_features
 from tillhouse.errors import IntegrityError
@@ -42,6 +43,17 @@ def test_double_clicks_match_a_comparison_of_all_pairs(spark, seconds):
     assert_rows(cleaning.drop_double_clicks(once, seconds), expected)
 
 
+@pytest.mark.parametrize("threshold", ["10m", -1])
+def test_only_events_before_a_repeat_are_shuffled_twice(spark, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    kept = [event(user=user) for user in range(500)] + [event("2022-10-01 10:00:01.5", user=99)]
+    repeats = [event("2022-10-01 10:00:01", user=user) for user in range(10)]
+    cleaned = cleaning.drop_double_clicks(frame(spark, kept + repeats))
+    assert_rows(cleaned, kept)
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(cleaned))
+    assert 500 < max(map(float, shuffled)) < 550
+
+
 def test_a_condensed_log_is_smaller_but_gives_the_same_features(spark):
     log = frame(spark, awkward_events(seed=5, count=500))
     condensed, clean = cleaning.condense_log(log), cleaning.dedup_events(log)

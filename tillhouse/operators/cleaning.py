@@ -4,14 +4,16 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, time_slot, within
 from tillhouse.functions.fields import decimal
 from tillhouse.functions.measures import is_purchase
+from tillhouse.operators.joins import fits_broadcast, likely_matches
 from tillhouse.schemas import EVENT_COLUMNS, EVENTS, PRICE
 from tillhouse.settings import ALL_TIME, Period
+from tillhouse.sources.scratch import spool
 
 
 def union_events(*batches: DataFrame) -> DataFrame:
@@ -56,12 +58,27 @@ def drop_double_clicks(events: DataFrame, seconds: int = 1) -> DataFrame:
 
     Time is cut into slots of that length. Only an action's first event in a slot can stay, and it
     does unless the last one of the slot before is too close. So one aggregation decides, and no
-    task has to sort the whole history of a crawler.
+    task has to sort the whole history of a crawler. A pass over hashes first finds the few slots
+    that follow another of the same action, and only those are sent the events before them.
     """
     action = [name for name in EVENT_COLUMNS if name != "event_time"]
     time, slot = F.col("event_time"), time_slot("event_time", seconds)
+
+    def placed(ahead: Column) -> DataFrame:
+        rows = events.select(*EVENT_COLUMNS, slot.alias("slot"), ahead.alias("ahead"))
+        rows = rows.withColumn("slot", F.col("slot") + F.col("ahead"))
+        return rows.withColumn("key", F.xxhash64(*action, "slot"))
+
+    sides = placed(F.explode(F.lit([0, 1]))).groupBy("key")
+    both = sides.agg((F.min("ahead") < F.max("ahead")).alias("both"))
+    following = spool(both.where("both").select("key"))
+    if fits_broadcast(following):
+        earlier = placed(F.lit(1)).join(F.broadcast(following), "key", "left_semi")
+    else:
+        earlier = likely_matches(placed(F.lit(1)), following)
     slots = (
-        events.select(*EVENT_COLUMNS, F.posexplode(F.array(slot, slot + 1)).alias("ahead", "slot"))
+        placed(F.lit(0))
+        .unionByName(earlier)
         .groupBy(*action, "slot")
         .agg(
             F.min(F.when(F.col("ahead") == 0, time)).alias("event_time"),
