@@ -1,6 +1,7 @@
 """What keeps the jobs fast on large data: pruned scans, few shuffles and evenly filled tasks."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -206,3 +207,18 @@ def test_a_warehouse_export_shuffles_its_events_once(spark, repetitive_catalog_d
         exported = export_warehouse_csv(spark, repetitive_catalog_dir)
     assert len(re.findall(r"^\(\d+\) Exchange", plans[""][-1], re.MULTILINE)) == 1
     assert_matches_sql(exported, EXPORT_WAREHOUSE_CSV_SQL, repetitive_catalog_dir)
+
+
+def test_a_task_sorts_only_a_small_split_of_the_events(
+    spark, warehouse, tmp_path, configure, monkeypatch
+):
+    monkeypatch.setattr("tillhouse.session._SORTED_SPLIT_BYTES", 8 << 20, raising=False)
+    configure("spark.sql.files.minPartitionNum", 1)
+    rows, log = [event(user=user) for user in range(80)], str(tmp_path / "log")
+    frame(spark, rows).repartition(8).write.parquet(log)
+    events = warehouse.events()
+    for _ in ("first written", "replaced"):
+        events.replace(spark.read.parquet(log))
+        assert len(list(Path(events.path).rglob("*.parquet"))) == 4
+    assert_rows(events.read(), rows)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None

@@ -18,6 +18,7 @@ from tillhouse.operators.catalog import enrich_events
 from tillhouse.operators.cleaning import dedup_events, filter_present, purchases
 from tillhouse.operators.joins import likely_matches, rows_missing_from
 from tillhouse.schemas import EVENT_COLUMNS, EVENTS
+from tillhouse.session import small_splits
 from tillhouse.sources.batches import BatchTable, KeyedTable
 from tillhouse.sources.tables import STORED_MONTH, Table, Warehouse, stored_in
 
@@ -104,7 +105,8 @@ class CountedEvents:
         return self._table.read_batches([batch]).select(*EVENT_COLUMNS)
 
     def _record(self, events: DataFrame, batch: int) -> None:
-        self._table.write(events.withColumn(STORED_MONTH, month_of("event_time")), batch)
+        with small_splits(events.sparkSession):
+            self._table.write(events.withColumn(STORED_MONTH, month_of("event_time")), batch)
 
 
 class DailySalesTable:

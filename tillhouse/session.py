@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit the jobs. No result depends on them."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +13,8 @@ _SETTINGS = {
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Events take over ten times as much room in memory as in Parquet.
+_SORTED_SPLIT_BYTES = 32 << 20
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -44,3 +46,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Read files in small splits, for a job whose tasks each hold all their rows to sort them."""
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    limit = min(usual, _SORTED_SPLIT_BYTES)
+    return session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(limit)})

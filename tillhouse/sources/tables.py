@@ -14,6 +14,7 @@ import json
 import re
 import secrets
 from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql.types import DateType, StructType
 
 from tillhouse.errors import IntegrityError, MissingTableError, TillhouseError
 from tillhouse.functions.dates import moment, month_of
+from tillhouse.session import small_splits
 from tillhouse.settings import Period
 from tillhouse.sources import files
 from tillhouse.sources.literals import empty_frame
@@ -145,12 +147,14 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name; columns of the table that ``rows`` lacks become null."""
         description = self._settle(changing=True)
-        append_parquet(self._writer(self._conform(rows, description), description), self.path)
+        with self._bounding_sort(rows, description):
+            append_parquet(self._writer(self._conform(rows, description), description), self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` falls in and leave the others alone."""
         description = self._settle(changing=True)
-        self._overwrite(self.path, self._conform(rows, description), description, "dynamic")
+        with self._bounding_sort(rows, description):
+            self._overwrite(self.path, self._conform(rows, description), description, "dynamic")
 
     def reload(self, rows: DataFrame, check: Check | None = None) -> None:
         """Replace all rows but keep the schema, filling columns by name as ``append`` does."""
@@ -199,7 +203,8 @@ class Table:
         elif check or files.exists(self.spark, self.path):
             self._replace_through_staging(rows, replace(description, in_place=in_place), check)
             return
-        self._overwrite(self.path, rows, description)
+        with self._bounding_sort(rows, description):
+            self._overwrite(self.path, rows, description)
         if check:
             check(self._scan(self.path, description))
         self._record(description)
@@ -217,7 +222,8 @@ class Table:
         made_here = not files.exists(self.spark, self._staging)
         replaces_own_rows = self._describe().written_by == self._application
         try:
-            self._overwrite(self._staging, rows, description)
+            with self._bounding_sort(rows, description):
+                self._overwrite(self._staging, rows, description)
             made_here = True
             if check:
                 check(self._scan(self._staging, description))
@@ -284,6 +290,11 @@ class Table:
     ) -> None:
         self._writer(rows, description).mode("overwrite").save(folder, partitionOverwriteMode=scope)
 
+    @staticmethod
+    def _bounding_sort(rows: DataFrame, description: _Description) -> AbstractContextManager[None]:
+        """Keep the tasks of a partitioned write small, since each sorts all that it writes."""
+        return small_splits(rows.sparkSession) if description.partition_by else nullcontext()
+
     @staticmethod
     def _writer(rows: DataFrame, description: _Description) -> DataFrameWriter:
         if STORED_MONTH in description.partition_by:
