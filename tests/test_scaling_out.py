@@ -1,6 +1,7 @@
 """What keeps the jobs fast on large data: pruned scans, few shuffles and evenly filled tasks."""
 
 import re
+import uuid
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,8 @@ from tillhouse.operators.joins import (
     measured,
     rows_missing_from,
 )
+from tillhouse.plans.build import warehouse_rows
+from tillhouse.plans.exports import export_by_month
 from tillhouse.plans.increments import unseen_events
 from tillhouse.queries import customers, estimates, merchandise, prices, quality, sales, traffic
 from tillhouse.queries.exports import EXPORT_WAREHOUSE_CSV_SQL, export_warehouse_csv
@@ -209,6 +212,64 @@ def test_a_warehouse_export_shuffles_its_events_once(spark, repetitive_catalog_d
     assert_matches_sql(exported, EXPORT_WAREHOUSE_CSV_SQL, repetitive_catalog_dir)
 
 
+@pytest.fixture
+def skewed_shop_dir(tmp_path):
+    """Of 8000 events, a quarter each are of one product, of none, copies of one, and even."""
+    events = [event(product=product, user=user) for product in (0, None) for user in range(2000)]
+    events += 2000 * [event(product=1)]
+    events += 2 * [event(product=2 + user % 100, user=user) for user in range(1000)]
+    catalog = [(product, product, "a.b", f"brand {product}") for product in range(0, 100, 2)]
+    return write_dataset(tmp_path, {"shop_events": events, "product_catalog": catalog})
+
+
+def rows_shuffled_by(spark, job):
+    """Run ``job``; returns its result and the number of rows that its stages shuffled."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        result = job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tag))
+    stages = {stage for each in jobs for stage in each.stageIds}
+    # In a long session, Spark forgets skipped stages almost at once.
+    ran = [info for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+    return result, sum(store.lastStageAttempt(info.stageId).shuffleWriteRecords() for info in ran)
+
+
+def test_a_warehouse_export_shuffles_its_events_once_without_a_broadcast(
+    spark, skewed_shop_dir, as_if_large
+):
+    exported, rows = rows_shuffled_by(spark, lambda: export_warehouse_csv(spark, skewed_shop_dir))
+    assert exported.count() <= rows < 1.5 * exported.count()
+    assert_matches_sql(exported, EXPORT_WAREHOUSE_CSV_SQL, skewed_shop_dir)
+
+
+def test_warehouse_rows_fill_more_tasks_as_they_grow_and_fill_them_evenly(
+    spark, skewed_shop_dir, as_if_large, monkeypatch
+):
+    monkeypatch.setattr("tillhouse.operators.joins._ROWS_PER_TASK", 200, raising=False)
+    shop = Shop(spark, skewed_shop_dir)
+    rows = warehouse_rows(shop.log(), shop.products())
+    per_task = [len(task) for task in rows.rdd.glom().collect()]
+    assert len(per_task) >= 8000 / 200
+    assert max(per_task) < 1000
+    assert_matches_sql(rows, EXPORT_WAREHOUSE_CSV_SQL, skewed_shop_dir)
+
+
+def test_a_monthly_export_sorts_only_a_small_split_in_a_task(
+    spark, tmp_path, configure, monkeypatch
+):
+    monkeypatch.setattr("tillhouse.session._SORTED_SPLIT_BYTES", 8 << 20)
+    configure("spark.sql.files.minPartitionNum", 1)
+    rows, log = [event(user=user) for user in range(80)], str(tmp_path / "log")
+    frame(spark, rows).repartition(8).write.parquet(log)
+    assert_rows(export_by_month(spark.read.parquet(log), str(tmp_path / "export")), rows)
+    assert len(list(tmp_path.rglob("*.csv"))) == 4
+
+
 def test_a_task_sorts_only_a_small_split_of_the_events(
     spark, warehouse, tmp_path, configure, monkeypatch
 ):

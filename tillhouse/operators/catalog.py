@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import IntegrityError
-from tillhouse.operators.cleaning import filter_present
-from tillhouse.operators.joins import lookup_join, measured
+from tillhouse.operators.cleaning import dedup_events, filter_present
+from tillhouse.operators.joins import lookup_join, measured, merge_and_look_up
 from tillhouse.schemas import ATTRIBUTE_COLUMNS
 
 
@@ -47,7 +47,10 @@ def require_key(df: DataFrame, key: str = "product_id") -> None:
 
 
 def enrich_events(
-    events: DataFrame, products: DataFrame, skew_like: DataFrame | None = None
+    events: DataFrame,
+    products: DataFrame,
+    skew_like: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Give each row the attributes of its product; the rows themselves stay the same.
 
@@ -55,6 +58,9 @@ def enrich_events(
     had, or gets nulls. ``products`` must have one row per id, as ``dedup_products`` ensures.
     The events are shuffled only if the true size of ``products`` rules out a broadcast. For
     ``skew_like``, see ``lookup_join``.
+
+    With ``distinct``, ``dedup_events`` removes the copies first, and the join shares its shuffle.
+    The skew is then taken from the events themselves.
     """
     lookup = measured(products).select(
         "product_id",
@@ -67,7 +73,10 @@ def enrich_events(
         columns[name] = (
             F.when(F.col("_matched"), new).otherwise(F.col(name)) if name in columns else new
         )
-    joined = lookup_join(events, lookup, ["product_id"], skew_like=skew_like)
+    if distinct:
+        joined = merge_and_look_up(events, dedup_events, lookup, ["product_id"])
+    else:
+        joined = lookup_join(events, lookup, ["product_id"], skew_like=skew_like)
     return joined.select([value.alias(name) for name, value in columns.items()])
 
 

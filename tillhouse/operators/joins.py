@@ -1,7 +1,7 @@
 """Joins of large tables that broadcast only behind a size check and hold up under skew."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,8 @@ from tillhouse.sources.scratch import spool
 
 # A busy key gets this many salts for each partition that its rows would fill.
 _SALTS_PER_PARTITION = 4
+# A task groups and sorts this many events in a few hundred megabytes, so it need not spill.
+_ROWS_PER_TASK = 500_000
 # At four keys to a 64-bit word, a Bloom filter lets 0.5% of other keys pass; at sixteen, 17%.
 _KEYS_PER_WORD = 4
 _MOST_KEYS_PER_WORD = 16
@@ -36,13 +38,19 @@ def measured(lookup: DataFrame) -> DataFrame:
     return lookup if is_table or fits_broadcast(lookup) else spool(lookup.hint("rebalance"))
 
 
-def busy_keys(rows: DataFrame, key: Column) -> DataFrame:
+def _key_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+
+
+def busy_keys(rows: DataFrame, key: Column, min_partitions: int = 1) -> DataFrame:
     """The values of ``key`` that hold more than one shuffle partition's share of ``rows``.
 
     Returns each as ``_busy``, with ``_salts`` in proportion to its rows. There are fewer such
-    keys than partitions, and together they get at most five salts per partition.
+    keys than partitions, and together they get at most five salts per partition. The number of
+    partitions is the session's, or ``min_partitions`` if that is more.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(usual, min_partitions)
     counts = rows.groupBy(key.alias("_busy")).count()
     total = counts.agg(F.sum("count")).scalar()
     shares = counts.select("_busy", (F.col("count") / total * partitions).alias("filled"))
@@ -69,7 +77,7 @@ def lookup_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
 
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    key_hash = _key_hash(facts, keys)
     busy = busy_keys(facts if skew_like is None else skew_like, key_hash)
     salts = F.coalesce("_salts", F.lit(1))
     # The input partition is part of the salt, so that exact copies of a row spread as well.
@@ -86,6 +94,35 @@ def lookup_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def merge_and_look_up(
+    facts: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    lookup: DataFrame,
+    keys: Sequence[str],
+) -> DataFrame:
+    """The left ``lookup_join`` of ``merge(facts)``, with one shuffle of the facts for both steps.
+
+    ``merge`` must group by the ``keys`` and further columns, as a de-duplication does. Unless the
+    lookup is broadcast, the facts are dealt out by key, which serves the grouping and the join
+    alike. Those of the ``busy_keys`` are grouped as usual instead: their copies merge before the
+    shuffle, the rest spread over all tasks, and their few lookup rows are broadcast.
+
+    The facts are read several times. If they are costly to compute, spool them.
+    """
+    if fits_broadcast(lookup):
+        return lookup_join(merge(facts), lookup, keys)
+
+    # Spark would size the tasks by compressed bytes, which says little about the room they need.
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(facts.count() / _ROWS_PER_TASK))
+    key_hash = _key_hash(facts, keys)
+    found = busy_keys(facts, key_hash, min_partitions=tasks).collect()
+    is_busy = key_hash.isin([row["_busy"] for row in found])
+    even = merge(facts.where(~is_busy).repartition(tasks, *keys)).join(lookup, list(keys), "left")
+    busy = merge(facts.where(is_busy)).join(F.broadcast(lookup.where(is_busy)), list(keys), "left")
+    return even.unionByName(busy)
+
+
 def likely_matches(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """The stored rows that equal a ``wanted`` row in its columns, and a few others, unshuffled.
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label, month_of
 from tillhouse.operators.catalog import dedup_products, enrich_events, require_key
-from tillhouse.operators.cleaning import dedup_events
 from tillhouse.operators.ranking import number_rows
 from tillhouse.plans.dimension import replace_dimension
 from tillhouse.plans.stages import is_finished, run_stage
@@ -48,8 +47,8 @@ class RawFiles:
 
 
 def warehouse_rows(loaded: DataFrame, products: DataFrame) -> DataFrame:
-    """The distinct events with their product attributes."""
-    return enrich_events(dedup_events(loaded.select(FACT.columns)), products, skew_like=loaded)
+    """The distinct events with their product attributes. No event is shuffled twice."""
+    return enrich_events(loaded.select(FACT.columns), products, distinct=True)
 
 
 def build_warehouse(
